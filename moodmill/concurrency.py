@@ -15,6 +15,8 @@ def side_by_side(spark: SparkSession, calls: Sequence[Callable[[], Result]]) ->
 
     An iterative fit leaves the cluster idle between its passes; the other calls fill those gaps.
     """
-    with ThreadPoolExecutor(max_workers=max(len(calls), 1)) as pool:
+    if len(calls) < 2:
+        return [call() for call in calls]
+    with ThreadPoolExecutor(max_workers=len(calls)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(call)) for call in calls]
         return [future.result() for future in running]

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.functions.scores import idf, vector_indices, vector_values
-from moodmill.operators.rows import share, with_every
+from moodmill.operators.rows import with_every
 from moodmill.operators.terms import cleaned_words, total
 from moodmill.sources.scratch import freeze
 
@@ -88,7 +88,7 @@ def compare_bucket_idf(train: DataFrame, incoming: DataFrame) -> DataFrame:
     weights = with_idf(
         freeze(frequencies), train_idf="train_doc_freq", incoming_idf="incoming_doc_freq"
     )
-    return weights.withColumn("idf_ratio", share("incoming_idf", "train_idf"))
+    return weights.withColumn("idf_ratio", F.try_divide("incoming_idf", "train_idf"))
 
 
 def word_occurrences(documents: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """The text cleaner that all jobs share, applied to posts and labelled posts, and its audits."""
 
 from collections.abc import Sequence
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill import schemas
@@ -10,7 +12,7 @@ from moodmill.functions import text
 from moodmill.functions.evaluation_order import once
 from moodmill.functions.labels import recode_sentiment
 from moodmill.functions.markup import html_to_text
-from moodmill.operators.rows import drop_incomplete
+from moodmill.operators.rows import drop_incomplete, with_every
 from moodmill.operators.terms import term_counts
 
 
@@ -26,8 +28,7 @@ def with_cleaned_text(
     and a text without words gives the empty string. Pass `lenient_html_to_text` as `markup` to
     read malformed HTML and rare entities as a browser does.
     """
-    cleaned = with_steps(rows, source, target, (markup, *text.CLEANING_STEPS))
-    return cleaned.withColumn(target, once(F.col(target)))
+    return with_steps(rows, source, target, (markup, *text.CLEANING_STEPS, once))
 
 
 def with_steps(rows: DataFrame, source: str, target: str, steps: Sequence[text.Step]) -> DataFrame:
@@ -36,12 +37,19 @@ def with_steps(rows: DataFrame, source: str, target: str, steps: Sequence[text.S
     Each step names its input several times, so each gets a projection of its own; nested into one
     expression they would multiply.
     """
+    context = rows.sparkSession.sparkContext
     for step in steps:
-        rows = rows.withColumn(target, step(F.col(source)))
+        rows = rows.withColumn(target, _step_on(step, source, context))
         source = target
     return rows
 
 
+@lru_cache(maxsize=64)
+def _step_on(step: text.Step, column: str, context: SparkContext) -> Column:
+    """A step's expression takes hundreds of calls to the JVM, so each context builds it once."""
+    return step(F.col(column))
+
+
 def clean_posts(posts: DataFrame, required: Sequence[str] | None = None) -> DataFrame:
     """Drop incomplete posts and add `cleaned_tweets`. By default all eight fields are required."""
     return with_cleaned_text(drop_incomplete(posts, required or schemas.RAW_POSTS.names))
@@ -61,31 +69,23 @@ def clean_labelled_posts(labelled: DataFrame) -> DataFrame:
 def audit_cleaning(rows: DataFrame, source: str = "tweet") -> DataFrame:
     """Per step, from 0 for markup: the texts it changes and empties, and the characters it takes.
 
-    All steps are measured in one pass, and each task sends a single row.
+    All steps are measured in one pass over the texts.
     """
     steps = (html_to_text, *text.CLEANING_STEPS)
-    stage = rows.where(F.col(source).isNotNull()).select(F.col(source).alias("text_0"))
-    totals = [F.count("*").alias("texts"), F.sum(F.length("text_0")).alias("chars_0")]
-    report = []
+    texts = rows.where(F.col(source).isNotNull()).select(F.col(source).alias("text_0"))
     for number, step in enumerate(steps):
-        before, after = F.col(f"text_{number}"), F.col(f"text_{number + 1}")
-        stage = stage.withColumn(f"text_{number + 1}", step(before))
-        totals += [
-            F.count_if(before != after).alias(f"changed_{number}"),
-            F.count_if((before != "") & (after == "")).alias(f"emptied_{number}"),
-            F.sum(F.length(after)).alias(f"chars_{number + 1}"),
-        ]
-        report.append(
-            F.struct(
-                F.lit(number).alias("step_no"),
-                "texts",
-                F.col(f"changed_{number}").alias("changed"),
-                F.col(f"emptied_{number}").alias("emptied"),
-                F.zeroifnull(f"chars_{number}").alias("chars_before"),
-                F.zeroifnull(f"chars_{number + 1}").alias("chars_after"),
-            )
-        )
-    return stage.agg(*totals).select(F.inline(F.array(*report)))
+        texts = with_steps(texts, f"text_{number}", f"text_{number + 1}", [step])
+    numbers = range(len(steps))
+    pairs = ", ".join(f"{number}, text_{number}, text_{number + 1}" for number in numbers)
+    per_step = texts.selectExpr(f"stack({len(steps)}, {pairs}) AS (step_no, before, after)")
+    report = per_step.groupBy("step_no").agg(
+        F.expr("count(*) AS texts"),
+        F.expr("count_if(before != after) AS changed"),
+        F.expr("count_if(before != '' AND after = '') AS emptied"),
+        F.expr("sum(length(before)) AS chars_before"),
+        F.expr("sum(length(after)) AS chars_after"),
+    )
+    return with_every(report, "step_no", numbers, zeros=report.columns[1:])
 
 
 def contraction_counts(rows: DataFrame, source: str = "tweet") -> DataFrame:

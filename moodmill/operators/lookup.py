@@ -1,6 +1,6 @@
 """Joining many rows with skewed keys to a table that is usually, but not surely, small."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill import limits
@@ -8,6 +8,11 @@ from moodmill import limits
 _SALTS = 16
 
 
+def table_bytes() -> Column:
+    """An aggregate for the size of a table, counted as JSON text."""
+    return F.expr("zeroifnull(sum(octet_length(to_json(struct(*)))))")
+
+
 class Lookup:
     """A table to look keys up in, measured once.
 
@@ -15,13 +20,14 @@ class Lookup:
     Beyond that both sides are shuffled on a salted key, so that a frequent key is shared by
     several tasks, which adaptive execution can split further.
 
-    The table is computed for the measurement and for each join; freeze it first if that is costly.
+    The table is computed for each join, and once more to measure it unless a bound on its `size`
+    is given; freeze it first if that is costly.
     """
 
-    def __init__(self, table: DataFrame, key: str):
+    def __init__(self, table: DataFrame, key: str, size: int | None = None):
         self._table = table
         self._key = key
-        size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        size = table.select(table_bytes()).first()[0] if size is None else size
         self._small = size <= limits.BROADCAST_BYTES.of(table.sparkSession)
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:

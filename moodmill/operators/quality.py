@@ -9,7 +9,7 @@ from moodmill import schemas
 from moodmill.functions.evaluation_order import once
 from moodmill.functions.values import VALUE_KINDS, parse_id, parse_time, value_kind
 from moodmill.operators.cleaning import clean_labelled_posts, with_cleaned_text
-from moodmill.operators.rows import is_complete, is_filled, with_every
+from moodmill.operators.rows import filled_sql, is_complete, with_every
 from moodmill.operators.sampling import TRAIN, TWO_SENTIMENTS, SplitRule, is_sampled
 from moodmill.sources.csv_records import OK
 
@@ -38,21 +38,19 @@ def with_post_verdict(posts: DataFrame) -> DataFrame:
 
 def missing_values(rows: DataFrame) -> DataFrame:
     """Per column, in one pass: its nulls, its empty strings, and the rows that lack nothing else."""
-    fields = rows.schema.fields
-    gaps = sum((~is_filled(field)).cast("int") for field in fields)
-    per_column = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("total_rows"),
-            F.count_if(F.col(field.name).isNull()).alias("null_values"),
-            F.count_if(F.col(field.name).isNotNull() & ~is_filled(field)).alias("empty_values"),
-            F.count_if(~is_filled(field) & (F.col("_gaps") == 1)).alias("sole_cause"),
-            F.count_if(F.col("_gaps") == 0).alias("complete_rows"),
-        )
-        for field in fields
-    ]
-    report = rows.withColumn("_gaps", gaps).agg(F.array(*per_column).alias("columns"))
-    return report.select(F.inline("columns"))
+    filled = {field.name: filled_sql(field) for field in rows.schema}
+    gaps = " + ".join(f"int(NOT {condition})" for condition in filled.values())
+    per_column = ", ".join(
+        f"""struct(
+            '{name}' AS column_name,
+            count(*) AS total_rows,
+            count_if(`{name}` IS NULL) AS null_values,
+            count_if(`{name}` IS NOT NULL AND NOT {condition}) AS empty_values,
+            count_if(_gaps = 1 AND NOT {condition}) AS sole_cause,
+            count_if(_gaps = 0) AS complete_rows)"""
+        for name, condition in filled.items()
+    )
+    return rows.selectExpr("*", f"{gaps} AS _gaps").selectExpr(f"inline(array({per_column}))")
 
 
 def infer_column_types(rows: DataFrame) -> DataFrame:
@@ -105,13 +103,12 @@ def _funnel(rows: DataFrame, stages: Mapping[str, Column]) -> DataFrame:
     passed = F.lit(len(stages))
     for number, condition in reversed(list(enumerate(stages.values()))):
         passed = F.when(condition, passed).otherwise(number)
-    report = [
-        F.struct(
-            F.lit(stage).alias("stage"),
-            F.count_if(F.col("passed") >= number).alias("row_count"),
-            F.count_if(F.col("passed") == number - 1).alias("dropped"),
-        )
-        for number, stage in enumerate(["read", *stages])
-    ]
-    counted = rows.select(passed.alias("passed")).agg(F.array(*report).alias("stages"))
-    return counted.select(F.inline("stages"))
+    names = ["read", *stages]
+    per_stage = rows.select(passed.alias("passed")).select(
+        "passed", F.posexplode(F.lit(names)).alias("stage_no", "stage")
+    )
+    counts = per_stage.groupBy("stage").agg(
+        F.expr("count_if(passed >= stage_no) AS row_count"),
+        F.expr("count_if(passed = stage_no - 1) AS dropped"),
+    )
+    return with_every(counts, "stage", names, zeros=["row_count", "dropped"])

@@ -13,7 +13,6 @@ from moodmill.functions.labels import POSITIVE
 from moodmill.functions.text import place_name
 from moodmill.functions.values import parse_day, parse_time
 from moodmill.operators.cleaning import with_cleaned_text
-from moodmill.operators.rows import share
 from moodmill.operators.search import Watchlist
 
 _WEEK_DAYS = 7
@@ -37,7 +36,7 @@ def by_day(scored: DataFrame) -> DataFrame:
         *own,
         positive_share(),
         "week_posts",
-        share("week_positive_posts", "week_posts").alias("week_positive_share"),
+        F.try_divide("week_positive_posts", "week_posts").alias("week_positive_share"),
     )
 
 
@@ -112,7 +111,7 @@ def by_search(
 
 def positive_share(posts: str = "posts") -> Column:
     """`positive_posts` over all posts."""
-    return share("positive_posts", posts).alias("positive_share")
+    return F.try_divide("positive_posts", posts).alias("positive_share")
 
 
 def _per_author(scored: DataFrame, group: Column, name: str) -> DataFrame:

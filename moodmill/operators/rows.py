@@ -1,8 +1,6 @@
 """Small row operators that many jobs share."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,17 +9,17 @@ from pyspark.sql.types import StringType, StructField
 ROW_KEY = "row_key"
 
 
-def is_filled(field: StructField) -> Column:
-    """Whether a column holds a value. CSV cannot tell null from "", so both count as missing."""
-    column = F.col(field.name)
+def filled_sql(field: StructField) -> str:
+    """SQL for whether a column holds a value. As in CSV, both null and "" count as missing."""
+    filled = f"`{field.name}` IS NOT NULL"
     if isinstance(field.dataType, StringType):
-        return column.isNotNull() & (column != "")
-    return column.isNotNull()
+        filled += f" AND `{field.name}` != ''"
+    return f"({filled})"
 
 
 def is_complete(fields: Iterable[StructField]) -> Column:
     """Whether all of these columns hold a value."""
-    return reduce(and_, map(is_filled, fields))
+    return F.expr(" AND ".join(map(filled_sql, fields)))
 
 
 def drop_incomplete(rows: DataFrame, required: Sequence[str] | None = None) -> DataFrame:
@@ -62,8 +60,3 @@ def with_every(counts: DataFrame, key: str, values: Sequence, zeros: Sequence[st
         F.explode(F.lit(list(values))).alias(key)
     )
     return keys.join(counts, key, "left").fillna(0, list(zeros))
-
-
-def share(part: str | Column, whole: str | Column) -> Column:
-    """A quotient that is null where the divisor is 0."""
-    return F.try_divide(part, whole)

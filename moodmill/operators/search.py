@@ -18,7 +18,7 @@ from moodmill.functions.keywords import (
 )
 from moodmill.functions.values import is_exactly
 from moodmill.operators.deliveries import last_deliveries, still_current
-from moodmill.operators.lookup import Lookup
+from moodmill.operators.lookup import Lookup, table_bytes
 from moodmill.operators.ranking import first_per_group
 
 PAGE_SIZE = 100
@@ -26,6 +26,9 @@ MAX_PAGES = 10
 
 _CAPTURED_COLUMNS = ("id", "received_at", "created_at", "text", "source", "author")
 
+# A search's settings stand beside the columns of a post, which has a `lang` of its own.
+_RENAMED = {"lang": "search_lang"}
+
 
 @dataclass(frozen=True)
 class Search:
@@ -53,7 +56,7 @@ class Search:
 def matching_posts(statuses: DataFrame, search: Search) -> DataFrame:
     """All posts whose last delivery matches a search. Language and dates are pushed to the scan."""
     settings = {
-        _setting_name(name): F.lit(value).cast(schemas.SAVED_SEARCHES[name].dataType)
+        _RENAMED.get(name, name): F.lit(value).cast(schemas.SAVED_SEARCHES[name].dataType)
         for name, value in asdict(search).items()
     }
     found = statuses.withColumns(settings).where(
@@ -90,8 +93,7 @@ class Watchlist:
     """
 
     def __init__(self, searches: DataFrame):
-        renamed = searches.withColumnRenamed("lang", _setting_name("lang"))
-        self.searches = renamed.withColumn("keyword", F.lower("keyword"))
+        self.searches = searches.withColumnsRenamed(_RENAMED).withColumn("keyword", F.lower("keyword"))
 
     def keyword_hits(self, posts: DataFrame) -> DataFrame:
         """One row per post row and distinct lower-case `keyword` that its `text` holds."""
@@ -114,7 +116,7 @@ class Watchlist:
 
     def results(self, statuses: DataFrame) -> DataFrame:
         """Each search's newest matches, as many as its pages hold, with rank and page."""
-        largest_cap = self.searches.agg(F.max(_cap())).first()[0] or 0
+        _, largest_cap = self._bytes_and_largest_cap
         found = self.current_matches(
             statuses, ["created_at", F.col("text").alias("tweet"), "page_size", _cap().alias("cap")]
         )
@@ -127,14 +129,16 @@ class Watchlist:
     def coverage(self, statuses: DataFrame) -> DataFrame:
         """Per search, the posts left by each further condition, and the matches its cap loses."""
         hits = self._current_hits(statuses, ["created_at", "lang", "coordinates"])
+        in_language = _in_language()
+        in_dates = in_language & _in_dates()
         counts = (
             self._settings.join(hits)
             .groupBy("search_id")
             .agg(
                 F.count("*").alias("keyword_hits"),
-                F.count_if(_in_language()).alias("in_language"),
-                F.count_if(_in_language() & _in_dates()).alias("in_dates"),
-                F.count_if(_in_language() & _in_dates() & _in_circle()).alias("matches"),
+                F.count_if(in_language).alias("in_language"),
+                F.count_if(in_dates).alias("in_dates"),
+                F.count_if(in_dates & _in_circle()).alias("matches"),
             )
         )
         captured = F.least("matches", _cap())
@@ -193,40 +197,38 @@ class Watchlist:
         hits = self.keyword_hits(statuses).select("keyword", "id", "received_at", *columns)
         return still_current(hits, statuses, per=["keyword"])
 
+    @cached_property
+    def _bytes_and_largest_cap(self) -> tuple[int, int]:
+        return self.searches.select(table_bytes(), F.zeroifnull(F.max(_cap()))).first()
+
     @cached_property
     def _keywords(self) -> Lookup:
         keyword = F.col("keyword")
         # A keyword that is one plain word is its own token, so the join alone confirms it.
         pattern = F.when(~is_exactly(keyword, r"\w+"), whole_keyword_pattern(keyword))
-        distinct = self.searches.select(keyword).distinct()
-        return Lookup(
-            distinct.select(keyword, longest_token(keyword).alias("token"), pattern.alias("pattern")),
-            "token",
-        )
+        keywords = self.searches.select(keyword).distinct()
+        filed = keywords.withColumns({"token": longest_token(keyword), "pattern": pattern})
+        # With its token and its escaped form, a keyword takes at most five times its own room.
+        return Lookup(filed, "token", size=5 * self._bytes_and_largest_cap[0])
 
     @cached_property
     def _settings(self) -> Lookup:
-        return Lookup(self.searches, "keyword")
-
-
-def _setting_name(name: str) -> str:
-    """The name of a search setting beside the columns of a post, which has a `lang` of its own."""
-    return "search_lang" if name == "lang" else name
+        return Lookup(self.searches, "keyword", size=self._bytes_and_largest_cap[0])
 
 
 def _in_language() -> Column:
-    wanted = F.col(_setting_name("lang"))
-    return wanted.isNull() | (F.col("lang") == wanted)
+    return F.expr("search_lang IS NULL OR lang = search_lang")
 
 
 def _in_dates() -> Column:
-    since, until = (F.col(name).cast("timestamp_ntz") for name in ("since_date", "until_date"))
-    created = F.col("created_at")
-    return (since.isNull() | (created >= since)) & (until.isNull() | (created < until))
+    return F.expr(
+        """(since_date IS NULL OR created_at >= CAST(since_date AS TIMESTAMP_NTZ))
+        AND (until_date IS NULL OR created_at < CAST(until_date AS TIMESTAMP_NTZ))"""
+    )
 
 
 def _in_circle() -> Column:
-    no_circle = F.col("lat").isNull() | F.col("lon").isNull() | F.col("radius_km").isNull()
+    no_circle = F.expr("lat IS NULL OR lon IS NULL OR radius_km IS NULL")
     return no_circle | (geo.is_on_earth(*_position()) & (_distance_km() <= F.col("radius_km")))
 
 
@@ -243,8 +245,7 @@ def _newest_first() -> list[Column]:
 
 
 def _cap() -> Column:
-    pages, size = (F.greatest(name, F.lit(0)).cast("bigint") for name in ("max_pages", "page_size"))
-    return pages * size
+    return F.expr("greatest(max_pages, 0L) * greatest(page_size, 0L)")
 
 
 def _page_no(page_size: Column) -> Column:

@@ -91,17 +91,10 @@ def length_quantiles(rows: DataFrame, percentiles: Sequence[int]) -> DataFrame:
         F.count("*").alias("texts"),
         *(F.percentile_approx(name, fractions, _QUANTILE_ACCURACY).alias(name) for name in measures),
     )
-    report = [
-        F.struct(
-            F.lit(name).alias("measure"),
-            F.lit(percentile).alias("percentile"),
-            "texts",
-            F.col(name)[place].cast("bigint").alias("estimate"),
-        )
-        for name in measures
-        for place, percentile in enumerate(percentiles)
-    ]
-    return sketched.select(F.inline(F.array(*report)))
+    per_measure = sketched.unpivot("texts", list(measures), "measure", "estimates")
+    return per_measure.select("*", F.posexplode(F.lit(list(percentiles)))).selectExpr(
+        "measure", "col AS percentile", "texts", "bigint(estimates[pos]) AS estimate"
+    )
 
 
 def _merge_lane() -> Column:

@@ -11,7 +11,7 @@ from moodmill.functions.text import words
 from moodmill.functions.values import parse_day
 from moodmill.operators.lookup import Lookup
 from moodmill.operators.ranking import with_index
-from moodmill.operators.rows import ROW_KEY, share, with_row_key
+from moodmill.operators.rows import ROW_KEY, with_row_key
 from moodmill.sources.scratch import freeze
 
 # A term that no text holds. Given to every document, it counts them in the pass that counts terms.
@@ -108,7 +108,7 @@ def unseen_words_per_day(posts: DataFrame, known_words: DataFrame) -> DataFrame:
         F.sum(F.col("words") - F.col("known")).alias("unseen_words"),
         F.count_if(F.col("known") == 0).alias("blind_posts"),
     )
-    rate = share("unseen_words", "word_count").alias("unseen_rate")
+    rate = F.try_divide("unseen_words", "word_count").alias("unseen_rate")
     return per_day.select("post_day", "posts", "word_count", "unseen_words", rate, "blind_posts")
 
 

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from moodmill.sources.tables import spread_over_cores
+from moodmill.sources.spreading import spread_over_cores
 
 # Quotes are doubled, no other character escapes anything, and white space belongs to the value.
 _DIALECT = {
@@ -51,4 +51,4 @@ def read_csv(
         reader = reader.option("nullValue", uuid.uuid4().hex)
     reader = reader.option("inferSchema", True) if schema is None else reader.schema(schema)
     rows = reader.csv(path)
-    return spread_over_cores(rows, path) if spread else rows
+    return spread_over_cores(rows, path, "csv") if spread and multi_line else rows

@@ -77,10 +77,12 @@ def _with_fields(rows: DataFrame, record: Column, names: list[str], unquoted: st
     )
     checked = rows.withColumn("fields", found).withColumn("verdict", verdict)
     sound = checked.withColumn("fields", once(F.when(F.col("verdict") == OK, fields)))
-    values = [_unquoted(fields[place]).alias(name) for place, name in enumerate(names)]
-    return sound.select(*rows.columns, "verdict", *values)
+    values = (f"{_unquoted(f'fields[{place}]')} AS {name}" for place, name in enumerate(names))
+    return sound.selectExpr("*", *values).drop("fields")
 
 
-def _unquoted(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def _unquoted(field: str) -> str:
+    """SQL for the value of a sound field."""
+    return f"""CASE WHEN {field} IN ('', '""') THEN NULL
+        WHEN startswith({field}, '"') THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+        ELSE {field} END"""

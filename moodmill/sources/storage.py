@@ -1,17 +1,10 @@
 """A few calls on the Hadoop file system, so that every path that Spark can read works here too."""
 
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 
-class Footprint(NamedTuple):
-    """How much lies under a path."""
-
-    files: int
-    bytes: int
-
-
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds a path, and the path as it knows it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -32,17 +25,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
-def footprint(spark: SparkSession, pattern: str, enough_files: int) -> Footprint:
-    """Measure a file, folder or glob, stopping once `enough_files` files are found."""
+def first_entries(spark: SparkSession, pattern: str, limit: int) -> list[Any]:
+    """The Hadoop statuses of up to `limit` subfolders and non-empty files of a path or glob."""
     system, location = locate(spark, pattern)
-    files = size = 0
-    for status in system.globStatus(location) or []:
-        summary = system.getContentSummary(status.getPath())
-        files += summary.getFileCount()
-        size += summary.getLength()
-        if files >= enough_files:
-            break
-    return Footprint(files, size)
+    found = []
+    for match in system.globStatus(location) or []:
+        for status in system.listStatus(match.getPath()):
+            if status.isDirectory() or status.getLen() > 0:
+                found.append(status)
+            if len(found) >= limit:
+                return found
+    return found
 
 
 def read_text(spark: SparkSession, path: str) -> str:

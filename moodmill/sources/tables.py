@@ -8,10 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from moodmill import schemas
-from moodmill.sources import storage
-
-_LEAST_BYTES_PER_TASK = 256 * 2**10
-_ROW_GROUP_BYTES = 128 * 2**20
+from moodmill.sources.spreading import spread_over_cores
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
@@ -24,7 +21,7 @@ def read_parquet(
 ) -> DataFrame:
     """A Parquet file or folder. Ask for `spread` when much work per row follows."""
     rows = spark.read.schema(schema).parquet(path)
-    return spread_over_cores(rows, path) if spread else rows
+    return spread_over_cores(rows, path, "parquet") if spread else rows
 
 
 def write_parquet(rows: DataFrame, folder: str) -> None:
@@ -36,16 +33,3 @@ def small_table(spark: SparkSession, schema: StructType, columns: Sequence[Seque
     """A table of values that are already in memory, column by column, such as model weights."""
     table = pa.table(dict(zip(schema.names, columns, strict=True)), to_arrow_schema(schema))
     return spark.createDataFrame(table, schema)
-
-
-def spread_over_cores(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out rows read from so few, so small files that most cores would otherwise sit idle.
-
-    Input with a file or a row group for every core is left alone, so nothing large is shuffled.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    found = storage.footprint(spark, path, enough_files=cores)
-    scan_tasks = max(found.files, found.bytes // _ROW_GROUP_BYTES, 1)
-    useful_tasks = min(cores, found.bytes // _LEAST_BYTES_PER_TASK)
-    return rows.repartition(useful_tasks) if useful_tasks > 2 * scan_tasks else rows
