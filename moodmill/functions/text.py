@@ -24,6 +24,8 @@ EXPANDED_CONTRACTIONS = [*(f"{verb}n't" for verb in NEGATED_VERBS), *IRREGULAR_N
 # "@name" or "http(s)://..." up to the next space. The leading class rules most positions out early.
 _HANDLE_OR_LINK = r"[@h](?:(?<=@)\w+|(?<=h)ttps?://[^ ]+)"
 _WWW_WORD = r"www[^\n][^ ]+"
+# Matching whole stretches of well-spaced words makes far fewer strings than matching each word.
+_SPACED_WORDS = r"[a-z][a-z]+(?: [a-z][a-z]+)*+"
 _CONTRACTION = r"(?<!\w)[a-z]+n['’]t(?!\w)"
 _WORD_OR_PUNCTUATION = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_\p{IsWhite_Space}]+"
 
@@ -56,7 +58,7 @@ def expand_negations(text: Column) -> Column:
 
 def keep_words(text: Column) -> Column:
     """The runs of two or more letters a-z, joined by single spaces."""
-    return F.array_join(F.regexp_extract_all(text, F.lit("[a-z][a-z]+"), 0), " ")
+    return F.array_join(F.regexp_extract_all(text, F.lit(_SPACED_WORDS), 0), " ")
 
 
 # What the cleaner does after the markup is gone, in order.

@@ -1,5 +1,6 @@
 """The whole run under one base location: capture, clean, prepare, train and score."""
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,12 +63,13 @@ class StagedRun:
         search: Search = capture.HEALTH_SEARCH,
         fraction: float = SAMPLE_FRACTION,
         seed: int = SAMPLE_SEED,
+        stages: Collection[str] = tuple(STAGE_INPUTS),
         resume: bool = False,
     ) -> None:
-        """Make one attempt at all stages; with `resume`, only at those that are not complete."""
+        """Make one attempt at the stages; with `resume`, only at those that are not complete."""
         attempt, completed = self._state()
-        self._save(attempt + 1, completed if resume else {})
-        stages = {
+        self._save(attempt + 1, completed if resume else _without(completed, stages))
+        work = {
             "capture": lambda: self.capture(statuses, search),
             "clean": self.clean,
             "prepare": lambda: self.prepare(labelled, fraction, seed),
@@ -75,8 +77,8 @@ class StagedRun:
             "score": self.score,
         }
         for name in STAGE_INPUTS:
-            if name not in self.completed():
-                stages[name]()
+            if name in stages and name not in self.completed():
+                work[name]()
 
     def capture(self, statuses: DataFrame, search: Search = capture.HEALTH_SEARCH) -> None:
         self._begin("capture")
@@ -130,11 +132,7 @@ class StagedRun:
         if missing:
             raise StageNotReady(f"{stage} needs {' and '.join(missing)} to succeed first")
         if stage in completed:
-            del completed[stage]
-            for name, inputs in STAGE_INPUTS.items():
-                if any(needed not in completed for needed in inputs):
-                    completed.pop(name, None)
-            self._save(attempt, completed)
+            self._save(attempt, _without(completed, [stage]))
 
     def _finish(self, stage: str, row_count: int) -> None:
         attempt, completed = self._state()
@@ -156,3 +154,12 @@ class StagedRun:
     def _save(self, attempt: int, completed: dict[str, Completion]) -> None:
         entries = {name: entry._asdict() for name, entry in completed.items()}
         self._record.commit(self._record.latest() + 1, {"attempt": attempt, "completed": entries})
+
+
+def _without(completed: dict[str, Completion], struck: Collection[str]) -> dict[str, Completion]:
+    """The record without some stages and all that depend on them."""
+    kept = {}
+    for name, inputs in STAGE_INPUTS.items():
+        if name in completed and name not in struck and all(needed in kept for needed in inputs):
+            kept[name] = completed[name]
+    return kept

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill import schemas
-from moodmill.functions.labels import NEGATIVE, POSITIVE, draw
+from moodmill.functions.labels import NEGATIVE, NEUTRAL, POSITIVE, draw
 from moodmill.operators.ranking import with_index
 from moodmill.operators.rows import drop_incomplete
 
@@ -17,6 +17,7 @@ SAMPLE_SEED = 0
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
 TWO_SENTIMENTS = (NEGATIVE, POSITIVE)
+THREE_SENTIMENTS = (NEGATIVE, POSITIVE, NEUTRAL)
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodmill.models.hashed import CHANCE_COLUMNS, SentimentModel
 from moodmill.models.penalized import fit_penalized
-from moodmill.operators.sampling import train_rows
+from moodmill.operators.sampling import THREE_SENTIMENTS, train_rows
 from moodmill.plans.inputs import saved_model, split_rows, stored_split, trained_model
 from moodmill.schemas import DOUBLE, INT, LONG, record
 from moodmill.sources.scratch import work_folder
@@ -23,7 +23,7 @@ def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_three_class_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train with the neutral label kept, and give every row its chance of each sentiment."""
-    rows = split_rows(spark, data_dir, sentiments=list(CHANCE_COLUMNS))
+    rows = split_rows(spark, data_dir, THREE_SENTIMENTS)
     scored = SentimentModel.fit(train_rows(rows)).score(rows)
     return scored.select(*_LABELLED, *CHANCE_COLUMNS.values(), "predicted_sentiment")
 
