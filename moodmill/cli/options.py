@@ -1,4 +1,4 @@
-"""What the commands share: how one is declared, and the options of a search and of a sample."""
+"""What the commands share: how one is declared, and the options that several take."""
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
@@ -7,6 +7,8 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from moodmill import schemas
+from moodmill.functions.markup import html_to_text, lenient_html_to_text
 from moodmill.jobs.capture import HEALTH_SEARCH
 from moodmill.operators.sampling import SAMPLE_FRACTION, SAMPLE_SEED
 from moodmill.operators.search import Search
@@ -29,9 +31,8 @@ def add_command(commands, name: str, action: Action, **paths: str) -> ArgumentPa
 
 def add_search_options(parser: ArgumentParser) -> None:
     """Add the options that `search_from` reads."""
-    group = parser.add_argument_group(
-        "search", "With --keyword these describe a new search; without, they alter the standing one."
-    )
+    usage = "With --keyword these describe a new search; without, they alter the standing one."
+    group = parser.add_argument_group("search", usage)
     group.add_argument("--keyword", help="literal text, in any case")
     group.add_argument("--lang", help="language code of the posts")
     group.add_argument("--since-date", type=date.fromisoformat, help="first day, as yyyy-mm-dd")
@@ -56,3 +57,26 @@ def add_sample_options(parser: ArgumentParser) -> None:
         "--fraction", type=float, default=SAMPLE_FRACTION, help="share of labelled posts to keep"
     )
     parser.add_argument("--seed", type=int, default=SAMPLE_SEED, help="picks the sample")
+
+
+def add_markup_option(parser: ArgumentParser) -> None:
+    """Add `markup`, the function that turns HTML into text."""
+    parser.add_argument(
+        "--lenient-html",
+        dest="markup",
+        action="store_const",
+        const=lenient_html_to_text,
+        default=html_to_text,
+        help="read malformed HTML and rare entities as a browser does",
+    )
+
+
+def add_require_option(parser: ArgumentParser) -> None:
+    """Add `require`, the fields without which a captured post is dropped."""
+    parser.add_argument(
+        "--require",
+        nargs="+",
+        choices=schemas.RAW_POSTS.names,
+        metavar="COLUMN",
+        help="drop a post only if one of these is missing; by default any",
+    )

@@ -10,6 +10,8 @@ from moodmill.cli.options import (
     REPLACED,
     STATUSES,
     add_command,
+    add_markup_option,
+    add_require_option,
     add_sample_options,
     add_search_options,
     search_from,
@@ -18,16 +20,21 @@ from moodmill.jobs import capture, cleaning, scoring, training
 from moodmill.jobs.stages import STAGE_INPUTS, StagedRun
 from moodmill.models.hashed import ModelSettings, SentimentModel
 from moodmill.operators.sampling import THREE_SENTIMENTS, TWO_SENTIMENTS
+from moodmill.sources.csv_folders import read_csv
 from moodmill.sources.tables import read_parquet
 
 
 def add_commands(commands) -> None:
-    """Add capture, clean, prepare, train, score and run."""
+    """Add capture, clean, prepare, train, evaluate, score and run."""
     add_search_options(add_command(commands, "capture", _capture, statuses=STATUSES, out=REPLACED))
-    add_command(commands, "clean", _clean, captured="folder or glob of headed CSV", out=REPLACED)
+
+    clean = add_command(commands, "clean", _clean, captured="headed CSV files", out=REPLACED)
+    add_markup_option(clean)
+    add_require_option(clean)
 
     prepare = add_command(commands, "prepare", _prepare, labelled="headerless CSV", out=REPLACED)
     add_sample_options(prepare)
+    add_markup_option(prepare)
     prepare.add_argument(
         "--single-line",
         action="store_true",
@@ -40,9 +47,12 @@ def add_commands(commands) -> None:
     train.add_argument("--min-doc-freq", type=int, default=ModelSettings.min_doc_freq)
     train.add_argument("--max-iterations", type=int, default=ModelSettings.max_iterations)
 
-    add_command(
+    add_command(commands, "evaluate", _evaluate, prepared="input of train", model="output of train")
+
+    score = add_command(
         commands, "score", _score, cleaned="output of clean", model="output of train", out=REPLACED
     )
+    add_require_option(score)
 
     labelled = "Parquet table of labelled posts"
     run = add_command(commands, "run", _run, statuses=STATUSES, labelled=labelled, base=KEPT)
@@ -62,13 +72,19 @@ def _capture(spark: SparkSession, args: Namespace) -> None:
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Drop incomplete captured posts and add the cleaned text."""
-    cleaning.clean_files(spark, args.captured, args.out)
+    cleaning.clean_files(spark, args.captured, args.out, required=args.require, markup=args.markup)
 
 
 def _prepare(spark: SparkSession, args: Namespace) -> None:
     """Sample labelled posts, clean their text and recode their label."""
     training.prepare_files(
-        spark, args.labelled, args.out, args.fraction, args.seed, multi_line=not args.single_line
+        spark,
+        args.labelled,
+        args.out,
+        multi_line=not args.single_line,
+        fraction=args.fraction,
+        seed=args.seed,
+        markup=args.markup,
     )
 
 
@@ -83,9 +99,16 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def _evaluate(spark: SparkSession, args: Namespace) -> None:
+    """Show how a saved model does on the rows that its training held out."""
+    prepared = read_csv(spark, args.prepared, schemas.CLEAN_TRAINING)
+    training.evaluate(prepared, SentimentModel.load(args.model)).show()
+
+
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Give cleaned posts a sentiment with a saved model."""
-    scoring.score_files(spark, args.cleaned, SentimentModel.load(args.model), args.out)
+    model = SentimentModel.load(args.model)
+    scoring.score_files(spark, args.cleaned, model, args.out, required=args.require)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:

@@ -22,6 +22,8 @@ from moodmill.jobs.incremental import IncrementalCleaner
 from moodmill.jobs.scoring import PredictionStore
 from moodmill.models.hashed import SentimentModel
 from moodmill.operators.deliveries import scorable_statuses
+from moodmill.sources.csv_folders import read_csv
+from moodmill.sources.landed_files import file_lines, whole_files
 from moodmill.sources.tables import read_parquet
 
 _INTAKES = {
@@ -33,8 +35,9 @@ _INTAKES = {
 
 def add_commands(commands) -> None:
     """Add take-in, capture-pages, backfill, archive, clean-new and rescore."""
-    take_in = add_command(commands, "take-in", _take_in, table="Parquet table", out=REPLACED)
-    take_in.add_argument("kind", choices=_INTAKES, help="what the table holds")
+    take_in = add_command(commands, "take-in", _take_in, source="Parquet table", out=REPLACED)
+    take_in.add_argument("kind", choices=_INTAKES, help="what the source holds")
+    take_in.add_argument("--csv", action="store_true", help="the source is CSV files instead")
 
     fetches = "Parquet table of recorded search answers"
     add_command(commands, "capture-pages", _capture_pages, fetches=fetches, out=REPLACED)
@@ -55,7 +58,14 @@ def add_commands(commands) -> None:
 
 def _take_in(spark: SparkSession, args: Namespace) -> None:
     """Store sound records, and set the others aside with the reason."""
-    rows = read_parquet(spark, args.table, schemas.TABLES[args.kind], spread=True)
+    if not args.csv:
+        rows = read_parquet(spark, args.source, schemas.TABLES[args.kind], spread=True)
+    elif args.kind == "capture_files":
+        rows = whole_files(spark.read, args.source)
+    elif args.kind == "training_lines":
+        rows = file_lines(spark.read, args.source)
+    else:
+        rows = read_csv(spark, args.source, schemas.RAW_POSTS, spread=True)
     _INTAKES[args.kind](rows, args.out)
 
 

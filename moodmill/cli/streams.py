@@ -1,15 +1,16 @@
-"""Commands that run a streaming job on a folder in which Parquet files land."""
+"""Commands that run a streaming job on a folder in which files land."""
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from moodmill import schemas
 from moodmill.cli.options import KEPT, Action, add_command
 from moodmill.operators.search import Watchlist
+from moodmill.sources.landed_files import whole_files
 from moodmill.sources.tables import read_parquet
-from moodmill.streaming.job import StreamJob, watch_folder
+from moodmill.streaming.job import StreamJob, stream_reader, watch_folder
 from moodmill.streaming.learning import OnlineTrainingStream
 from moodmill.streaming.posts import CleaningStream, ScoringStream
 from moodmill.streaming.searches import CaptureStream, KeywordWindowStream
@@ -22,17 +23,19 @@ _SEARCHES = "Parquet table of saved searches"
 def add_commands(commands) -> None:
     """Add one command per streaming job."""
 
-    def add(name: str, action: Action, **paths: str) -> None:
+    def add(name: str, action: Action, **paths: str) -> ArgumentParser:
         landing = "folder in which Parquet files land"
         parser = add_command(commands, name, action, landing=landing, base=KEPT, **paths)
         parser.add_argument("--files-per-batch", type=int, help="work off a backlog in steps")
         parser.add_argument(
-            "--every", help="keep running with this interval, as in '1 minute'; else catch up and stop"
+            "--every", help="keep running at this interval, as in '1 minute'; else stop when done"
         )
+        return parser
 
     add("stream-capture", _capture, searches=_SEARCHES)
     add("stream-keywords", _keywords, searches=_SEARCHES)
-    add("stream-clean", _clean)
+    clean = add("stream-clean", _clean)
+    clean.add_argument("--csv", action="store_true", help="the capture files themselves land")
     add("stream-score", _score, model=_MODEL)
     add("stream-hourly", _hourly, model=_MODEL)
     add("stream-frequencies", _frequencies)
@@ -41,46 +44,58 @@ def add_commands(commands) -> None:
 
 def _capture(spark: SparkSession, args: Namespace) -> None:
     """Store each hit of the saved searches once, as posts are delivered."""
-    _follow(CaptureStream(spark, args.base, _watchlist(spark, args)), schemas.API_STATUSES, args)
+    job = CaptureStream(spark, args.base, _watchlist(spark, args))
+    _follow(job, _landing(spark, args, schemas.API_STATUSES), args)
 
 
 def _keywords(spark: SparkSession, args: Namespace) -> None:
     """Count delivered posts per watched keyword in sliding windows."""
     job = KeywordWindowStream(spark, args.base, _watchlist(spark, args))
-    _follow(job, schemas.API_STATUSES, args)
+    _follow(job, _landing(spark, args, schemas.API_STATUSES), args)
 
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Parse and clean capture files as they land."""
-    _follow(CleaningStream(spark, args.base), schemas.CAPTURE_FILES, args)
+    if args.csv:
+        files = whole_files(stream_reader(spark, args.files_per_batch), args.landing)
+    else:
+        files = _landing(spark, args, schemas.CAPTURE_FILES)
+    _follow(CleaningStream(spark, args.base), files, args)
 
 
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Clean and score captured posts as they arrive."""
-    _follow(ScoringStream(spark, args.base, args.model), schemas.RAW_POSTS, args)
+    job = ScoringStream(spark, args.base, args.model)
+    _follow(job, _landing(spark, args, schemas.RAW_POSTS), args)
 
 
 def _hourly(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly counts and positive shares of arriving posts."""
-    _follow(HourlySentimentStream(spark, args.base, args.model), schemas.RAW_POSTS, args)
+    job = HourlySentimentStream(spark, args.base, args.model)
+    _follow(job, _landing(spark, args, schemas.RAW_POSTS), args)
 
 
 def _frequencies(spark: SparkSession, args: Namespace) -> None:
     """Keep document frequencies current as labelled posts arrive."""
-    _follow(DocumentFrequencyStream(spark, args.base), schemas.RAW_TRAINING, args)
+    job = DocumentFrequencyStream(spark, args.base)
+    _follow(job, _landing(spark, args, schemas.RAW_TRAINING), args)
 
 
 def _learn(spark: SparkSession, args: Namespace) -> None:
     """Test a model on each batch of labelled posts, learn from the batch and publish."""
-    _follow(OnlineTrainingStream(spark, args.base), schemas.RAW_TRAINING, args)
+    job = OnlineTrainingStream(spark, args.base)
+    _follow(job, _landing(spark, args, schemas.RAW_TRAINING), args)
 
 
 def _watchlist(spark: SparkSession, args: Namespace) -> Watchlist:
     return Watchlist(read_parquet(spark, args.searches, schemas.SAVED_SEARCHES))
 
 
-def _follow(job: StreamJob, schema: StructType, args: Namespace) -> None:
-    stream = watch_folder(job.spark, args.landing, schema, args.files_per_batch)
+def _landing(spark: SparkSession, args: Namespace, schema: StructType) -> DataFrame:
+    return watch_folder(spark, args.landing, schema, args.files_per_batch)
+
+
+def _follow(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
     if args.every is None:
         job.catch_up(stream)
     else:

@@ -95,8 +95,8 @@ def negative_contractions(text: Column) -> Column:
 
 
 def words(cleaned: Column) -> Column:
-    """The words of a cleaned text, in order. The empty text has none."""
-    return F.when(cleaned == "", F.array().cast("array<string>")).otherwise(F.split(cleaned, " "))
+    """The words of a cleaned text, in order. A null or empty text has none."""
+    return F.when(cleaned != "", F.split(cleaned, " ")).otherwise(F.array().cast("array<string>"))
 
 
 def word_count(cleaned: Column) -> Column:
@@ -105,8 +105,8 @@ def word_count(cleaned: Column) -> Column:
 
 
 def word_pairs(cleaned: Column) -> Column:
-    """Every pair of neighbouring words of a cleaned text, as in "not_good"."""
-    joined = F.replace(cleaned, F.lit(" "), F.lit("_"))
+    """Every pair of neighbouring words of a cleaned text, as in "not_good". Null has none."""
+    joined = F.replace(F.coalesce(cleaned, F.lit("")), F.lit(" "), F.lit("_"))
     return F.regexp_extract_all(joined, F.lit(r"\G(?=([a-z]++_[a-z]++))[a-z]++_"), 1)
 
 

@@ -53,6 +53,11 @@ def parse_service_time(text: Column) -> Column:
     return F.when(is_exactly(text, pattern), utc)
 
 
+def epoch() -> Column:
+    """The start of 1970, from which times are counted."""
+    return F.lit("1970-01-01").cast("timestamp_ntz")
+
+
 def format_time(time: Column) -> Column:
     """A time as yyyy-MM-dd HH:mm:ss. Unlike `date_format`, this shifts no daylight saving gap."""
     return F.substring_index(time.cast("string"), ".", 1)

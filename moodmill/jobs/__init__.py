@@ -1 +1 @@
-"""Batch jobs that write: each takes its input as rows or as a path, and the folder for its output."""
+"""Batch jobs that write: each takes its input as rows or as a path, and an output folder."""

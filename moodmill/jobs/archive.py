@@ -21,7 +21,7 @@ class StatusArchive:
         self._table = MergeTable(spark, folder, ARCHIVE, _last_delivery_wins)
 
     def upsert(self, statuses: DataFrame) -> None:
-        """Insert new posts and update known ones. If this stops midway, the archive is unchanged."""
+        """Insert new posts and update known ones. A stop midway leaves the archive unchanged."""
         times = (F.col("received_at").alias(name) for name in ARCHIVE.names[-2:])
         self._table.merge(statuses.select(*flat_post_columns(), *times))
 

@@ -2,11 +2,13 @@
 
 from dataclasses import replace
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill import schemas
+from moodmill.concurrency import side_by_side
 from moodmill.functions.values import parse_service_time
 from moodmill.operators.deliveries import flat_post_columns
 from moodmill.operators.rows import latest_per_key
@@ -59,14 +61,40 @@ def failed_fetches(fetches: DataFrame) -> DataFrame:
     return parse_fetches(fetches).where(F.col("reason").isNotNull()).drop("statuses")
 
 
+def gaps_per_run(fetches: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Per run, over its first pages: fetches made and failed, posts captured, and `lost_pages`.
+
+    A page is lost if it was asked for and no fetch of it was good.
+    """
+    parsed = parse_fetches(fetches.where(F.col("page_no").between(1, max_pages)))
+    is_good = F.col("reason").isNull()
+    good_fetch = F.when(is_good, F.struct("fetched_at", "fetch_id"))
+    pages = parsed.groupBy("run_id", "page_no").agg(
+        F.count("*").alias("fetches"),
+        F.count_if(~is_good).alias("failed_fetches"),
+        F.max_by(F.array_size("statuses"), good_fetch).alias("posts"),
+    )
+    lost_page = F.when(F.col("posts").isNull(), F.col("page_no"))
+    return pages.groupBy("run_id").agg(
+        F.count("*").alias("pages"),
+        F.sum("fetches").alias("fetches"),
+        F.sum("failed_fetches").alias("failed_fetches"),
+        F.zeroifnull(F.sum("posts")).alias("posts"),
+        F.sort_array(F.collect_list(lost_page)).alias("lost_pages"),
+    )
+
+
 def capture_recorded_pages(fetches: DataFrame, base: str, max_pages: int = MAX_PAGES) -> DataFrame:
     """Capture from recorded answers, and return the stored posts with their run, page and place.
 
     Replaces three folders under `base`: `items` with those rows, `captured` with their eight
     strings as headed CSV for the cleaning job, and `failed` with the fetches set aside.
     """
-    write_parquet(failed_fetches(fetches), f"{base}/failed")
-    write_parquet(posts_on_pages(fetches, max_pages), f"{base}/items")
+    writes = [
+        partial(write_parquet, failed_fetches(fetches), f"{base}/failed"),
+        partial(write_parquet, posts_on_pages(fetches, max_pages), f"{base}/items"),
+    ]
+    side_by_side(fetches.sparkSession, writes)
     items = read_parquet(fetches.sparkSession, f"{base}/items", PAGE_POSTS)
     write_csv(items.select(schemas.RAW_POSTS.names), f"{base}/captured")
     return items

@@ -1,27 +1,35 @@
 """Cleaning: captured posts in, the folder that scoring reads out."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmill import schemas
+from moodmill.functions.markup import html_to_text
+from moodmill.functions.text import Step
 from moodmill.operators.cleaning import clean_posts
 from moodmill.sources.csv_folders import read_csv, write_csv
 
 _log = logging.getLogger(__name__)
 
 
-def clean(posts: DataFrame, folder: str) -> int:
+def clean(
+    posts: DataFrame,
+    folder: str,
+    required: Sequence[str] | None = None,
+    markup: Step = html_to_text,
+) -> int:
     """Write the complete posts with their cleaned text as headed CSV, replacing the folder.
 
-    Returns the number of rows read, complete or not.
+    Returns the number of rows read, complete or not. The options are those of `clean_posts`.
     """
-    write_csv(clean_posts(posts.select(schemas.RAW_POSTS.names)), folder)
+    write_csv(clean_posts(posts.select(schemas.RAW_POSTS.names), required, markup), folder)
     rows_read = posts.count()
     _log.info("cleaning read %d rows", rows_read)
     return rows_read
 
 
-def clean_files(spark: SparkSession, captured: str, folder: str) -> int:
-    """`clean` for a folder or glob of headed CSV files of captured posts."""
-    return clean(read_csv(spark, captured, schemas.RAW_POSTS, spread=True), folder)
+def clean_files(spark: SparkSession, captured: str, folder: str, **options) -> int:
+    """`clean`, with the same options, for a folder or glob of headed CSV files."""
+    return clean(read_csv(spark, captured, schemas.RAW_POSTS, spread=True), folder, **options)

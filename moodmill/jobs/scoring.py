@@ -1,12 +1,14 @@
 """Scoring: give posts a sentiment with a trained model, and keep the predictions."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodmill import schemas
 from moodmill.models.hashed import SentimentModel
+from moodmill.operators.cleaning import clean_posts
 from moodmill.operators.deliveries import scorable_statuses
 from moodmill.operators.rows import drop_incomplete
 from moodmill.schemas import INT, LONG, TEXT, UTC_TIME, record
@@ -26,23 +28,38 @@ _STORED_PREDICTIONS = record(
 )
 
 
-def predictions(cleaned: DataFrame, model: SentimentModel) -> DataFrame:
-    """The prediction columns of each complete cleaned post with words. No label is needed."""
-    complete = drop_incomplete(cleaned.select(schemas.CLEAN_POSTS.names))
+def predictions(
+    cleaned: DataFrame, model: SentimentModel, required: Sequence[str] | None = None
+) -> DataFrame:
+    """The prediction columns of each complete cleaned post with words. No label is needed.
+
+    By default a post is complete only with all eight captured fields.
+    """
+    needed = [*(required or schemas.RAW_POSTS.names), "cleaned_tweets"]
+    complete = drop_incomplete(cleaned.select(schemas.CLEAN_POSTS.names), needed)
     return model.score(complete).select(schemas.PREDICTIONS.names)
 
 
-def score(cleaned: DataFrame, model: SentimentModel, folder: str) -> int:
+def score(
+    cleaned: DataFrame, model: SentimentModel, folder: str, required: Sequence[str] | None = None
+) -> int:
     """Write the `predictions` as headed CSV, replacing the folder. Returns the rows read."""
-    write_csv(predictions(cleaned, model), folder)
-    rows_read = cleaned.count()
-    _log.info("scoring read %d rows", rows_read)
-    return rows_read
+    write_csv(predictions(cleaned, model, required), folder)
+    return _report_rows_read(cleaned)
+
+
+def score_files(
+    spark: SparkSession, cleaned: str, model: SentimentModel, folder: str, **options
+) -> int:
+    """`score`, with the same options, for a folder that the cleaning job wrote."""
+    rows = read_csv(spark, cleaned, schemas.CLEAN_POSTS, spread=True)
+    return score(rows, model, folder, **options)
 
 
-def score_files(spark: SparkSession, cleaned: str, model: SentimentModel, folder: str) -> int:
-    """`score` for a folder that the cleaning job wrote."""
-    return score(read_csv(spark, cleaned, schemas.CLEAN_POSTS, spread=True), model, folder)
+def score_captured(posts: DataFrame, model: SentimentModel, folder: str) -> int:
+    """`score` for captured posts, which are cleaned on the way without a folder in between."""
+    write_csv(predictions(clean_posts(posts), model), folder)
+    return _report_rows_read(posts)
 
 
 def read_predictions(spark: SparkSession, folder: str, model: SentimentModel) -> DataFrame:
@@ -86,6 +103,12 @@ class PredictionStore:
         )
 
 
+def _report_rows_read(rows: DataFrame) -> int:
+    rows_read = rows.count()
+    _log.info("scoring read %d rows", rows_read)
+    return rows_read
+
+
 def _two_newest_verdicts(rows: DataFrame) -> DataFrame:
     """Resolve stored predictions. An id has one row per merged folder, so its window is tiny."""
     version = F.col("verdict.model_version")

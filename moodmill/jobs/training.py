@@ -5,13 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from moodmill import schemas
+from moodmill.functions.markup import html_to_text
+from moodmill.functions.text import Step
 from moodmill.models.hashed import ModelSettings, SentimentModel
 from moodmill.operators.cleaning import clean_labelled_posts
+from moodmill.operators.metrics import CONFUSION_COUNTS, binary_metrics
+from moodmill.operators.rows import with_every
 from moodmill.operators.sampling import (
     SAMPLE_FRACTION,
     SAMPLE_SEED,
+    TEST,
     TWO_SENTIMENTS,
+    VALIDATION,
     SplitRule,
+    held_out_rows,
     is_sampled,
     split_by_id,
     train_rows,
@@ -21,33 +28,35 @@ from moodmill.sources.csv_folders import read_csv, write_csv
 
 
 def prepared_sample(
-    labelled: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
+    labelled: DataFrame,
+    fraction: float = SAMPLE_FRACTION,
+    seed: int = SAMPLE_SEED,
+    markup: Step = html_to_text,
 ) -> DataFrame:
     """A repeatable sample with cleaned text and label. Empty strings become null, as in CSV."""
     sample = labelled.select(schemas.RAW_TRAINING.names).where(is_sampled(fraction, seed))
-    return clean_labelled_posts(sample.replace("", None))
+    return clean_labelled_posts(sample.replace("", None), markup)
 
 
 def prepare(
-    labelled: DataFrame, folder: str, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
+    labelled: DataFrame,
+    folder: str,
+    fraction: float = SAMPLE_FRACTION,
+    seed: int = SAMPLE_SEED,
+    markup: Step = html_to_text,
 ) -> None:
     """Write the `prepared_sample` as headed CSV, replacing the folder."""
-    write_csv(prepared_sample(labelled, fraction, seed), folder)
+    write_csv(prepared_sample(labelled, fraction, seed, markup), folder)
 
 
 def prepare_files(
-    spark: SparkSession,
-    labelled: str,
-    folder: str,
-    fraction: float = SAMPLE_FRACTION,
-    seed: int = SAMPLE_SEED,
-    multi_line: bool = True,
+    spark: SparkSession, labelled: str, folder: str, multi_line: bool = True, **options
 ) -> None:
-    """`prepare` for headerless CSV files, read by position. See `read_csv` on `multi_line`."""
+    """`prepare`, with the same options, for headerless CSV. See `read_csv` on `multi_line`."""
     rows = read_csv(
         spark, labelled, schemas.RAW_TRAINING, header=False, multi_line=multi_line, spread=True
     )
-    prepare(rows, folder, fraction, seed)
+    prepare(rows, folder, **options)
 
 
 def train(
@@ -68,3 +77,14 @@ def train_files(spark: SparkSession, prepared: str, model_folder: str, **options
     """`train`, with the same options, for a folder that `prepare` wrote."""
     rows = read_csv(spark, prepared, schemas.CLEAN_TRAINING, spread=True)
     return train(rows, model_folder, **options)
+
+
+def evaluate(
+    prepared: DataFrame, model: SentimentModel, rule: SplitRule = SplitRule()
+) -> DataFrame:
+    """The `binary_metrics` of a model on the two splits that `train` held out by the same rule."""
+    if len(model.sentiments) != 2:
+        raise ValueError("only a model of two sentiments has a ROC curve")
+    held_out = held_out_rows(split_by_id(usable_rows(prepared), rule))
+    report = binary_metrics(model.score(held_out), ["split"])
+    return with_every(report, "split", [VALIDATION, TEST], zeros=CONFUSION_COUNTS)

@@ -7,7 +7,7 @@ from functools import cached_property
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, StringIndexer, Tokenizer
+from pyspark.ml.feature import IDF, HashingTF, IDFModel, StringIndexer, Tokenizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +15,7 @@ from moodmill.functions.labels import NEGATIVE, NEUTRAL, POSITIVE
 from moodmill.functions.scores import MIN_DOC_FREQ, sigmoid, vector_values
 from moodmill.models.logistic import fit_logistic
 from moodmill.operators.buckets import BUCKETS, EVERY_DOCUMENT, words_per_bucket
+from moodmill.operators.terms import cleaned_words
 from moodmill.schemas import DOUBLE, INT, record
 from moodmill.sources.scratch import store
 from moodmill.sources.tables import small_table
@@ -46,23 +47,20 @@ class SentimentModel:
     def __init__(self, pipeline: PipelineModel, loss_history: Sequence[float] = ()):
         self.loss_history = loss_history
         self._pipeline = pipeline
-        *hashing, self._idf, self._labels, self._classifier = pipeline.stages
-        self._hashing = PipelineModel(hashing)
+        _, self._hasher, self._idf, self._labels, self._classifier = pipeline.stages
 
     @classmethod
     def fit(cls, train: DataFrame, settings: ModelSettings = ModelSettings()) -> "SentimentModel":
-        """Learn from `cleaned_tweets` and `cleaned_sentiment`; three sentiments fit a multinomial."""
-        hashing = [
-            Tokenizer(inputCol="cleaned_tweets", outputCol="words"),
-            HashingTF(inputCol="words", outputCol="term_counts", numFeatures=settings.buckets),
-        ]
+        """Learn from `cleaned_tweets` and two or more values of `cleaned_sentiment`."""
+        tokenizer = Tokenizer(inputCol="cleaned_tweets", outputCol="words")
+        hasher = HashingTF(inputCol="words", outputCol="term_counts", numFeatures=settings.buckets)
         regression = LogisticRegression(
             maxIter=settings.max_iterations,
             rawPredictionCol="class_scores",
             probabilityCol="class_chances",
         )
-        hashed = PipelineModel(hashing).transform(train.select("cleaned_tweets", "cleaned_sentiment"))
-        counts = hashed.select("term_counts", "cleaned_sentiment").persist()
+        counts = _with_term_counts(train, hasher).select("term_counts", "cleaned_sentiment")
+        counts.persist()
         try:
             labels = StringIndexer(inputCol="cleaned_sentiment", outputCol="label").fit(counts)
             if len(labels.labels) < 2:
@@ -72,7 +70,8 @@ class SentimentModel:
             [fitted] = fit_logistic(examples, idf.numDocs, [regression])
         finally:
             counts.unpersist()
-        return cls(PipelineModel([*hashing, idf, labels, fitted.classifier]), fitted.losses)
+        stages = [tokenizer, hasher, idf, labels, fitted.classifier]
+        return cls(PipelineModel(stages), fitted.losses)
 
     @classmethod
     def load(cls, folder: str) -> "SentimentModel":
@@ -99,9 +98,10 @@ class SentimentModel:
         """Add `prediction`, the label index, and `predicted_sentiment` to rows of `cleaned_tweets`.
 
         A model of two sentiments also adds `raw_score`, the log odds of the positive one, and its
-        `probability`. A model of more adds each sentiment's chance, as in `CHANCE_COLUMNS`.
+        `probability`. A model of more adds each sentiment's chance, as in `CHANCE_COLUMNS`. A null
+        or empty text gets the verdict of the intercept alone.
         """
-        classified = self._classifier.transform(self._idf.transform(self._hashing.transform(posts)))
+        classified = self._classify(_with_term_counts(posts, self._hasher), self._idf)
         predicted = self.sentiment_of(F.col("prediction")).alias("predicted_sentiment")
         return classified.select(*posts.columns, "prediction", predicted, *self._confidence())
 
@@ -111,14 +111,14 @@ class SentimentModel:
         The classifier was not trained for those weights, so `refitted_sentiment` depends on the
         other posts of the batch; `active_buckets` counts the buckets that still weigh anything.
         """
-        counts = store(self._hashing.transform(posts).drop("words"))
+        counts = store(_with_term_counts(posts, self._hasher))
         own_idf = self._idf if counts.isEmpty() else _learn_idf(counts, self._idf.getMinDocFreq())
         sentiment = self.sentiment_of(F.col("prediction"))
-        trained = self._classifier.transform(self._idf.transform(counts)).select(
+        trained = self._classify(counts, self._idf).select(
             *counts.columns, sentiment.alias("predicted_sentiment")
         )
         active = F.size(F.array_remove(vector_values(F.col("features")), 0.0))
-        return self._classifier.transform(own_idf.transform(trained)).select(
+        return self._classify(trained, own_idf).select(
             *posts.columns,
             active.alias("active_buckets"),
             "predicted_sentiment",
@@ -126,7 +126,7 @@ class SentimentModel:
         )
 
     def weights(self, spark: SparkSession) -> DataFrame:
-        """`bucket`, `idf` and `coefficient` of each weighted bucket, and the intercept as bucket -1.
+        """`bucket`, `idf` and `coefficient` of each weighted bucket; bucket -1 is the intercept.
 
         A coefficient above 0 favours the positive sentiment.
         """
@@ -149,6 +149,9 @@ class SentimentModel:
         words = F.coalesce("words", F.array().cast("array<string>"))
         return named.select("bucket", words.alias("words"), "idf", "coefficient")
 
+    def _classify(self, counts: DataFrame, idf: IDFModel) -> DataFrame:
+        return self._classifier.transform(idf.transform(counts))
+
     def _confidence(self) -> list[Column]:
         if sorted(self.sentiments) == [NEGATIVE, POSITIVE]:
             log_odds = vector_values(F.col("class_scores"))[self.sentiments.index(POSITIVE)]
@@ -160,5 +163,13 @@ class SentimentModel:
         ]
 
 
-def _learn_idf(counts: DataFrame, min_doc_freq: int):
+def _with_term_counts(rows: DataFrame, hasher: HashingTF) -> DataFrame:
+    """Add the vector `term_counts`.
+
+    On cleaned text a native split equals the pipeline's tokenizer, but is quicker and takes null.
+    """
+    return hasher.transform(rows.withColumn("words", cleaned_words())).drop("words")
+
+
+def _learn_idf(counts: DataFrame, min_doc_freq: int) -> IDFModel:
     return IDF(inputCol="term_counts", outputCol="features", minDocFreq=min_doc_freq).fit(counts)

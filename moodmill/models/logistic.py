@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import groupby
 from math import ceil, log
 from typing import NamedTuple
 
@@ -41,7 +42,8 @@ def fit_logistic(
 
 def _fit(estimator: LogisticRegression, examples: DataFrame) -> Fitted:
     classifier = estimator.fit(examples)
-    losses = list(classifier.summary.objectiveHistory)
+    # After a failed line search the optimiser reports the same point again, which is no iteration.
+    losses = [loss for loss, _ in groupby(classifier.summary.objectiveHistory)]
     # The summary holds the session, would travel with every scoring task, and cannot be serialised
     # at all once the session has used an Observation.
     no_summary = getattr(examples.sparkSession._jvm, "scala.Option").empty()

@@ -60,11 +60,10 @@ class OnlineModel:
 
     def score(self, posts: DataFrame) -> DataFrame:
         """Add `raw_score`, `probability` and `predicted_sentiment` to rows of `cleaned_tweets`."""
-        weigher = ElementwiseProduct(
-            inputCol="features", outputCol="effects", scalingVec=Vectors.dense(self.weights[:BUCKETS])
-        )
-        intercept = F.lit(float(self.weights[BUCKETS]))
-        log_odds = F.aggregate(vector_values(F.col("effects")), intercept, lambda sum, add: sum + add)
+        weights, intercept = Vectors.dense(self.weights[:BUCKETS]), float(self.weights[BUCKETS])
+        weigher = ElementwiseProduct(inputCol="features", outputCol="effects", scalingVec=weights)
+        effects = vector_values(F.col("effects"))
+        log_odds = F.aggregate(effects, F.lit(intercept), lambda total, effect: total + effect)
         scored = weigher.transform(_with_features(posts)).select(
             *posts.columns, log_odds.alias("raw_score")
         )

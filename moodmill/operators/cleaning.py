@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import pairwise
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
@@ -11,10 +12,20 @@ from moodmill import schemas
 from moodmill.functions import text
 from moodmill.functions.evaluation_order import once
 from moodmill.functions.labels import recode_sentiment
-from moodmill.functions.markup import html_to_text
+from moodmill.functions.markup import html_to_text, lenient_html_to_text
 from moodmill.operators.rows import drop_incomplete, with_every
 from moodmill.operators.terms import term_counts
 
+# The text after the markup is gone, and after each of the `CLEANING_STEPS`.
+TRACE_COLUMNS = (
+    "plain_text",
+    "without_links",
+    "without_www",
+    "lower_case",
+    "negations_expanded",
+    "cleaned_tweets",
+)
+
 
 def with_cleaned_text(
     rows: DataFrame,
@@ -50,9 +61,12 @@ def _step_on(step: text.Step, column: str, context: SparkContext) -> Column:
     return step(F.col(column))
 
 
-def clean_posts(posts: DataFrame, required: Sequence[str] | None = None) -> DataFrame:
+def clean_posts(
+    posts: DataFrame, required: Sequence[str] | None = None, markup: text.Step = html_to_text
+) -> DataFrame:
     """Drop incomplete posts and add `cleaned_tweets`. By default all eight fields are required."""
-    return with_cleaned_text(drop_incomplete(posts, required or schemas.RAW_POSTS.names))
+    complete = drop_incomplete(posts, required or schemas.RAW_POSTS.names)
+    return with_cleaned_text(complete, markup=markup)
 
 
 def with_words_only(cleaned: DataFrame) -> DataFrame:
@@ -60,24 +74,39 @@ def with_words_only(cleaned: DataFrame) -> DataFrame:
     return cleaned.where(F.col("cleaned_tweets") != "")
 
 
-def clean_labelled_posts(labelled: DataFrame) -> DataFrame:
+def clean_labelled_posts(labelled: DataFrame, markup: text.Step = html_to_text) -> DataFrame:
     """Add `cleaned_tweets` and `cleaned_sentiment` to labelled posts, dropping none."""
-    cleaned = with_cleaned_text(labelled)
+    cleaned = with_cleaned_text(labelled, markup=markup)
     return cleaned.withColumn("cleaned_sentiment", recode_sentiment(F.col("sentiment")))
 
 
+def with_cleaning_trace(rows: DataFrame, source: str = "tweet") -> DataFrame:
+    """Add the `TRACE_COLUMNS`, which show the step at which a text lost or gained a word."""
+    for name, step in zip(TRACE_COLUMNS, (html_to_text, *text.CLEANING_STEPS), strict=True):
+        rows = with_steps(rows, source, name, [step])
+        source = name
+    return rows
+
+
+def markup_disagreements(rows: DataFrame, source: str = "tweet") -> DataFrame:
+    """The rows whose `cleaned_tweets` differs from `leniently_cleaned`, with both texts."""
+    # Neither way of reading markup touches a text without one of these characters.
+    marked_up = rows.where(F.col(source).rlike(r"[<&\x00]"))
+    quick = with_cleaned_text(marked_up, source)
+    both = with_cleaned_text(quick, source, "leniently_cleaned", markup=lenient_html_to_text)
+    return both.where(F.col("cleaned_tweets") != F.col("leniently_cleaned"))
+
+
 def audit_cleaning(rows: DataFrame, source: str = "tweet") -> DataFrame:
     """Per step, from 0 for markup: the texts it changes and empties, and the characters it takes.
 
     All steps are measured in one pass over the texts.
     """
-    steps = (html_to_text, *text.CLEANING_STEPS)
-    texts = rows.where(F.col(source).isNotNull()).select(F.col(source).alias("text_0"))
-    for number, step in enumerate(steps):
-        texts = with_steps(texts, f"text_{number}", f"text_{number + 1}", [step])
-    numbers = range(len(steps))
-    pairs = ", ".join(f"{number}, text_{number}, text_{number + 1}" for number in numbers)
-    per_step = texts.selectExpr(f"stack({len(steps)}, {pairs}) AS (step_no, before, after)")
+    texts = with_cleaning_trace(rows.select(F.col(source).alias("raw")).dropna(), "raw")
+    numbers = range(len(TRACE_COLUMNS))
+    changes = enumerate(pairwise(["raw", *TRACE_COLUMNS]))
+    stacked = ", ".join(f"{number}, {before}, {after}" for number, (before, after) in changes)
+    per_step = texts.selectExpr(f"stack({len(numbers)}, {stacked}) AS (step_no, before, after)")
     report = per_step.groupBy("step_no").agg(
         F.expr("count(*) AS texts"),
         F.expr("count_if(before != after) AS changed"),

@@ -34,7 +34,7 @@ class Lookup:
         """Join `rows` with the table; `how` is "inner", "left", "left_semi" or "left_anti"."""
         if self._small:
             return rows.join(F.broadcast(self._table), self._key, how)
-        # Unlike a hash of the row this salt separates copies, and unlike chance it survives retries.
+        # Unlike a row hash this salt separates copies, and unlike chance it survives retries.
         salted = rows.withColumn("salt", F.spark_partition_id() % _SALTS)
         copies = self._table.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
         return salted.join(copies, [self._key, "salt"], how).drop("salt")

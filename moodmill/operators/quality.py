@@ -11,7 +11,7 @@ from moodmill.functions.values import VALUE_KINDS, parse_id, parse_time, value_k
 from moodmill.operators.cleaning import clean_labelled_posts, with_cleaned_text
 from moodmill.operators.rows import filled_sql, is_complete, with_every
 from moodmill.operators.sampling import TRAIN, TWO_SENTIMENTS, SplitRule, is_sampled
-from moodmill.sources.csv_records import OK
+from moodmill.sources.csv_records import BAD_QUOTE, FIELD_COUNT, OK, capture_records
 
 
 def with_post_verdict(posts: DataFrame) -> DataFrame:
@@ -36,8 +36,19 @@ def with_post_verdict(posts: DataFrame) -> DataFrame:
     return typed.withColumn("verdict", once(verdict))
 
 
+def damage_per_file(files: DataFrame) -> DataFrame:
+    """Per capture file, also if it holds none: its sound records and the broken ones by cause."""
+    counted = {"sound_records": OK, "wrong_field_counts": FIELD_COUNT, "bad_quotes": BAD_QUOTE}
+    records = capture_records(files.select("file_id", "content"))
+    counts = records.groupBy("file_id").agg(
+        *(F.count_if(F.col("verdict") == verdict).alias(name) for name, verdict in counted.items())
+    )
+    every_file = files.select("file_id", "file_path").join(counts, "file_id", "left")
+    return every_file.fillna(0, list(counted))
+
+
 def missing_values(rows: DataFrame) -> DataFrame:
-    """Per column, in one pass: its nulls, its empty strings, and the rows that lack nothing else."""
+    """Per column, in one pass: its nulls and empty strings, and the rows that lack only it."""
     filled = {field.name: filled_sql(field) for field in rows.schema}
     gaps = " + ".join(f"int(NOT {condition})" for condition in filled.values())
     per_column = ", ".join(
@@ -87,7 +98,8 @@ def training_funnel(labelled: DataFrame) -> DataFrame:
     """How many labelled posts are left after each stage on the way to training."""
     # Rows outside the sample are lost at the first stage, so their text need not be cleaned.
     drawn = labelled.withColumn("sampled", is_sampled())
-    cleaned = clean_labelled_posts(drawn.withColumn("tweet", F.when(F.col("sampled"), F.col("tweet"))))
+    sampled_text = F.when(F.col("sampled"), F.col("tweet"))
+    cleaned = clean_labelled_posts(drawn.withColumn("tweet", sampled_text))
     stages = {
         "sampled": F.col("sampled"),
         "complete": is_complete(schemas.RAW_TRAINING),

@@ -67,7 +67,7 @@ def split_by_id(rows: DataFrame, rule: SplitRule = SplitRule()) -> DataFrame:
 
 
 def split_by_chance(rows: DataFrame, rule: SplitRule = SplitRule()) -> DataFrame:
-    """Add a `split` drawn row by row. It reads the rows once per split and moves with the layout."""
+    """Add a `split` drawn row by row. It reads the rows three times and moves with the layout."""
     bounds = (0.0, rule.train_below, rule.validation_below, 1.0)
     weights = [upper - lower for lower, upper in zip(bounds, bounds[1:])]
     parts = rows.randomSplit(weights, seed=rule.seed)

@@ -93,7 +93,8 @@ class Watchlist:
     """
 
     def __init__(self, searches: DataFrame):
-        self.searches = searches.withColumnsRenamed(_RENAMED).withColumn("keyword", F.lower("keyword"))
+        renamed = searches.withColumnsRenamed(_RENAMED)
+        self.searches = renamed.withColumn("keyword", F.lower("keyword"))
 
     def keyword_hits(self, posts: DataFrame) -> DataFrame:
         """One row per post row and distinct lower-case `keyword` that its `text` holds."""
@@ -166,7 +167,7 @@ class Watchlist:
         return daily.withColumn("previous_posts", F.zeroifnull(F.sum("posts").over(day_before)))
 
     def nearest_circles(self, statuses: DataFrame) -> DataFrame:
-        """Per located post: how many searches' circles cover it, and the one with the nearest centre.
+        """Per located post: how many searches' circles cover it, and whose centre is nearest.
 
         Posts meet only the circles that touch their grid cell, and equal circles are tested once.
         """

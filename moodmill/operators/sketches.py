@@ -3,17 +3,17 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions.text import word_count
 from moodmill.functions.values import parse_day
 from moodmill.operators.cleaning import with_cleaned_text
+from moodmill.operators.rows import with_every
 from moodmill.operators.terms import cleaned_words
 
 # 2**14 registers have a standard error of 0.8%, and count small sets almost exactly.
 _HLL_BITS = 14
-_QUANTILE_ACCURACY = 2000
 _MERGE_LANES = 64
 
 
@@ -82,21 +82,29 @@ def frequent_words(posts: DataFrame, support: float = 0.002) -> DataFrame:
 def length_quantiles(rows: DataFrame, percentiles: Sequence[int]) -> DataFrame:
     """Quantiles of the `tweet` length in characters, and in words once cleaned.
 
-    Each estimate is a length that occurs, within 0.05% of the texts from the wanted rank.
+    Lengths are whole numbers and few of them differ, so their sketch is a plain histogram, which
+    loses nothing. Each estimate is the least length that covers its share of the texts.
     """
     cleaned = with_cleaned_text(rows.where(F.col("tweet").isNotNull()))
     measures = {"raw_chars": F.length("tweet"), "clean_words": word_count(F.col("cleaned_tweets"))}
-    fractions = [percentile / 100 for percentile in percentiles]
-    sketched = cleaned.select([length.alias(name) for name, length in measures.items()]).agg(
-        F.count("*").alias("texts"),
-        *(F.percentile_approx(name, fractions, _QUANTILE_ACCURACY).alias(name) for name in measures),
+    lengths = cleaned.withColumns(measures).unpivot([], list(measures), "measure", "length")
+    counted = lengths.groupBy("measure", "length").count()
+    histogram = with_every(counted, "measure", list(measures), zeros=["count"])
+    per_measure = Window.partitionBy("measure")
+    cumulative = histogram.withColumns(
+        {
+            "texts": F.sum("count").over(per_measure),
+            "covered": F.sum("count").over(per_measure.orderBy("length")),
+        }
     )
-    per_measure = sketched.unpivot("texts", list(measures), "measure", "estimates")
-    return per_measure.select("*", F.posexplode(F.lit(list(percentiles)))).selectExpr(
-        "measure", "col AS percentile", "texts", "bigint(estimates[pos]) AS estimate"
+    suffices = F.col("covered") * 100 >= F.col("texts") * F.col("percentile")
+    return (
+        cumulative.withColumn("percentile", F.explode(F.lit(list(percentiles))))
+        .groupBy("measure", "percentile", "texts")
+        .agg(F.min(F.when(suffices, F.col("length"))).cast("bigint").alias("estimate"))
     )
 
 
 def _merge_lane() -> Column:
-    """Shares the merging of all tasks' sketches among several tasks instead of leaving it to one."""
+    """Shares the merging of all tasks' sketches among several tasks."""
     return (F.spark_partition_id() % _MERGE_LANES).alias("lane")

@@ -28,14 +28,16 @@ def cleaned_words() -> Column:
 def term_counts(rows: DataFrame, terms: Column, keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and distinct term: the `keep` columns, `term` and `term_count`.
 
-    Terms must be free of spaces. They are sorted inside the row and counted by the length of each
-    run, so nothing is shuffled.
+    Terms must be free of spaces. Where one repeats, they are sorted inside the row and counted by
+    the length of each run, so nothing is shuffled.
     """
-    in_order = F.array_join(F.sort_array(terms), " ")
-    runs = F.explode(F.regexp_extract_all(in_order, F.lit(_RUN_OF_EQUAL_TERMS), 0))
+    in_order = F.array_join(F.sort_array("_terms"), " ")
+    has_repeats = F.size(F.array_distinct("_terms")) < F.size("_terms")
+    runs = F.when(has_repeats, F.regexp_extract_all(in_order, F.lit(_RUN_OF_EQUAL_TERMS), 0))
     count = (F.octet_length("run") + 1) / (F.octet_length("term") + 1)
     return (
-        rows.select(*keep, runs.alias("run"))
+        rows.select(*keep, terms.alias("_terms"))
+        .select(*keep, F.explode(runs.otherwise(F.col("_terms"))).alias("run"))
         .withColumn("term", F.substring_index("run", " ", 1))
         .select(*keep, "term", count.cast("int").alias("term_count"))
     )
@@ -88,8 +90,8 @@ def vocabulary_features(posts: DataFrame, indexed: DataFrame) -> DataFrame:
     """One row per post and distinct vocabulary word, weighing its count times the word's idf."""
     known = Lookup(freeze(indexed.select("word", "term_index", "idf")), "word")
     counts = term_counts(posts, cleaned_words(), keep=["id"]).withColumnRenamed("term", "word")
-    weight = F.col("term_count") * F.col("idf")
-    return known.join(counts).select("id", "word", "term_index", "term_count", weight.alias("weight"))
+    weight = (F.col("term_count") * F.col("idf")).alias("weight")
+    return known.join(counts).select("id", "word", "term_index", "term_count", weight)
 
 
 def unseen_words_per_day(posts: DataFrame, known_words: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodmill import schemas
 from moodmill.jobs.archive import StatusArchive
-from moodmill.jobs.capture import DailyCaptures, capture, capture_recorded_pages
+from moodmill.jobs.capture import DailyCaptures, capture, capture_recorded_pages, gaps_per_run
 from moodmill.sources.csv_folders import read_csv
 from moodmill.sources.scratch import work_folder
 from moodmill.sources.tables import read_table
@@ -26,6 +26,11 @@ def capture_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture_recorded_pages(fetches, work_folder(spark, "capture"))
 
 
+def capture_run_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recorded run's failed fetches and lost pages, to find the runs worth repeating."""
+    return gaps_per_run(read_table(spark, data_dir, "search_pages", spread=True))
+
+
 def backfill_daily_captures(
     spark: SparkSession, data_dir: str, redo: date = date(2018, 3, 14)
 ) -> DataFrame:

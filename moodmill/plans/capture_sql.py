@@ -34,17 +34,31 @@ SELECT {_FLAT_POST},
     received_at AS last_received_at
 FROM {LAST_DELIVERIES} post"""
 
-CAPTURE_FROM_PAGES = """
-WITH good AS (
+_LAST_GOOD_FETCHES = """(
     SELECT *, CASE WHEN json_valid(body) THEN json_extract(body, '$.statuses') END AS statuses
     FROM search_pages
     WHERE http_status = 200 AND page_no BETWEEN 1 AND 10 AND json_type(statuses) = 'ARRAY'
     QUALIFY row_number() OVER (
-        PARTITION BY run_id, page_no ORDER BY fetched_at DESC, fetch_id DESC) = 1),
-items AS (
+        PARTITION BY run_id, page_no ORDER BY fetched_at DESC, fetch_id DESC) = 1)"""
+
+CAPTURE_RUN_GAPS = f"""
+WITH pages AS (
+    SELECT run_id, page_no, count(*) AS tries,
+        count(*) FILTER (http_status = 200
+            AND CASE WHEN json_valid(body) THEN json_type(body, '$.statuses') END = 'ARRAY') AS good
+    FROM search_pages WHERE page_no BETWEEN 1 AND 10 GROUP BY ALL)
+SELECT run_id, count(*) AS pages, sum(tries)::BIGINT AS fetches,
+    sum(tries - good)::BIGINT AS failed_fetches,
+    coalesce(sum(json_array_length(statuses)), 0)::BIGINT AS posts,
+    coalesce(list(page_no ORDER BY page_no) FILTER (good = 0), []) AS lost_pages
+FROM pages LEFT JOIN {_LAST_GOOD_FETCHES} USING (run_id, page_no)
+GROUP BY run_id"""
+
+CAPTURE_FROM_PAGES = f"""
+WITH items AS (
     SELECT run_id, page_no, unnest(statuses::JSON[]) AS status,
         generate_subscripts(statuses::JSON[], 1)::INT AS item_no
-    FROM good)
+    FROM {_LAST_GOOD_FETCHES})
 SELECT run_id, page_no, item_no, status ->> 'id' AS id,
     strftime(
         make_timestamp(epoch_us(

@@ -24,5 +24,6 @@ def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = read_table(spark, data_dir, "raw_posts", spread=True)
     labelled = read_table(spark, data_dir, "raw_training", spread=True)
     return per_dataset(
-        sketches.length_quantiles(posts, PERCENTILES), sketches.length_quantiles(labelled, PERCENTILES)
+        sketches.length_quantiles(posts, PERCENTILES),
+        sketches.length_quantiles(labelled, PERCENTILES),
     )

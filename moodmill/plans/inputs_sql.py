@@ -45,13 +45,18 @@ def _expand_negations(text: str) -> str:
     )
 
 
+def _keep_words(text: str) -> str:
+    spaced = _replace(text, ("[^a-z]", " "), (r"\b[a-z]\b", ""), (" +", " "))
+    return f"trim({spaced})"
+
+
 CLEANING_STEPS = (
     plain_text,
     lambda text: _replace(text, (r"@\w+|https?://[^ ]+", "")),
     lambda text: _replace(text, (r"www.[^ ]+", "")),
     lambda text: f"lower({text})",
     _expand_negations,
-    lambda text: "trim({})".format(_replace(text, ("[^a-z]", " "), (r"\b[a-z]\b", ""), (" +", " "))),
+    _keep_words,
 )
 
 
@@ -80,7 +85,7 @@ def idf(documents: str, doc_freq: str) -> str:
 
 
 def word_hashes(words: str) -> str:
-    """`word` and `hash`: the 32-bit MurmurHash3, seed 42, of the distinct ASCII words of a table."""
+    """`word` and `hash`: the 32-bit MurmurHash3, seed 42, of a table's distinct ASCII words."""
 
     def times(value: str, factor: int) -> str:
         return f"(({value})::UBIGINT * {factor}::UBIGINT % 4294967296::UBIGINT)"

@@ -7,6 +7,7 @@ from moodmill.jobs import cleaning
 from moodmill.jobs.incremental import IncrementalCleaner
 from moodmill.jobs.intake import take_in_capture_files, take_in_posts, take_in_training_lines
 from moodmill.operators import quality
+from moodmill.operators.cleaning import clean_posts
 from moodmill.plans.inputs import per_dataset
 from moodmill.sources.csv_folders import read_csv, write_csv
 from moodmill.sources.csv_records import good_capture_records
@@ -21,6 +22,11 @@ def read_capture_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return take_in_capture_files(files, work_folder(spark, "intake")).accepted
 
 
+def capture_file_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed CSV file's sound and broken records, to find the files to ask for again."""
+    return quality.damage_per_file(read_table(spark, data_dir, "capture_files", spread=True))
+
+
 def read_training_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV line of labelled posts with its verdict and, if accepted, its typed fields."""
     lines = read_table(spark, data_dir, "training_lines", spread=True)
@@ -57,6 +63,12 @@ def clean_incoming_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, folder, schemas.CLEAN_POSTS, keep_empty=True)
 
 
+def clean_partial_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every captured post that has an id and a text, cleaned, also if other fields are missing."""
+    posts = read_table(spark, data_dir, "raw_posts", spread=True)
+    return clean_posts(posts, required=["id", "tweet"])
+
+
 def clean_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned posts of each path's newest file, built up incrementally.
 

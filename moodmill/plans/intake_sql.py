@@ -42,19 +42,32 @@ def _funnel(table: str, stages: dict[str, str]) -> list[str]:
 
 _POST_FORM = _record_form(POST_COLUMNS, '[^",]*')
 _LINE_FORM = _record_form(LABELLED_COLUMNS, r'[^",\r\n]*')
+_POST_FIELD = _record_form(["any"], '[^",]*')
 
-READ_CAPTURE_FILES = rf"""
-WITH records AS (
+_RECORDS = r"""(
     SELECT file_id, regexp_replace(
         unnest(regexp_extract_all(
             regexp_replace(content, '^' || chr(65279), ''), '(?:[^"\n]|"[^"]*(?:"|$))+\n?')),
         '\r?\n$', '') AS record
-    FROM capture_files)
-FROM (
+    FROM capture_files)"""
+
+READ_CAPTURE_FILES = f"""
+SELECT * FROM (
     SELECT file_id, {_fields("record", _POST_FORM, POST_COLUMNS)}
-    FROM records WHERE regexp_full_match(record, '{_POST_FORM}'))
+    FROM {_RECORDS} WHERE regexp_full_match(record, '{_POST_FORM}'))
 WHERE [{", ".join(POST_COLUMNS)}] IS DISTINCT FROM {POST_COLUMNS}"""
 
+CAPTURE_FILE_DAMAGE = f"""
+WITH sound AS ({READ_CAPTURE_FILES}),
+broken AS (
+    SELECT file_id, regexp_full_match(record, '{_POST_FIELD}(,{_POST_FIELD})*') AS well_quoted
+    FROM {_RECORDS} WHERE record <> '' AND NOT regexp_full_match(record, '{_POST_FORM}'))
+SELECT file_id, file_path,
+    (SELECT count(*) FROM sound WHERE file_id = f.file_id) AS sound_records,
+    (SELECT count(*) FROM broken WHERE file_id = f.file_id AND well_quoted) AS wrong_field_counts,
+    (SELECT count(*) FROM broken WHERE file_id = f.file_id AND NOT well_quoted) AS bad_quotes
+FROM capture_files f"""
+
 CLEANED_CAPTURE_FILES = f"""
 SELECT *, {cleaned("tweet")} AS cleaned_tweets
 FROM ({READ_CAPTURE_FILES}) WHERE {complete(POST_COLUMNS)}"""
@@ -94,8 +107,10 @@ INFER_CAPTURE_TYPES = rf"""
 WITH kinds AS (
     SELECT column_name,
         CASE WHEN text IS NULL THEN 'null'
-            WHEN regexp_full_match(text, '[+-]?\d+') AND try_cast(text AS INT) IS NOT NULL THEN 'int'
-            WHEN regexp_full_match(text, '[+-]?\d+') AND try_cast(text AS BIGINT) IS NOT NULL THEN 'bigint'
+            WHEN regexp_full_match(text, '[+-]?\d+')
+                AND try_cast(text AS INT) IS NOT NULL THEN 'int'
+            WHEN regexp_full_match(text, '[+-]?\d+')
+                AND try_cast(text AS BIGINT) IS NOT NULL THEN 'bigint'
             WHEN regexp_full_match(text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN 'double'
             WHEN {valid_time("text")} IS NOT NULL THEN 'timestamp'
             ELSE 'string' END AS kind
@@ -123,6 +138,9 @@ CSV_ROUND_TRIP = "SELECT nullif(COLUMNS(*), '') FROM raw_posts"
 
 CLEAN_INCOMING_POSTS = f"SELECT * FROM {CLEANED_POSTS}"
 
+CLEAN_PARTIAL_POSTS = f"""
+SELECT *, {cleaned("tweet")} AS cleaned_tweets FROM raw_posts WHERE id <> '' AND tweet <> ''"""
+
 MISSING_VALUE_REPORT = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS dataset, '{name}' AS column_name, count(*) AS total_rows,

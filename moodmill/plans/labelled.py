@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from moodmill import schemas
 from moodmill.functions.labels import recode_sentiment
 from moodmill.jobs import training
-from moodmill.operators.sampling import label_index, sample_rows
-from moodmill.plans.inputs import SPLIT_COLUMNS, split_rows
+from moodmill.operators.sampling import label_index, sample_rows, split_by_chance, usable_rows
+from moodmill.plans.inputs import SPLIT_COLUMNS, cleaned_labelled, split_rows
 from moodmill.sources.csv_folders import read_csv
-from moodmill.sources.scratch import work_folder
+from moodmill.sources.scratch import store, work_folder
 from moodmill.sources.tables import read_table
 
 
@@ -30,6 +30,12 @@ def split_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_rows(spark, data_dir).select(*SPLIT_COLUMNS)
 
 
+def split_rows_by_chance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The usable labelled posts in the same shares, but drawn row by row with a seed."""
+    usable = usable_rows(cleaned_labelled(spark, data_dir))
+    return split_by_chance(store(usable.select("id", "cleaned_tweets", "cleaned_sentiment")))
+
+
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class balance of the labelled posts, and the label index that each class would get."""
     sentiment = recode_sentiment(F.col("sentiment")).alias("cleaned_sentiment")

@@ -14,7 +14,6 @@ from moodmill.operators.deliveries import scorable_statuses
 from moodmill.operators.sampling import train_rows
 from moodmill.plans.inputs import (
     cleaned_labelled,
-    cleaned_posts,
     saved_model,
     scorable_posts,
     stored_split,
@@ -38,12 +37,12 @@ def score_incoming_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of every complete captured post with words, as the scoring job writes it."""
     model = trained_model(spark, data_dir)
     folder = f"{work_folder(spark, 'scoring')}/predictions"
-    scoring.score(cleaned_posts(spark, data_dir), model, folder)
+    scoring.score_captured(read_table(spark, data_dir, "raw_posts", spread=True), model, folder)
     return scoring.read_predictions(spark, folder, model)
 
 
 def score_with_refitted_idf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each captured post's sentiment under the training idf and under that of the posts themselves."""
+    """Each captured post's sentiment under the training idf and under the posts' own idf."""
     posts = scorable_posts(spark, data_dir).select("id", "cleaned_tweets")
     return trained_model(spark, data_dir).score_with_refitted_idf(posts)
 

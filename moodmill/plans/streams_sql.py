@@ -22,6 +22,7 @@ GROUP BY ALL"""
 STREAM_CLEAN_POSTS = CLEANED_CAPTURE_FILES
 
 STREAM_DOCUMENT_FREQUENCIES = f"""
-SELECT bucket, doc_freq, count(DISTINCT doc) FILTER (cleaned_sentiment = 1) AS positive_doc_freq, idf
+SELECT bucket, doc_freq,
+    count(DISTINCT doc) FILTER (cleaned_sentiment = 1) AS positive_doc_freq, idf
 FROM {bucket_uses(TRAIN_ROWS)} JOIN ({BUCKET_IDF}) USING (bucket)
 GROUP BY ALL"""

@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions import markup, text
-from moodmill.operators.cleaning import audit_cleaning, contraction_counts, with_cleaned_text
+from moodmill.operators.cleaning import (
+    audit_cleaning,
+    contraction_counts,
+    markup_disagreements,
+    with_cleaned_text,
+    with_cleaning_trace,
+)
 from moodmill.plans.inputs import per_dataset
 from moodmill.sources.tables import read_table
 
@@ -47,6 +53,12 @@ def parse_broken_html(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.unionByName(posts).select("dataset", "id", plain_text.alias("plain_text"))
 
 
+def compare_markup_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The captured posts that get other words from the lenient parser than from the quick rules."""
+    posts = read_table(spark, data_dir, "raw_posts", spread=True)
+    return markup_disagreements(posts.select("id", "tweet"))
+
+
 def repair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every captured post without decoding damage, and what damage it had."""
     tweet = F.col("tweet")
@@ -71,6 +83,12 @@ def word_punct_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cleaning_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every captured post's text after each cleaning step, to see why it came out as it did."""
+    posts = read_table(spark, data_dir, "raw_posts", spread=True)
+    return with_cleaning_trace(posts.select("id", "tweet"))
+
+
 def cleaning_step_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For captured and labelled posts, how many texts each cleaning step changes, and how much."""
     return per_dataset(

@@ -24,6 +24,12 @@ FROM (
     SELECT id, regexp_extract_all(tweet, '[\pL\pN_]+|[^\pL\pN_\pZ\t-\r\x85]+') AS found
     FROM raw_posts)"""
 
+CLEANING_TRACE = f"""
+SELECT id, tweet, {cleaned("tweet", 1)} AS plain_text, {cleaned("tweet", 2)} AS without_links,
+    {cleaned("tweet", 3)} AS without_www, {cleaned("tweet", 4)} AS lower_case,
+    {cleaned("tweet", 5)} AS negations_expanded, {cleaned("tweet")} AS cleaned_tweets
+FROM raw_posts"""
+
 CLEANING_STEP_AUDIT = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS dataset, {step} AS step_no, count(*) AS texts,

@@ -12,6 +12,8 @@ from moodmill.functions.evaluation_order import once
 from moodmill.functions.values import parse_integer
 
 OK = "ok"
+BAD_QUOTE = "bad_quote"
+FIELD_COUNT = "field_count"
 
 _OPEN_QUOTED = r'"(?:[^"]++|"")*+'
 
@@ -71,8 +73,8 @@ def _with_fields(rows: DataFrame, record: Column, names: list[str], unquoted: st
     # Matching stops at the first field with a misplaced or unclosed quote.
     read_to_the_end = F.array_join(fields, ",").eqNullSafe(record)
     verdict = (
-        F.when(~read_to_the_end, "bad_quote")
-        .when(F.size(fields) != len(names), "field_count")
+        F.when(~read_to_the_end, BAD_QUOTE)
+        .when(F.size(fields) != len(names), FIELD_COUNT)
         .otherwise(OK)
     )
     checked = rows.withColumn("fields", found).withColumn("verdict", verdict)
@@ -84,5 +86,6 @@ def _with_fields(rows: DataFrame, record: Column, names: list[str], unquoted: st
 def _unquoted(field: str) -> str:
     """SQL for the value of a sound field."""
     return f"""CASE WHEN {field} IN ('', '""') THEN NULL
-        WHEN startswith({field}, '"') THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+        WHEN startswith({field}, '"')
+            THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
         ELSE {field} END"""

@@ -35,7 +35,8 @@ class Versions:
     def numbers(self) -> list[int]:
         """All versions that have a folder, committed or not, newest first."""
         names = storage.child_names(self._spark, self._folder)
-        return sorted((int(name[1:]) for name in names if re.fullmatch(r"v\d+", name)), reverse=True)
+        numbers = [int(name[1:]) for name in names if re.fullmatch(r"v\d+", name)]
+        return sorted(numbers, reverse=True)
 
     def latest(self) -> int:
         """The newest committed version; 0 if there is none."""

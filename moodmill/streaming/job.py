@@ -3,18 +3,22 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of landing files; by default a batch takes all that are new."""
+    if files_per_batch is None:
+        return spark.readStream
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+
+
 def watch_folder(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return stream_reader(spark, files_per_batch).schema(schema).parquet(folder)
 
 
 class StreamJob(ABC):

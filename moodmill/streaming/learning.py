@@ -57,12 +57,13 @@ class OnlineTrainingStream(StreamJob):
         if self._models.latest() > batch_id:
             return
         model = self.published(batch_id)
+        next_folder = self._models.path(batch_id + 1)
         examples.persist()
         try:
             rows = examples.count()
             work = [
                 lambda: self._test(model, examples, batch_id),
-                lambda: model.learn(examples, rows).save(self.spark, self._models.path(batch_id + 1)),
+                lambda: model.learn(examples, rows).save(self.spark, next_folder),
             ]
             side_by_side(self.spark, work)
         finally:

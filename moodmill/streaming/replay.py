@@ -1,8 +1,11 @@
 """Feeding stored history to an incremental job, to fill it before it goes live."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodmill.functions.values import epoch
 from moodmill.sources.scratch import work_folder
 from moodmill.streaming.job import StreamJob, watch_folder
 
@@ -11,7 +14,7 @@ _CUT_ERROR = 0.01
 
 def by_time(column: str) -> Column:
     """A position for `cut_into_batches` that follows a time column."""
-    return F.timestamp_diff("second", F.lit("1970-01-01").cast("timestamp_ntz"), column)
+    return F.timestamp_diff("second", epoch(), column)
 
 
 def by_hash(column: str) -> Column:
@@ -25,7 +28,7 @@ def cut_into_batches(rows: DataFrame, position: Column, batches: int) -> list[Da
     positions = rows.select(position.alias("position"))
     cuts = positions.approxQuantile("position", shares, _CUT_ERROR)
     bounds = [float("-inf"), *cuts, float("inf")]
-    return [rows.where((position > low) & (position <= high)) for low, high in zip(bounds, bounds[1:])]
+    return [rows.where((position > low) & (position <= high)) for low, high in pairwise(bounds)]
 
 
 def replay(rows: DataFrame, job: StreamJob, position: Column, batches: int = 2) -> DataFrame:

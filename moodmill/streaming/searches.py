@@ -69,9 +69,7 @@ class KeywordWindowStream(StreamJob):
         deadline = F.col("created_at") + F.expr(f"INTERVAL {allowed_delay}")
         self._is_late = F.col("received_at") > deadline
         self._volume = MergeTable(spark, f"{base}/volume", _VOLUME, _add_up)
-        self._counted = MergeTable(
-            spark, f"{base}/counted", _SIGHTINGS, lambda rows: rows.sortWithinPartitions("window_start")
-        )
+        self._counted = MergeTable(spark, f"{base}/counted", _SIGHTINGS, _in_time_order)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._take)
@@ -108,3 +106,7 @@ class KeywordWindowStream(StreamJob):
 
 def _add_up(volume: DataFrame) -> DataFrame:
     return volume.groupBy("keyword", "window_start").agg(F.sum("posts").alias("posts"))
+
+
+def _in_time_order(sightings: DataFrame) -> DataFrame:
+    return sightings.sortWithinPartitions("window_start")
