@@ -1,0 +1,5 @@
+"""Tests of the library. Run them with `python -m pytest`; TEST_DATA_DIR names the given tables."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.helpers")

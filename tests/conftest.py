@@ -1,10 +1,13 @@
-"""One Spark session for all tests, and the folders of tables that they read."""
+"""One Spark session for all tests, the folders of tables that they read, and shared models."""
 
+import itertools
 import os
 
 import pytest
 from pyspark.sql import SparkSession
 
+from moodmill.plans.inputs import saved_model
+from tests import brute_force
 from tests.odd_tables import write_odd_tables
 
 
@@ -61,3 +64,42 @@ def empty_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty")
     write_odd_tables(folder, rows=0)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def trained(spark, odd_dir):
+    """The sentiment model of the awkward tables, and the folder that it is saved in."""
+    return saved_model(spark, odd_dir)
+
+
+@pytest.fixture(scope="session")
+def model(trained):
+    return trained[0]
+
+
+@pytest.fixture(scope="session")
+def model_folder(trained):
+    return trained[1]
+
+
+@pytest.fixture(scope="session")
+def exact_model(odd_dir):
+    """The same model, fitted without Spark."""
+    return brute_force.Regression(brute_force.train_rows(odd_dir), brute_force.buckets)
+
+
+@pytest.fixture
+def fail_once(monkeypatch):
+    """Make the n-th call of a method raise `InterruptedError`, as if the process died there."""
+
+    def arm(owner, name: str, call: int = 1):
+        original, calls = getattr(owner, name), itertools.count(1)
+
+        def failing(*args, **kwargs):
+            if next(calls) == call:
+                raise InterruptedError(name)
+            return original(*args, **kwargs)
+
+        monkeypatch.setattr(owner, name, failing)
+
+    return arm

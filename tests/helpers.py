@@ -1,7 +1,8 @@
 """Building small tables, running DuckDB SQL and comparing results."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from datetime import datetime
 
 import duckdb
 import pyarrow as pa
@@ -22,6 +23,26 @@ def frame(spark, schema: StructType | str, rows):
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
+def post(**fields) -> dict:
+    """A complete captured post, made up for tests, with some fields changed."""
+    values = ("1", "2018-03-14 12:00:00", "good day", "web", "7", "Ann", "ann", "town")
+    return dict(zip(schemas.RAW_POSTS.names, values)) | fields
+
+
+def delivery(post_id: int, **fields) -> dict:
+    """A delivery, made up for tests, that the standing search finds unless fields say otherwise."""
+    return {
+        "id": post_id,
+        "created_at": datetime(2018, 3, 14, 12),
+        "text": "good health",
+        "source": "web",
+        "lang": "en",
+        "author": {"id": 7, "name": "Ann", "screen_name": "ann", "location": "town"},
+        "coordinates": {"lat": 43.7, "lon": -79.4},
+        "received_at": datetime(2018, 3, 14, 12, 1),
+    } | fields
+
+
 def records(rows) -> list[dict]:
     """A DataFrame or Arrow table as a list of dicts."""
     return (rows if isinstance(rows, pa.Table) else rows.toArrow()).to_pylist()
@@ -31,10 +52,24 @@ def tuples(rows) -> list[tuple]:
     return [tuple(map(_hashable, record.values())) for record in records(rows)]
 
 
+def column(rows, name: str) -> list:
+    """The values of one column, ascending, with nulls last."""
+    values = (record[name] for record in records(rows))
+    return sorted(values, key=lambda value: (value is None, value))
+
+
+def grouped(rows: list[dict], key) -> dict:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return groups
+
+
 def apply(spark, function, values, kind="string") -> list:
     """A column function's result for each value, in order."""
     rows = frame(spark, f"place int, value {kind}", enumerate(values)).repartition(2)
-    return [result for _, result in sorted(tuples(rows.select("place", function(rows["value"]))))]
+    results = rows.select("place", function(rows["value"]).alias("result")).toArrow()
+    return results.sort_by("place")["result"].to_pylist()
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -49,12 +84,18 @@ def assert_same_table(actual, expected: pa.Table) -> None:
     actual = actual if isinstance(actual, pa.Table) else actual.toArrow()
     assert _columns(actual) == _columns(expected)
     found, wanted = Counter(tuples(actual)), Counter(tuples(expected))
-    surplus, missing = (sorted(rest.elements(), key=_order) for rest in (found - wanted, wanted - found))
+    surplus = sorted((found - wanted).elements(), key=_order)
+    missing = sorted((wanted - found).elements(), key=_order)
     unequal = [pair for pair in zip(surplus, missing) if not all(map(_close, *pair))]
     assert len(surplus) == len(missing), f"surplus {surplus[:3]}, missing {missing[:3]}"
     assert not unequal, f"{len(unequal)} rows differ, such as {unequal[:2]}"
 
 
+def assert_rows(actual, schema: str, expected) -> None:
+    """`assert_same_table` for a schema in DDL and rows as `arrow_table` takes them."""
+    assert_same_table(actual, arrow_table(StructType.fromDDL(schema), expected))
+
+
 def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -56,7 +56,8 @@ SERVICE_TIMES = [
     "yesterday",
     "",
 ]
-CENTRES = [(43.672267, -79.390415)] * 4 + [(-16.9, 179.9), (-16.9, -179.9), (89.6, 10.0), (0.0, 0.0)]
+TORONTO = (43.672267, -79.390415)
+CENTRES = [TORONTO] * 4 + [(-16.9, 179.9), (-16.9, -179.9), (89.6, 10.0), (0.0, 0.0)]
 
 
 class OddRows:
