@@ -35,7 +35,7 @@ def covering_cells(lat: Column, lon: Column, radius_km: Column) -> Column:
     lon = F.pmod(F.when(over_the_pole, lon + 180).otherwise(lon), F.lit(360.0))
     lat = F.degrees(F.asin(F.sin(F.radians(lat))))
 
-    reach = F.degrees(radius_km / EARTH_RADIUS_KM) + _MARGIN_DEGREES
+    reach = F.least(F.degrees(radius_km / EARTH_RADIUS_KM) + _MARGIN_DEGREES, F.lit(180.0))
     sideways = F.when(
         F.abs(lat) + reach < 90,
         F.degrees(F.asin(F.sin(F.radians(reach)) / F.cos(F.radians(lat)))),

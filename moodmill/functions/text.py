@@ -30,6 +30,11 @@ _CONTRACTION = r"(?<!\w)[a-z]+n['’]t(?!\w)"
 _WORD_OR_PUNCTUATION = r"[\p{L}\p{N}_]+|[^\p{L}\p{N}_\p{IsWhite_Space}]+"
 
 
+def replace_rare(text: Column, old: str, new: str) -> Column:
+    """Replace something that few texts hold; looking for it is far cheaper than `replace`."""
+    return F.when(text.contains(old), F.replace(text, F.lit(old), F.lit(new))).otherwise(text)
+
+
 def remove_handles_and_links(text: Column) -> Column:
     """Delete "@name" and "http(s)://..." in one pass, case-sensitively and also inside words."""
     possible = text.contains("@") | text.contains("://")
@@ -43,7 +48,7 @@ def remove_www_words(text: Column) -> Column:
 
 def lower_case(text: Column) -> Column:
     """Lower-case one to one: the dotted capital I gives a plain "i" and so splits no word."""
-    return F.lower(F.replace(text, F.lit("İ"), F.lit("i")))
+    return F.lower(replace_rare(text, "İ", "i"))
 
 
 def expand_negations(text: Column) -> Column:
@@ -74,7 +79,7 @@ CLEANING_STEPS: tuple[Step, ...] = (
 def repair_encoding(text: Column) -> Column:
     """Drop a leading byte order mark and turn replacement characters into question marks."""
     unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return F.replace(unmarked, F.lit(REPLACEMENT_CHARACTER), F.lit("?"))
+    return replace_rare(unmarked, REPLACEMENT_CHARACTER, "?")
 
 
 def occurrences(text: Column, character: str) -> Column:

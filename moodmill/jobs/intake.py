@@ -37,8 +37,8 @@ def take_in_capture_files(files: DataFrame, base: str) -> Intake:
 
 def take_in_training_lines(lines: DataFrame, base: str) -> Intake:
     """Read CSV lines into typed labelled posts; a bad line is kept whole, with its file's name."""
-    accepted = [*schemas.RAW_TRAINING.names, "line_id"]
-    return _sort_out(training_records(lines), base, accepted, rejected=[*lines.columns, "verdict"])
+    rejected = [*lines.columns, "verdict"]
+    return _sort_out(training_records(lines), base, schemas.RAW_TRAINING.names, rejected)
 
 
 def take_in_posts(posts: DataFrame, base: str) -> Intake:

@@ -68,6 +68,13 @@ def train(
 ) -> SentimentModel:
     """Drop unusable rows, split the rest, fit on the train rows and save, replacing any model."""
     split = split_by_id(usable_rows(prepared, sentiments), rule)
+    return train_on_split(split, model_folder, settings)
+
+
+def train_on_split(
+    split: DataFrame, model_folder: str, settings: ModelSettings = ModelSettings()
+) -> SentimentModel:
+    """`train` for usable rows that already have their `split`."""
     model = SentimentModel.fit(train_rows(split), settings)
     model.save(model_folder)
     return model

@@ -14,6 +14,8 @@ from moodmill.sources.scratch import stored_briefly
 
 # Every task returns a whole gradient in every pass. With fewer rows, that costs more than the sum.
 _LEAST_ROWS_PER_TASK = 150_000
+# About a gigabyte of cached vectors.
+_MOST_ROWS_PER_TASK = 5_000_000
 _GRADIENTS_PER_MERGE = 64
 
 
@@ -32,14 +34,20 @@ def fit_logistic(
     The examples are written to the shared folder first. A lost executor then rereads finished
     vectors instead of cleaning text again, and no pass ships the plan that made them.
     """
-    tasks = max(1, ceil(rows / _LEAST_ROWS_PER_TASK))
-    depth = max(2, ceil(log(tasks, _GRADIENTS_PER_MERGE)))
     with stored_briefly(examples.select("features", "label")) as stored:
+        tasks = tasks_per_pass(rows, examples.sparkSession.sparkContext.defaultParallelism)
+        depth = max(2, ceil(log(tasks, _GRADIENTS_PER_MERGE)))
         packed = stored.coalesce(tasks)
         fits = [partial(_fit, each.setAggregationDepth(depth), packed) for each in estimators]
         return side_by_side(examples.sparkSession, fits)
 
 
+def tasks_per_pass(rows: int, cores: int) -> int:
+    """One task per core, unless that leaves a task too few rows or too many."""
+    worthwhile = min(cores, ceil(rows / _LEAST_ROWS_PER_TASK))
+    return max(1, worthwhile, ceil(rows / _MOST_ROWS_PER_TASK))
+
+
 def _fit(estimator: LogisticRegression, examples: DataFrame) -> Fitted:
     classifier = estimator.fit(examples)
     # After a failed line search the optimiser reports the same point again, which is no iteration.

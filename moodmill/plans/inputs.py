@@ -38,9 +38,11 @@ def split_rows(
     return split_by_id(usable_rows(cleaned_labelled(spark, data_dir), sentiments))
 
 
-def stored_split(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
-    """The `split_rows`, cleaned once and stored, for work that reads them several times."""
-    return store(split_rows(spark, data_dir).select(*SPLIT_COLUMNS, *more_columns))
+def stored_split(
+    spark: SparkSession, data_dir: str, *more: str, sentiments: Sequence[int] = TWO_SENTIMENTS
+) -> DataFrame:
+    """`SPLIT_COLUMNS` and `more` of the `split_rows`, stored for work that reads them again."""
+    return store(split_rows(spark, data_dir, sentiments).select(*SPLIT_COLUMNS, *more))
 
 
 def train_split(spark: SparkSession, data_dir: str) -> DataFrame:

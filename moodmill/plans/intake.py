@@ -10,7 +10,7 @@ from moodmill.operators import quality
 from moodmill.operators.cleaning import clean_posts
 from moodmill.plans.inputs import per_dataset
 from moodmill.sources.csv_folders import read_csv, write_csv
-from moodmill.sources.csv_records import good_capture_records
+from moodmill.sources.csv_records import good_capture_records, training_records
 from moodmill.sources.scratch import work_folder
 from moodmill.sources.tables import read_table
 from moodmill.streaming.replay import by_time, cut_into_batches
@@ -28,10 +28,10 @@ def capture_file_damage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_training_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every CSV line of labelled posts with its verdict and, if accepted, its typed fields."""
+    """Take in the CSV lines of labelled posts; give each its verdict and, if sound, its fields."""
     lines = read_table(spark, data_dir, "training_lines", spread=True)
-    stored = take_in_training_lines(lines, work_folder(spark, "intake"))
-    return stored.all_records().select("line_id", "verdict", *schemas.RAW_TRAINING.names)
+    take_in_training_lines(lines, work_folder(spark, "intake"))
+    return training_records(lines).select("line_id", "verdict", *schemas.RAW_TRAINING.names)
 
 
 def validate_posts(spark: SparkSession, data_dir: str) -> DataFrame:

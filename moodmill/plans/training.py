@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodmill.jobs.training import train_on_split
 from moodmill.models.hashed import CHANCE_COLUMNS, SentimentModel
 from moodmill.models.penalized import fit_penalized
 from moodmill.operators.sampling import THREE_SENTIMENTS, train_rows
-from moodmill.plans.inputs import saved_model, split_rows, stored_split, trained_model
+from moodmill.plans.inputs import stored_split, trained_model
 from moodmill.schemas import DOUBLE, INT, LONG, record
 from moodmill.sources.scratch import work_folder
 from moodmill.sources.tables import read_parquet, small_table, write_parquet
@@ -16,14 +17,14 @@ _LOSS_CURVE = record(iteration=INT, train_rows=LONG, log_loss=DOUBLE)
 
 def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job, and give every usable labelled post the model's verdict."""
-    model, _ = saved_model(spark, data_dir)
-    scored = model.score(split_rows(spark, data_dir))
-    return scored.select(*_LABELLED, "probability", "predicted_sentiment")
+    rows = stored_split(spark, data_dir)
+    model = train_on_split(rows, f"{work_folder(spark, 'training')}/model")
+    return model.score(rows).select(*_LABELLED, "probability", "predicted_sentiment")
 
 
 def train_three_class_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train with the neutral label kept, and give every row its chance of each sentiment."""
-    rows = split_rows(spark, data_dir, THREE_SENTIMENTS)
+    rows = stored_split(spark, data_dir, sentiments=THREE_SENTIMENTS)
     scored = SentimentModel.fit(train_rows(rows)).score(rows)
     return scored.select(*_LABELLED, *CHANCE_COLUMNS.values(), "predicted_sentiment")
 

@@ -2,20 +2,30 @@
 
 import itertools
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import SparkSession
 
+from moodmill.models.hashed import ModelSettings, SentimentModel
 from moodmill.plans.inputs import saved_model
 from tests import brute_force
+from tests.helpers import tuples
 from tests.odd_tables import write_odd_tables
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
+        # The tests make thousands of tiny plans, too short-lived to repay the optimising compiler.
+        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -66,6 +76,23 @@ def empty_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def fit_equal_rows_once():
+    """Many queries train on the very same rows; the first fit then serves them all."""
+    fit, fitted = SentimentModel.fit, {}
+
+    def remembering(train, settings=ModelSettings()):
+        rows = Counter(tuples(train.select("cleaned_tweets", "cleaned_sentiment")))
+        key = frozenset(rows.items()), settings
+        if key not in fitted:
+            fitted[key] = fit(train, settings)
+        return fitted[key]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(SentimentModel, "fit", remembering)
+        yield
+
+
 @pytest.fixture(scope="session")
 def trained(spark, odd_dir):
     """The sentiment model of the awkward tables, and the folder that it is saved in."""

@@ -6,9 +6,12 @@ from statistics import fmean
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from moodmill import schemas
 from moodmill.models.hashed import SentimentModel
+from moodmill.models.logistic import tasks_per_pass
 from moodmill.plans import scoring, training
 from moodmill.plans.capture_sql import CAPTURE_POSTS
 from moodmill.plans.inputs import scorable_posts
@@ -68,6 +71,16 @@ def test_a_verdict_depends_on_neither_word_order_nor_other_posts(spark, model, o
     assert set(alone) <= set(tuples(model.score(among_many)))
 
 
+def test_a_fresh_model_scores_in_a_session_that_has_observed_metrics(spark, model):
+    seen = Observation()
+    posts = frame(spark, "cleaned_tweets string", [("good",)]).repartition(2)
+    assert len(model.score(posts.observe(seen, F.count("*"))).collect()) == 1
+
+
+def test_tasks_of_a_fit_grow_with_rows_and_cores():
+    assert [tasks_per_pass(rows, 100) for rows in (0, 10**6, 10**8, 10**10)] == [1, 7, 100, 2000]
+
+
 def test_saved_model_is_a_plain_spark_pipeline(spark, model, model_folder, odd_dir):
     posts = scorable_posts(spark, odd_dir).select("cleaned_tweets")
     plain = PipelineModel.load(model_folder).transform(posts).select("cleaned_tweets", "prediction")

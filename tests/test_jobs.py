@@ -56,7 +56,8 @@ def test_rejected_records_say_where_they_came_from(spark, tmp_path):
     rejected = intake.take_in_capture_files(files, f"{tmp_path}/files").rejected
     assert tuples(rejected) == [(5, "field_count", "too,few")]
     lines = frame(spark, schemas.TRAINING_LINES, [(5, "b.csv", "4.0,a,b,c,d,e")])
-    rejected = intake.take_in_training_lines(lines, f"{tmp_path}/lines").rejected
+    accepted, rejected = intake.take_in_training_lines(lines, f"{tmp_path}/lines")
+    assert accepted.schema == schemas.RAW_TRAINING
     assert tuples(rejected) == [(5, "b.csv", "4.0,a,b,c,d,e", "bad_label")]
 
 
