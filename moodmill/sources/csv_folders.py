@@ -8,12 +8,12 @@ from pyspark.sql.types import StructType
 from moodmill.sources.spreading import spread_over_cores
 
 # Quotes are doubled, no other character escapes anything, and white space belongs to the value.
-_DIALECT = {
+DIALECT = {
     "quote": '"',
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -22,7 +22,7 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
     Null is written as nothing and the empty string as a pair of quotes.
     """
-    rows.write.mode("overwrite").options(header=True, lineSep="\n", **_DIALECT).csv(folder)
+    rows.write.mode("overwrite").options(header=True, lineSep="\n", **DIALECT).csv(folder)
 
 
 def read_csv(
@@ -45,7 +45,7 @@ def read_csv(
         keep_empty: read a pair of quotes as the empty string instead of as null.
         spread: use all cores even for a few small files, because much work per row follows.
     """
-    reader = spark.read.options(header=header, multiLine=multi_line, **_DIALECT)
+    reader = spark.read.options(header=header, multiLine=multi_line, **DIALECT)
     if keep_empty:
         # Once another text stands for null, only an unquoted empty field is still read as null.
         reader = reader.option("nullValue", uuid.uuid4().hex)

@@ -1,7 +1,7 @@
 """RFC 4180 records inside text columns, each with a verdict on whether it is sound.
 
-Spark's own CSV parser repairs what it can and does not say so. These readers are strict, so that
-a damaged record is set aside instead of being read as a different post.
+Spark's own CSV parser repairs what it can and does not say so. These readers hand it only
+records of the right form, so that a damaged one is set aside and not read as a different post.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from moodmill import schemas
 from moodmill.functions.evaluation_order import once
-from moodmill.functions.values import parse_integer
+from moodmill.functions.values import is_exactly, parse_integer
+from moodmill.sources.csv_folders import DIALECT
 
 OK = "ok"
 BAD_QUOTE = "bad_quote"
@@ -33,10 +34,10 @@ def capture_records(files: DataFrame) -> DataFrame:
     kept = [name for name in files.columns if name != "content"]
     names = schemas.RAW_POSTS.names
     cut = F.explode(F.regexp_extract_all("content", F.lit(_RECORD), 1))
-    records = files.select(*kept, cut.alias("record")).where(F.col("record") != "")
-    parsed = _with_fields(records, F.col("record"), names, unquoted=r'[^",]*+')
-    is_header = F.array(*names).eqNullSafe(F.lit(names))
-    return parsed.where(~is_header)
+    record = F.col("record")
+    is_header = is_exactly(record, ",".join(f'(?:{name}|"{name}")' for name in names))
+    records = files.select(*kept, cut.alias("record")).where((record != "") & ~is_header)
+    return _with_fields(records, record, names, unquoted=r'[^",]*+')
 
 
 def good_capture_records(files: DataFrame) -> DataFrame:
@@ -67,25 +68,13 @@ def training_records(lines: DataFrame) -> DataFrame:
 
 def _with_fields(rows: DataFrame, record: Column, names: list[str], unquoted: str) -> DataFrame:
     """Add a `verdict` on the form of a record and, if it is sound, its fields; empty is null."""
-    field = rf'\G({_OPEN_QUOTED}"|{unquoted}),'
-    found = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(field), 1)
-    fields = F.col("fields")
-    # Matching stops at the first field with a misplaced or unclosed quote.
-    read_to_the_end = F.array_join(fields, ",").eqNullSafe(record)
+    field = rf'(?:{_OPEN_QUOTED}"|{unquoted})'
     verdict = (
-        F.when(~read_to_the_end, BAD_QUOTE)
-        .when(F.size(fields) != len(names), FIELD_COUNT)
-        .otherwise(OK)
+        F.when(is_exactly(record, ",".join([field] * len(names))), OK)
+        .when(is_exactly(record, f"{field}(?:,{field})*+"), FIELD_COUNT)
+        .otherwise(BAD_QUOTE)
     )
-    checked = rows.withColumn("fields", found).withColumn("verdict", verdict)
-    sound = checked.withColumn("fields", once(F.when(F.col("verdict") == OK, fields)))
-    values = (f"{_unquoted(f'fields[{place}]')} AS {name}" for place, name in enumerate(names))
-    return sound.selectExpr("*", *values).drop("fields")
-
-
-def _unquoted(field: str) -> str:
-    """SQL for the value of a sound field."""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL
-        WHEN startswith({field}, '"')
-            THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
-        ELSE {field} END"""
+    schema = ", ".join(f"{name} STRING" for name in names)
+    fields = F.when(F.col("verdict") == OK, F.from_csv(record, schema, DIALECT))
+    parsed = rows.withColumn("verdict", once(verdict)).withColumn("fields", once(fields))
+    return parsed.select(*rows.columns, "verdict", "fields.*")

@@ -1,6 +1,8 @@
 """CSV folders and records, search answers, and stored state. All damage is made up for the test."""
 
 import csv
+import io
+import random
 from pathlib import Path
 
 import pytest
@@ -9,13 +11,21 @@ from pyspark.sql import functions as F
 from moodmill import schemas
 from moodmill.sources import scratch
 from moodmill.sources.csv_folders import read_csv, write_csv
-from moodmill.sources.csv_records import capture_records
+from moodmill.sources.csv_records import capture_records, good_capture_records
 from moodmill.sources.landed_files import file_lines, whole_files
 from moodmill.sources.merge_table import MergeTable
 from moodmill.sources.search_pages import parse_fetches
 from moodmill.sources.tables import read_parquet
 from moodmill.sources.versions import Versions
-from tests.helpers import assert_rows, column, frame, physical_plan, tuples
+from tests.helpers import (
+    arrow_table,
+    assert_rows,
+    assert_same_table,
+    column,
+    frame,
+    physical_plan,
+    tuples,
+)
 from tests.odd_tables import FRAGMENTS
 
 PAIRS = "left string, right string"
@@ -71,6 +81,20 @@ def test_a_broken_record_spoils_no_other(spark):
     assert found.first()["tweet"] == 'two\r\nlines, "quoted"'
 
 
+def test_sound_records_are_read_as_pythons_csv_module_writes_them(spark):
+    chance = random.Random(4)
+
+    def value() -> str | None:
+        return "".join(chance.choices(FRAGMENTS[-28:], k=chance.randrange(5))) or None
+
+    posts = [tuple(value() for _ in schemas.RAW_POSTS) for _ in range(20_000)]
+    content = io.StringIO()
+    csv.writer(content).writerows([schemas.RAW_POSTS.names, *posts[::2]])
+    csv.writer(content, quoting=csv.QUOTE_ALL, lineterminator="\n").writerows(posts[1::2])
+    found = good_capture_records(frame(spark, "content string", [(content.getvalue(),)]))
+    assert_same_table(found, arrow_table(schemas.RAW_POSTS, posts))
+
+
 def test_each_useless_fetch_gets_its_reason(spark):
     expected = [
         (None, None, "no_answer"),
