@@ -21,7 +21,7 @@ from moodmill.jobs.capture import DailyCaptures, capture_recorded_pages
 from moodmill.jobs.incremental import IncrementalCleaner
 from moodmill.jobs.scoring import PredictionStore
 from moodmill.models.hashed import SentimentModel
-from moodmill.operators.deliveries import scorable_statuses
+from moodmill.operators.deliveries import in_id_range_of, scorable_statuses
 from moodmill.sources.csv_folders import read_csv
 from moodmill.sources.landed_files import file_lines, whole_files
 from moodmill.sources.tables import read_parquet
@@ -99,8 +99,10 @@ def _clean_new(spark: SparkSession, args: Namespace) -> None:
 def _rescore(spark: SparkSession, args: Namespace) -> None:
     """Score English posts with a model version and merge them into the stored predictions."""
     statuses = read_parquet(spark, args.statuses, schemas.API_STATUSES)
-    posts = scorable_statuses(statuses, ["created_at"])
-    if args.since_date is not None:
-        posts = posts.where(F.col("created_at").cast("date") >= args.since_date)
+    if args.since_date is None:
+        posts = scorable_statuses(statuses, ["created_at"])
+    else:
+        recent = F.col("created_at") >= F.lit(args.since_date).cast(schemas.UTC_TIME)
+        posts = scorable_statuses(in_id_range_of(statuses, recent), ["created_at"]).where(recent)
     model = SentimentModel.load(args.model)
     PredictionStore(spark, args.base).merge(posts, model, args.model_version)

@@ -26,6 +26,7 @@ class StatusArchive:
         self._table.merge(statuses.select(*flat_post_columns(), *times))
 
     def read(self) -> DataFrame:
+        """One row per post: its eight strings, `first_received_at` and `last_received_at`."""
         return self._table.read()
 
 

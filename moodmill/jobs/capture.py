@@ -121,6 +121,7 @@ class DailyCaptures:
         write_parquet(posts.drop("capture_day"), f"{self._folder}/capture_day={day.isoformat()}")
 
     def read(self) -> DataFrame:
+        """The stored posts of all days, with `capture_day` and `page_no`."""
         return read_parquet(self._spark, self._folder, DAILY_CAPTURES).select(DAILY_CAPTURES.names)
 
     def _captures(self, statuses: DataFrame, **dates: date | None) -> DataFrame:

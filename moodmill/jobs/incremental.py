@@ -51,6 +51,7 @@ class IncrementalCleaner:
         return self._processed.read()
 
     def read(self) -> DataFrame:
+        """The cleaned posts as they stand, with the `file_path` and `file_id` they came from."""
         posts = self._posts.read().where(F.col("id").isNotNull())
         return posts.select("file_path", "file_id", *schemas.CLEAN_POSTS.names)
 

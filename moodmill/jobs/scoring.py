@@ -92,6 +92,7 @@ class PredictionStore:
         self._table.merge(model.score(posts).withColumns(columns))
 
     def read(self) -> DataFrame:
+        """One row per post; `previous_sentiment` is null unless it has been `rescored`."""
         return self._table.read().select(
             "id",
             "created_at",

@@ -81,11 +81,13 @@ class StagedRun:
                 work[name]()
 
     def capture(self, statuses: DataFrame, search: Search = capture.HEALTH_SEARCH) -> None:
+        """Write the search's newest pages of posts to `captured`."""
         self._begin("capture")
         capture.capture(statuses, self.captured_folder, search)
         self._finish("capture", self._rows_in(self.captured_folder, schemas.RAW_POSTS))
 
     def clean(self) -> None:
+        """Clean the complete posts of `captured` into `cleaned`."""
         self._begin("clean")
         cleaning.clean_files(self._spark, self.captured_folder, self.cleaned_folder)
         self._finish("clean", self._rows_in(self.cleaned_folder, schemas.CLEAN_POSTS))
@@ -93,16 +95,19 @@ class StagedRun:
     def prepare(
         self, labelled: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
     ) -> None:
+        """Write a cleaned sample of the labelled posts to `training`."""
         self._begin("prepare")
         training.prepare(labelled, self.training_folder, fraction, seed)
         self._finish("prepare", self._rows_in(self.training_folder, schemas.CLEAN_TRAINING))
 
     def train(self) -> None:
+        """Fit the sentiment model on the train rows of `training` and save it in `model`."""
         self._begin("train")
         model = training.train_files(self._spark, self.training_folder, self.model_folder)
         self._finish("train", model.train_rows)
 
     def score(self) -> None:
+        """Score the posts of `cleaned` with the saved `model` into `predictions`."""
         self._begin("score")
         self._model = SentimentModel.load(self.model_folder)
         scoring.score_files(self._spark, self.cleaned_folder, self._model, self.prediction_folder)

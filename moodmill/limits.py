@@ -16,6 +16,7 @@ class Limit:
     default: int
 
     def of(self, spark: SparkSession) -> int:
+        """The limit in force in a session."""
         return int(spark.conf.get(self.key, str(self.default)))
 
 

@@ -75,6 +75,7 @@ class SentimentModel:
 
     @classmethod
     def load(cls, folder: str) -> "SentimentModel":
+        """Read a model that `save` wrote."""
         return cls(PipelineModel.load(folder))
 
     def save(self, folder: str) -> None:
@@ -88,6 +89,7 @@ class SentimentModel:
 
     @property
     def train_rows(self) -> int:
+        """The number of rows that the model learned from."""
         return self._idf.numDocs
 
     def sentiment_of(self, prediction: Column) -> Column:

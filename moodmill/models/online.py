@@ -45,10 +45,12 @@ class OnlineModel:
 
     @classmethod
     def untrained(cls) -> "OnlineModel":
+        """The model that gives every text even odds."""
         return cls(np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "OnlineModel":
+        """Read a model that `save` wrote."""
         return cls.untrained()._plus(read_parquet(spark, folder, _STATE))
 
     def save(self, spark: SparkSession, folder: str) -> None:

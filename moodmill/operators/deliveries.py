@@ -31,6 +31,16 @@ def still_current(found: DataFrame, statuses: DataFrame, per: Sequence[str] = ()
     return latest_per_key(found, ["id", *per], ["received_at"]).join(newest, is_newest, "left_semi")
 
 
+def in_id_range_of(statuses: DataFrame, wanted: Column) -> DataFrame:
+    """The deliveries whose id lies between those of the wanted ones: all that can supersede them.
+
+    Ids tend to grow with time, so for a few wanted days the scan skips the rest of the store. If
+    ids are in no order, nothing is skipped and nothing lost.
+    """
+    lowest, highest = statuses.where(wanted).agg(F.min("id"), F.max("id")).first()
+    return statuses.where(F.col("id").between(lowest, highest))
+
+
 def flat_post_columns() -> list[Column]:
     """The eight strings of a captured post, from `id`, `created_at`, `text`, `source`, `author`."""
     return [

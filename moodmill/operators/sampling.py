@@ -33,6 +33,7 @@ class SplitRule:
             raise ValueError(f"split bounds must rise from 0 to 1: {self}")
 
     def split_of(self, key: Column) -> Column:
+        """The name of the split that a key belongs to."""
         drawn = draw(key, self.seed)
         return (
             F.when(drawn < self.train_below, TRAIN)

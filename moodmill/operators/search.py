@@ -17,7 +17,7 @@ from moodmill.functions.keywords import (
     whole_keyword_pattern,
 )
 from moodmill.functions.values import is_exactly
-from moodmill.operators.deliveries import last_deliveries, still_current
+from moodmill.operators.deliveries import in_id_range_of, last_deliveries, still_current
 from moodmill.operators.lookup import Lookup, table_bytes
 from moodmill.operators.ranking import first_per_group
 
@@ -59,10 +59,13 @@ def matching_posts(statuses: DataFrame, search: Search) -> DataFrame:
         _RENAMED.get(name, name): F.lit(value).cast(schemas.SAVED_SEARCHES[name].dataType)
         for name, value in asdict(search).items()
     }
-    found = statuses.withColumns(settings).where(
+    searched = statuses.withColumns(settings)
+    if search.since_date or search.until_date:
+        searched = in_id_range_of(searched, _in_dates())
+    found = searched.where(
         _in_language() & _in_dates() & _in_circle() & holds_keyword(F.col("text"), F.col("keyword"))
     )
-    return still_current(found.select(*_CAPTURED_COLUMNS), statuses)
+    return still_current(found.select(*_CAPTURED_COLUMNS), searched)
 
 
 def newest_matches(statuses: DataFrame, search: Search) -> DataFrame:

@@ -12,6 +12,7 @@ from moodmill.plans.inputs_sql import (
 
 
 def bucket_uses(documents: str) -> str:
+    """The `word_uses` of a table, with each word's `bucket`."""
     return f"""(
         WITH uses AS MATERIALIZED {word_uses(documents)}
         SELECT uses.*, (hash % 65536)::INT AS bucket

@@ -61,26 +61,31 @@ CLEANING_STEPS = (
 
 
 def cleaned(text: str, steps: int = len(CLEANING_STEPS)) -> str:
+    """A text after its first `steps` cleaning steps; by default after all."""
     for step in CLEANING_STEPS[:steps]:
         text = step(text)
     return text
 
 
 def complete(columns: list[str]) -> str:
+    """Whether none of the columns is null or empty."""
     return " AND ".join(f"coalesce({name}::VARCHAR, '') <> ''" for name in columns)
 
 
 def draw(seed: int) -> str:
+    """A row's number from 0 to 1, made from its `id`."""
     return f"('0x' || md5('{seed}:' || coalesce(id, ''))[:6])::BIGINT / 16777216"
 
 
 def valid_time(text: str) -> str:
+    """A text as a timestamp; null unless it is a real time in the exact form."""
     form = r"\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
     return f"""CASE WHEN regexp_full_match({text}, '{form}') AND {text} >= '0001'
         THEN try_cast({text} AS TIMESTAMP) END"""
 
 
 def idf(documents: str, doc_freq: str) -> str:
+    """A term's weight; 0 if it is rare."""
     return f"CASE WHEN {doc_freq} >= 5 THEN ln(({documents} + 1) / ({doc_freq} + 1)) ELSE 0 END"
 
 
@@ -117,6 +122,7 @@ def word_uses(documents: str) -> str:
 
 
 def holds_keyword(text: str, keyword: str) -> str:
+    """Whether a text holds a keyword with no word character adjoining."""
     pattern = rf"'(^|\W)' || regexp_escape(lower({keyword})) || '(\W|$)'"
     return f"""CASE WHEN {keyword} <> '' AND contains(lower({text}), lower({keyword}))
         THEN regexp_matches(lower({text}), {pattern}) ELSE false END"""

@@ -23,6 +23,7 @@ class Versions:
         self._folder = folder
 
     def path(self, number: int) -> str:
+        """The folder of a version, whether or not it exists."""
         return f"{self._folder}/v{number:08d}"
 
     def commit(self, number: int, note: Any = None) -> None:
@@ -30,6 +31,7 @@ class Versions:
         storage.create_text(self._spark, self._marker(number), json.dumps(note))
 
     def note(self, number: int) -> Any:
+        """The note that a version was committed with."""
         return json.loads(storage.read_text(self._spark, self._marker(number)))
 
     def numbers(self) -> list[int]:

@@ -78,6 +78,7 @@ class KeywordWindowStream(StreamJob):
         return self._volume.read()
 
     def late_deliveries(self) -> DataFrame:
+        """The deliveries that were set aside, whole."""
         return read_parquet(self.spark, f"{self.base}/late", schemas.API_STATUSES).drop("batch")
 
     def _take(self, deliveries: DataFrame, batch_id: int) -> None:

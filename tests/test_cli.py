@@ -71,7 +71,9 @@ def test_commands_that_keep_tables(spark, odd_dir, tmp_path, model_folder):
     run(f"backfill {statuses} --out {out}/days --day 2018-03-15")
     run(f"clean-new --files {odd_dir}/capture_files.parquet --base {out}/clean")
     run(f"capture-pages --fetches {odd_dir}/search_pages.parquet --out {out}/pages")
-    run(f"rescore {statuses} --model {model_folder} --model-version 3 --base {out}/scores")
+    rescore = f"rescore {statuses} --model {model_folder} --base {out}/scores"
+    run(f"{rescore} --model-version 1")
+    run(f"{rescore} --model-version 2 --since-date 2018-03-15")
     stored = {
         capture_sql.UPSERT_STATUS_ARCHIVE: StatusArchive(spark, f"{out}/archive").read(),
         capture_sql.BACKFILL_DAILY_CAPTURES: DailyCaptures(spark, f"{out}/days").read(),
@@ -81,7 +83,8 @@ def test_commands_that_keep_tables(spark, odd_dir, tmp_path, model_folder):
     for sql, table in stored.items():
         assert_same_table(table, run_sql(sql, odd_dir))
     versions = column(PredictionStore(spark, f"{out}/scores").read(), "model_version")
-    assert versions == [3] * len(brute_force.scorable_statuses(odd_dir))
+    days = [row["created_at"].day for row in brute_force.scorable_statuses(odd_dir)]
+    assert versions == sorted(1 + (day >= 15) for day in days)
 
 
 def test_csv_files_are_taken_in_and_followed_where_they_land(spark, tmp_path):

@@ -55,7 +55,8 @@ def test_each_condition_at_its_edge(spark):
 def test_only_the_last_delivery_counts(spark):
     withdrawn = [delivery(1), delivery(1, text=None, received_at=LATER)]
     corrected = [delivery(2, lang="und"), delivery(2, received_at=LATER)]
-    assert found_ids(spark, withdrawn + corrected + [delivery(3)] * 50) == [2, 3]
+    redated = [delivery(4), delivery(4, created_at=LATER, received_at=LATER)]
+    assert found_ids(spark, withdrawn + corrected + [delivery(3)] * 50 + redated) == [2, 3]
 
 
 @pytest.mark.parametrize(("max_pages", "kept"), [(0, 0), (10, 1000), (11, 1100), (99, 1200)])
