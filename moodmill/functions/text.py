@@ -21,9 +21,13 @@ NEGATED_VERBS = (
 IRREGULAR_NEGATIONS = {"won't": "will not", "can't": "can not"}
 EXPANDED_CONTRACTIONS = [*(f"{verb}n't" for verb in NEGATED_VERBS), *IRREGULAR_NEGATIONS]
 
-# "@name" or "http(s)://..." up to the next space. The leading class rules most positions out early.
-_HANDLE_OR_LINK = r"[@h](?:(?<=@)\w+|(?<=h)ttps?://[^ ]+)"
+# What the cleaner deletes: handles, and links and "www" words up to the next space.
+_HANDLE = r"@\w+"
+_LINK = r"https?://[^ ]+"
 _WWW_WORD = r"www[^\n][^ ]+"
+
+# Looking at the first character rules most positions out before either pattern is tried.
+_HANDLE_OR_LINK = f"(?=[@h])(?:{_HANDLE}|{_LINK})"
 # Matching whole stretches of well-spaced words makes far fewer strings than matching each word.
 _SPACED_WORDS = r"[a-z][a-z]+(?: [a-z][a-z]+)*+"
 _CONTRACTION = r"(?<!\w)[a-z]+n['’]t(?!\w)"

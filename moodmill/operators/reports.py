@@ -88,7 +88,7 @@ def by_search(
     Only matching posts are cleaned and scored, each once however many searches it matches.
     """
     posts = (
-        watchlist.current_matches(statuses, ["text"])
+        watchlist.current_matches(statuses)
         .groupBy("id")
         .agg(F.first("text").alias("text"), F.collect_list("search_id").alias("search_ids"))
     )

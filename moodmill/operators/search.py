@@ -25,6 +25,7 @@ PAGE_SIZE = 100
 MAX_PAGES = 10
 
 _CAPTURED_COLUMNS = ("id", "received_at", "created_at", "text", "source", "author")
+_LIMITED_COLUMNS = ("lang", "created_at", "coordinates")
 
 # A search's settings stand beside the columns of a post, which has a `lang` of its own.
 _RENAMED = {"lang": "search_lang"}
@@ -62,9 +63,7 @@ def matching_posts(statuses: DataFrame, search: Search) -> DataFrame:
     searched = statuses.withColumns(settings)
     if search.since_date or search.until_date:
         searched = in_id_range_of(searched, _in_dates())
-    found = searched.where(
-        _in_language() & _in_dates() & _in_circle() & holds_keyword(F.col("text"), F.col("keyword"))
-    )
+    found = searched.where(_within_limits() & holds_keyword(F.col("text"), F.col("keyword")))
     return still_current(found.select(*_CAPTURED_COLUMNS), searched)
 
 
@@ -110,29 +109,31 @@ class Watchlist:
 
     def matches(self, posts: DataFrame) -> DataFrame:
         """One row per post row and search that it matches, with that search's settings."""
-        candidates = self._settings.join(self.keyword_hits(posts))
-        return candidates.where(_in_language() & _in_dates() & _in_circle())
+        return self._settings.join(self.keyword_hits(posts)).where(_within_limits())
+
+    def current_matches(self, statuses: DataFrame) -> DataFrame:
+        """The `matches` of the posts' last deliveries, with `id`, `created_at` and `text`.
 
-    def current_matches(self, statuses: DataFrame, columns: Sequence[str | Column]) -> DataFrame:
-        """`search_id`, `id` and the given columns for each match of a post's last delivery."""
-        found = self.matches(statuses).select("search_id", "id", "received_at", *columns)
-        return still_current(found, statuses, per=["search_id"])
+        A post is shuffled once per keyword that it holds, however many searches share it.
+        """
+        hits = self._current_hits(statuses, [*_LIMITED_COLUMNS, "text"])
+        return self._settings.join(hits).where(_within_limits())
 
     def results(self, statuses: DataFrame) -> DataFrame:
         """Each search's newest matches, as many as its pages hold, with rank and page."""
         _, largest_cap = self._bytes_and_largest_cap
-        found = self.current_matches(
-            statuses, ["created_at", F.col("text").alias("tweet"), "page_size", _cap().alias("cap")]
+        found = self.current_matches(statuses).select(
+            "search_id", "id", "created_at", "text", "page_size", _cap().alias("cap")
         )
         ranked = first_per_group(found, ["search_id"], _newest_first(), largest_cap, "result_rank")
         page_no = _page_no(F.col("page_size")).alias("page_no")
         return ranked.where(F.col("result_rank") <= F.col("cap")).select(
-            "search_id", "id", "result_rank", page_no, "created_at", "tweet"
+            "search_id", "id", "result_rank", page_no, "created_at", F.col("text").alias("tweet")
         )
 
     def coverage(self, statuses: DataFrame) -> DataFrame:
         """Per search, the posts left by each further condition, and the matches its cap loses."""
-        hits = self._current_hits(statuses, ["created_at", "lang", "coordinates"])
+        hits = self._current_hits(statuses, _LIMITED_COLUMNS)
         in_language = _in_language()
         in_dates = in_language & _in_dates()
         counts = (
@@ -220,6 +221,10 @@ class Watchlist:
         return Lookup(self.searches, "keyword", size=self._bytes_and_largest_cap[0])
 
 
+def _within_limits() -> Column:
+    return _in_language() & _in_dates() & _in_circle()
+
+
 def _in_language() -> Column:
     return F.expr("search_lang IS NULL OR lang = search_lang")
 

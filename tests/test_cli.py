@@ -90,6 +90,7 @@ def test_commands_that_keep_tables(spark, odd_dir, tmp_path, model_folder):
 def test_csv_files_are_taken_in_and_followed_where_they_land(spark, tmp_path):
     landing = tmp_path / "landing"
     for name in ("One", "Two"):
+        # Made up for the test: a header, a sound record and a broken one.
         rows = [post().keys(), post(tweet=f"{name}\nline").values(), ["too", "few"]]
         write_rows(landing / f"{name}.csv", rows)
         run(f"stream-clean --csv --landing {landing} --base {tmp_path}/stream")

@@ -1,4 +1,7 @@
-"""What the batch jobs leave in storage, also when they are stopped and started again."""
+"""What the batch jobs leave in storage, also when they are stopped and started again.
+
+All posts and files, the damaged ones too, are made up for the tests.
+"""
 
 from collections import Counter
 from datetime import date, datetime

@@ -1,4 +1,4 @@
-"""Strict ids and times, labels, and the geometry of search circles."""
+"""Strict ids and times, labels, and the geometry of search circles, on made-up values."""
 
 import random
 from datetime import datetime
