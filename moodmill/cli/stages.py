@@ -58,7 +58,7 @@ def add_commands(commands) -> None:
     run = add_command(commands, "run", _run, statuses=STATUSES, labelled=labelled, base=KEPT)
     add_search_options(run)
     add_sample_options(run)
-    run.add_argument("--resume", action="store_true", help="skip the stages that are complete")
+    run.add_argument("--resume", action="store_true", help="skip stages done with these settings")
     run.add_argument(
         "--stages", nargs="+", choices=STAGE_INPUTS, default=STAGE_INPUTS, help="run only these"
     )

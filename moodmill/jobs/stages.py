@@ -29,10 +29,11 @@ _PROGRESS = record(stage=TEXT, attempt=INT, row_count=LONG)
 
 
 class Completion(NamedTuple):
-    """The attempt that completed a stage, and the rows it wrote or, for training, learned from."""
+    """The attempt that completed a stage, the rows it wrote or learned from, and its settings."""
 
     attempt: int
     row_count: int
+    settings: str
 
 
 class StageNotReady(RuntimeError):
@@ -66,9 +67,18 @@ class StagedRun:
         stages: Collection[str] = tuple(STAGE_INPUTS),
         resume: bool = False,
     ) -> None:
-        """Make one attempt at the stages; with `resume`, only at those that are not complete."""
+        """Make one attempt at the stages.
+
+        With `resume`, a stage is skipped if it is complete and was run with the same settings.
+        """
         attempt, completed = self._state()
-        self._save(attempt + 1, completed if resume else _without(completed, stages))
+        settings = {"capture": _as_text(search), "prepare": _as_text(fraction, seed)}
+        outdated = [
+            name
+            for name, entry in completed.items()
+            if name in stages and not (resume and entry.settings == settings.get(name, ""))
+        ]
+        self._save(attempt + 1, _without(completed, outdated))
         work = {
             "capture": lambda: self.capture(statuses, search),
             "clean": self.clean,
@@ -84,7 +94,7 @@ class StagedRun:
         """Write the search's newest pages of posts to `captured`."""
         self._begin("capture")
         capture.capture(statuses, self.captured_folder, search)
-        self._finish("capture", self._rows_in(self.captured_folder, schemas.RAW_POSTS))
+        self._finish("capture", self._rows_in(self.captured_folder, schemas.RAW_POSTS), search)
 
     def clean(self) -> None:
         """Clean the complete posts of `captured` into `cleaned`."""
@@ -98,7 +108,8 @@ class StagedRun:
         """Write a cleaned sample of the labelled posts to `training`."""
         self._begin("prepare")
         training.prepare(labelled, self.training_folder, fraction, seed)
-        self._finish("prepare", self._rows_in(self.training_folder, schemas.CLEAN_TRAINING))
+        row_count = self._rows_in(self.training_folder, schemas.CLEAN_TRAINING)
+        self._finish("prepare", row_count, fraction, seed)
 
     def train(self) -> None:
         """Fit the sentiment model on the train rows of `training` and save it in `model`."""
@@ -139,10 +150,11 @@ class StagedRun:
         if stage in completed:
             self._save(attempt, _without(completed, [stage]))
 
-    def _finish(self, stage: str, row_count: int) -> None:
+    def _finish(self, stage: str, row_count: int, *settings: object) -> None:
         attempt, completed = self._state()
         attempt = max(attempt, 1)
-        self._save(attempt, {**completed, stage: Completion(attempt, row_count)})
+        completed[stage] = Completion(attempt, row_count, _as_text(*settings))
+        self._save(attempt, completed)
 
     def _rows_in(self, folder: str, schema: StructType) -> int:
         """Count the rows as the next stage will read them."""
@@ -161,6 +173,10 @@ class StagedRun:
         self._record.commit(self._record.latest() + 1, {"attempt": attempt, "completed": entries})
 
 
+def _as_text(*settings: object) -> str:
+    return ", ".join(map(repr, settings))
+
+
 def _without(completed: dict[str, Completion], struck: Collection[str]) -> dict[str, Completion]:
     """The record without some stages and all that depend on them."""
     kept = {}

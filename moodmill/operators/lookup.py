@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from moodmill import limits
 
-_SALTS = 16
-
 
 def table_bytes() -> Column:
     """An aggregate for the size of a table, counted as JSON text."""
@@ -34,7 +32,8 @@ class Lookup:
         """Join `rows` with the table; `how` is "inner", "left", "left_semi" or "left_anti"."""
         if self._small:
             return rows.join(F.broadcast(self._table), self._key, how)
+        salts = limits.JOIN_SALTS.of(rows.sparkSession)
         # Unlike a row hash this salt separates copies, and unlike chance it survives retries.
-        salted = rows.withColumn("salt", F.spark_partition_id() % _SALTS)
-        copies = self._table.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+        salted = rows.withColumn("salt", F.spark_partition_id() % salts)
+        copies = self._table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         return salted.join(copies, [self._key, "salt"], how).drop("salt")

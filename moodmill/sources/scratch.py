@@ -42,7 +42,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def freeze(rows: DataFrame) -> DataFrame:
-    """Compute rows now into a reliable checkpoint; for aggregates that are read more than once."""
+    """Compute rows now into a reliable checkpoint, which keeps their partitions as they are."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -56,12 +56,17 @@ def test_the_stages_chain_through_their_folders(spark, odd_dir, tmp_path, capsys
     assert None in column(scored, "user_id")
 
 
-def test_run_takes_chosen_stages(spark, odd_dir, tmp_path):
+def test_resuming_keeps_a_stage_only_if_its_settings_are_the_same(spark, odd_dir, tmp_path):
+    def attempt(options: str) -> dict:
+        run(f"run {tables} --base {tmp_path} {options}")
+        return StagedRun(spark, str(tmp_path)).completed()
+
     tables = f"--statuses {odd_dir}/api_statuses.parquet --labelled {odd_dir}/raw_training.parquet"
-    run(f"run {tables} --base {tmp_path} --stages capture --page-size 2")
-    run(f"run {tables} --base {tmp_path} --stages capture clean --resume")
-    completed = StagedRun(spark, str(tmp_path)).completed()
-    assert completed["capture"] == (1, 20) and completed["clean"].attempt == 2
+    attempt("--stages capture --page-size 2")
+    resumed = attempt("--stages capture clean --page-size 2 --resume")
+    assert resumed["capture"][:2] == (1, 20) and resumed["clean"].attempt == 2
+    changed = attempt("--stages capture --page-size 3 --resume")
+    assert changed["capture"][:2] == (3, 30) and "clean" not in changed
 
 
 def test_commands_that_keep_tables(spark, odd_dir, tmp_path, model_folder):

@@ -161,7 +161,7 @@ def test_a_stopped_run_resumes_with_the_broken_stage(spark, odd_dir, tmp_path, f
 
     captured = brute_force.rows_of(f"({CAPTURE_POSTS})", odd_dir)
     train = [row for row in brute_force.train_rows(odd_dir) if brute_force.draw(row["id"], 0) < 0.5]
-    assert run.completed() == {
+    assert {stage: (attempt, rows) for stage, attempt, rows in tuples(run.progress())} == {
         "capture": (1, len(captured)),
         "clean": (1, sum(all(row.values()) for row in captured)),
         "prepare": (2, len(brute_force.rows_of(f"({PREPARE_TRAINING_SET})", odd_dir))),

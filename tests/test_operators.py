@@ -54,6 +54,16 @@ def test_lookup_is_a_plain_join_on_either_side_of_its_limit(spark, skewed, confi
     assert Counter(tuples(joined)) == Counter(tuples(skewed.join(table, "key", how)))
 
 
+def test_a_hot_key_is_shared_by_several_tasks_when_it_is_shuffled(spark, configure):
+    configure(limits.BROADCAST_BYTES.key, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", False)
+    rows = spark.range(3200, numPartitions=32).select((F.col("id") < 0).alias("key"))
+    joined = Lookup(frame(spark, "key boolean", [(False,)]), "key").join(rows)
+    per_task = column(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 3200 and max(per_task) < 3200 / 3
+
+
 def test_row_keys_tell_copies_apart_in_any_order_of_arrival(spark):
     rows = [("a",), ("b",), ("a",), (None,), ("c",)]
     one, other = (
@@ -108,6 +118,7 @@ def test_split_rows_by_chance(spark, request, tables):
     split, usable = labelled.split_rows_by_chance(spark, folder), brute_force.split_rows(folder)
     schema = "id string, cleaned_tweets string, cleaned_sentiment int"
     assert_rows(split.drop("split"), schema, usable)
+    assert Counter(tuples(split)) == Counter(tuples(labelled.split_rows_by_chance(spark, folder)))
     sizes = Counter(column(split, "split"))
     for name in ("validation", "test"):
         assert abs(sizes[name] - len(usable) / 100) <= 3 * math.sqrt(len(usable) / 100)

@@ -51,6 +51,19 @@ def test_approx_frequent_words(spark, folder):
     assert frequent <= {row[0] for row in reported}
 
 
+def test_sketches_keep_their_bounds_with_far_more_words_than_they_hold(spark):
+    # One word has exactly the share that must be reported, one just too little; others occur once.
+    word = """CASE WHEN id % 500 = 0 THEN 'enough' WHEN id % 1000 = 1 AND id > 1 THEN 'rare'
+        ELSE translate(string(id), '0123456789', 'abcdefghij') END AS cleaned_tweets"""
+    posts = spark.range(1_000_000, numPartitions=5).selectExpr(
+        word, "string(id) AS id", "string(id % 30000) AS user_id", "'never' AS created_at"
+    )
+    expected = [("enough", pytest.approx(2000, abs=400), 1_000_000)]
+    assert tuples(sketches.frequent_words(posts)) == expected
+    for _, *counts in tuples(sketches.reach_per_day(posts)):
+        assert counts == pytest.approx([1_000_000, 1_000_000, 30_000, 997_003], rel=0.03)
+
+
 def test_approx_length_quantiles(spark, folder):
     expected = []
     for dataset in ("raw_posts", "raw_training"):

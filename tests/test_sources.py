@@ -4,6 +4,7 @@ import csv
 import io
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -163,3 +164,9 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert set(shared.glob("moodmill-*")) <= before
     assert scratch.freeze(spark.range(3)).count() == 3
     assert str(shared) in spark.sparkContext.getCheckpointDir()
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
