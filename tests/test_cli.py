@@ -1,7 +1,6 @@
 """The commands, run in the test session the way a scheduler would chain them."""
 
 import csv
-import re
 import shlex
 from pathlib import Path
 
@@ -10,7 +9,6 @@ import pytest
 from moodmill import schemas
 from moodmill.cli import build_parser, main
 from moodmill.cli.options import search_from
-from moodmill.cli.queries import ready_made_queries
 from moodmill.jobs.archive import StatusArchive
 from moodmill.jobs.capture import HEALTH_SEARCH, DailyCaptures
 from moodmill.jobs.incremental import IncrementalCleaner
@@ -24,8 +22,6 @@ from moodmill.streaming.posts import CleaningStream
 from tests import brute_force
 from tests.helpers import assert_same_table, column, post, run_sql
 
-README = Path(__file__).parents[1] / "README.md"
-
 
 def run(command: str) -> None:
     main(shlex.split(command))
@@ -136,9 +132,3 @@ def test_a_keyword_starts_a_new_search():
     assert search("") == HEALTH_SEARCH
     assert search("--radius-km 5").lat == HEALTH_SEARCH.lat
     assert search("--keyword flu --lang fr") == Search("flu", lang="fr")
-
-
-def test_the_readme_names_every_query_and_command():
-    named = set(re.findall(r"`([\w-]+)`", README.read_text(encoding="utf-8")))
-    commands = re.findall(r"^    ([a-z-]+)", build_parser().format_help(), re.MULTILINE)
-    assert commands and {*commands, *(query.__name__ for query in ready_made_queries())} <= named

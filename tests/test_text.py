@@ -18,6 +18,7 @@ from tests.odd_tables import FRAGMENTS
 
 CLEANED = {
     "@bob isn't http://a.b/c here": "is not here",
+    "@bob <b>Isn't</b> it GREAT? http://t.co/x": "is not it great",
     "WWW.X.com www.y.com wwwhat": "www com",
     "www": "www",
     "wwwx": "wwwx",
