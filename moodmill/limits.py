@@ -23,8 +23,8 @@ class Limit:
 # Largest lookup table, measured as JSON text, that is broadcast instead of shuffled.
 BROADCAST_BYTES = Limit("spark.moodmill.maxBroadcastBytes", 64 * 2**20)
 
-# How many tasks share one key of a shuffled lookup. The table is copied that many times.
-JOIN_SALTS = Limit("spark.moodmill.joinSalts", 16)
+# How many tasks share a frequent key of a shuffled lookup. Its entries are copied that many times.
+JOIN_SALTS = Limit("spark.moodmill.joinSalts", 128)
 
 # Largest vocabulary whose coefficients are fitted as one vector instead of as a table.
 VECTOR_TERMS = Limit("spark.moodmill.maxVectorTerms", 2**20)

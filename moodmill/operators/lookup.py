@@ -1,22 +1,62 @@
 """Joining many rows with skewed keys to a table that is usually, but not surely, small."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill import limits
 
+_FREQUENT_SHARE = 0.002
+
 
 def table_bytes() -> Column:
     """An aggregate for the size of a table, counted as JSON text."""
     return F.expr("zeroifnull(sum(octet_length(to_json(struct(*)))))")
 
 
+def frequent_keys(rows: DataFrame, key: str) -> list[int]:
+    """The hashes of at most 500 keys, among them all that hold over a 500th of the rows.
+
+    They are found in one pass with a sketch of fixed size.
+    """
+    hashes = rows.select(F.xxhash64(key).alias("hash"))
+    return hashes.freqItems(["hash"], _FREQUENT_SHARE).first()[0]
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    frequent: Sequence[int] | None = None,
+) -> DataFrame:
+    """A shuffled join in which the rows of each frequent key are shared by many tasks.
+
+    Only the table's entries for those keys are copied. `rows` is computed once more to find them,
+    unless its `frequent_keys` are given. They affect the balance and never the result.
+    """
+    frequent = frequent_keys(rows, key) if frequent is None else frequent
+    if not frequent:
+        return rows.join(table, key, how)
+    salts = limits.JOIN_SALTS.of(rows.sparkSession)
+    key_type = rows.schema[key].dataType.simpleString()
+    listed = ", ".join(f"{value}L" for value in frequent)
+    is_frequent = F.expr(f"xxhash64(cast(`{key}` as {key_type})) in ({listed})")
+    # Unlike a row hash alone this salt separates copies, and unlike chance it survives retries.
+    small = [name for name, kind in rows.dtypes if kind in ("int", "bigint")]
+    salt = F.pmod(F.hash(F.spark_partition_id(), *small), F.lit(salts))
+    last_salt = F.when(is_frequent, salts - 1).otherwise(0)
+    salted = rows.withColumn("join_salt", F.when(is_frequent, salt).otherwise(0))
+    copies = table.withColumn("join_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return salted.join(copies, [key, "join_salt"], how).drop("join_salt")
+
+
 class Lookup:
     """A table to look keys up in, measured once.
 
     Within `limits.BROADCAST_BYTES` it is broadcast, and the large side is not shuffled at all.
-    Beyond that both sides are shuffled on a salted key, so that a frequent key is shared by
-    several tasks, which adaptive execution can split further.
+    Beyond that the two meet in a `salted_join`.
 
     The table is computed for each join, and once more to measure it unless a bound on its `size`
     is given; freeze it first if that is costly.
@@ -32,8 +72,4 @@ class Lookup:
         """Join `rows` with the table; `how` is "inner", "left", "left_semi" or "left_anti"."""
         if self._small:
             return rows.join(F.broadcast(self._table), self._key, how)
-        salts = limits.JOIN_SALTS.of(rows.sparkSession)
-        # Unlike a row hash this salt separates copies, and unlike chance it survives retries.
-        salted = rows.withColumn("salt", F.spark_partition_id() % salts)
-        copies = self._table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        return salted.join(copies, [self._key, "salt"], how).drop("salt")
+        return salted_join(rows, self._table, self._key, how)

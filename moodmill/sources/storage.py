@@ -49,6 +49,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file that appears complete or not at all."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears complete or not at all."""
     system, location = locate(spark, path)
     if system.exists(location):
@@ -56,7 +61,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     pending = location.suffix(".pending")
     stream = system.create(pending, True)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(pending, location):
