@@ -72,3 +72,8 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.n
     excess = (8 * np.maximum(8 - sizes, 0)).astype(np.uint64)
     heads, tails = eights[starts] << excess, eights[np.maximum(stops - 8, starts)] << excess
     return scramble(scramble(heads) + tails + sizes.astype(np.uint64))
+
+
+def sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    """The chance that belongs to some log odds, without overflow."""
+    return (1 + np.tanh(log_odds / 2)) / 2

@@ -5,7 +5,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -51,16 +52,36 @@ def map_batches(
     ship_package(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
-    def typed(values, kind: pa.DataType) -> pa.Array:
-        return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
-
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            yield pa.record_batch(list(map(typed, columns, fields.types)), schema=fields)
+        return (_typed(columns, fields) for columns in work(batches))
 
     return rows.mapInArrow(run, schema)
 
 
+def per_text(
+    rows: DataFrame, work: Callable[..., Columns], schema: str, text: Column, *more: Column
+) -> dict[str, Column]:
+    """The columns of `schema`, which `work` computes from slices of a text and further columns."""
+    ship_package(rows.sparkSession)
+    struct = StructType.fromDDL(schema)
+    fields = to_arrow_schema(struct)
+
+    def run(*columns: pa.Array) -> pa.Array:
+        parts = (work(*(column[part] for column in columns)) for part in text_slices(columns[0]))
+        return pa.concat_arrays([_typed(part, fields).to_struct_array() for part in parts])
+
+    result = F.arrow_udf(run, struct)(text, *more)
+    return {name: result[name] for name in struct.names}
+
+
+def _typed(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
+    arrays = [
+        values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
+        for values, kind in zip(columns, fields.types, strict=True)
+    ]
+    return pa.record_batch(arrays, schema=fields)
+
+
 def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a text column into slices of at most `limit` bytes; a longer text stands alone."""
     return bounded_groups(Texts.of(column).offsets, limit)

@@ -1,6 +1,6 @@
 """Ready-made queries: each operator with its production settings, over a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.llm.dedup.embeddings import near_duplicate_vectors
@@ -8,7 +8,13 @@ from moodmill.llm.dedup.repeated_chunks import remove_repeated_chunks
 from moodmill.llm.dedup.repeated_strings import remove_repeated_strings
 from moodmill.llm.dedup.simhash import near_duplicate_texts
 from moodmill.llm.filters.decontamination import flag_contaminated
-from moodmill.llm.tables import read_table
+from moodmill.llm.filters.quality import fit_quality, is_held_out, score_quality
+from moodmill.llm.filters.secret_scan import PATTERNS, fit_tagger_to_corpus, scan_secrets
+from moodmill.llm.pages.extraction import extract_main_text, general_extractor
+from moodmill.llm.tables import PIECE_MODEL, WORD_TOKENIZER, read_table, tokenizer_file
+from moodmill.llm.tokens.counting import TokenCounter, count_tokens
+from moodmill.llm.tokens.piece_model import PieceModel
+from moodmill.llm.tokens.pieces import encode_pieces
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +43,55 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts, comments and the like."""
+    pages = read_table(spark, data_dir, "pages", spread=True)
+    return extract_main_text(pages, general_extractor()).select("page_id", "url", "text", "n_chars")
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's size in bytes and in tokens, and whether it exceeds 2,048 tokens."""
+    counter = TokenCounter.from_file(tokenizer_file(WORD_TOKENIZER, tokenizer_dir))
+    counted = count_tokens(_documents(spark, data_dir), counter, limit=2048)
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def sentencepiece_sampling(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """A sampled segmentation of every document, and whether it decodes to the same text."""
+    model = PieceModel.from_file(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return encode_pieces(_documents(spark, data_dir), model)
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score, learned without the labels of a held-out third."""
+    held_out = is_held_out(F.col("doc_id"))
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    network = fit_quality(read_table(spark, data_dir, "documents"), labels)
+    scored = score_quality(_documents(spark, data_dir), network)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "n_passages")
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its secrets counted by pattern, a digest of those, and all spans found."""
+    tagger = fit_tagger_to_corpus(read_table(spark, data_dir, "documents"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    return scan_secrets(_documents(spark, data_dir), tagger).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents", spread=True)
 

@@ -1,4 +1,6 @@
-"""The tables of a corpus."""
+"""The tables of a corpus, and the vocabularies that it is prepared for."""
+
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,8 +15,16 @@ SCHEMAS = {
     "pages": "page_id long, url string, html string",
 }
 
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """One of `SCHEMAS`, from `<data_dir>/<name>.parquet`; `spread` it if much work follows."""
     schema = StructType.fromDDL(SCHEMAS[name])
     return read_parquet(spark, f"{data_dir}/{name}.parquet", schema, spread)
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary in a folder, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

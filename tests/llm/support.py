@@ -4,6 +4,7 @@ import itertools
 import random
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu ñe ßa çé".split()
 
@@ -54,3 +55,12 @@ def components(nodes, links) -> dict:
             merged = groups[a] | groups[b]
             groups.update(dict.fromkeys(merged, merged))
     return {node: min(group) for node, group in groups.items()}
+
+
+def with_clashing_columns(rows: DataFrame) -> DataFrame:
+    """Add columns under names that the operators use for their own."""
+    names = """
+        id count run runs start bits node kept score predicted n_bytes n_tokens secrets masked key
+        ids tokens hash vector digest document greatest component_id join_salt size
+    """.split()
+    return rows.withColumns({name: F.lit(name) for name in names})
