@@ -18,6 +18,9 @@ FIELD_COUNT = "field_count"
 
 _OPEN_QUOTED = r'"(?:[^"]++|"")*+'
 
+# `from_csv` takes this character for the end of the record.
+_NONCHARACTER = "\uffff"
+
 # When a file is cut into records, only a quote that starts a field hides line breaks. A stray
 # quote elsewhere therefore spoils its own record and no other.
 _ANY_FIELD = rf'(?:{_OPEN_QUOTED}"?)?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -31,13 +34,17 @@ def capture_records(files: DataFrame) -> DataFrame:
     "field_count") and, for sound records, the eight post fields. A leading byte order mark, empty
     lines and headers, wherever they stand, give no row.
     """
-    kept = [name for name in files.columns if name != "content"]
     names = schemas.RAW_POSTS.names
-    cut = F.explode(F.regexp_extract_all("content", F.lit(_RECORD), 1))
     record = F.col("record")
     is_header = is_exactly(record, ",".join(f'(?:{name}|"{name}")' for name in names))
-    records = files.select(*kept, cut.alias("record")).where((record != "") & ~is_header)
-    return _with_fields(records, record, names, unquoted=r'[^",]*+')
+    return _with_fields(cut_records(files).where(~is_header), record, names, unquoted=r'[^",]*+')
+
+
+def cut_records(files: DataFrame) -> DataFrame:
+    """Replace the `content` of files by a row for each non-empty `record`, which may span lines."""
+    kept = [name for name in files.columns if name != "content"]
+    cut = F.explode(F.regexp_extract_all("content", F.lit(_RECORD), 1))
+    return files.select(*kept, cut.alias("record")).where(F.col("record") != "")
 
 
 def good_capture_records(files: DataFrame) -> DataFrame:
@@ -75,6 +82,17 @@ def _with_fields(rows: DataFrame, record: Column, names: list[str], unquoted: st
         .otherwise(BAD_QUOTE)
     )
     schema = ", ".join(f"{name} STRING" for name in names)
-    fields = F.when(F.col("verdict") == OK, F.from_csv(record, schema, DIALECT))
+    exact = F.when(record.contains(_NONCHARACTER), _fields_by_pattern(record, field, names))
+    fields = F.when(F.col("verdict") == OK, exact.otherwise(F.from_csv(record, schema, DIALECT)))
     parsed = rows.withColumn("verdict", once(verdict)).withColumn("fields", once(fields))
     return parsed.select(*rows.columns, "verdict", "fields.*")
+
+
+def _fields_by_pattern(record: Column, field: str, names: list[str]) -> Column:
+    """What `from_csv` is meant to give for a sound record, by slower means."""
+
+    def value(place: int) -> Column:
+        written = F.regexp_extract(record, rf"\A(?:{field},){{{place}}}({field})", 1)
+        return F.nullif(F.regexp_replace(written, r'\A"|"(")?', "$1"), F.lit(""))
+
+    return F.struct(*(value(place).alias(name) for place, name in enumerate(names)))

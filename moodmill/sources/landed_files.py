@@ -6,20 +6,25 @@ from pyspark.sql.streaming import DataStreamReader
 
 from moodmill.functions.values import epoch
 
+MAX_WHOLE_FILE_BYTES = 256 * 2**20
+
 
 def whole_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """One row of `schemas.CAPTURE_FILES` per non-empty file of a folder or glob.
 
     Pass `spark.read`, or `spark.readStream` to follow the folder. A file's id is a hash of its
-    path and time of modification, so it is the same in every run.
+    path and time of modification, so it is the same in every run. A task holds a whole file, so
+    one above `MAX_WHOLE_FILE_BYTES` is an error.
     """
     file_path = F.col("_metadata.file_path")
+    too_large = F.raise_error(F.concat(file_path, F.lit(" is too large to be read whole")))
+    fits = F.col("_metadata.file_size") <= MAX_WHOLE_FILE_BYTES
     modified = F.unix_micros("_metadata.file_modification_time")
     return reader.text(path, wholetext=True).select(
         F.xxhash64(file_path, modified).alias("file_id"),
         file_path,
         F.timestamp_add("microsecond", modified, epoch()).alias("landed_at"),
-        F.col("value").alias("content"),
+        F.when(fits, F.col("value")).otherwise(too_large).alias("content"),
     )
 
 

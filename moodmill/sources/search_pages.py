@@ -1,5 +1,7 @@
 """Recorded JSON answers of the search service."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
@@ -17,7 +19,9 @@ STATUS = record(
 )
 PAGE = record(statuses=ArrayType(STATUS))
 
-_ENVELOPE = record(page=PAGE, closed=BooleanType(), misfit=TEXT)
+# A member name that no body can know, and so cannot forge.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+_ENVELOPE = record(**{_SEAL: ArrayType(record(*PAGE, **{_SEAL: BooleanType()}))}, misfit=TEXT)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -32,19 +36,21 @@ def parse_fetches(fetches: DataFrame) -> DataFrame:
     The reason is "no_answer", "http_error", "unreadable_body" or "no_statuses"; null for a good
     fetch. A member of an unexpected type is null and spoils nothing else.
     """
-    # The parser stops at the end of the first value. Inside an envelope it must also account for
-    # whatever follows, so a body counts only if it is one complete value.
-    envelope = F.concat(F.lit('{"page":'), F.col("body"), F.lit(',"closed":true}'))
+    # The parser stops at the end of the first value. So a body is put in an array before an end
+    # mark, and is one complete value only if that mark comes out as the second element.
+    opening, closing = f'{{"{_SEAL}":[', f',{{"{_SEAL}":true}}]}}'
+    envelope = F.concat(F.lit(opening), F.col("body"), F.lit(closing))
     answered = F.col("http_status") == _HTTP_OK
     parsed = fetches.withColumn(
         "answer", once(F.when(answered, F.from_json(envelope, _ENVELOPE, _STRICT_JSON)))
     )
     valid_syntax = F.col("answer.misfit").isNull() | F.try_parse_json(envelope).isNotNull()
-    statuses = F.col("answer.page.statuses")
+    page, end_mark = (F.get(F.col("answer")[_SEAL], place) for place in (0, 1))
+    statuses = page["statuses"]
     reason = (
         F.when(F.col("http_status").isNull(), "no_answer")
         .when(~answered, "http_error")
-        .when(F.col("answer.closed").isNull() | ~valid_syntax, "unreadable_body")
+        .when(end_mark[_SEAL].isNull() | ~valid_syntax, "unreadable_body")
         .when(statuses.isNull(), "no_statuses")
     )
     return parsed.select(*fetches.columns, reason.alias("reason"), statuses.alias("statuses"))
