@@ -44,8 +44,8 @@ def salted_join(
     listed = ", ".join(f"{value}L" for value in frequent)
     is_frequent = F.expr(f"xxhash64(cast(`{key}` as {key_type})) in ({listed})")
     # Unlike a row hash alone this salt separates copies, and unlike chance it survives retries.
-    small = [name for name, kind in rows.dtypes if kind in ("int", "bigint")]
-    salt = F.pmod(F.hash(F.spark_partition_id(), *small), F.lit(salts))
+    numbers = [name for name, kind in rows.dtypes if kind in ("int", "bigint")]
+    salt = F.pmod(F.hash(key, *numbers).cast("long") + F.spark_partition_id(), F.lit(salts))
     last_salt = F.when(is_frequent, salts - 1).otherwise(0)
     salted = rows.withColumn("join_salt", F.when(is_frequent, salt).otherwise(0))
     copies = table.withColumn("join_salt", F.explode(F.sequence(F.lit(0), last_salt)))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodmill.sources.scratch import freeze
@@ -44,6 +44,11 @@ def with_index(
     return with_total_before(rows, groups, order, F.lit(1), name)
 
 
+def largest_trimmed_limit(spark: SparkSession) -> int:
+    """Up to which limit `first_per_group` can trim groups before the shuffle."""
+    return int(spark.conf.get(_PRUNED_RANK_SETTING))
+
+
 def first_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column], limit: int, name: str
 ) -> DataFrame:
@@ -52,7 +57,7 @@ def first_per_group(
     For a small limit Spark trims every group inside each task before the shuffle. For a larger one
     it would not, and the rows are ranked in bands instead.
     """
-    if limit <= int(rows.sparkSession.conf.get(_PRUNED_RANK_SETTING)):
+    if limit <= largest_trimmed_limit(rows.sparkSession):
         rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
         return rows.withColumn(name, rank).where(F.col(name) <= limit)
     ranked = with_index(rows, groups, order, name).where(F.col(name) < limit)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 ROW_KEY = "row_key"
+ROW_NAME = "row_name"
+
+_COPIES_PER_TASK = 2**16
 
 
 def filled_sql(field: StructField) -> str:
@@ -54,6 +57,23 @@ def with_row_key(rows: DataFrame) -> DataFrame:
     return ordered.withColumn(ROW_KEY, F.monotonically_increasing_id())
 
 
+def with_row_name(rows: DataFrame) -> DataFrame:
+    """Add `ROW_NAME`: a digest of the row and its number among its copies.
+
+    Unlike `ROW_KEY` it is the same in any layout, for the price of a shuffle. Copies travel as
+    one row with a count, and many of them are written out again by many tasks.
+    """
+    whole = rows.select(F.struct("*").alias("row"))
+    counted = whole.groupBy("row").agg(F.count("*").alias("copies"))
+    step, last = F.lit(_COPIES_PER_TASK).cast("long"), F.col("copies") - 1
+    later_firsts = F.explode(F.sequence(step, last, step))
+    further = counted.where(last >= step).withColumn("first", later_firsts)
+    lots = counted.withColumn("first", F.lit(0)).union(further.repartition("row", "first"))
+    copy = F.explode(F.sequence("first", F.least(F.col("first") + step - 1, last)))
+    name = F.concat_ws(":", F.md5(F.to_json("row", {"timeZone": "UTC"})), "copy")
+    return lots.withColumn("copy", copy).select("row.*", name.alias(ROW_NAME))
+
+
 def with_every(counts: DataFrame, key: str, values: Sequence, zeros: Sequence[str]) -> DataFrame:
     """Give a small report one row per listed key value, with `zeros` 0 where there was none."""
     keys = counts.sparkSession.range(1, numPartitions=1).select(

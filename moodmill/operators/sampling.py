@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from moodmill import schemas
 from moodmill.functions.labels import NEGATIVE, NEUTRAL, POSITIVE, draw
 from moodmill.operators.ranking import with_index
-from moodmill.operators.rows import drop_incomplete
+from moodmill.operators.rows import ROW_NAME, is_complete, with_row_name
 
 SAMPLE_FRACTION = 0.5
 SAMPLE_SEED = 0
@@ -42,11 +41,13 @@ class SplitRule:
         )
 
 
-def is_sampled(fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED) -> Column:
-    """Whether a row's `id` is in the repeatable sample. Smaller samples lie inside larger ones."""
+def is_sampled(
+    fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED, by: str = "id"
+) -> Column:
+    """Whether a row's key is in the repeatable sample. Smaller samples lie inside larger ones."""
     if not 0 <= fraction <= 1:
         raise ValueError(f"fraction must be from 0 to 1: {fraction}")
-    return draw(F.col("id"), seed) < fraction
+    return draw(F.col(by), seed) < fraction
 
 
 def sample_rows(
@@ -56,10 +57,14 @@ def sample_rows(
     return rows.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+def is_usable(sentiments: Sequence[int] = TWO_SENTIMENTS) -> Column:
+    """Whether a cleaned labelled post is complete, has words and bears a wanted sentiment."""
+    return is_complete(schemas.CLEAN_TRAINING) & F.col("cleaned_sentiment").isin(*sentiments)
+
+
 def usable_rows(cleaned: DataFrame, sentiments: Sequence[int] = TWO_SENTIMENTS) -> DataFrame:
-    """The cleaned labelled posts that are complete, have words and bear a wanted sentiment."""
-    complete = drop_incomplete(cleaned, schemas.CLEAN_TRAINING.names)
-    return complete.where(F.col("cleaned_sentiment").isin(*sentiments))
+    """The cleaned labelled posts that a model can learn from or be tested on."""
+    return cleaned.where(is_usable(sentiments))
 
 
 def split_by_id(rows: DataFrame, rule: SplitRule = SplitRule()) -> DataFrame:
@@ -68,12 +73,18 @@ def split_by_id(rows: DataFrame, rule: SplitRule = SplitRule()) -> DataFrame:
 
 
 def split_by_chance(rows: DataFrame, rule: SplitRule = SplitRule()) -> DataFrame:
-    """Add a `split` drawn row by row. It reads the rows three times and moves with the layout."""
-    bounds = (0.0, rule.train_below, rule.validation_below, 1.0)
-    weights = [upper - lower for lower, upper in zip(bounds, bounds[1:])]
-    parts = rows.randomSplit(weights, seed=rule.seed)
-    named = (part.withColumn("split", F.lit(name)) for name, part in zip(SPLITS, parts))
-    return reduce(DataFrame.unionByName, named)
+    """Add a `split` drawn row by row, copies separately. Equal rows in any layout split alike."""
+    # A key of its own keeps this draw apart from that of a sample with the same seed.
+    split = rule.split_of(F.concat(F.lit("split:"), ROW_NAME))
+    return with_row_name(rows).select(*rows.columns, split.alias("split"))
+
+
+def sample_by_chance(
+    rows: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
+) -> DataFrame:
+    """Add whether each row is `sampled`, drawn as in `split_by_chance`."""
+    sampled = is_sampled(fraction, seed, by=ROW_NAME)
+    return with_row_name(rows).select(*rows.columns, sampled.alias("sampled"))
 
 
 def train_rows(split: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from moodmill.functions.keywords import (
 from moodmill.functions.values import is_exactly
 from moodmill.operators.deliveries import in_id_range_of, last_deliveries, still_current
 from moodmill.operators.lookup import Lookup, table_bytes
-from moodmill.operators.ranking import first_per_group
+from moodmill.operators.ranking import first_per_group, largest_trimmed_limit
 
 PAGE_SIZE = 100
 MAX_PAGES = 10
@@ -120,7 +120,18 @@ class Watchlist:
         return self._settings.join(hits).where(_within_limits())
 
     def results(self, statuses: DataFrame) -> DataFrame:
-        """Each search's newest matches, as many as its pages hold, with rank and page."""
+        """Each search's newest matches, as many as its pages hold, with rank and page.
+
+        Searches with a very large cap need a full sort, which the others are spared.
+        """
+        limit = largest_trimmed_limit(statuses.sparkSession)
+        if self._bytes_and_largest_cap[1] <= limit:
+            return self._ranked(statuses)
+        is_small = _cap() <= limit
+        small, large = (Watchlist(self.searches.where(kind)) for kind in (is_small, ~is_small))
+        return small._ranked(statuses).union(large._ranked(statuses))
+
+    def _ranked(self, statuses: DataFrame) -> DataFrame:
         _, largest_cap = self._bytes_and_largest_cap
         found = self.current_matches(statuses).select(
             "search_id", "id", "created_at", "text", "page_size", _cap().alias("cap")

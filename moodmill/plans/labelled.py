@@ -9,7 +9,7 @@ from moodmill.jobs import training
 from moodmill.operators.sampling import label_index, sample_rows, split_by_chance, usable_rows
 from moodmill.plans.inputs import SPLIT_COLUMNS, cleaned_labelled, split_rows
 from moodmill.sources.csv_folders import read_csv
-from moodmill.sources.scratch import freeze, work_folder
+from moodmill.sources.scratch import work_folder
 from moodmill.sources.tables import read_table
 
 
@@ -33,7 +33,7 @@ def split_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_rows_by_chance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable labelled posts in the same shares, but drawn row by row with a seed."""
     usable = usable_rows(cleaned_labelled(spark, data_dir))
-    return split_by_chance(freeze(usable.select("id", "cleaned_tweets", "cleaned_sentiment")))
+    return split_by_chance(usable.select("id", "cleaned_tweets", "cleaned_sentiment"))
 
 
 def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:

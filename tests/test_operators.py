@@ -124,6 +124,14 @@ def test_split_rows_by_chance(spark, request, tables):
         assert abs(sizes[name] - len(usable) / 100) <= 3 * math.sqrt(len(usable) / 100)
 
 
+def test_a_split_by_chance_is_the_same_in_any_layout(spark, skewed, monkeypatch):
+    rule, copies = sampling.SplitRule(0.5, 0.75), skewed.select("key")
+    first = Counter(tuples(sampling.split_by_chance(copies.coalesce(1), rule)))
+    monkeypatch.setattr("moodmill.operators.rows._COPIES_PER_TASK", 100)
+    assert Counter(tuples(sampling.split_by_chance(copies.repartition(13), rule))) == first
+    assert first.total() == 3000 and len(first) == 15
+
+
 def test_impossible_shares_are_refused():
     with pytest.raises(ValueError):
         sampling.is_sampled(fraction=50)

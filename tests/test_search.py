@@ -10,7 +10,7 @@ from moodmill import limits, schemas
 from moodmill.jobs.capture import HEALTH_SEARCH
 from moodmill.operators.search import Watchlist, newest_matches, newest_matches_per_day
 from moodmill.plans import evaluation, evaluation_sql, searches, searches_sql
-from tests.helpers import assert_same_table, column, delivery, frame, run_sql, tuples
+from tests.helpers import assert_same_table, column, delivery, frame, physical_plan, run_sql, tuples
 
 LATER = datetime(2018, 3, 20)
 
@@ -85,3 +85,10 @@ def test_results_are_the_same_when_nothing_may_be_broadcast(spark, odd_dir, conf
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     assert_same_table(query(spark, odd_dir), run_sql(sql, odd_dir))
+
+
+def test_searches_with_large_caps_are_ranked_apart(spark, odd_dir, configure):
+    configure("spark.sql.optimizer.windowGroupLimitThreshold", 20)
+    result = searches.run_saved_searches(spark, odd_dir)
+    assert "WindowGroupLimit" in physical_plan(result) and "_band" in physical_plan(result)
+    assert_same_table(result, run_sql(searches_sql.RUN_SAVED_SEARCHES, odd_dir))
