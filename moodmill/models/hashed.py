@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.labels import NEGATIVE, NEUTRAL, POSITIVE
 from moodmill.functions.scores import MIN_DOC_FREQ, sigmoid, vector_values
-from moodmill.models.logistic import fit_logistic
+from moodmill.models.logistic import fit_logistic, stored_examples
 from moodmill.operators.buckets import BUCKETS, EVERY_DOCUMENT, words_per_bucket
 from moodmill.operators.terms import cleaned_words
 from moodmill.schemas import DOUBLE, INT, record
@@ -66,8 +66,9 @@ class SentimentModel:
             if len(labels.labels) < 2:
                 raise ValueError(f"training needs two or more sentiments, found {labels.labels}")
             idf = _learn_idf(counts, settings.min_doc_freq)
-            examples = labels.transform(idf.transform(counts))
-            [fitted] = fit_logistic(examples, idf.numDocs, [regression])
+            with stored_examples(labels.transform(idf.transform(counts))) as examples:
+                counts.unpersist()
+                [fitted] = fit_logistic(examples, idf.numDocs, [regression])
         finally:
             counts.unpersist()
         stages = [tokenizer, hasher, idf, labels, fitted.classifier]
@@ -147,7 +148,8 @@ class SentimentModel:
 
     def readable_weights(self, train: DataFrame) -> DataFrame:
         """The `weights`, each bucket with the `words` of the train rows that fall in it."""
-        named = self.weights(train.sparkSession).join(words_per_bucket(train), "bucket", "left")
+        lists = words_per_bucket(train, self._hasher.getNumFeatures())
+        named = self.weights(train.sparkSession).join(lists, "bucket", "left")
         words = F.coalesce("words", F.array().cast("array<string>"))
         return named.select("bucket", words.alias("words"), "idf", "coefficient")
 

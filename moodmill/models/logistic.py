@@ -1,6 +1,7 @@
 """Spark's logistic regression, laid out for a hundred passes over the same rows."""
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 from itertools import groupby
 from math import ceil, log
@@ -26,20 +27,24 @@ class Fitted(NamedTuple):
     losses: list[float]
 
 
+def stored_examples(examples: DataFrame) -> AbstractContextManager[DataFrame]:
+    """The `features` and `label` of some rows, in the shared folder for the length of a fit.
+
+    A lost executor then rereads finished vectors instead of cleaning text again, and no pass ships
+    the plan that made them.
+    """
+    return stored_briefly(examples.select("features", "label"))
+
+
 def fit_logistic(
     examples: DataFrame, rows: int, estimators: Sequence[LogisticRegression]
 ) -> list[Fitted]:
-    """Fit each estimator on the same `features` and `label`, of which there are `rows` rows.
-
-    The examples are written to the shared folder first. A lost executor then rereads finished
-    vectors instead of cleaning text again, and no pass ships the plan that made them.
-    """
-    with stored_briefly(examples.select("features", "label")) as stored:
-        tasks = tasks_per_pass(rows, examples.sparkSession.sparkContext.defaultParallelism)
-        depth = max(2, ceil(log(tasks, _GRADIENTS_PER_MERGE)))
-        packed = stored.coalesce(tasks)
-        fits = [partial(_fit, each.setAggregationDepth(depth), packed) for each in estimators]
-        return side_by_side(examples.sparkSession, fits)
+    """Fit each estimator on the same `stored_examples`, of which there are `rows`."""
+    tasks = tasks_per_pass(rows, examples.sparkSession.sparkContext.defaultParallelism)
+    depth = max(2, ceil(log(tasks, _GRADIENTS_PER_MERGE)))
+    packed = examples.coalesce(tasks)
+    fits = [partial(_fit, each.setAggregationDepth(depth), packed) for each in estimators]
+    return side_by_side(examples.sparkSession, fits)
 
 
 def tasks_per_pass(rows: int, cores: int) -> int:

@@ -1,17 +1,15 @@
 """A logistic regression on hashed words that learns from each batch once and never looks back.
 
-Every task starts from the current weights and runs through its share of the batch in small steps.
-The tasks' changes are then averaged bucket by bucket, each weighted by how much that task saw of
-the bucket (Agarwal et al., "A Reliable Effective Terascale Linear Learning System", 2014).
+What earlier batches taught is kept as a normal distribution for each weight. A batch moves the
+weights to the peak of that prior times its own likelihood, and narrows the distribution by its
+curvature (Chapelle and Li, "An Empirical Evaluation of Thompson Sampling", 2011). Only sums over
+the whole batch enter, so the result does not depend on how its rows are spread over tasks.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer
 from pyspark.ml.linalg import Vectors
@@ -19,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodmill.functions.labels import NEGATIVE, POSITIVE
-from moodmill.functions.scores import sigmoid, vector_indices, vector_values
+from moodmill.functions.scores import log_loss, sigmoid, vector_indices, vector_values
+from moodmill.models import quasi_newton
 from moodmill.operators.buckets import BUCKETS, EVERY_DOCUMENT
 from moodmill.operators.terms import cleaned_words
 from moodmill.schemas import DOUBLE, INT, record
@@ -28,16 +27,23 @@ from moodmill.sources.tables import read_parquet, small_table, write_parquet
 _STATE = record(bucket=INT, weight=DOUBLE, evidence=DOUBLE)
 
 _PRIOR_EVIDENCE = 0.5
-_ROWS_PER_STEP = 16
-_ROWS_PER_TASK = 50_000
+_PASSES = 6
+
+
+class _Sums(NamedTuple):
+    """The log loss of a batch, and its first and second derivative by each weight."""
+
+    loss: float
+    gradient: np.ndarray
+    curvature: np.ndarray
 
 
 @dataclass(frozen=True)
 class OnlineModel:
     """Per bucket a weight, and the evidence behind it; the last entry is the intercept.
 
-    The evidence is the summed curvature of the loss. A weight moves by its gradient over its
-    evidence, so new words are learned fast, known ones stay steady, and there is no rate to tune.
+    The evidence is the summed curvature of the loss. A weight moves the less the more evidence
+    it has, so new words are learned fast, known ones stay steady, and there is no rate to tune.
     """
 
     weights: np.ndarray
@@ -51,7 +57,7 @@ class OnlineModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "OnlineModel":
         """Read a model that `save` wrote."""
-        return cls.untrained()._plus(read_parquet(spark, folder, _STATE))
+        return cls(*_by_bucket(read_parquet(spark, folder, _STATE)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write one row per bucket seen so far, with the intercept as bucket -1."""
@@ -62,51 +68,43 @@ class OnlineModel:
 
     def score(self, posts: DataFrame) -> DataFrame:
         """Add `raw_score`, `probability` and `predicted_sentiment` to rows of `cleaned_tweets`."""
-        weights, intercept = Vectors.dense(self.weights[:BUCKETS]), float(self.weights[BUCKETS])
-        weigher = ElementwiseProduct(inputCol="features", outputCol="effects", scalingVec=weights)
-        effects = vector_values(F.col("effects"))
-        log_odds = F.aggregate(effects, F.lit(intercept), lambda total, effect: total + effect)
-        scored = weigher.transform(_with_features(posts)).select(
-            *posts.columns, log_odds.alias("raw_score")
-        )
+        weighed = _with_score(_with_features(posts), self.weights)
+        scored = weighed.select(*posts.columns, "raw_score")
         sentiment = F.when(F.col("raw_score") > 0, POSITIVE).otherwise(NEGATIVE)
         return scored.withColumns(
             {"probability": sigmoid(F.col("raw_score")), "predicted_sentiment": sentiment}
         )
 
-    def learn(self, labelled: DataFrame, rows: int) -> "OnlineModel":
-        """The model after one pass over `rows` rows of `cleaned_tweets` and `cleaned_sentiment`."""
-        if rows == 0:
-            return self
-        # Labelled files are often sorted by label, and a learner believes what it saw last.
-        mixed = labelled.repartition(ceil(rows / _ROWS_PER_TASK)).sortWithinPartitions(
-            F.xxhash64(*labelled.columns)
-        )
-        examples = _with_features(mixed).select(
-            F.array_append(vector_indices(F.col("features")), BUCKETS).alias("buckets"),
-            F.array_append(vector_values(F.col("features")), 1.0).alias("values"),
-            (F.col("cleaned_sentiment") == POSITIVE).cast("double").alias("label"),
-        )
-        start = labelled.sparkSession.sparkContext.broadcast((self.weights, self.evidence))
+    def learn(self, labelled: DataFrame) -> "OnlineModel":
+        """The model after a batch of `cleaned_tweets` and `cleaned_sentiment`.
+
+        The batch is summed up a fixed number of times, each giving one row per bucket.
+        """
+        positive = (F.col("cleaned_sentiment") == POSITIVE).alias("positive")
+        examples = _with_features(labelled).select("features", positive).persist()
         try:
-            changes = examples.mapInArrow(_learner(start), _STATE)
-            evidence = F.col("evidence")
-            averages = (
-                (F.sum(F.col(name) * evidence) / F.sum(evidence)).alias(name)
-                for name in ("weight", "evidence")
-            )
-            return self._plus(changes.groupBy("bucket").agg(*averages))
+            return self._updated(examples)
         finally:
-            start.destroy()
-
-    def _plus(self, changes: DataFrame) -> "OnlineModel":
-        """Add a table with at most one row per bucket."""
-        table = changes.toArrow()
-        buckets = table["bucket"].to_numpy()
-        weights, evidence = self.weights.copy(), self.evidence.copy()
-        weights[buckets] += table["weight"].to_numpy()
-        evidence[buckets] += table["evidence"].to_numpy()
-        return OnlineModel(weights, evidence)
+            examples.unpersist()
+
+    def _updated(self, examples: DataFrame) -> "OnlineModel":
+        """Damped quasi-Newton steps, in units in which each weight's curvature is one."""
+        certainty, sums = _PRIOR_EVIDENCE + self.evidence, _sums(examples, self.weights)
+        unit = 1 / np.sqrt(certainty + sums.curvature)
+        moved, loss, basis = np.zeros_like(unit), sums.loss, np.array([unit * sums.gradient])
+        length = quasi_newton.FIRST_LENGTH
+        for _ in range(_PASSES - 1 if sums.gradient.any() else 0):
+            step = length * quasi_newton.direction(basis @ basis.T) @ basis
+            tried = moved + unit * step
+            trial = _sums(examples, self.weights + tried)
+            trial_loss = trial.loss + certainty @ tried**2 / 2
+            if quasi_newton.is_enough(trial_loss - loss, basis[0] @ step):
+                gradient = unit * (trial.gradient + certainty * tried)
+                basis = np.array([gradient, step, gradient - basis[0], *basis[1:]])
+                moved, loss, sums, length = tried, trial_loss, trial, 1.0
+            else:
+                length /= 2
+        return OnlineModel(self.weights + moved, self.evidence + sums.curvature)
 
 
 def _with_features(posts: DataFrame) -> DataFrame:
@@ -118,29 +116,36 @@ def _with_features(posts: DataFrame) -> DataFrame:
     return PipelineModel(stages).transform(posts.withColumn("words", cleaned_words()))
 
 
-def _learner(start: Broadcast):
-    """The task function: one pass over a partition, giving its change to each bucket it saw."""
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_weights, first_evidence = start.value
-        weights, gained = first_weights.copy(), np.zeros_like(first_evidence)
-        for batch in batches:
-            sizes = batch["buckets"].value_lengths().to_numpy()
-            bounds = np.append(0, np.cumsum(sizes))
-            buckets, values = (batch[name].flatten().to_numpy() for name in ("buckets", "values"))
-            labels = batch["label"].to_numpy()
-            for first in range(0, len(labels), _ROWS_PER_STEP):
-                step = slice(first, min(first + _ROWS_PER_STEP, len(labels)))
-                entries = slice(bounds[step.start], bounds[step.stop])
-                held, features = buckets[entries], values[entries]
-                log_odds = np.add.reduceat(weights[held] * features, bounds[step] - entries.start)
-                chance = (1 + np.tanh(log_odds / 2)) / 2
-                np.add.at(gained, held, np.repeat(chance * (1 - chance), sizes[step]) * features**2)
-                gradient = np.repeat(chance - labels[step], sizes[step]) * features
-                evidence = _PRIOR_EVIDENCE + first_evidence[held] + gained[held]
-                np.subtract.at(weights, held, gradient / evidence)
-        seen = np.flatnonzero(gained)
-        columns = [seen.astype(np.int32), (weights - first_weights)[seen], gained[seen]]
-        yield pa.record_batch(columns, names=["bucket", "weight", "evidence"])
-
-    return learn
+def _with_score(examples: DataFrame, weights: np.ndarray) -> DataFrame:
+    scaling, intercept = Vectors.dense(weights[:BUCKETS]), float(weights[BUCKETS])
+    weigher = ElementwiseProduct(inputCol="features", outputCol="effects", scalingVec=scaling)
+    effects = vector_values(F.col("effects"))
+    log_odds = F.aggregate(effects, F.lit(intercept), lambda total, effect: total + effect)
+    return weigher.transform(examples).withColumn("raw_score", log_odds)
+
+
+def _sums(examples: DataFrame, weights: np.ndarray) -> _Sums:
+    features, chance, value = F.col("features"), F.col("chance"), F.col("value")
+    rows = _with_score(examples, weights).select(
+        F.array_append(vector_indices(features), EVERY_DOCUMENT).alias("bucket"),
+        F.array_append(vector_values(features), 1.0).alias("value"),
+        sigmoid(F.col("raw_score")).alias("chance"),
+        F.col("positive").cast("double").alias("label"),
+        log_loss(F.col("raw_score"), F.col("positive")).alias("loss"),
+    )
+    entries = rows.select(F.inline(F.arrays_zip("bucket", "value")), "chance", "label", "loss")
+    totals = entries.groupBy("bucket").agg(
+        F.sum("loss"),
+        F.sum((chance - F.col("label")) * value),
+        F.sum(chance * (1 - chance) * value * value),
+    )
+    losses, gradient, curvature = _by_bucket(totals)
+    return _Sums(losses[EVERY_DOCUMENT], gradient, curvature)
+
+
+def _by_bucket(rows: DataFrame) -> np.ndarray:
+    """The other columns of a table with at most one row per `bucket`, each as a dense array."""
+    table = rows.toArrow()
+    arrays = np.zeros((table.num_columns - 1, BUCKETS + 1))
+    arrays[:, table["bucket"].to_numpy()] = table.drop_columns("bucket").columns
+    return arrays

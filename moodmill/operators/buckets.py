@@ -97,9 +97,9 @@ def word_occurrences(documents: DataFrame) -> DataFrame:
     return uses.groupBy("word").agg(F.count("*").alias("occurrences"))
 
 
-def words_per_bucket(documents: DataFrame) -> DataFrame:
+def words_per_bucket(documents: DataFrame, width: int) -> DataFrame:
     """The distinct `words` of each `bucket`, alphabetically. The hash keeps the lists even."""
-    hashed = with_word_bucket(word_occurrences(documents))
+    hashed = with_word_bucket(word_occurrences(documents), width)
     return hashed.groupBy("bucket").agg(F.sort_array(F.collect_list("word")).alias("words"))
 
 

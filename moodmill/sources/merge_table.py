@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from moodmill import limits
 from moodmill.sources.tables import write_parquet
 from moodmill.sources.versions import Versions
 
@@ -21,6 +22,8 @@ class MergeTable:
     folds everything. After n merges a row has been rewritten at most log2(n) times, and a reader
     resolves at most that many folders. No committed folder is ever changed, so a merge that is
     stopped leaves the table as it was.
+
+    A writer removes its own folders `limits.GRACE_VERSIONS` merges after they were folded in.
     """
 
     def __init__(
@@ -44,17 +47,24 @@ class MergeTable:
         version = self.merges() + 1
         folded = [part for part in _parts(version - 1) if part not in _parts(version)]
         rows = self._stored(folded).unionByName(batch.select(self._schema.names))
-        write_parquet(self._resolve(rows).select(self._schema.names), self._versions.path(version))
+        write_parquet(self._resolve(rows).select(self._schema.names), self._versions.begin(version))
         self._versions.commit(version)
+        oldest_read = version - limits.GRACE_VERSIONS.of(self._spark)
+        self._versions.retire(lambda old: old < oldest_read and old not in _parts(oldest_read))
+
+    def merge_once(self, batch: DataFrame, batch_id: int) -> None:
+        """`merge` for a table that takes every batch of a stream; a repeated one is skipped."""
+        if self.merges() <= batch_id:
+            self.merge(batch)
 
     def read(self) -> DataFrame:
-        """The table as it stands now. Later merges do not change the returned rows."""
+        """The table as it stands now. Merges within the grace do not affect the returned rows."""
         parts = _parts(self.merges())
         rows = self._stored(parts)
         return self._resolve(rows).select(self._schema.names) if len(parts) > 1 else rows
 
     def superseded(self) -> list[str]:
-        """Folders that later merges have folded in, which a retention policy may remove."""
+        """Folded folders that are still there, such as those that earlier runs left behind."""
         latest = self.merges()
         unused = [n for n in self._versions.numbers() if n < latest and n not in _parts(latest)]
         return [self._versions.path(number) for number in sorted(unused)]

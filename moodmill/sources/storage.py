@@ -59,10 +59,19 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     if system.exists(location):
         raise FileExistsError(path)
     pending = location.suffix(".pending")
-    stream = system.create(pending, True)
+    _write(system, pending, content)
+    if not system.rename(pending, location):
+        raise OSError(f"could not create {path}")
+
+
+def overwrite_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file in place. A reader may meet it half written."""
+    _write(*locate(spark, path), text.encode())
+
+
+def _write(system: Any, location: Any, content: bytes) -> None:
+    stream = system.create(location, True)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if not system.rename(pending, location):
-        raise OSError(f"could not create {path}")

@@ -2,33 +2,51 @@
 
 import json
 import re
+from collections.abc import Callable
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from moodmill.sources import storage
 
 _MARKER = "_COMMITTED"
+_POINTER = "_LATEST"
 
 
 class Versions:
     """The versions under one folder, numbered from 1, for one writer at a time.
 
-    A writer fills `path(n)` and then calls `commit(n)`. If it stops in between, readers go on
+    A writer fills `begin(n)` and then calls `commit(n)`. If it stops in between, readers go on
     seeing the version before, and the next writer fills the same path again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._made: set[int] = set()
 
     def path(self, number: int) -> str:
         """The folder of a version, whether or not it exists."""
         return f"{self._folder}/v{number:08d}"
 
+    def begin(self, number: int) -> str:
+        """The `path` of a version that this writer is about to fill."""
+        if not storage.exists(self._spark, self.path(number)):
+            self._made.add(number)
+        return self.path(number)
+
     def commit(self, number: int, note: Any = None) -> None:
         """Make a version count, together with a small note that JSON can hold."""
         storage.create_text(self._spark, self._marker(number), json.dumps(note))
+        storage.overwrite_text(self._spark, f"{self._folder}/{_POINTER}", json.dumps([number]))
+
+    def retire(self, is_outdated: Callable[[int], bool]) -> None:
+        """Remove outdated versions, but only those whose folders this very writer has made."""
+        for number in list(filter(is_outdated, self._made)):
+            system, location = storage.locate(self._spark, self.path(number))
+            system.delete(location, True)
+            self._made.remove(number)
 
     def note(self, number: int) -> Any:
         """The note that a version was committed with."""
@@ -41,11 +59,25 @@ class Versions:
         return sorted(numbers, reverse=True)
 
     def latest(self) -> int:
-        """The newest committed version; 0 if there is none."""
-        for number in self.numbers():
-            if storage.exists(self._spark, self._marker(number)):
-                return number
-        return 0
+        """The newest committed version; 0 if there is none.
+
+        It is found from a pointer in a few calls, however many versions there are. The pointer may
+        lag behind after a stop, and only a missing or damaged one makes it list the folder.
+        """
+        number = self._pointer() or next(filter(self._is_committed, self.numbers()), 0)
+        while self._is_committed(number + 1):
+            number += 1
+        return number
+
+    def _pointer(self) -> int | None:
+        try:
+            [number] = json.loads(storage.read_text(self._spark, f"{self._folder}/{_POINTER}"))
+        except (Py4JJavaError, ValueError):
+            return None
+        return number if self._is_committed(number) else None
+
+    def _is_committed(self, number: int) -> bool:
+        return storage.exists(self._spark, self._marker(number))
 
     def _marker(self, number: int) -> str:
         return f"{self.path(number)}/{_MARKER}"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from moodmill import limits
 from moodmill.concurrency import side_by_side
 from moodmill.functions.labels import POSITIVE
 from moodmill.functions.scores import log_loss
@@ -11,7 +12,8 @@ from moodmill.models.online import OnlineModel
 from moodmill.operators.cleaning import clean_labelled_posts
 from moodmill.operators.sampling import usable_rows
 from moodmill.schemas import DOUBLE, LONG, record
-from moodmill.sources.tables import read_parquet, write_parquet
+from moodmill.sources.merge_table import MergeTable
+from moodmill.sources.scratch import stored_briefly
 from moodmill.sources.versions import Versions
 from moodmill.streaming.job import StreamJob
 
@@ -30,12 +32,13 @@ class OnlineTrainingStream(StreamJob):
 
     Every row is tested on before it is learned from, so the figures are true held-out ones. Batch n
     always turns version n into version n + 1, so a restart learns from no row twice. Version 0 is
-    the untrained model.
+    the untrained model. A run keeps its last `limits.GRACE_VERSIONS` older models.
     """
 
     def __init__(self, spark: SparkSession, base: str):
         super().__init__(spark, base)
         self._models = Versions(spark, f"{base}/models")
+        self._tests = MergeTable(spark, f"{base}/tests", _TESTS, lambda rows: rows.coalesce(1))
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         usable = usable_rows(clean_labelled_posts(stream))
@@ -44,7 +47,7 @@ class OnlineTrainingStream(StreamJob):
 
     def read(self) -> DataFrame:
         """Per batch: the version tested, how it did, and the version published afterwards."""
-        return read_parquet(self.spark, f"{self.base}/tests", _TESTS).drop("batch")
+        return self._tests.read()
 
     def published(self, version: int | None = None) -> OnlineModel:
         """A published model; by default the newest."""
@@ -57,18 +60,15 @@ class OnlineTrainingStream(StreamJob):
         if self._models.latest() > batch_id:
             return
         model = self.published(batch_id)
-        next_folder = self._models.path(batch_id + 1)
-        examples.persist()
-        try:
-            rows = examples.count()
+        next_folder = self._models.begin(batch_id + 1)
+        with stored_briefly(examples) as stored:
             work = [
-                lambda: self._test(model, examples, batch_id),
-                lambda: model.learn(examples, rows).save(self.spark, next_folder),
+                lambda: self._test(model, stored, batch_id),
+                lambda: model.learn(stored).save(self.spark, next_folder),
             ]
             side_by_side(self.spark, work)
-        finally:
-            examples.unpersist()
         self._models.commit(batch_id + 1)
+        self._models.retire(lambda old: old <= batch_id - limits.GRACE_VERSIONS.of(self.spark))
 
     def _test(self, model: OnlineModel, examples: DataFrame, batch_id: int) -> None:
         positive = F.col("cleaned_sentiment") == POSITIVE
@@ -81,4 +81,4 @@ class OnlineTrainingStream(StreamJob):
             F.avg(right.cast("int")).alias("accuracy"),
             F.avg(log_loss(F.col("raw_score"), positive)).alias("log_loss"),
         )
-        write_parquet(figures, f"{self.base}/tests/batch={batch_id}")
+        self._tests.merge_once(figures, batch_id)

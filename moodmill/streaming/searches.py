@@ -15,13 +15,12 @@ from moodmill.operators.search import Watchlist
 from moodmill.schemas import LONG, TEXT, UTC_TIME, record
 from moodmill.sources.merge_table import MergeTable
 from moodmill.sources.scratch import stored_briefly
-from moodmill.sources.tables import read_parquet, write_parquet
 from moodmill.streaming.job import StreamJob
 
 _HITS = record(
     search_id=LONG, id=LONG, created_at=UTC_TIME, tweet=TEXT, user_id=LONG, received_at=UTC_TIME
 )
-_SIGHTINGS = record(keyword=TEXT, window_start=UTC_TIME, id=LONG)
+_SIGHTINGS = record(keyword=TEXT, created_at=UTC_TIME, id=LONG)
 _VOLUME = record(keyword=TEXT, window_start=UTC_TIME, posts=LONG)
 
 
@@ -51,7 +50,7 @@ class KeywordWindowStream(StreamJob):
     """Counts the distinct posts per keyword in sliding windows of posting time.
 
     A delivery is late by its own two times and not by when it is read, so the counts do not depend
-    on the order of reading. Late deliveries are set aside in the folder `late`.
+    on the order of reading. Late deliveries are set aside in the table `late`.
     """
 
     def __init__(
@@ -66,10 +65,12 @@ class KeywordWindowStream(StreamJob):
         super().__init__(spark, base)
         self._watchlist = watchlist
         self._window = F.window("created_at", length, slide)
+        self._length = F.expr(f"INTERVAL {length}")
         deadline = F.col("created_at") + F.expr(f"INTERVAL {allowed_delay}")
         self._is_late = F.col("received_at") > deadline
         self._volume = MergeTable(spark, f"{base}/volume", _VOLUME, _add_up)
         self._counted = MergeTable(spark, f"{base}/counted", _SIGHTINGS, _in_time_order)
+        self._late = MergeTable(spark, f"{base}/late", schemas.API_STATUSES, lambda rows: rows)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._take)
@@ -79,12 +80,11 @@ class KeywordWindowStream(StreamJob):
 
     def late_deliveries(self) -> DataFrame:
         """The deliveries that were set aside, whole."""
-        return read_parquet(self.spark, f"{self.base}/late", schemas.API_STATUSES).drop("batch")
+        return self._late.read()
 
     def _take(self, deliveries: DataFrame, batch_id: int) -> None:
-        late_folder = f"{self.base}/late/batch={batch_id}"
         work = [
-            lambda: write_parquet(deliveries.where(self._is_late), late_folder),
+            lambda: self._late.merge_once(deliveries.where(self._is_late), batch_id),
             lambda: self._count(deliveries.where(~self._is_late), batch_id),
         ]
         side_by_side(self.spark, work)
@@ -94,15 +94,18 @@ class KeywordWindowStream(StreamJob):
         if self._counted.merges() > batch_id:
             return
         hits = self._watchlist.keyword_hits(timely.select("id", "created_at", "text"))
-        sightings = hits.select("keyword", self._window["start"].alias("window_start"), "id")
-        # Only history from the batch's first window on can matter; the scan skips the rest.
-        oldest = timely.agg(F.min("created_at").alias("created_at"))
-        first_window = oldest.select(self._window["start"].alias("start")).agg(F.min("start"))
-        known = self._counted.read().where(F.col("window_start") >= first_window.scalar())
-        with stored_briefly(sightings.distinct().join(known, _SIGHTINGS.names, "left_anti")) as new:
-            if self._volume.merges() <= batch_id:
-                self._volume.merge(new.withColumn("posts", F.lit(1).cast(LONG)))
-            self._counted.merge(new)
+        with stored_briefly(hits.select(_SIGHTINGS.names).distinct()) as sightings:
+            # Only history that can share a window with the batch matters; the scan skips the rest.
+            horizon = sightings.select(F.min("created_at") - self._length).scalar()
+            known = self._counted.read().where(F.col("created_at") > horizon)
+            places = ["keyword", "window_start", "id"]
+            new = self._windows(sightings).join(self._windows(known), places, "left_anti")
+            posts = new.select(places).distinct().withColumn("posts", F.lit(1).cast(LONG))
+            self._volume.merge_once(posts, batch_id)
+            self._counted.merge(sightings.join(known, _SIGHTINGS.names, "left_anti"))
+
+    def _windows(self, sightings: DataFrame) -> DataFrame:
+        return sightings.withColumn("window_start", self._window["start"])
 
 
 def _add_up(volume: DataFrame) -> DataFrame:
@@ -110,4 +113,4 @@ def _add_up(volume: DataFrame) -> DataFrame:
 
 
 def _in_time_order(sightings: DataFrame) -> DataFrame:
-    return sightings.sortWithinPartitions("window_start")
+    return sightings.sortWithinPartitions("created_at")

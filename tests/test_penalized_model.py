@@ -1,16 +1,18 @@
 """The penalised model and the studies built on it, against the true minimiser."""
 
 import math
+from pathlib import Path
 from statistics import fmean
 
 import pytest
 
 from moodmill import limits
-from moodmill.models import selection
+from moodmill.models import document_blocks, selection
 from moodmill.models.penalized import FEATURE_SETS, fit_penalized, fit_penalties
+from moodmill.models.quasi_newton import NotConverged
 from moodmill.plans import evaluation, scoring, training
 from tests import brute_force
-from tests.helpers import assert_rows, frame, grouped, records, tuples
+from tests.helpers import assert_rows, frame, grouped, physical_plan, records, tuples
 
 LABELLED = "id string, cleaned_tweets string, cleaned_sentiment int"
 
@@ -31,10 +33,37 @@ def test_fit_penalized_model(spark, odd_dir, minimiser):
 
 def test_a_vocabulary_beyond_the_limit_is_fitted_as_a_table(spark, odd_dir, configure):
     configure(limits.VECTOR_TERMS.key, 3)
-    train = brute_force.train_rows(odd_dir)
-    model = fit_penalized(frame(spark, LABELLED, train), penalty=0.5)
-    expected = odds_factors(brute_force.Regression(train, penalty=0.5))
+    train, shared = brute_force.train_rows(odd_dir), Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("moodmill-table-*"))
+    model = fit_penalized(frame(spark, LABELLED, train), penalty=0.001)
+    expected = odds_factors(brute_force.Regression(train, penalty=0.001))
     assert dict(tuples(model.odds_factors())) == expected
+    assert len(set(shared.glob("moodmill-table-*")) - before) == 1, "only the result is left"
+
+
+def test_blocks_add_up_the_gradient_without_being_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(document_blocks, "_DOCUMENTS_PER_BLOCK", 2)
+    monkeypatch.setattr(document_blocks, "tasks_per_pass", lambda *_: 3)
+    entries = [(key, 1.0, term, 2.0) for key in range(10) for term in (7, 8 + key % 2)]
+    schema = "row_key long, label double, term_id long, feature double"
+    weights = frame(spark, "term_id long, coefficient double", [(9, -1.0), (7, 1.0), (8, -1.0)])
+    with document_blocks.DocumentBlocks(frame(spark, schema, entries), 10) as blocks:
+        sums = blocks.sums(weights)
+        terms, gradient, losses = zip(*sorted(sums.collect()))
+        plan = physical_plan(sums)
+    assert (terms, gradient) == ((7, 8, 9), (-10, -5, -5))
+    assert sum(losses) == pytest.approx(10 * math.log(2))
+    assert "Exchange" not in plan[plan.index("SortMergeJoin") : plan.index("InMemoryTableScan")]
+
+
+@pytest.mark.parametrize("vector_terms", [3, 2**20])
+def test_both_methods_refuse_a_fit_that_has_not_converged(
+    spark, odd_dir, configure, monkeypatch, vector_terms
+):
+    configure(limits.VECTOR_TERMS.key, vector_terms)
+    monkeypatch.setattr("moodmill.models.penalized._MAX_ITERATIONS", 2)
+    with pytest.raises(NotConverged):
+        fit_penalized(frame(spark, LABELLED, brute_force.train_rows(odd_dir)))
 
 
 def test_without_a_vocabulary_only_the_intercept_is_left(spark):

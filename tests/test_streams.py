@@ -7,7 +7,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from moodmill import schemas
-from moodmill.models import online
 from moodmill.models.online import OnlineModel
 from moodmill.plans import streams, streams_sql
 from moodmill.plans.inputs import watchlist
@@ -115,14 +114,21 @@ def test_stream_online_training(spark, request, tables):
     assert last["log_loss"] < 0.62 and last["accuracy"] > always_positive
 
 
-def test_online_learning_in_several_tasks_nears_the_batch_fit(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(online, "_ROWS_PER_TASK", 500)
+def test_online_learning_is_the_same_in_any_layout_and_nears_the_batch_fit(spark, data_dir):
     rows = brute_force.split_rows(data_dir)
     unseen = [row for row in rows if brute_force.draw(row["id"], 9) < 0.2]
     seen = [row for row in rows if brute_force.draw(row["id"], 9) >= 0.2]
-    model = OnlineModel.untrained().learn(frame(spark, LABELLED, seen), len(seen))
+    layouts = (frame(spark, LABELLED, seen).repartition(tasks) for tasks in (1, 4, 32))
+    model, *others = map(OnlineModel.untrained().learn, layouts)
+    for other in others:
+        assert np.abs(other.weights - model.weights).max() < 1e-6
+        assert np.abs(other.evidence - model.evidence).max() < 1e-6
     scored = records(model.score(frame(spark, LABELLED, unseen)))
     truth = [row["cleaned_sentiment"] for row in scored]
     batch = brute_force.Regression(seen, penalty=0.01).chances(scored).argmax(axis=1)
     streamed = np.array([row["predicted_sentiment"] for row in scored])
-    assert np.mean(streamed == truth) > np.mean(batch == truth) - 0.05
+    assert np.mean(streamed == truth) > np.mean(batch == truth) - 0.02
+
+
+def test_an_empty_batch_teaches_nothing(spark):
+    assert not OnlineModel.untrained().learn(frame(spark, LABELLED, [])).weights.any()
