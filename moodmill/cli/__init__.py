@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from moodmill.cli import queries, stages, stores, streams
+from moodmill.cli import models, queries, stages, stores, streams
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -15,7 +15,7 @@ def build_parser() -> argparse.ArgumentParser:
         prog="moodmill", description="Sentiment analysis of short public posts on Spark."
     )
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
-    for group in (stages, stores, streams, queries):
+    for group in (stages, models, stores, streams, queries):
         group.add_commands(commands)
     return parser
 

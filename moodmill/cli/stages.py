@@ -23,6 +23,8 @@ from moodmill.operators.sampling import THREE_SENTIMENTS, TWO_SENTIMENTS
 from moodmill.sources.csv_folders import read_csv
 from moodmill.sources.tables import read_parquet
 
+_REJECTED = "folder for broken records, which is replaced; by default OUT-rejected"
+
 
 def add_commands(commands) -> None:
     """Add capture, clean, prepare, train, evaluate, score and run."""
@@ -31,14 +33,17 @@ def add_commands(commands) -> None:
     clean = add_command(commands, "clean", _clean, captured="headed CSV files", out=REPLACED)
     add_markup_option(clean)
     add_require_option(clean)
+    clean.add_argument("--rejected", metavar="PATH", help=_REJECTED)
+    clean.add_argument(
+        "--trusted", action="store_true", help="a capture job wrote the files; do not check them"
+    )
 
     prepare = add_command(commands, "prepare", _prepare, labelled="headerless CSV", out=REPLACED)
     add_sample_options(prepare)
     add_markup_option(prepare)
+    prepare.add_argument("--rejected", metavar="PATH", help=_REJECTED)
     prepare.add_argument(
-        "--single-line",
-        action="store_true",
-        help="no record spans lines, so many tasks can share a huge file",
+        "--multi-line", action="store_true", help="records span lines, so a task reads a whole file"
     )
 
     train = add_command(commands, "train", _train, prepared="output of prepare", out=REPLACED)
@@ -53,6 +58,7 @@ def add_commands(commands) -> None:
         commands, "score", _score, cleaned="output of clean", model="output of train", out=REPLACED
     )
     add_require_option(score)
+    score.add_argument("--full", action="store_true", help="add source, score and probability")
 
     labelled = "Parquet table of labelled posts"
     run = add_command(commands, "run", _run, statuses=STATUSES, labelled=labelled, base=KEPT)
@@ -72,7 +78,11 @@ def _capture(spark: SparkSession, args: Namespace) -> None:
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Drop incomplete captured posts and add the cleaned text."""
-    cleaning.clean_files(spark, args.captured, args.out, required=args.require, markup=args.markup)
+    options = {"required": args.require, "markup": args.markup}
+    if args.trusted:
+        cleaning.clean_folder(spark, args.captured, args.out, **options)
+    else:
+        cleaning.clean_files(spark, args.captured, args.out, args.rejected, **options)
 
 
 def _prepare(spark: SparkSession, args: Namespace) -> None:
@@ -81,7 +91,8 @@ def _prepare(spark: SparkSession, args: Namespace) -> None:
         spark,
         args.labelled,
         args.out,
-        multi_line=not args.single_line,
+        args.rejected,
+        args.multi_line,
         fraction=args.fraction,
         seed=args.seed,
         markup=args.markup,
@@ -108,7 +119,7 @@ def _evaluate(spark: SparkSession, args: Namespace) -> None:
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Give cleaned posts a sentiment with a saved model."""
     model = SentimentModel.load(args.model)
-    scoring.score_files(spark, args.cleaned, model, args.out, required=args.require)
+    scoring.score_files(spark, args.cleaned, model, args.out, required=args.require, full=args.full)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:

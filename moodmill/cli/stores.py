@@ -76,11 +76,11 @@ def _capture_pages(spark: SparkSession, args: Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
-    """Capture a search for every day, into a folder per day."""
+    """Capture a search into a folder per day; given dates, replace only those days."""
     statuses = read_parquet(spark, args.statuses, schemas.API_STATUSES)
     days = DailyCaptures(spark, args.out, search_from(args))
     if args.day is None:
-        days.backfill(statuses)
+        days.backfill(statuses, args.since_date, args.until_date)
     else:
         days.redo(statuses, args.day)
 

@@ -14,7 +14,9 @@ from moodmill.operators.deliveries import flat_post_columns
 from moodmill.operators.rows import latest_per_key
 from moodmill.operators.search import MAX_PAGES, Search, newest_matches, newest_matches_per_day
 from moodmill.schemas import DATE, INT, LONG, record
-from moodmill.sources.csv_folders import write_csv
+from moodmill.sources import storage
+from moodmill.sources.csv_folders import write_counted_csv, write_csv
+from moodmill.sources.scratch import stored_briefly
 from moodmill.sources.search_pages import parse_fetches
 from moodmill.sources.tables import read_parquet, write_parquet
 
@@ -33,15 +35,14 @@ PAGE_POSTS = record(*record(run_id=LONG, page_no=INT, item_no=INT), *schemas.RAW
 DAILY_CAPTURES = record(*record(capture_day=DATE, page_no=INT), *schemas.RAW_POSTS)
 
 
-def capture(statuses: DataFrame, folder: str, search: Search = HEALTH_SEARCH) -> None:
-    """Write a search's newest pages of posts as headed CSV, replacing the folder."""
-    write_csv(newest_matches(statuses, search).select(flat_post_columns()), folder)
+def capture(statuses: DataFrame, folder: str, search: Search = HEALTH_SEARCH) -> int:
+    """Replace the folder with a search's newest pages of posts as headed CSV, and count them."""
+    return write_counted_csv(newest_matches(statuses, search).select(flat_post_columns()), folder)
 
 
-def posts_on_pages(fetches: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """The flat posts on each run's first pages, from the last good fetch of every page."""
-    wanted = fetches.where(F.col("page_no").between(1, max_pages))
-    good = parse_fetches(wanted).where(F.col("reason").isNull())
+def posts_on_pages(parsed: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """From `parse_fetches`, the flat posts of the last good fetch of each run's first pages."""
+    good = parsed.where(F.col("page_no").between(1, max_pages) & F.col("reason").isNull())
     pages = latest_per_key(
         good.select("run_id", "page_no", "fetched_at", "fetch_id", "statuses"),
         keys=["run_id", "page_no"],
@@ -56,11 +57,6 @@ def posts_on_pages(fetches: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     return statuses.select("run_id", "page_no", "item_no", *flat_post_columns())
 
 
-def failed_fetches(fetches: DataFrame) -> DataFrame:
-    """The fetches that brought no page, whole, with their `reason`."""
-    return parse_fetches(fetches).where(F.col("reason").isNotNull()).drop("statuses")
-
-
 def gaps_per_run(fetches: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Per run, over its first pages: fetches made and failed, posts captured, and `lost_pages`.
 
@@ -90,11 +86,14 @@ def capture_recorded_pages(fetches: DataFrame, base: str, max_pages: int = MAX_P
     Replaces three folders under `base`: `items` with those rows, `captured` with their eight
     strings as headed CSV for the cleaning job, and `failed` with the fetches set aside.
     """
-    writes = [
-        partial(write_parquet, failed_fetches(fetches), f"{base}/failed"),
-        partial(write_parquet, posts_on_pages(fetches, max_pages), f"{base}/items"),
-    ]
-    side_by_side(fetches.sparkSession, writes)
+    failed = F.col("reason").isNotNull()
+    judged = parse_fetches(fetches).withColumn("body", F.when(failed, F.col("body")))
+    with stored_briefly(judged) as parsed:
+        writes = [
+            partial(write_parquet, parsed.where(failed).drop("statuses"), f"{base}/failed"),
+            partial(write_parquet, posts_on_pages(parsed, max_pages), f"{base}/items"),
+        ]
+        side_by_side(fetches.sparkSession, writes)
     items = read_parquet(fetches.sparkSession, f"{base}/items", PAGE_POSTS)
     write_csv(items.select(schemas.RAW_POSTS.names), f"{base}/captured")
     return items
@@ -108,17 +107,28 @@ class DailyCaptures:
         self._folder = folder
         self._search = search
 
-    def backfill(self, statuses: DataFrame) -> None:
-        """Capture all days in one pass over the posts, replacing whatever was stored."""
-        days = self._captures(statuses, since_date=None, until_date=None)
-        days.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(
-            "capture_day"
-        ).parquet(self._folder)
+    def backfill(
+        self, statuses: DataFrame, since_date: date | None = None, until_date: date | None = None
+    ) -> None:
+        """Capture all days, or those between two dates, in one pass over the posts.
+
+        Whatever was stored for those days is replaced, and other days are left alone.
+        """
+        days = self._captures(statuses, since_date=since_date, until_date=until_date)
+        if since_date is None and until_date is None:
+            self._write_days(days, mode="static")
+            return
+        with stored_briefly(days) as found:
+            self._write_days(found, mode="dynamic")
+            filled = found.agg(F.collect_set("capture_day")).first()[0]
+            for day in self._stored_days().difference(filled):
+                if (since_date or date.min) <= day < (until_date or date.max):
+                    self._write_day(found.limit(0), day)
 
     def redo(self, statuses: DataFrame, day: date) -> None:
         """Capture one day again. Only its folder is replaced, even if nothing matches any more."""
         posts = self._captures(statuses, since_date=day, until_date=day + timedelta(days=1))
-        write_parquet(posts.drop("capture_day"), f"{self._folder}/capture_day={day.isoformat()}")
+        self._write_day(posts, day)
 
     def read(self) -> DataFrame:
         """The stored posts of all days, with `capture_day` and `page_no`."""
@@ -127,3 +137,14 @@ class DailyCaptures:
     def _captures(self, statuses: DataFrame, **dates: date | None) -> DataFrame:
         found = newest_matches_per_day(statuses, replace(self._search, **dates))
         return found.select("capture_day", "page_no", *flat_post_columns())
+
+    def _stored_days(self) -> set[date]:
+        parts = (name.partition("=") for name in storage.child_names(self._spark, self._folder))
+        return {date.fromisoformat(day) for column, _, day in parts if column == "capture_day"}
+
+    def _write_days(self, posts: DataFrame, mode: str) -> None:
+        writer = posts.write.mode("overwrite").option("partitionOverwriteMode", mode)
+        writer.partitionBy("capture_day").parquet(self._folder)
+
+    def _write_day(self, posts: DataFrame, day: date) -> None:
+        write_parquet(posts.drop("capture_day"), f"{self._folder}/capture_day={day.isoformat()}")

@@ -8,8 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from moodmill import schemas
 from moodmill.functions.markup import html_to_text
 from moodmill.functions.text import Step
+from moodmill.jobs.intake import rejected_beside, set_aside
 from moodmill.operators.cleaning import clean_posts
+from moodmill.sources.counting import Counted
 from moodmill.sources.csv_folders import read_csv, write_csv
+from moodmill.sources.csv_records import capture_records
+from moodmill.sources.landed_files import whole_files
+from moodmill.sources.scratch import stored_briefly
 
 _log = logging.getLogger(__name__)
 
@@ -24,12 +29,25 @@ def clean(
 
     Returns the number of rows read, complete or not. The options are those of `clean_posts`.
     """
-    write_csv(clean_posts(posts.select(schemas.RAW_POSTS.names), required, markup), folder)
-    rows_read = posts.count()
-    _log.info("cleaning read %d rows", rows_read)
-    return rows_read
+    read = Counted(posts.select(schemas.RAW_POSTS.names))
+    write_csv(clean_posts(read.rows, required, markup), folder)
+    _log.info("cleaning read %d rows", read.total())
+    return read.total()
 
 
-def clean_files(spark: SparkSession, captured: str, folder: str, **options) -> int:
-    """`clean`, with the same options, for a folder or glob of headed CSV files."""
+def clean_files(
+    spark: SparkSession, captured: str, folder: str, rejected: str | None = None, **options
+) -> int:
+    """`clean`, with the same options, for the sound records of a folder or glob of headed CSV.
+
+    Broken records replace the Parquet folder `rejected`, which by default lies beside `folder`.
+    """
+    files = whole_files(spark.read, captured).select("file_path", "content")
+    with stored_briefly(capture_records(files)) as records:
+        sound = set_aside(records, rejected or rejected_beside(folder), ["file_path", "record"])
+        return clean(sound, folder, **options)
+
+
+def clean_folder(spark: SparkSession, captured: str, folder: str, **options) -> int:
+    """`clean` for a folder that a capture job wrote, whose files are sound and may be huge."""
     return clean(read_csv(spark, captured, schemas.RAW_POSTS, spread=True), folder, **options)

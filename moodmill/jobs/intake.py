@@ -13,6 +13,7 @@ from moodmill import schemas
 from moodmill.concurrency import side_by_side
 from moodmill.operators.quality import with_post_verdict
 from moodmill.sources.csv_records import OK, capture_records, training_records
+from moodmill.sources.scratch import stored_briefly
 from moodmill.sources.tables import read_parquet, write_parquet
 
 
@@ -30,15 +31,21 @@ class Intake(NamedTuple):
 
 def take_in_capture_files(files: DataFrame, base: str) -> Intake:
     """Read landed CSV files into posts; a broken record is kept as text, with its file's id."""
-    records = capture_records(files.select("file_id", "content"))
     accepted = ["file_id", *schemas.RAW_POSTS.names]
-    return _sort_out(records, base, accepted, rejected=["file_id", "verdict", "record"])
+    with stored_briefly(capture_records(files.select("file_id", "content"))) as records:
+        return _sort_out(records, base, accepted, rejected=["file_id", "verdict", "record"])
 
 
 def take_in_training_lines(lines: DataFrame, base: str) -> Intake:
     """Read CSV lines into typed labelled posts; a bad line is kept whole, with its file's name."""
-    rejected = [*lines.columns, "verdict"]
-    return _sort_out(training_records(lines), base, schemas.RAW_TRAINING.names, rejected)
+    with stored_briefly(training_records(lines)) as records:
+        return take_in_training_records(records, base)
+
+
+def take_in_training_records(records: DataFrame, base: str) -> Intake:
+    """`take_in_training_lines` for `training_records` that are stored already."""
+    fields = schemas.RAW_TRAINING.names
+    return _sort_out(records, base, fields, rejected=records.drop(*fields).columns)
 
 
 def take_in_posts(posts: DataFrame, base: str) -> Intake:
@@ -47,6 +54,18 @@ def take_in_posts(posts: DataFrame, base: str) -> Intake:
     return _sort_out(checked, base, checked.drop("verdict").columns, rejected=checked.columns)
 
 
+def rejected_beside(folder: str) -> str:
+    """Where a job that writes a folder puts the records that it rejects, unless told otherwise."""
+    return f"{folder.rstrip('/')}-rejected"
+
+
+def set_aside(records: DataFrame, folder: str, columns: list[str]) -> DataFrame:
+    """Replace a folder with `columns` and `verdict` of the bad records; return the sound ones."""
+    is_sound = F.col("verdict") == OK
+    write_parquet(records.where(~is_sound).select(*columns, "verdict"), folder)
+    return records.where(is_sound).drop(*columns, "verdict")
+
+
 def _sort_out(records: DataFrame, base: str, accepted: list[str], rejected: list[str]) -> Intake:
     spark = records.sparkSession
 

@@ -12,8 +12,10 @@ from moodmill.operators.cleaning import clean_posts
 from moodmill.operators.deliveries import scorable_statuses
 from moodmill.operators.rows import drop_incomplete
 from moodmill.schemas import INT, LONG, TEXT, UTC_TIME, record
-from moodmill.sources.csv_folders import read_csv, write_csv
+from moodmill.sources.counting import Counted
+from moodmill.sources.csv_folders import read_csv
 from moodmill.sources.merge_table import MergeTable
+from moodmill.sources.prediction_folders import write_predictions
 
 _log = logging.getLogger(__name__)
 
@@ -29,23 +31,30 @@ _STORED_PREDICTIONS = record(
 
 
 def predictions(
-    cleaned: DataFrame, model: SentimentModel, required: Sequence[str] | None = None
+    cleaned: DataFrame,
+    model: SentimentModel,
+    required: Sequence[str] | None = None,
+    full: bool = False,
 ) -> DataFrame:
     """The prediction columns of each complete cleaned post with words. No label is needed.
 
-    By default a post is complete only with all eight captured fields.
+    By default a post is complete only with all eight captured fields. A `full` record has all of
+    them, and the score and probability behind the prediction.
     """
     needed = [*(required or schemas.RAW_POSTS.names), "cleaned_tweets"]
     complete = drop_incomplete(cleaned.select(schemas.CLEAN_POSTS.names), needed)
-    return model.score(complete).select(schemas.PREDICTIONS.names)
+    columns = schemas.FULL_PREDICTIONS if full else schemas.PREDICTIONS
+    return model.score(complete).select(columns.names)
 
 
-def score(
-    cleaned: DataFrame, model: SentimentModel, folder: str, required: Sequence[str] | None = None
-) -> int:
-    """Write the `predictions` as headed CSV, replacing the folder. Returns the rows read."""
-    write_csv(predictions(cleaned, model, required), folder)
-    return _report_rows_read(cleaned)
+def score(cleaned: DataFrame, model: SentimentModel, folder: str, **options) -> int:
+    """Replace a folder with the `predictions`, by the same options, and their label order.
+
+    Returns the number of rows read.
+    """
+    read = Counted(cleaned)
+    write_predictions(predictions(read.rows, model, **options), model.sentiments, folder)
+    return _report_rows_read(read)
 
 
 def score_files(
@@ -56,16 +65,12 @@ def score_files(
     return score(rows, model, folder, **options)
 
 
-def score_captured(posts: DataFrame, model: SentimentModel, folder: str) -> int:
+def score_captured(posts: DataFrame, model: SentimentModel, folder: str, **options) -> int:
     """`score` for captured posts, which are cleaned on the way without a folder in between."""
-    write_csv(predictions(clean_posts(posts), model), folder)
-    return _report_rows_read(posts)
-
-
-def read_predictions(spark: SparkSession, folder: str, model: SentimentModel) -> DataFrame:
-    """A prediction folder, with the `predicted_sentiment` that its label indexes stand for."""
-    stored = read_csv(spark, folder, schemas.PREDICTIONS)
-    return stored.withColumn("predicted_sentiment", model.sentiment_of(F.col("prediction")))
+    read = Counted(posts)
+    scored = predictions(clean_posts(read.rows), model, **options)
+    write_predictions(scored, model.sentiments, folder)
+    return _report_rows_read(read)
 
 
 def score_statuses(statuses: DataFrame, model_folder: str) -> DataFrame:
@@ -104,10 +109,9 @@ class PredictionStore:
         )
 
 
-def _report_rows_read(rows: DataFrame) -> int:
-    rows_read = rows.count()
-    _log.info("scoring read %d rows", rows_read)
-    return rows_read
+def _report_rows_read(read: Counted) -> int:
+    _log.info("scoring read %d rows", read.total())
+    return read.total()
 
 
 def _two_newest_verdicts(rows: DataFrame) -> DataFrame:

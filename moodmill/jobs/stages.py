@@ -4,15 +4,17 @@ from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from moodmill import schemas
-from moodmill.jobs import capture, cleaning, scoring, training
+from moodmill.jobs import capture, scoring, training
 from moodmill.models.hashed import SentimentModel
+from moodmill.operators.cleaning import clean_posts
 from moodmill.operators.sampling import SAMPLE_FRACTION, SAMPLE_SEED
 from moodmill.operators.search import Search
 from moodmill.schemas import INT, LONG, TEXT, record
-from moodmill.sources.csv_folders import read_csv
+from moodmill.sources.counting import Counted
+from moodmill.sources.csv_folders import read_csv, write_counted_csv
+from moodmill.sources.prediction_folders import read_predictions, write_predictions
 from moodmill.sources.tables import small_table
 from moodmill.sources.versions import Versions
 
@@ -55,7 +57,6 @@ class StagedRun:
         self.prediction_folder = f"{base}/predictions"
         self._spark = spark
         self._record = Versions(spark, f"{base}/progress")
-        self._model: SentimentModel | None = None
 
     def run(
         self,
@@ -93,22 +94,20 @@ class StagedRun:
     def capture(self, statuses: DataFrame, search: Search = capture.HEALTH_SEARCH) -> None:
         """Write the search's newest pages of posts to `captured`."""
         self._begin("capture")
-        capture.capture(statuses, self.captured_folder, search)
-        self._finish("capture", self._rows_in(self.captured_folder, schemas.RAW_POSTS), search)
+        self._finish("capture", capture.capture(statuses, self.captured_folder, search), search)
 
     def clean(self) -> None:
         """Clean the complete posts of `captured` into `cleaned`."""
         self._begin("clean")
-        cleaning.clean_files(self._spark, self.captured_folder, self.cleaned_folder)
-        self._finish("clean", self._rows_in(self.cleaned_folder, schemas.CLEAN_POSTS))
+        posts = read_csv(self._spark, self.captured_folder, schemas.RAW_POSTS, spread=True)
+        self._finish("clean", write_counted_csv(clean_posts(posts), self.cleaned_folder))
 
     def prepare(
         self, labelled: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
     ) -> None:
         """Write a cleaned sample of the labelled posts to `training`."""
         self._begin("prepare")
-        training.prepare(labelled, self.training_folder, fraction, seed)
-        row_count = self._rows_in(self.training_folder, schemas.CLEAN_TRAINING)
+        row_count = training.prepare(labelled, self.training_folder, fraction, seed)
         self._finish("prepare", row_count, fraction, seed)
 
     def train(self) -> None:
@@ -120,9 +119,11 @@ class StagedRun:
     def score(self) -> None:
         """Score the posts of `cleaned` with the saved `model` into `predictions`."""
         self._begin("score")
-        self._model = SentimentModel.load(self.model_folder)
-        scoring.score_files(self._spark, self.cleaned_folder, self._model, self.prediction_folder)
-        self._finish("score", self._rows_in(self.prediction_folder, schemas.PREDICTIONS))
+        model = SentimentModel.load(self.model_folder)
+        posts = read_csv(self._spark, self.cleaned_folder, schemas.CLEAN_POSTS, spread=True)
+        scored = Counted(scoring.predictions(posts, model))
+        write_predictions(scored.rows, model.sentiments, self.prediction_folder)
+        self._finish("score", scored.total())
 
     def completed(self) -> dict[str, Completion]:
         """The stages that are complete according to storage."""
@@ -139,8 +140,7 @@ class StagedRun:
         """The prediction folder of a finished run, with `predicted_sentiment`."""
         if "score" not in self.completed():
             raise StageNotReady("there are no predictions until score has succeeded")
-        model = self._model or SentimentModel.load(self.model_folder)
-        return scoring.read_predictions(self._spark, self.prediction_folder, model)
+        return read_predictions(self._spark, self.prediction_folder).drop("label_order")
 
     def _begin(self, stage: str) -> None:
         attempt, completed = self._state()
@@ -156,10 +156,6 @@ class StagedRun:
         completed[stage] = Completion(attempt, row_count, _as_text(*settings))
         self._save(attempt, completed)
 
-    def _rows_in(self, folder: str, schema: StructType) -> int:
-        """Count the rows as the next stage will read them."""
-        return read_csv(self._spark, folder, schema).count()
-
     def _state(self) -> tuple[int, dict[str, Completion]]:
         latest = self._record.latest()
         if latest == 0:

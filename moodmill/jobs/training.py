@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodmill import schemas
 from moodmill.functions.markup import html_to_text
 from moodmill.functions.text import Step
+from moodmill.jobs.intake import rejected_beside, set_aside
 from moodmill.models.hashed import ModelSettings, SentimentModel
 from moodmill.operators.cleaning import clean_labelled_posts
 from moodmill.operators.metrics import CONFUSION_COUNTS, binary_metrics
@@ -24,7 +25,10 @@ from moodmill.operators.sampling import (
     train_rows,
     usable_rows,
 )
-from moodmill.sources.csv_folders import read_csv, write_csv
+from moodmill.sources.csv_folders import read_csv, write_counted_csv
+from moodmill.sources.csv_records import cut_records, training_records
+from moodmill.sources.landed_files import file_lines, whole_files
+from moodmill.sources.scratch import stored_briefly
 
 
 def prepared_sample(
@@ -44,19 +48,40 @@ def prepare(
     fraction: float = SAMPLE_FRACTION,
     seed: int = SAMPLE_SEED,
     markup: Step = html_to_text,
-) -> None:
-    """Write the `prepared_sample` as headed CSV, replacing the folder."""
-    write_csv(prepared_sample(labelled, fraction, seed, markup), folder)
+) -> int:
+    """Write the `prepared_sample` as headed CSV, replacing the folder. Returns the rows written."""
+    return write_counted_csv(prepared_sample(labelled, fraction, seed, markup), folder)
+
+
+def labelled_records(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """The `training_records` of headerless CSV files, each with its `file_name` and `line`.
+
+    By default a line is a record: many tasks share a huge file, and a broken line spoils no other.
+    With `multi_line` quoted values may span lines, and a task reads a whole file.
+    """
+    if multi_line:
+        name = F.substring_index("file_path", "/", -1).alias("file_name")
+        lines = cut_records(whole_files(spark.read, path).select(name, "content"))
+    else:
+        lines = file_lines(spark.read, path).drop("line_id")
+    return training_records(lines.toDF("file_name", "line"))
 
 
 def prepare_files(
-    spark: SparkSession, labelled: str, folder: str, multi_line: bool = True, **options
-) -> None:
-    """`prepare`, with the same options, for headerless CSV. See `read_csv` on `multi_line`."""
-    rows = read_csv(
-        spark, labelled, schemas.RAW_TRAINING, header=False, multi_line=multi_line, spread=True
-    )
-    prepare(rows, folder, **options)
+    spark: SparkSession,
+    labelled: str,
+    folder: str,
+    rejected: str | None = None,
+    multi_line: bool = False,
+    **options,
+) -> int:
+    """`prepare`, with the same options, for the sound ones of the `labelled_records`.
+
+    The others replace the Parquet folder `rejected`, which by default lies beside `folder`.
+    """
+    with stored_briefly(labelled_records(spark, labelled, multi_line)) as records:
+        sound = set_aside(records, rejected or rejected_beside(folder), ["file_name", "line"])
+        return prepare(sound, folder, **options)
 
 
 def train(

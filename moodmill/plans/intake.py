@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from moodmill import schemas
 from moodmill.jobs import cleaning
 from moodmill.jobs.incremental import IncrementalCleaner
-from moodmill.jobs.intake import take_in_capture_files, take_in_posts, take_in_training_lines
+from moodmill.jobs.intake import take_in_capture_files, take_in_posts, take_in_training_records
 from moodmill.operators import quality
 from moodmill.operators.cleaning import clean_posts
 from moodmill.plans.inputs import per_dataset
 from moodmill.sources.csv_folders import read_csv, write_csv
 from moodmill.sources.csv_records import good_capture_records, training_records
-from moodmill.sources.scratch import work_folder
+from moodmill.sources.scratch import store, work_folder
 from moodmill.sources.tables import read_table
 from moodmill.streaming.replay import by_time, cut_into_batches
 
@@ -29,9 +29,9 @@ def capture_file_damage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_training_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in the CSV lines of labelled posts; give each its verdict and, if sound, its fields."""
-    lines = read_table(spark, data_dir, "training_lines", spread=True)
-    take_in_training_lines(lines, work_folder(spark, "intake"))
-    return training_records(lines).select("line_id", "verdict", *schemas.RAW_TRAINING.names)
+    records = store(training_records(read_table(spark, data_dir, "training_lines", spread=True)))
+    take_in_training_records(records, work_folder(spark, "intake"))
+    return records.select("line_id", "verdict", *schemas.RAW_TRAINING.names)
 
 
 def validate_posts(spark: SparkSession, data_dir: str) -> DataFrame:

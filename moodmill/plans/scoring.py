@@ -19,6 +19,7 @@ from moodmill.plans.inputs import (
     stored_split,
     trained_model,
 )
+from moodmill.sources.prediction_folders import read_predictions
 from moodmill.sources.scratch import stored_briefly, work_folder
 from moodmill.sources.tables import read_table
 
@@ -35,10 +36,12 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_incoming_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment of every complete captured post with words, as the scoring job writes it."""
-    model = trained_model(spark, data_dir)
-    folder = f"{work_folder(spark, 'scoring')}/predictions"
-    scoring.score_captured(read_table(spark, data_dir, "raw_posts", spread=True), model, folder)
-    return scoring.read_predictions(spark, folder, model)
+    return _published(spark, data_dir, full=False).drop("label_order")
+
+
+def publish_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full prediction records with score and label order, as read from their folder alone."""
+    return _published(spark, data_dir, full=True)
 
 
 def score_with_refitted_idf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +94,10 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_penalized(train_rows(stored_split(spark, data_dir)))
     posts = scorable_posts(spark, data_dir).select("id", "cleaned_tweets")
     return model.score(posts).drop("raw_score")
+
+
+def _published(spark: SparkSession, data_dir: str, full: bool) -> DataFrame:
+    folder = f"{work_folder(spark, 'scoring')}/predictions"
+    posts = read_table(spark, data_dir, "raw_posts", spread=True)
+    scoring.score_captured(posts, trained_model(spark, data_dir), folder, full=full)
+    return read_predictions(spark, folder)

@@ -42,15 +42,18 @@ def decode_all_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_broken_html(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text of every web page and captured post as a lenient HTML parser reads it."""
-    pages = read_table(spark, data_dir, "pages", spread=True).select(
-        F.lit("pages").alias("dataset"), F.col("page_id").cast("string").alias("id"), "html"
+    """The text of every web page, sound or broken, and every post as a lenient parser reads it."""
+    pages, broken = (
+        read_table(spark, data_dir, name, spread=True).select(
+            F.lit(name).alias("dataset"), F.col("page_id").cast("string").alias("id"), "html"
+        )
+        for name in ("pages", "broken_pages")
     )
     posts = read_table(spark, data_dir, "raw_posts").select(
         F.lit("raw_posts").alias("dataset"), "id", F.col("tweet").alias("html")
     )
     plain_text = markup.lenient_html_to_text(F.col("html"))
-    return pages.unionByName(posts).select("dataset", "id", plain_text.alias("plain_text"))
+    return pages.union(broken).union(posts).select("dataset", "id", plain_text.alias("plain_text"))
 
 
 def compare_markup_readers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,17 @@
 """Queries that fit models and show what they learned."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
+from moodmill.concurrency import side_by_side
+from moodmill.jobs.release import Releases, right_predictions
 from moodmill.jobs.training import train_on_split
 from moodmill.models.hashed import CHANCE_COLUMNS, SentimentModel
 from moodmill.models.penalized import fit_penalized
-from moodmill.operators.sampling import THREE_SENTIMENTS, train_rows
+from moodmill.operators.sampling import TEST, THREE_SENTIMENTS, VALIDATION, is_sampled, train_rows
 from moodmill.plans.inputs import stored_split, trained_model
 from moodmill.schemas import DOUBLE, INT, LONG, record
 from moodmill.sources.scratch import work_folder
@@ -13,6 +19,15 @@ from moodmill.sources.tables import read_parquet, small_table, write_parquet
 
 _LABELLED = ("id", "split", "cleaned_tweets", "cleaned_sentiment")
 _LOSS_CURVE = record(iteration=INT, train_rows=LONG, log_loss=DOUBLE)
+_RELEASES = record(
+    version=INT,
+    fit_rows=LONG,
+    validation_rows=LONG,
+    validation_correct=LONG,
+    promoted=BooleanType(),
+    live_version=INT,
+    test_accuracy=DOUBLE,
+)
 
 
 def train_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +64,27 @@ def export_model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_penalized_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vocabulary word's effect on the odds of a positive post, in the penalised model."""
     return fit_penalized(train_rows(stored_split(spark, data_dir))).odds_factors()
+
+
+def promote_better_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer three models for release, and show each decision with the live model's test accuracy.
+
+    The candidates are the main model of half the posts, the penalised model, and the main model.
+    """
+    rows = stored_split(spark, data_dir)
+    train = train_rows(rows)
+    validation, test = (rows.where(F.col("split") == name) for name in (VALIDATION, TEST))
+    fits = [
+        partial(SentimentModel.fit, train.where(is_sampled())),
+        partial(fit_penalized, train),
+        partial(SentimentModel.fit, train),
+    ]
+    half, penalized, whole = side_by_side(spark, fits)
+    sizes = half.train_rows, whole.train_rows, whole.train_rows
+    candidates = half, penalized, whole
+    releases, report = Releases(spark, work_folder(spark, "releases")), []
+    for candidate, fit_rows in zip(candidates, sizes, strict=True):
+        decision = releases.offer(candidate, fit_rows, validation)
+        tested, right = right_predictions(candidates[decision.live_version - 1], test)
+        report.append((*decision, right / tested if tested else None))
+    return small_table(spark, _RELEASES, list(zip(*report, strict=True)))

@@ -55,6 +55,7 @@ PREDICTIONS = record(
     tweet=TEXT,
     prediction=DOUBLE,
 )
+FULL_PREDICTIONS = record(*CLEAN_POSTS, raw_score=DOUBLE, probability=DOUBLE, prediction=DOUBLE)
 
 API_STATUSES = record(
     id=LONG,
@@ -94,6 +95,7 @@ SEARCH_PAGES = record(
 CAPTURE_FILES = record(file_id=LONG, file_path=TEXT, landed_at=UTC_TIME, content=TEXT)
 TRAINING_LINES = record(line_id=LONG, file_name=TEXT, line=TEXT)
 WEB_PAGES = record(page_id=LONG, url=TEXT, html=TEXT)
+BROKEN_PAGES = record(page_id=LONG, html=TEXT)
 
 TABLES = {
     "raw_posts": RAW_POSTS,
@@ -104,4 +106,5 @@ TABLES = {
     "capture_files": CAPTURE_FILES,
     "training_lines": TRAINING_LINES,
     "pages": WEB_PAGES,
+    "broken_pages": BROKEN_PAGES,
 }

@@ -5,6 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from moodmill.sources.counting import Counted
 from moodmill.sources.spreading import spread_over_cores
 
 # Quotes are doubled, no other character escapes anything, and white space belongs to the value.
@@ -25,30 +26,34 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.mode("overwrite").options(header=True, lineSep="\n", **DIALECT).csv(folder)
 
 
+def write_counted_csv(rows: DataFrame, folder: str) -> int:
+    """`write_csv`, returning the number of rows written."""
+    written = Counted(rows)
+    write_csv(written.rows, folder)
+    return written.total()
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | None,
     *,
-    header: bool = True,
-    multi_line: bool = True,
     keep_empty: bool = False,
     spread: bool = False,
 ) -> DataFrame:
-    """Read a CSV file, folder or glob by position.
+    """Read headed CSV that is known to be sound, by position; each file is read by one task.
+
+    Damage is not reported, so files from outside go through `csv_records` instead.
 
     Args:
         schema: the columns; None has Spark infer them in an extra pass, which can respell ids.
-        header: whether every file starts with a line of column names.
-        multi_line: whether values may span lines. Such a file is read by one task, so turn this
-            off for huge files with one record per line.
         keep_empty: read a pair of quotes as the empty string instead of as null.
         spread: use all cores even for a few small files, because much work per row follows.
     """
-    reader = spark.read.options(header=header, multiLine=multi_line, **DIALECT)
+    reader = spark.read.options(header=True, multiLine=True, **DIALECT)
     if keep_empty:
         # Once another text stands for null, only an unquoted empty field is still read as null.
         reader = reader.option("nullValue", uuid.uuid4().hex)
     reader = reader.option("inferSchema", True) if schema is None else reader.schema(schema)
     rows = reader.csv(path)
-    return spread_over_cores(rows, path, "csv") if spread and multi_line else rows
+    return spread_over_cores(rows, path, "csv") if spread else rows

@@ -76,9 +76,9 @@ def empty_dir(tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture(scope="session", autouse=True)
-def fit_equal_rows_once():
-    """Many queries train on the very same rows; the first fit then serves them all."""
+@pytest.fixture(scope="session")
+def remembering_fit():
+    """`SentimentModel.fit`, but the first fit on some rows serves all later ones on the same."""
     fit, fitted = SentimentModel.fit, {}
 
     def remembering(train, settings=ModelSettings()):
@@ -88,15 +88,21 @@ def fit_equal_rows_once():
             fitted[key] = fit(train, settings)
         return fitted[key]
 
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(SentimentModel, "fit", remembering)
-        yield
+    return remembering
+
+
+@pytest.fixture
+def shared_fits(monkeypatch, remembering_fit):
+    """For tests of what is done with a model, rather than of how it is fitted."""
+    monkeypatch.setattr(SentimentModel, "fit", remembering_fit)
 
 
 @pytest.fixture(scope="session")
-def trained(spark, odd_dir):
+def trained(spark, odd_dir, remembering_fit):
     """The sentiment model of the awkward tables, and the folder that it is saved in."""
-    return saved_model(spark, odd_dir)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(SentimentModel, "fit", remembering_fit)
+        return saved_model(spark, odd_dir)
 
 
 @pytest.fixture(scope="session")

@@ -100,6 +100,13 @@ def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def count_jobs(spark, action) -> tuple:
+    """An action's result, and the number of Spark jobs that it took."""
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    before = scheduler.numTotalJobs()
+    return action(), scheduler.numTotalJobs() - before
+
+
 def _columns(table: pa.Table) -> list:
     return [
         (field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type)

@@ -22,7 +22,7 @@ FRAGMENTS = [
     *"Health #health healthy health_ c++ C++x e.r eXr Café :) :)) 健康 😊 İx ß 42 _".split(),
     *['"', '""', ",", "\\", "'", "#", "None", "<a href='x>y'>", "</Script >", "flu  shot"],
     *[" ", "  ", "\t", "\n", "\r", "\r\n", "\x00"],
-    *map(chr, (0x85, 0xA0, 0x301, 0x2028, 0x212A, 0xFEFF, 0xFFFD)),
+    *map(chr, (0x85, 0xA0, 0x301, 0x2028, 0x212A, 0xFEFF, 0xFFFD, 0xFFFF)),
 ]
 KEYWORDS = [
     *"health HEALTH #health c++ e.r Café :) 健康 😊 ? good isn't \\ _ nowhere".split(),
@@ -217,6 +217,7 @@ def write_odd_tables(folder: Path, rows: int = 900) -> None:
         "capture_files": [odd.capture_file(number) for number in few],
         "training_lines": [odd.training_line(number) for number in many],
         "pages": [(number, None, odd.rarely(odd.text() * 20, None, "")) for number in few],
+        "broken_pages": [(number, odd.rarely(odd.text(), None, "")) for number in few],
     }
     for name, content in tables.items():
         pq.write_table(arrow_table(schemas.TABLES[name], content), folder / f"{name}.parquet")

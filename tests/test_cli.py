@@ -39,7 +39,7 @@ def test_the_stages_chain_through_their_folders(spark, odd_dir, tmp_path, capsys
     write_rows(out / "labelled.csv", [row.values() for row in labelled])
     run(f"capture --statuses {odd_dir}/api_statuses.parquet --keyword good --out {out}/captured")
     run(f"clean --captured {out}/captured/*.csv --require tweet --lenient-html --out {out}/clean")
-    run(f"prepare --labelled {out}/labelled.csv --fraction 1 --out {out}/prepared")
+    run(f"prepare --labelled {out}/labelled.csv --multi-line --fraction 1 --out {out}/prepared")
     run(f"train --prepared {out}/prepared --buckets 4096 --max-iterations 20 --out {out}/model")
     run(f"evaluate --prepared {out}/prepared --model {out}/model")
     run(f"score --cleaned {out}/clean --model {out}/model --require tweet --out {out}/scored")
@@ -51,6 +51,14 @@ def test_the_stages_chain_through_their_folders(spark, odd_dir, tmp_path, capsys
     assert column(scored, "id") == column(cleaned.dropna(subset="cleaned_tweets"), "id")
     assert None in column(scored, "user_id")
 
+    options = "--trusted --require tweet --lenient-html"
+    run(f"clean --captured {out}/captured {options} --out {out}/quick")
+    run(f"release --model {out}/model --prepared {out}/prepared --base {out}/releases")
+    run(f"score-live --cleaned {out}/quick --releases {out}/releases --out {out}/live")
+    assert read_csv(spark, f"{out}/live", schema=None).count() == scored.count()
+    run(f"train-files --labelled {out}/labelled.csv --test-share 0.2 --base {out}/direct")
+    assert "unsampled" in capsys.readouterr().out and (out / "direct/model").exists()
+
 
 def test_resuming_keeps_a_stage_only_if_its_settings_are_the_same(spark, odd_dir, tmp_path):
     def attempt(options: str) -> dict:
@@ -70,6 +78,8 @@ def test_commands_that_keep_tables(spark, odd_dir, tmp_path, model_folder):
     run(f"archive {statuses} --base {out}/archive")
     run(f"backfill {statuses} --out {out}/days")
     run(f"backfill {statuses} --out {out}/days --day 2018-03-15")
+    run(f"backfill {statuses} --out {out}/day --since-date 2018-03-15 --until-date 2018-03-16")
+    assert [path.name for path in out.glob("day/capture_day*")] == ["capture_day=2018-03-15"]
     run(f"clean-new --files {odd_dir}/capture_files.parquet --base {out}/clean")
     run(f"capture-pages --fetches {odd_dir}/search_pages.parquet --out {out}/pages")
     rescore = f"rescore {statuses} --model {model_folder} --base {out}/scores"

@@ -10,7 +10,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from moodmill import schemas
-from moodmill.models.hashed import SentimentModel
+from moodmill.models.hashed import ModelSettings, SentimentModel
 from moodmill.models.logistic import tasks_per_pass
 from moodmill.plans import scoring, training
 from moodmill.plans.capture_sql import CAPTURE_POSTS
@@ -77,6 +77,20 @@ def test_a_fresh_model_scores_in_a_session_that_has_observed_metrics(spark, mode
     assert len(model.score(posts.observe(seen, F.count("*"))).collect()) == 1
 
 
+def test_a_fit_on_the_same_rows_in_another_layout_gives_the_same_verdicts(spark, odd_dir, model):
+    train = frame(spark, LABELLED, brute_force.train_rows(odd_dir)[::-1])
+    again = SentimentModel.fit(train.repartition(7))
+    chances = [each.score(train).toArrow()["probability"].to_pylist() for each in (again, model)]
+    assert again is not model and chances[0] == pytest.approx(chances[1], abs=0.005)
+
+
+def test_readable_weights_use_the_width_of_their_model(spark):
+    train = frame(spark, LABELLED, [("good", 1)] * 6 + [("bad", 0)] * 6)
+    weights = SentimentModel.fit(train, ModelSettings(buckets=4096)).readable_weights(train)
+    expected = {brute_force.buckets(word)[0] % 4096: (word,) for word in ("good", "bad")}
+    assert dict(tuples(weights.select("bucket", "words"))) == expected | {-1: ()}
+
+
 def test_tasks_of_a_fit_grow_with_rows_and_cores():
     assert [tasks_per_pass(rows, 100) for rows in (0, 10**6, 10**8, 10**10)] == [1, 7, 100, 2000]
 
@@ -126,6 +140,7 @@ def test_training_loss_curve(spark, odd_dir, exact_model):
     assert losses[-1] == min(losses) == pytest.approx(exact_model.log_loss(train), abs=0.01)
 
 
+@pytest.mark.usefixtures("shared_fits")
 def test_exported_weights_reproduce_the_model(spark, odd_dir, model, exact_model):
     table = {row["bucket"]: row for row in records(training.export_model_weights(spark, odd_dir))}
     intercept = table.pop(-1)
@@ -143,6 +158,7 @@ def test_exported_weights_reproduce_the_model(spark, odd_dir, model, exact_model
         assert row["raw_score"] == pytest.approx(intercept["coefficient"] + sum(uses))
 
 
+@pytest.mark.usefixtures("shared_fits")
 def test_score_incoming_posts(spark, odd_dir, exact_model):
     result = scoring.score_incoming_posts(spark, odd_dir).toArrow()
     assert_rows(result.select(range(8)), SCORED_POST, brute_force.scorable_posts(odd_dir))
@@ -150,6 +166,7 @@ def test_score_incoming_posts(spark, odd_dir, exact_model):
     assert {row[-2:] for row in tuples(result)} == {(0.0, 1), (1.0, 0)}
 
 
+@pytest.mark.usefixtures("shared_fits")
 def test_score_with_refitted_idf(spark, odd_dir, model, exact_model):
     result = scoring.score_with_refitted_idf(spark, odd_dir).toArrow()
     posts = brute_force.scorable_posts(odd_dir)
@@ -174,6 +191,7 @@ def test_refitting_on_no_posts_gives_no_rows(spark, model):
     assert model.score_with_refitted_idf(frame(spark, "cleaned_tweets string", [])).isEmpty()
 
 
+@pytest.mark.usefixtures("shared_fits")
 def test_score_with_saved_model(spark, odd_dir, exact_model):
     result = scoring.score_with_saved_model(spark, odd_dir).toArrow()
     expected = brute_force.scorable_statuses(odd_dir)
@@ -185,6 +203,7 @@ def test_score_with_saved_model(spark, odd_dir, exact_model):
     assert exact_model.agreement(records(result)) > 0.95
 
 
+@pytest.mark.usefixtures("shared_fits")
 def test_rescore_and_merge(spark, odd_dir, exact_model):
     result = scoring.rescore_and_merge(spark, odd_dir).toArrow()
     expected = [
@@ -212,3 +231,17 @@ def test_run_all_stages(spark, odd_dir):
     cleaned = [row | {"cleaned_tweets": texts[row["id"]]} for row in captured]
     assert_rows(result.select(range(8)), SCORED_POST, [row for row in cleaned if all(row.values())])
     assert half_model(odd_dir).agreement(records(result)) > 0.9
+
+
+@pytest.mark.usefixtures("shared_fits")
+def test_publish_predictions(spark, odd_dir, exact_model):
+    result = scoring.publish_predictions(spark, odd_dir).toArrow()
+    added = ["raw_score", "probability", "prediction", "predicted_sentiment", "label_order"]
+    assert result.column_names[9:] == added
+    posts = brute_force.scorable_posts(odd_dir)
+    assert_rows(result.select(range(9)), schemas.CLEAN_POSTS.toDDL(), posts)
+    for row in records(result):
+        assert row["probability"] == pytest.approx((1 + math.tanh(row["raw_score"] / 2)) / 2)
+        assert row["predicted_sentiment"] == (row["raw_score"] > 0) == 1 - row["prediction"]
+        assert row["label_order"] == [1, 0]
+    assert exact_model.agreement(records(result)) > 0.95

@@ -15,12 +15,15 @@ from moodmill.jobs.incremental import IncrementalCleaner
 from moodmill.jobs.stages import StagedRun, StageNotReady
 from moodmill.operators.deliveries import scorable_statuses
 from moodmill.plans.capture_sql import CAPTURE_POSTS
+from moodmill.plans.intake_sql import READ_CAPTURE_FILES, READ_TRAINING_LINES
 from moodmill.plans.labelled_sql import PREPARE_TRAINING_SET
+from moodmill.sources import storage
 from moodmill.sources.csv_folders import read_csv
+from moodmill.sources.prediction_folders import read_predictions, write_predictions
 from moodmill.sources.tables import read_table
 from moodmill.sources.versions import Versions
 from tests import brute_force
-from tests.helpers import assert_rows, column, delivery, frame, post, records, tuples
+from tests.helpers import assert_rows, column, count_jobs, delivery, frame, post, records, tuples
 
 LATER = datetime(2018, 3, 20)
 
@@ -38,14 +41,52 @@ def test_cleaning_and_scoring_report_the_rows_read(spark, tmp_path, model):
     rows = [post(tweet='Love it,\n"great"'), post(tweet=":)"), post(user_location="")]
     posts = frame(spark, schemas.RAW_POSTS, rows)
     cleaned, scored = f"{tmp_path}/cleaned", f"{tmp_path}/scored"
-    assert cleaning.clean(posts, cleaned) == 3
-    assert scoring.score_captured(posts, model, scored) == 3
+    assert count_jobs(spark, lambda: cleaning.clean(posts, cleaned)) == (3, 1)
+    assert count_jobs(spark, lambda: scoring.score_captured(posts, model, scored)) == (3, 1)
     assert scoring.score_files(spark, cleaned, model, scored) == 2
-    [row] = records(scoring.read_predictions(spark, scored, model))
+    [row] = records(read_predictions(spark, scored))
     assert (row["tweet"], row["predicted_sentiment"]) == (rows[0]["tweet"], 1)
     assert read_csv(spark, scored, schema=None).columns == schemas.PREDICTIONS.names
 
 
+def test_predictions_and_their_label_order_are_replaced_together(spark, tmp_path, fail_once):
+    rows, folder = frame(spark, "id string, prediction double", [("007", 0.0)]), str(tmp_path)
+    for order in ((1, 0), (0, 1)):
+        write_predictions(rows, order, folder)
+        assert tuples(read_predictions(spark, folder)) == [("007", 0.0, order[0], order)]
+    fail_once(storage, "create_text")
+    with pytest.raises(InterruptedError):
+        write_predictions(rows, (1, 0), folder)
+    with pytest.raises(FileNotFoundError):
+        read_predictions(spark, folder)
+
+
+def test_tasks_share_one_labelled_file_and_lose_no_line(spark, data_dir, tmp_path, configure):
+    lines = [row["line"] or "" for row in brute_force.rows_of("training_lines", data_dir)]
+    file, out = tmp_path / "labelled.csv", f"{tmp_path}/prepared"
+    file.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    configure("spark.sql.files.maxPartitionBytes", 20_000)
+    training.prepare_files(spark, str(file), out, fraction=1)
+
+    judged = brute_force.rows_of(f"({READ_TRAINING_LINES})", data_dir)
+    prepared = read_csv(spark, out, schemas.CLEAN_TRAINING).select(schemas.RAW_TRAINING.names)
+    assert_rows(prepared, schemas.RAW_TRAINING.toDDL(), [r for r in judged if r["verdict"] == "ok"])
+    verdicts = sorted(row["verdict"] for row in judged if row["verdict"] != "ok")
+    assert column(spark.read.parquet(f"{out}-rejected"), "verdict") == verdicts
+    assert training.labelled_records(spark, str(file)).rdd.getNumPartitions() > 3
+
+
+def test_landed_files_are_cleaned_as_the_strict_reader_reads_them(spark, data_dir, tmp_path):
+    for row in brute_force.rows_of("capture_files", data_dir):
+        (tmp_path / f"{row['file_id']}.csv").write_bytes((row["content"] or "").encode())
+    sound, out = brute_force.rows_of(f"({READ_CAPTURE_FILES})", data_dir), f"{tmp_path}/cleaned"
+    assert cleaning.clean_files(spark, f"{tmp_path}/*.csv", out) == len(sound)
+    cleaned = read_csv(spark, out, schemas.CLEAN_POSTS).drop("cleaned_tweets")
+    complete = [row for row in sound if None not in row.values()]
+    assert_rows(cleaned, schemas.RAW_POSTS.toDDL(), complete)
+    assert not spark.read.parquet(f"{out}-rejected").isEmpty()
+
+
 def test_intake_holds_every_post_once_and_whole(spark, odd_dir, tmp_path):
     posts = read_table(spark, odd_dir, "raw_posts")
     stored = intake.take_in_posts(posts, str(tmp_path))
@@ -88,6 +129,17 @@ def test_redoing_a_day_touches_no_other(spark, tmp_path):
     assert untouched and files_in(tmp_path / "capture_day=2018-03-01") == untouched
 
 
+def test_a_backfill_between_dates_replaces_those_days_only(spark, tmp_path):
+    def statuses(first_id, days):
+        rows = [delivery(first_id + day, created_at=datetime(2018, 3, day)) for day in days]
+        return frame(spark, schemas.API_STATUSES, rows)
+
+    days = capture.DailyCaptures(spark, str(tmp_path))
+    days.backfill(statuses(10, [1, 2, 3, 4]))
+    days.backfill(statuses(20, [1, 2, 4, 5]), date(2018, 3, 2), date(2018, 3, 4))
+    assert column(days.read(), "id") == ["11", "14", "22"]
+
+
 def test_an_older_delivery_never_overwrites_a_newer_one(spark, tmp_path):
     archive = StatusArchive(spark, str(tmp_path))
     older, newer = delivery(1), delivery(1, text=None, author=None, received_at=LATER)
@@ -146,7 +198,7 @@ def test_a_stage_waits_for_those_it_reads_from(spark, tmp_path):
 
 def test_a_stopped_run_resumes_with_the_broken_stage(spark, odd_dir, tmp_path, fail_once):
     inputs = read_table(spark, odd_dir, "api_statuses"), read_table(spark, odd_dir, "raw_training")
-    fail_once(training, "write_csv")
+    fail_once(training, "write_counted_csv")
     with pytest.raises(InterruptedError):
         StagedRun(spark, str(tmp_path)).run(*inputs)
     # Made up for the test: what a write that was cut off leaves behind.

@@ -11,6 +11,8 @@ from moodmill.plans.searches_sql import POST_MATCHES_SEARCH
 from tests import brute_force
 from tests.helpers import assert_rows, frame, grouped, tuples
 
+pytestmark = pytest.mark.usefixtures("shared_fits")
+
 POSITIVE_SHARE = "positive_posts bigint, positive_share double"
 
 

@@ -7,12 +7,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from moodmill import schemas
-from moodmill.sources import scratch
-from moodmill.sources.csv_folders import read_csv, write_csv
-from moodmill.sources.csv_records import capture_records, good_capture_records
+from moodmill import limits, schemas
+from moodmill.sources import landed_files, scratch, storage
+from moodmill.sources.csv_folders import read_csv, write_counted_csv, write_csv
+from moodmill.sources.csv_records import capture_records, good_capture_records, training_records
 from moodmill.sources.landed_files import file_lines, whole_files
 from moodmill.sources.merge_table import MergeTable
 from moodmill.sources.search_pages import parse_fetches
@@ -23,6 +25,7 @@ from tests.helpers import (
     assert_rows,
     assert_same_table,
     column,
+    count_jobs,
     frame,
     physical_plan,
     tuples,
@@ -96,6 +99,29 @@ def test_sound_records_are_read_as_pythons_csv_module_writes_them(spark):
     assert_same_table(found, arrow_table(schemas.RAW_POSTS, posts))
 
 
+def test_a_noncharacter_is_no_line_end(spark):
+    fields = {"ab\uffffcd": "ab\uffffcd", '"""a,\uffff"""': '"a,\uffff"', "\uffff": "\uffff"}
+    content = "".join(f'1,"",{field},s,,n,sn,l\n' for field in fields)
+    posts = good_capture_records(frame(spark, "content string", [(content,)]))
+    assert tuples(posts) == [("1", None, t, "s", None, "n", "sn", "l") for t in fields.values()]
+    lines = frame(spark, "line string", [(f"4,1,t,q,u,{field}",) for field in fields])
+    assert [row[-1] for row in tuples(training_records(lines))] == list(fields.values())
+
+
+def test_a_file_too_large_for_one_row_is_refused(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landed_files, "MAX_WHOLE_FILE_BYTES", 3)
+    (tmp_path / "a.csv").write_text("1234")
+    with pytest.raises(Exception, match="too large"):
+        whole_files(spark.read, str(tmp_path)).collect()
+
+
+def test_counting_takes_no_job_and_leaves_the_session_fit_for_mllib(spark, tmp_path):
+    rows = spark.range(5, numPartitions=2)
+    assert count_jobs(spark, lambda: write_counted_csv(rows, str(tmp_path))) == (5, 1)
+    examples = rows.select(rows.id % 2, array_to_vector(F.array("id"))).toDF("label", "features")
+    assert len(LogisticRegression(maxIter=1).fit(examples).transform(examples).collect()) == 5
+
+
 def test_each_useless_fetch_gets_its_reason(spark):
     expected = [
         (None, None, "no_answer"),
@@ -104,6 +130,10 @@ def test_each_useless_fetch_gets_its_reason(spark):
         (200, "<html>", "unreadable_body"),
         (200, '{"statuses": [], "more": {', "unreadable_body"),
         (200, '{"statuses": []} x', "unreadable_body"),
+        (200, '{"statuses":[{"id":1}]},"x":1', "unreadable_body"),
+        (200, '{"errors":[]},"page":{"statuses":[{"id":2}]}', "unreadable_body"),
+        (200, '{"statuses": []},{"statuses": []}', "unreadable_body"),
+        (200, '{"statuses": []}],"x":[1', "unreadable_body"),
         (200, '{"errors": []}', "no_statuses"),
         (200, '{"statuses": null}', "no_statuses"),
         (200, '{"statuses": []}', None),
@@ -144,6 +174,31 @@ def test_merge_table_holds_every_batch_once_and_needs_no_superseded_folder(spark
     assert len(needed) == 3 and len(needed | superseded) == 7 and not needed & superseded
 
 
+def test_many_merges_keep_few_folders_and_never_list_them(spark, tmp_path, configure, monkeypatch):
+    configure(limits.GRACE_VERSIONS.key, 2)
+    batch = frame(spark, COUNTS, [(0, 1)])
+    counting_table(spark, tmp_path).merge(batch)
+    table, calls, locate = counting_table(spark, tmp_path), [], storage.locate
+    monkeypatch.setattr(storage, "child_names", None)
+    monkeypatch.setattr(storage, "locate", lambda *args: calls.append(args) or locate(*args))
+    for merges in range(2, 21):
+        before = table.read()
+        calls.clear()
+        table.merge(batch)
+        assert len(calls) <= 12 and len(list(tmp_path.glob("v*"))) <= 7
+        assert tuples(before) == [(0, merges - 1)]
+    assert (tmp_path / "v00000001").exists(), "a writer removes only its own folders"
+
+
+@pytest.mark.parametrize("pointer", ["[1]", "[", "[9]"])
+def test_the_latest_version_is_found_despite_a_stale_or_damaged_pointer(spark, tmp_path, pointer):
+    versions = Versions(spark, str(tmp_path))
+    for number in (1, 2, 3):
+        versions.commit(number)
+    storage.overwrite_text(spark, f"{tmp_path}/_LATEST", pointer)
+    assert versions.latest() == 3
+
+
 def test_a_stopped_merge_leaves_the_table_as_it_was(spark, tmp_path, fail_once):
     batch = frame(spark, COUNTS, [(0, 1)])
     fail_once(Versions, "commit", call=2)

@@ -138,7 +138,8 @@ def test_lenient_reader_equals_the_standard_parser_on_whole_pages(spark, data_di
     ]
     schema = "dataset string, id string, plain_text string"
     assert_rows(parsed.where("dataset = 'pages'"), schema, expected)
-    assert parsed.count() == len(expected) + len(brute_force.rows_of("raw_posts", data_dir))
+    others = sum(len(brute_force.rows_of(name, data_dir)) for name in ("broken_pages", "raw_posts"))
+    assert len(parsed.collect()) == len(expected) + others
 
 
 def test_every_entity_is_decoded_once(spark):
