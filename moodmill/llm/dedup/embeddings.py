@@ -77,7 +77,7 @@ def near_duplicate_vectors(
         found = settle(_search(_tiles(placed, layout.cell_rows, interim), min_cosine, layout))
 
     neighbours = found.groupBy("node").agg(F.sum("links").alias("links"))
-    components = smallest_reachable(found.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    components = smallest_reachable(found.select("node", "root").toDF("a", "b"))
     groups = (
         distinct.join(neighbours, "node", "left")
         .join(components, "node", "left")
@@ -134,7 +134,8 @@ def _with_cells(distinct: DataFrame, min_cosine: float, layout: JoinLayout) -> D
         owners, cells = map(np.concatenate, zip(*found, strict=True))
         order = np.argsort(owners, kind="stable")
         offsets = np.searchsorted(owners[order], np.arange(len(alike) + 1)).astype(np.int32)
-        return *alike.columns, *(pa.ListArray.from_arrays(offsets, v[order]) for v in (blocks, cells))
+        lists = (pa.ListArray.from_arrays(offsets, values[order]) for values in (blocks, cells))
+        return *alike.columns, *lists
 
     def work(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -165,7 +166,7 @@ def _tiles(placed: DataFrame, cell_rows: int, interim: Interim) -> DataFrame:
 
 
 def _search(tiles: DataFrame, min_cosine: float, layout: JoinLayout) -> DataFrame:
-    """Per tile and linked `node`: the copies that it `links` with there, and a `root` it reaches."""
+    """Per tile and linked `node`: its number of `links` there, and a `root` that it reaches."""
 
     def search(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         _, dims, block, axes, cell, low, high = (value.as_py() for value in key)

@@ -71,7 +71,8 @@ class AttentionNetwork(NamedTuple):
         encodings = np.tanh(bags.features @ self.encoder + self.encoder_bias)
         contents, gates = np.tanh(encodings @ self.content), sigmoid(encodings @ self.gate)
         relevance = (contents * gates) @ self.relevance
-        attention = np.exp(relevance - np.repeat(np.maximum.reduceat(relevance, firsts), bags.sizes))
+        peaks = np.maximum.reduceat(relevance, firsts)
+        attention = np.exp(relevance - np.repeat(peaks, bags.sizes))
         attention /= np.repeat(np.add.reduceat(attention, firsts), bags.sizes)
         pooled = np.add.reduceat(attention[:, None] * encodings, firsts)
         scores = sigmoid(pooled @ self.classifier + self.bias)
@@ -79,8 +80,8 @@ class AttentionNetwork(NamedTuple):
 
     def gradient(self, bags: Bags, labels: np.ndarray) -> "AttentionNetwork":
         """The gradient of the mean log loss."""
-        features = bags.features.astype(np.float64)
-        encodings, contents, gates, attention, pooled, scores = self.forward(Bags(features, bags.sizes))
+        bags = Bags(bags.features.astype(np.float64), bags.sizes)
+        encodings, contents, gates, attention, pooled, scores = self.forward(bags)
         errors = (scores - labels) / len(labels)
         weighted = attention * np.repeat(errors, bags.sizes)
         lead = encodings @ self.classifier - np.repeat(pooled @ self.classifier, bags.sizes)
@@ -88,11 +89,10 @@ class AttentionNetwork(NamedTuple):
         by_product = np.outer(by_relevance, self.relevance)
         by_content = by_product * gates * (1 - contents**2)
         by_gate = by_product * contents * gates * (1 - gates)
-        by_encoding = (1 - encodings**2) * (
-            np.outer(weighted, self.classifier) + by_content @ self.content.T + by_gate @ self.gate.T
-        )
+        through_attention = by_content @ self.content.T + by_gate @ self.gate.T
+        by_encoding = (1 - encodings**2) * (np.outer(weighted, self.classifier) + through_attention)
         return AttentionNetwork(
-            encoder=features.T @ by_encoding,
+            encoder=bags.features.T @ by_encoding,
             encoder_bias=by_encoding.sum(axis=0),
             content=encodings.T @ by_content,
             gate=encodings.T @ by_gate,

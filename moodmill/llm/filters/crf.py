@@ -1,5 +1,6 @@
 """A linear-chain conditional random field over hashed token features, with begin/inside tags."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -44,8 +45,8 @@ class ChainField(NamedTuple):
                 part -= _RATE * slope / np.sqrt(square)
         return cls(*(np.rint(part * _UNIT).astype(np.int32) for part in weights))
 
-    def decode(self, features, outside: np.ndarray) -> np.ndarray:
-        """The best tags, given one array per kind of feature and the tokens that are surely outside."""
+    def decode(self, features: Iterable[np.ndarray], outside: np.ndarray) -> np.ndarray:
+        """The best tags for one array per kind of feature, with some tokens fixed as `outside`."""
         scores = np.zeros((len(outside), len(_TAGS)), np.int32)
         for values in features:
             scores += self.emissions.take(values, axis=0)

@@ -188,7 +188,8 @@ def _alignments(hits: DataFrame) -> DataFrame:
         F.lower(F.col("values")[offset]).alias("new"),
     )
     shift = (F.col("start") - F.col("item_start")).alias("shift")
-    aligned = tokens.groupBy("doc_id", "version", "item_id", "item_version", "item_tokens", shift).agg(
+    keys = "doc_id", "version", "item_id", "item_version", "item_tokens", shift
+    aligned = tokens.groupBy(*keys).agg(
         F.size(F.collect_set(position)).alias("matched_tokens"),
         F.size(F.collect_set(F.when(F.col("verbatim"), position))).alias("verbatim_tokens"),
         F.min("start").alias("first_token"),

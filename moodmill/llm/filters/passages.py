@@ -26,7 +26,8 @@ class Bags(NamedTuple):
     def take(self, documents: np.ndarray) -> "Bags":
         """The bags of some of the documents."""
         sizes = self.sizes[documents]
-        return Bags(self.features[arrays.ranges(arrays.offsets_of(self.sizes)[documents], sizes)], sizes)
+        passages = arrays.ranges(arrays.offsets_of(self.sizes)[documents], sizes)
+        return Bags(self.features[passages], sizes)
 
 
 def passage_bags(texts: Texts) -> Bags:
@@ -70,5 +71,6 @@ def passage_bags(texts: Texts) -> Bags:
 
 def _has_twin(hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """Which hashes occur more than once in their group."""
-    _, kinds, uses = np.unique(hashes + groups.astype(np.uint64), return_inverse=True, return_counts=True)
+    keys = hashes + groups.astype(np.uint64)
+    _, kinds, uses = np.unique(keys, return_inverse=True, return_counts=True)
     return uses[kinds] > 1

@@ -46,7 +46,8 @@ def fit_quality(
     encoded = sample.withColumns(per_text(sample, _encode, "size long, bag binary", F.col("text")))
 
     with Interim() as interim:
-        one_each = encoded.groupBy("doc_id").agg(F.max(F.struct("label", "size", "bag")).alias("row"))
+        greatest = F.max(F.struct("label", "size", "bag")).alias("row")
+        one_each = encoded.groupBy("doc_id").agg(greatest)
         stored = interim.settle(one_each.select("doc_id", "row.*"))
         fitting, room = [], max_passages
         for doc_id, size in stored.orderBy(*order).select("doc_id", "size").take(max_documents):

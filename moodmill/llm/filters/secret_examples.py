@@ -15,10 +15,13 @@ _ALNUM = string.ascii_letters + string.digits
 _URL_SAFE = _ALNUM + "-_"
 
 # How services mark their keys, and names under which secrets and ordinary settings are stored.
-_KEY_PREFIXES = "ghp_ gho_ github_pat_ glpat- sk- sk_live_ rk_live_ AIza hf_ npm_ pypi- SG. ya29.".split()
+_KEY_PREFIXES = """
+    ghp_ gho_ github_pat_ glpat- sk- sk_live_ rk_live_ AIza hf_ npm_ pypi- SG. ya29.
+""".split()
 _SECRET_NAMES = """
-    password passwd pwd pass passphrase db_password secret client_secret secret_key secret_access_key
-    token access_token auth_token api_key apikey api-key private_key access_key credentials auth
+    password passwd pwd pass passphrase db_password secret client_secret secret_key
+    secret_access_key token access_token auth_token api_key apikey api-key private_key access_key
+    credentials auth
 """.split()
 _PLAIN_NAMES = """
     name user username host port url path id request_id version timeout region email title mode
@@ -30,7 +33,16 @@ _WORDS = """
     reset required expired change example local service client manager handler summer dragon blue
 """.split()
 
-_SETTINGS = ['{} = "{}"', "{} = '{}'", "{}={}", "{} = {}", "{}: {}", '"{}": "{}",', "export {}={}", "--{} {}"]
+_SETTINGS = [
+    '{} = "{}"',
+    "{} = '{}'",
+    "{}={}",
+    "{} = {}",
+    "{}: {}",
+    '"{}": "{}",',
+    "export {}={}",
+    "--{} {}",
+]
 _KEY_PLACES = ["{}", "{}", "{}.", "{},", '"{}"', "({})", "Authorization: Bearer {}", "key {}"]
 _PASSWORD_PLACES = [
     "the password is {}",
@@ -78,7 +90,8 @@ class _Maker(random.Random):
     """Makes snippets: the text before a secret, the secret (or nothing), and the text after it."""
 
     def settings_file(self) -> Example:
-        lines = [self._leak() if self.random() < 0.3 else self._decoy() for _ in range(self.randint(1, 14))]
+        makers = self.choices([self._leak, self._decoy], [3, 7], k=self.randint(1, 14))
+        lines = [make() for make in makers]
         extension = self.choice(["env", "yaml", "json", "ini", "py", "sh"])
         return _joined(lines, "\n", self.choice([None, f"settings.{extension}"]))
 
@@ -105,10 +118,11 @@ class _Maker(random.Random):
     def _leak(self) -> tuple[str, str, str]:
         if self.random() < 0.03:
             body = "\n".join(self._base64(48) for _ in range(self.randint(1, 4)))
-            kind = self.choice(["", "RSA ", "EC ", "OPENSSH "])
-            return f"-----BEGIN {kind}PRIVATE KEY-----\n", body, f"\n-----END {kind}PRIVATE KEY-----"
+            kind = self.choice(["", "RSA ", "EC ", "OPENSSH "]) + "PRIVATE KEY"
+            return f"-----BEGIN {kind}-----\n", body, f"\n-----END {kind}-----"
         is_key = self.random() < 0.65
-        secret, places = (self._key(), _KEY_PLACES) if is_key else (self._password(), _PASSWORD_PLACES)
+        secret = self._key() if is_key else self._password()
+        places = _KEY_PLACES if is_key else _PASSWORD_PLACES
         place = self.choice(places) if self.random() < 0.5 else self._setting(_SECRET_NAMES, "{}")
         before, after = place.split("{}")
         return before, secret, after
@@ -133,7 +147,7 @@ class _Maker(random.Random):
             lambda: self.choice(_KEY_PREFIXES) + self._drawn(_URL_SAFE, size),
             lambda: self._drawn(_ALNUM, size),
             lambda: self._base64(size),
-            lambda: self.choice(["AKIA", "ASIA"]) + self._drawn(string.ascii_uppercase + "234567", 16),
+            lambda: self.choice(["AKIA", "ASIA"]) + base64.b32encode(self.randbytes(10)).decode(),
             lambda: f"xoxb-{self._digits(11)}-{self._digits(12)}-{self._drawn(_ALNUM, 24)}",
             lambda: "eyJ{}.eyJ{}.{}".format(*(self._drawn(_URL_SAFE, n) for n in (33, size, 43))),
         ]

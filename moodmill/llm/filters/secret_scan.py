@@ -23,7 +23,10 @@ TAGGED = "tagged"
 
 # Per kind: a pattern whose group is the secret, and the least length of that group.
 PATTERNS = {
-    "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    "assign": (
+        r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        6,
+    ),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
@@ -73,7 +76,8 @@ def fit_tagger_to_corpus(
     start = F.pmod(draw, F.greatest(F.length(text) - _BACKGROUND_CHARS, F.lit(1))) + 1
     texts = docs.select(whole_text(text_col).alias("text")).withColumn("draw", draw)
     chosen = texts.select("draw").distinct().orderBy("draw").limit(max_documents)
-    excerpts = texts.join(F.broadcast(chosen), "draw").select(F.substring(text, start, _BACKGROUND_CHARS))
+    excerpt = F.substring(text, start, _BACKGROUND_CHARS)
+    excerpts = texts.join(F.broadcast(chosen), "draw").select(excerpt)
     backgrounds = sorted(excerpt for (excerpt,) in excerpts.distinct().collect())
     return fit_tagger(list(planted_examples(backgrounds, examples, seed)))
 
@@ -104,10 +108,13 @@ def scan_secrets(
     return docs.withColumns({**found, "masked": F.coalesce(found["masked"], text_col)})
 
 
-def find_secrets(tagger: ChainField, texts: pa.Array, file_names: Sequence[str | None]) -> list[list[Span]]:
+def find_secrets(
+    tagger: ChainField, texts: pa.Array, file_names: Sequence[str | None]
+) -> list[list[Span]]:
     """The spans of each text, as `scan_secrets` defines them."""
     # Arrow's automaton is much quicker than Python's matcher at ruling a text out.
-    suspects = pc.match_substring_regex(texts, "|".join(pattern for pattern, _ in PATTERNS.values()))
+    any_pattern = "|".join(pattern for pattern, _ in PATTERNS.values())
+    suspects = pc.match_substring_regex(texts, any_pattern)
     pairs = zip(texts, suspects.to_pylist(), strict=True)
     spans = [_pattern_spans(text.as_py()) if suspect else [] for text, suspect in pairs]
     covered = [_merged(span[1:] for span in found) for found in spans]
@@ -117,7 +124,8 @@ def find_secrets(tagger: ChainField, texts: pa.Array, file_names: Sequence[str |
     continues = (tags == INSIDE) & (np.roll(tags, 1) != OUTSIDE)
     firsts = np.flatnonzero((tags != OUTSIDE) & ~continues)
     lasts = np.flatnonzero((tags != OUTSIDE) & ~np.roll(continues, -1))
-    for row, start, end in np.column_stack((tokens.owners[firsts], *tokens.code_points(firsts, lasts))).tolist():
+    tagged = np.column_stack((tokens.owners[firsts], *tokens.code_points(firsts, lasts)))
+    for row, start, end in tagged.tolist():
         earlier = bisect_right(covered[row], start, key=lambda span: span[0])
         is_new = not earlier or covered[row][earlier - 1][1] < end
         if is_new and end - start >= _SHORTEST_TAGGED:

@@ -26,6 +26,7 @@ _WORD = _LOWER | _UPPER | _DIGIT | _FOREIGN
 
 # Steps in which lengths, and changes between lower case, upper case and digits, are told apart.
 _STEPS = np.searchsorted([0, 1, 2, 3, 5, 7, 11, 15, 19, 27, 39], np.arange(41))
+_DENSITY_STEPS = 12
 
 
 def _byte_classes() -> np.ndarray:
@@ -69,7 +70,8 @@ class Tokens:
 
     def code_points(self, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where runs of tokens start and end in their texts, counted in characters."""
-        places = np.stack((self._text_starts[self.owners[firsts]], self._starts[firsts], self._stops[lasts]))
+        text_starts = self._text_starts[self.owners[firsts]]
+        places = np.stack((text_starts, self._starts[firsts], self._stops[lasts]))
         origins, starts, stops = places - np.searchsorted(self._continuations, places)
         return starts - origins, stops - origins
 
@@ -90,13 +92,15 @@ class Tokens:
 
         def shapes(kinds: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
             mixed = _STEPS.take(changes[right - 1] - changes[left], mode="clip")
-            return (kinds << 8 | _STEPS.take(right - left, mode="clip") << 4 | mixed).astype(np.int32)
+            length = _STEPS.take(right - left, mode="clip")
+            return (kinds << 8 | length << 4 | mixed).astype(np.int32)
 
         shape = np.where(is_word, shapes(held, starts, stops), -first_bytes)
         attached = starts == np.roll(stops, 1)
         outline = np.where(is_word, held, -first_bytes) * 4 + attached * 2 + np.roll(attached, -1)
         outline[self.is_border] = 0
-        yield from (shape, outline, np.roll(shape, 1) * 2 + attached, np.roll(shape, -1) * 4 + outline % 4)
+        yield from (shape, outline)
+        yield from (np.roll(shape, side) * 4 + outline % 4 for side in (1, -1))
 
         separates = held & _SEPARATOR > 0
         opens = ~attached | separates | np.roll(separates, 1)
@@ -113,6 +117,7 @@ class Tokens:
 
         # What kind of file it is shows in its extension and in how much of it is syntax.
         syntax = np.bincount(self.owners, separates & ~self.is_border)
-        density = (12 * syntax // np.maximum(np.bincount(self.owners, ~self.is_border), 1)).astype(int)
+        sizes = np.bincount(self.owners, ~self.is_border)
+        density = (_DENSITY_STEPS * syntax // np.maximum(sizes, 1)).astype(int)
         yield density[self.owners] << 8 | held
         yield self._file_types[self.owners] + held

@@ -23,7 +23,9 @@ class BoostedTrees(NamedTuple):
     leaves: np.ndarray
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray, trees: int, depth: int) -> "BoostedTrees":
+    def fit(
+        cls, features: np.ndarray, labels: np.ndarray, trees: int, depth: int
+    ) -> "BoostedTrees":
         """Newton boosting of the log loss on histograms.
 
         A tree's splits are chosen on a draw that favours badly fitted rows, weighted to make up
@@ -32,10 +34,9 @@ class BoostedTrees(NamedTuple):
         chance = np.random.default_rng(0)
         some = features[chance.integers(len(features), size=_ROWS_PER_TREE)]
         edges = np.quantile(some, np.linspace(0, 1, _BINS)[:-1], axis=0, method="lower").T
-        binned = np.stack(
-            [np.searchsorted(*pair).astype(np.uint8) for pair in zip(edges, features.T, strict=True)],
-            axis=1,
-        )
+        binned = np.empty(features.shape, np.uint8)
+        for column, bounds in enumerate(edges):
+            binned[:, column] = np.searchsorted(bounds, features[:, column])
         log_odds, grown = np.zeros(len(labels)), []
         for _ in range(trees):
             chances = sigmoid(log_odds)
@@ -46,7 +47,7 @@ class BoostedTrees(NamedTuple):
             columns, bins = _splits(binned[drawn], *weighted, depth)
             thresholds = edges[columns, bins]
             reached = _leaves_reached(features, columns, thresholds)
-            slope, curvature = (np.bincount(reached, values, 2**depth) for values in (slopes, curvatures))
+            slope, curvature = (np.bincount(reached, v, 2**depth) for v in (slopes, curvatures))
             leaves = -_RATE * slope / (curvature + _PENALTY)
             log_odds += leaves[reached]
             grown.append((columns, thresholds, leaves))
@@ -60,7 +61,9 @@ class BoostedTrees(NamedTuple):
         return total
 
 
-def _leaves_reached(features: np.ndarray, columns: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+def _leaves_reached(
+    features: np.ndarray, columns: np.ndarray, thresholds: np.ndarray
+) -> np.ndarray:
     rows = np.arange(len(features)) * features.shape[1]
     nodes = np.ones(len(features), np.int64)
     for _ in range(len(columns).bit_length() - 1):
@@ -79,13 +82,11 @@ def _splits(
     nodes = np.ones(rows, np.int64)
     for first in 2 ** np.arange(depth):
         places = (cells + ((nodes - first) * width * _BINS)[:, None]).ravel()
-        slope, curvature = (
-            np.bincount(places, values, first * width * _BINS).reshape(first, width, _BINS).cumsum(axis=2)
-            for values in spread
-        )
+        sums = (np.bincount(places, values, first * width * _BINS) for values in spread)
+        slope, curvature = (each.reshape(first, width, _BINS).cumsum(axis=2) for each in sums)
         gains = slope**2 / (curvature + _PENALTY)
         gains += (slope[:, :, -1:] - slope) ** 2 / (curvature[:, :, -1:] - curvature + _PENALTY)
-        level = slice(first, 2 * first)
-        columns[level], bins[level] = divmod(gains[:, :, :-1].reshape(first, -1).argmax(axis=1), _BINS - 1)
+        level, best = slice(first, 2 * first), gains[:, :, :-1].reshape(first, -1).argmax(axis=1)
+        columns[level], bins[level] = divmod(best, _BINS - 1)
         nodes = 2 * nodes + (binned[np.arange(rows), columns[nodes]] > bins[nodes])
     return columns, bins

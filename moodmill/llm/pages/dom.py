@@ -6,6 +6,7 @@ from collections import Counter
 from collections.abc import Iterable
 from enum import IntFlag, auto
 from functools import lru_cache
+from itertools import batched
 from typing import NamedTuple
 
 
@@ -26,16 +27,16 @@ class Cue(IntFlag):
 
 # Tag names, and common words in class, id and role attributes.
 CUE_WORDS = {
-    Cue.CONTENT: "article main content post entry story body text prose".split(),
-    Cue.HEADER: "header masthead head top topbar logo brand".split(),
-    Cue.FOOTER: "footer foot bottom copyright contentinfo colophon legal byline meta".split(),
-    Cue.MENU: "nav navbar navigation menu breadcrumb breadcrumbs pagination pager tags toolbar".split(),
-    Cue.SIDE: "aside sidebar side rail widget complementary related recommended share social".split(),
-    Cue.NOTICE: "dialog notice cookie cookies consent gdpr alert popup modal overlay paywall".split(),
-    Cue.ADVERT: "ad ads advert adverts advertisement adsbygoogle banner promo sponsor sponsored".split(),
-    Cue.FORM: "form button select label newsletter subscribe signup login search".split(),
-    Cue.COMMENT: "comment comments reply replies respond responses discussion disqus thread".split(),
-    Cue.HIDDEN: "hidden template svg canvas audio video object".split(),
+    Cue.CONTENT: "article main content post entry story body text prose",
+    Cue.HEADER: "header masthead head top topbar logo brand",
+    Cue.FOOTER: "footer foot bottom copyright contentinfo colophon legal byline meta",
+    Cue.MENU: "nav navbar navigation menu breadcrumb breadcrumbs pagination pager tags toolbar",
+    Cue.SIDE: "aside sidebar side rail widget complementary related recommended share social",
+    Cue.NOTICE: "dialog notice cookie cookies consent gdpr alert popup modal overlay paywall",
+    Cue.ADVERT: "ad ads advert adverts advertisement advertising banner promo sponsor sponsored",
+    Cue.FORM: "form button select label newsletter subscribe signup login search",
+    Cue.COMMENT: "comment comments reply replies respond responses discussion feedback thread",
+    Cue.HIDDEN: "hidden template svg canvas audio video object",
 }
 
 TEXT = "#text"
@@ -70,7 +71,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_CUE_OF = {word: cue.value for cue, words in CUE_WORDS.items() for word in words}
+_CUE_OF = {word: cue.value for cue, words in CUE_WORDS.items() for word in words.split()}
 
 
 class Node(NamedTuple):
@@ -91,9 +92,9 @@ def parse(page: str) -> list[Node]:
     cue. Elements that are never closed end with their parent, and stray end tags are ignored.
     """
     tree = _Builder()
-    parts = _MARKUP.split(page.removeprefix("﻿"))
+    parts = _MARKUP.split(page.removeprefix("\ufeff"))
     tree.add_text(parts[0])
-    for closing, name, attributes, text in zip(*(parts[first::5] for first in range(2, 6)), strict=True):
+    for _, closing, name, attributes, text in batched(parts[1:], _MARKUP.groups + 1):
         if name and closing:
             tree.close(name.lower())
         elif name:
@@ -109,7 +110,8 @@ def blocks(nodes: Iterable[Node]) -> dict[int, str]:
     for node in nodes:
         if node.text:
             parts.setdefault(node.block, []).append(node.text)
-    return {block: text for block, runs in parts.items() if (text := " ".join("".join(runs).split()))}
+    words = {block: "".join(runs).split() for block, runs in parts.items()}
+    return {block: " ".join(found) for block, found in words.items() if found}
 
 
 class _Builder:
@@ -126,7 +128,8 @@ class _Builder:
         text = html.unescape(text)
         if self._filled_block == self._block or text.strip():
             self._filled_block = self._block
-            self.nodes.append(Node(self._open[-1], TEXT, 0, text, self._link_depth > 0, self._block))
+            in_link = self._link_depth > 0
+            self.nodes.append(Node(self._open[-1], TEXT, 0, text, in_link, self._block))
 
     def open(self, tag: str, attributes: str) -> None:
         if tag == "br":

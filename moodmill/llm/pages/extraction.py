@@ -40,8 +40,8 @@ def fit_extractor(
     """
 
     def work(pages: pa.Array, texts: pa.Array) -> Columns:
-        found = [_examples([pair]) for pair in zip(pages.to_pylist(), texts.to_pylist(), strict=True)]
-        return [[np.column_stack(example).tolist() for example in found]]
+        pairs = zip(pages.to_pylist(), texts.to_pylist(), strict=True)
+        return [[np.column_stack(_examples([pair])).tolist() for pair in pairs]]
 
     inputs = whole_text(html_col), whole_text(text_col)
     nodes = per_text(labelled, work, "nodes array<array<float>>", *inputs)["nodes"]
@@ -67,7 +67,8 @@ def extract_main_text(pages: DataFrame, trees: BoostedTrees, html_col: str = "ht
         texts = main_texts(trees, html.to_pylist())
         return texts, list(map(len, texts))
 
-    return pages.withColumns(per_text(pages, work, "text string, n_chars long", whole_text(html_col)))
+    found = per_text(pages, work, "text string, n_chars long", whole_text(html_col))
+    return pages.withColumns(found)
 
 
 def main_texts(trees: BoostedTrees, pages: Iterable[str]) -> list[str]:

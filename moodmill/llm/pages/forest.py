@@ -50,7 +50,8 @@ class Forest:
     def features(self) -> np.ndarray:
         """A row of numbers for each node that `has_text`."""
         kinds = self._density(), self._attributes(), self._position(), self._siblings()
-        return np.stack([column[self.has_text] for column in chain(*kinds)], axis=1, dtype=np.float32)
+        columns = [column[self.has_text] for column in chain(*kinds)]
+        return np.stack(columns, axis=1, dtype=np.float32)
 
     def holding(self, marked: np.ndarray) -> np.ndarray:
         """Which nodes are marked or have a marked descendant."""
@@ -73,7 +74,8 @@ class Forest:
                     best_child[parent] = node
         chosen = [True] * len(above)
         for node, parent in enumerate(above):
-            chosen[node] = chosen[parent] and (gains.get(node, 1) > 0 or best_child.get(parent) == node)
+            is_worthwhile = gains.get(node, 1) > 0 or best_child.get(parent) == node
+            chosen[node] = chosen[parent] and is_worthwhile
         return np.array(chosen)
 
     def _density(self) -> Iterator[np.ndarray]:
@@ -135,7 +137,8 @@ class Forest:
         following[children] = np.roll(chars[children], -1) * (later[children] > 0)
         kinds = parents[children] * (len(_TAG_GROUPS) + 1) + self._groups[children]
         alike[children] = np.bincount(kinds)[kinds]
-        for column in (families, ranks, later, previous, following, alike, _share(chars, chars[parents])):
+        share = _share(chars, chars[parents])
+        for column in (families, ranks, later, previous, following, alike, share):
             yield from (column, column[parents])
 
     def _beside_article(self, cued: np.ndarray) -> np.ndarray:

@@ -157,7 +157,7 @@ class _Layout:
             tag = self._chance.choice(_SEMANTIC_TAGS[cue])
             return f"<{tag}>{content}</{tag}>"
         name = self._chance.choice(["{}"] * 5 + ["site-{}", "post-{}", "{}-content"])
-        return f'<div class="{name.format(self._chance.choice(CUE_WORDS[cue]))}">{content}</div>'
+        return f'<div class="{name.format(self._chance.choice(CUE_WORDS[cue].split()))}">{content}</div>'
 
     def _wrapped(self, content: str) -> str:
         if self._sometimes(0.6):

@@ -6,7 +6,7 @@ those which came out whole counts as one, and only the other pre-tokens are merg
 """
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from pathlib import Path
 
@@ -38,7 +38,8 @@ class TokenCounter:
         model = tokenizer.model
         if not isinstance(model, BPE) or model.dropout or tokenizer.pre_tokenizer is None:
             raise ValueError(f"{path} is not a BPE tokenizer with pre-tokens and without dropout")
-        strings = {token.removesuffix(model.end_of_word_suffix or "") for token in tokenizer.get_vocab()}
+        word_end = model.end_of_word_suffix or ""
+        strings = {token.removesuffix(word_end) for token in tokenizer.get_vocab()}
         return cls(definition, frozenset(s for s in strings if len(model.tokenize(s)) == 1))
 
     def count(self, text: bytes) -> int:
@@ -60,7 +61,8 @@ class _Counts(dict[bytes, int]):
         tokenizer.no_padding()
         self._tokenizer, self._whole = tokenizer, whole
         self._normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
-        self._split, self._merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._merge = tokenizer.model.tokenize
         self._specials = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         # If white space only separates pre-tokens, a word counts the same wherever it stands.
         spaced = self._pre_tokens(self._normalize(" a\t\n\v\f\r b "))
@@ -96,7 +98,7 @@ def count_tokens(
     string in a text is one token. Repeated rows all stay, no rows give no rows, and columns that
     bear the new names are replaced. Nothing is shuffled; the vocabulary bounds the broadcast.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(TokenCounter(counter.definition, counter.whole))
+    shared = docs.sparkSession.sparkContext.broadcast(replace(counter))
 
     def work(texts: pa.Array) -> Columns:
         return [list(map(shared.value.count, texts.to_pylist()))]

@@ -46,7 +46,8 @@ def encode_pieces(
         for batch in sliced(batches, "text"):
             texts = batch["text"].cast(pa.large_binary())
             ids = sample_ids(shared.value, Texts.of(texts), batch["key"].to_numpy(), alpha)
-            yield batch["doc_id"], ids, ids.value_lengths(), pc.equal(shared.value.decode(ids), texts)
+            restored = pc.equal(shared.value.decode(ids), texts)
+            yield batch["doc_id"], ids, ids.value_lengths(), restored
 
     key = F.xxhash64(F.lit(seed).cast("long"), F.col("doc_id").cast("string"))
     rows = keyed_texts(docs, id_col, text_col).withColumn("key", key)
@@ -94,10 +95,11 @@ def sample_ids(model: PieceModel, texts: Texts, keys: np.ndarray, alpha: float)
     for part in arrays.bounded_groups(cuts, _LATTICE_BYTES):
         words, start = all_words[part].dictionary_encode(), cuts[part.start]
         lattice = Lattice(Texts.of(words.dictionary), model, alpha)
-        drawn = lattice.sample_backward(words.indices.to_numpy(), cuts[1:][part] - start, seeds[part])
-        chosen[start : cuts[part.stop]] = drawn
+        uses, ends = words.indices.to_numpy(), cuts[1:][part] - start
+        chosen[start : cuts[part.stop]] = lattice.sample_backward(uses, ends, seeds[part])
     ends = np.flatnonzero(chosen >= 0)
-    return pa.ListArray.from_arrays(np.searchsorted(ends, texts.offsets).astype(np.int32), chosen[ends])
+    bounds = np.searchsorted(ends, texts.offsets).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, chosen[ends])
 
 
 def _prefixed(texts: Texts, prefix: str) -> Texts:

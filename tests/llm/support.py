@@ -16,10 +16,10 @@ ODD_TEXTS = [
     "\t\n\r\x0b\x0c",
     "one",
     "two words",
-    "\x00nul\x00 ﻿mark ￿",
-    "no break space\u0085here\x1c",
-    "İSTANBUL ΟΔΟΣ STRAẞE é K",
-    "😀👩‍👩‍👧 漢字かな交じり文",
+    "\x00nul\x00 \ufeffmark \uffff",
+    "no\u00a0break\u2003space\u0085here\x1c",
+    "İSTANBUL ΟΔΟΣ STRAẞE e\u0301 \u212a",
+    "😀👩\u200d👩\u200d👧 漢字かな交じり文",
     "a" * 700,
     "ab " * 400,
     "漢" * 300,

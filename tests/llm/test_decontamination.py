@@ -10,7 +10,9 @@ from moodmill.llm.tables import read_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
 # The questions are made up for these tests.
-RIDE = "{a} rides {x} {unit} with {b}, then {a} rides {y} {unit} more. How far beyond {x} did {a} get?"
+RIDE = (
+    "{a} rides {x} {unit} with {b}, then {a} rides {y} {unit} more. How far beyond {x} did {a} get?"
+)
 ORIGINAL = RIDE.format(a="Alice", b="Bob", x=12, y=5, unit="km")
 SHORT = "what colour is a ripe lemon"
 SUMS = "Add 1, 2, 3, 5, 8, 13, 21, 34, 55, 89, 144, 233 and 377."
@@ -74,8 +76,10 @@ def test_every_document_is_flagged_once_even_a_very_long_one(spark, benchmark):
 def test_the_query_finds_the_items_that_documents_contain_without_python(spark, data_dir):
     result = queries.benchmark_decontamination(spark, data_dir)
     plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not any(word in plan for word in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
-    items = [(key, text.upper()) for key, text in read_table(spark, data_dir, "benchmark").collect()]
+    for word in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"):
+        assert word not in plan
+    benchmark = read_table(spark, data_dir, "benchmark").collect()
+    items = [(key, text.upper()) for key, text in benchmark]
     expected = {
         row.doc_id: [key for key, item in sorted(items) if item in row.text.upper()]
         for row in read_table(spark, data_dir, "documents").collect()

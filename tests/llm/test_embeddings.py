@@ -46,7 +46,8 @@ def rows():
     made += [([value * scale for value in first], 0) for scale in (1e200, 1e-200, -1.0)]
     spoilt = [[bad, *first[1:]] for bad in (None, math.nan, math.inf)]
     made += [(vector, 0) for vector in [None, [], [0.0] * 12, *spoilt] * 2]
-    return [(int(key) - 99, *row) for key, row in zip(chance.permutation(len(made)), made, strict=True)]
+    keys = (chance.permutation(len(made)) - 99).tolist()
+    return [(key, *row) for key, row in zip(keys, made, strict=True)]
 
 
 @pytest.mark.parametrize("layout", [JoinLayout(), JoinLayout(block_dims=4, cell_rows=50)])

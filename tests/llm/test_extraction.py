@@ -10,7 +10,12 @@ import pytest
 
 from moodmill.llm import queries
 from moodmill.llm.pages import dom
-from moodmill.llm.pages.extraction import extract_main_text, fit_extractor, general_extractor, main_texts
+from moodmill.llm.pages.extraction import (
+    extract_main_text,
+    fit_extractor,
+    general_extractor,
+    main_texts,
+)
 from moodmill.llm.pages.forest import Forest
 from moodmill.llm.pages.layouts import generated_pages
 from moodmill.llm.tables import read_table
@@ -25,10 +30,12 @@ PAGES = {
         <div role=dialog>We use cookies. <button>OK</button></div><main><article>
         <header><h1>Title</h1></header><p>{A}<div class="ad-slot">Buy this, now.</div><p>{B}
         <footer>Filed under news</footer></article><section id=comments><h2>Comments</h2>
-        <article><p>{C} {C} {C}</article></section></main><aside><p>{C}</aside><footer>© Us</footer>""",
-    "class names": f"""<div id="topMenu">{LINKS}</div><div class="wrap"><div class="sidebar"><p>{C}</div>
-        <div class="story-body"><h1>Title</h1><div>{A}</div><form><p>Join us<input></form><div>{B}</div>
-        </div><div class="comment-list"><div><b>Al</b><p>{C}</div></div></div><div id=footer>{C}</div>""",
+        <article><p>{C} {C} {C}</article></section></main><aside><p>{C}</aside>
+        <footer>© Us</footer>""",
+    "class names": f"""<div id="topMenu">{LINKS}</div><div class="wrap">
+        <div class="sidebar"><p>{C}</div><div class="story-body"><h1>Title</h1><div>{A}</div>
+        <form><p>Join us<input></form><div>{B}</div></div>
+        <div class="comment-list"><div><b>Al</b><p>{C}</div></div></div><div id=footer>{C}</div>""",
     "no names": f"""<div class=x1>{LINKS}</div><div class=x2><h1>Title</h1><p>{A}<p>{B}</div>
         <div class=x3><h3>More</h3>{LINKS}</div><div class=x4>All rights reserved.</div>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>Title</h1><p>{A}<p style="display: none">{C}<p>{B}
@@ -59,7 +66,8 @@ def test_decoding_finds_the_best_choice_without_contradictions():
         wanted = {parent for parent, chosen in zip(parents, choice, strict=True) if chosen}
         return all(choice[parent] == (parent in wanted) for parent in parents[1:])
 
-    choices = np.array([*filter(is_consistent, itertools.product([False, True], repeat=len(nodes)))])
+    every_choice = itertools.product([False, True], repeat=len(nodes))
+    choices = np.array([*filter(is_consistent, every_choice)])
     log_odds = np.random.default_rng(1).normal(size=(200, len(nodes)))
     decoded = Forest([nodes] * len(log_odds)).decode(log_odds.ravel())
     assert np.array_equal(decoded, choices[(log_odds @ choices.T).argmax(axis=1)].ravel())
@@ -106,6 +114,7 @@ def test_the_query_returns_the_articles_of_the_given_pages(spark, data_dir):
     found = by_id(queries.html_extraction(spark, data_dir))
     for page_id, url, page in read_table(spark, data_dir, "pages").collect():
         article = page.partition("<article>")[2].partition("</article>")[0]
-        blocks = (html.unescape(re.sub("<[^>]*>?", "", part)).split() for part in article.split("<p>"))
+        parts = (re.sub("<[^>]*>?", "", part) for part in article.split("<p>"))
+        blocks = (html.unescape(part).split() for part in parts)
         text = "\n\n".join(" ".join(words) for words in blocks if words)
         assert found[page_id] == (page_id, url, text, len(text))

@@ -3,7 +3,6 @@
 from functools import partial
 
 import pytest
-from pyspark.sql import functions as F
 
 from moodmill.llm.dedup.embeddings import near_duplicate_vectors
 from moodmill.llm.dedup.repeated_chunks import remove_repeated_chunks
@@ -65,7 +64,8 @@ def test_operators_on_single_rows_keep_every_row_without_a_shuffle(docs, operato
 
 
 def test_vectors_give_one_row_per_id(spark):
-    rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [2.0, 0.1], 0), (2, None, 0), (None, [1.0, 0.0], 0)]
+    east = [1.0, 0.0]
+    rows = [(1, east, 0), (1, east, 0), (2, [2.0, 0.1], 0), (2, None, 0), (None, east, 0)]
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
     found = near_duplicate_vectors(with_clashing_columns(vectors))
     assert sorted(found.collect()) == [(1, 1, 1, True), (2, 1, 1, False)]

@@ -39,7 +39,8 @@ def test_the_quality_stage_drops_junk_and_keeps_prose(spark, data_dir):
 def test_one_document_of_each_group_stays(spark, data_dir):
     long, other = prose(9000, 1), prose(50, 2)
     rows = [(5, long), (2, long + " more"), (7, long), (3, other), (3, other), (None, "lost")]
-    kept = applied(corpus_pipeline.drop_near_duplicates, spark, data_dir, [*rows, (8, None), (9, "")])
+    rows += [(8, None), (9, "")]
+    kept = applied(corpus_pipeline.drop_near_duplicates, spark, data_dir, rows)
     assert kept == [(2, long + " more"), (3, other), (8, None)]
 
 
@@ -64,10 +65,12 @@ def test_no_documents_give_no_rows(spark, data_dir, name, stage):
 def test_the_whole_run_leaves_distinct_clean_texts(spark, data_dir):
     encoded = corpus_pipeline.run(spark, data_dir)
     assert encoded.where(~F.col("round_trip")).isEmpty()
-    texts = dict(decode_pieces(encoded, PieceModel.from_file(tokenizer_file(PIECE_MODEL))).collect())
+    model = PieceModel.from_file(tokenizer_file(PIECE_MODEL))
+    texts = dict(decode_pieces(encoded, model).collect())
     given = dict(read_table(spark, data_dir, "documents").select("doc_id", "text").collect())
     assert 0.7 * len(given) < len(set(texts.values())) == len(texts) < 0.9 * len(given)
     assert all(text == given[key] or "[SECRET]" in text for key, text in texts.items())
     everything = "\0".join(texts.values())
     assert everything.count('token = "') == everything.count('token = "[SECRET]"') > 0
-    assert not any(item in everything for _, item in read_table(spark, data_dir, "benchmark").collect())
+    benchmark = read_table(spark, data_dir, "benchmark").collect()
+    assert not any(item.text in everything for item in benchmark)

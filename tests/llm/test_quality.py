@@ -85,4 +85,4 @@ def test_held_out_documents_are_judged_well_and_their_labels_are_unused(spark, d
     docs = read_table(spark, data_dir, "documents").drop("lang", "source")
     docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     again = by_id(queries.quality_classifier(spark, str(tmp_path)))
-    assert [again[key].score for key in found] == pytest.approx([row.score for row in found.values()])
+    assert all(again[key].score == pytest.approx(row.score) for key, row in found.items())

@@ -44,7 +44,8 @@ def test_chunks_tile_any_text_within_their_bound():
 
 def test_an_insertion_changes_only_the_chunks_around_it():
     text = prose(2000, 1)
-    assert len(set(chunks(text)) - set(chunks(f"{text[:900]}x{text[900:]}"))) <= 3 < len(chunks(text))
+    before, after = chunks(text), chunks(f"{text[:900]}x{text[900:]}")
+    assert len(set(before) - set(after)) <= 3 < len(before)
 
 
 def test_shifted_passages_go_and_clean_documents_stay(spark):

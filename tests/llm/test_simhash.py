@@ -27,7 +27,7 @@ def groups(texts: dict) -> dict:
     prints = {key: simhash(text) for key, text in texts.items()}
     links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
     smallest = components(prints, links)
-    return {key: (key, f"{prints[key]:016x}", smallest[key], smallest[key] == key) for key in prints}
+    return {key: (key, f"{prints[key]:016x}", root, root == key) for key, root in smallest.items()}
 
 
 def signed(bits: int) -> int:
@@ -54,10 +54,10 @@ def test_every_close_pair_is_found_however_crowded_the_buckets(spark, distance,
         for centre in centres * 150
     }
     prints = dict(enumerate(near | {chance.getrandbits(64) for _ in range(100)}))
-    table = spark.createDataFrame([(n, signed(b)) for n, b in prints.items()], "node long, bits long")
-    assert set(close_pairs(table, distance, max_bucket).collect()) == {
-        (a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= distance
-    }
+    table = spark.createDataFrame(enumerate(map(signed, prints.values())), "node long, bits long")
+    gaps = {(a, b): (prints[a] ^ prints[b]).bit_count() for a, b in combinations(prints, 2)}
+    expected = {pair for pair, gap in gaps.items() if gap <= distance}
+    assert set(close_pairs(table, distance, max_bucket).collect()) == expected
 
 
 def test_components_of_chains_hubs_and_loops(spark):

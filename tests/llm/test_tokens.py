@@ -1,4 +1,4 @@
-"""Token counts against the tokenizer library; sampled pieces against enumeration and round trips."""
+"""Token counts against their library; sampled pieces against enumeration and round trips."""
 
 import math
 import random
@@ -25,7 +25,7 @@ TEXTS = [
     "It's 2024; they'll WE'RE x's 's",
     "a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> <s></s><unk><0x41>",
     "  leading, trailing and ▁marked▁ spaces  ",
-    "e ́ 가 ﬁ",
+    "e \u0301 \u1100\u1161 ﬁ",
     "x" * 5000,
     " " * 3000,
     prose(200_000, 1),
@@ -76,7 +76,8 @@ def test_segmentations_come_up_as_often_as_their_weights_say(pieces, alpha):
         heads = [size for size in range(1, len(rest) + 1) if rest[:size] in ids]
         return [(ids[rest[:n]], *tail) for n in heads for tail in paths(rest[n:])] if rest else [()]
 
-    weights = {p: math.exp(alpha * pieces.log_probabilities[list(p)].sum()) for p in paths(b" then a")}
+    scores = alpha * pieces.log_probabilities
+    weights = {path: math.exp(scores[list(path)].sum()) for path in paths(b" then a")}
     draws = 40_000
     sampled = sample_ids(pieces, Texts.of(pa.array(["then a"] * draws)), np.arange(draws), alpha)
     seen = Counter(map(tuple, sampled.to_pylist()))
@@ -115,7 +116,8 @@ def test_broken_ids_are_decoded_as_far_as_they_go(spark, pieces):
     word, half = pieces.spellings.index(b" the"), int(pieces.byte_ids[0xC3])
     rows = [None, [], [1, word, None, -5, 2**40, 99_999, word, 2], [word, half]]
     encoded = spark.createDataFrame(enumerate(rows), "doc_id long, ids array<long>")
-    assert sorted(decode_pieces(encoded, pieces).collect()) == [*enumerate(["", "", "the the", "the�"])]
+    expected = ["", "", "the the", "the\N{REPLACEMENT CHARACTER}"]
+    assert sorted(decode_pieces(encoded, pieces).collect()) == [*enumerate(expected)]
     assert decode_pieces(encoded.limit(0), pieces).collect() == []
 
 
