@@ -53,13 +53,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     scanned = scan_secrets(_wrapped(docs), fit_tagger_to_corpus(docs))
     masked = F.col("document").withField("text", F.col("masked"))
     if "n_chars" in docs.columns:
-        masked = masked.withField("n_chars", F.length("masked").cast(docs.schema["n_chars"].dataType))
+        length = F.length("masked").cast(docs.schema["n_chars"].dataType)
+        masked = masked.withField("n_chars", length)
     document = F.when(F.size("secrets") > 0, masked).otherwise(F.col("document"))
     return scanned.select(document.alias("document")).select("document.*")
 
 
 def encode_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's `doc_id`, sampled piece `ids`, `n_pieces` and `round_trip`; null text is empty."""
+    """Each row's `doc_id`, sampled `ids`, `n_pieces` and `round_trip`. A null text is empty."""
     return encode_pieces(docs, PieceModel.from_file(tokenizer_file(PIECE_MODEL)))
 
 
