@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Iterable
 from enum import IntFlag, auto
 from functools import lru_cache
-from itertools import batched
+from itertools import batched, count
 from typing import NamedTuple
 
 
@@ -41,9 +41,11 @@ CUE_WORDS = {
 
 TEXT = "#text"
 
+# Elements that stand in a line of text without being part of it, and may hold blocks of their own.
+_EMBEDDED = frozenset("audio button canvas label object select svg template video".split())
 _INLINE = frozenset(
-    """a abbr acronym b bdi bdo big button cite code data del dfn em font i ins kbd label mark nobr
-    picture q rt ruby s samp select small span strike strong sub sup svg time tt u var""".split()
+    """a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr picture q rt
+    ruby s samp small span strike strong sub sup time tt u var""".split()
 )
 _WITHOUT_CONTENT = frozenset(
     "area base body col embed head html img input link meta param source track wbr".split()
@@ -71,6 +73,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses very long numbers, and eight digits are already beyond all code points.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _CUE_OF = {word: cue.value for cue, words in CUE_WORDS.items() for word in words.split()}
 
 
@@ -118,16 +122,17 @@ class _Builder:
     def __init__(self):
         self.nodes = [Node(-1, "body", 0, "", False, 0)]
         self._open, self._open_tags = [0], Counter()
-        self._block, self._filled_block = 0, -1
+        self._block, self._new_blocks, self._filled_blocks = 0, count(1), set()
         # How many elements were open when the current link began; 0 outside links.
         self._link_depth = 0
         # Per open element, how many inline tags of its own name are open in it without a node.
         self._nested = Counter()
 
     def add_text(self, text: str) -> None:
-        text = html.unescape(text)
-        if self._filled_block == self._block or text.strip():
-            self._filled_block = self._block
+        if "&" in text:
+            text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+        if self._block in self._filled_blocks or text.strip():
+            self._filled_blocks.add(self._block)
             in_link = self._link_depth > 0
             self.nodes.append(Node(self._open[-1], TEXT, 0, text, in_link, self._block))
 
@@ -135,18 +140,21 @@ class _Builder:
         if tag == "br":
             self.add_text(" ")
         elif tag == "hr":
-            self._block += 1
+            self._block = next(self._new_blocks)
         elif tag in _INLINE:
             if tag == "a":
                 self._link_depth = len(self._open) if "href" in attributes.lower() else 0
-            if _cues(tag, attributes) > Cue.CONTENT and not attributes.endswith("/"):
+            if _cues(tag, attributes) > Cue.CONTENT:
                 self._push(tag, attributes)
             elif tag == self._innermost():
                 self._nested[self._open[-1]] += 1
+        elif tag in _EMBEDDED:
+            if not attributes.endswith("/"):
+                self._push(tag, attributes)
         elif tag not in _WITHOUT_CONTENT:
             while self._innermost() == "p" or self._innermost() in _ENDS.get(tag, ()):
                 self._pop()
-            self._block += 1
+            self._block = next(self._new_blocks)
             self._push(tag, attributes)
 
     def close(self, tag: str) -> None:
@@ -158,11 +166,11 @@ class _Builder:
                 if self._nested[self._open[-1]] < 0:
                     self._pop()
         elif self._open_tags[tag]:
-            self._block += 1
-            while self._pop() != tag:
+            while (closed := self._pop()).tag != tag:
                 pass
+            self._block = closed.block if tag in _EMBEDDED else next(self._new_blocks)
         elif tag == "p":
-            self._block += 1
+            self._block = next(self._new_blocks)
 
     def _innermost(self) -> str:
         return self.nodes[self._open[-1]].tag
@@ -172,12 +180,12 @@ class _Builder:
         self._open.append(len(self.nodes) - 1)
         self._open_tags[tag] += 1
 
-    def _pop(self) -> str:
-        tag = self.nodes[self._open.pop()].tag
-        self._open_tags[tag] -= 1
+    def _pop(self) -> Node:
+        node = self.nodes[self._open.pop()]
+        self._open_tags[node.tag] -= 1
         if len(self._open) < self._link_depth:
             self._link_depth = 0
-        return tag
+        return node
 
 
 @lru_cache(maxsize=1024)

@@ -6,10 +6,12 @@ semantic tags, by class names or not at all, so the trees also have to learn fro
 
 import random
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from moodmill.llm.pages.dom import CUE_WORDS, Cue
 
+_Maker = Callable[[], str]
+
 _SEMANTIC_TAGS = {
     Cue.CONTENT: ["article", "article", "main"],
     Cue.HEADER: ["header"],
@@ -17,176 +19,223 @@ _SEMANTIC_TAGS = {
     Cue.MENU: ["nav"],
     Cue.SIDE: ["aside"],
 }
-_WRAPPERS = ["", ' class="container"', ' id="page"', ' class="content"', ' class="row has-sidebar"']
+_WRAPPER_CLASSES = ["", "container", "page", "content", "row has-sidebar"]
+_VOCABULARY = 10_000
 
 
 def generated_pages(count: int, seed: int) -> Iterator[tuple[str, str]]:
     """Pages as their HTML and their main text."""
     chance = random.Random(seed)
-    words = ["".join(chance.choices(string.ascii_lowercase, k=chance.randint(1, 9))) for _ in range(9999)]
+    sizes = chance.choices(range(1, 10), k=_VOCABULARY)
+    words = ["".join(chance.choices(string.ascii_lowercase, k=size)) for size in sizes]
     for _ in range(count):
         layout = _Layout(chance, words)
         yield layout.page(), "\n\n".join(layout.main_blocks)
 
 
-class _Layout:
-    def __init__(self, chance: random.Random, words: list[str]):
-        self.main_blocks: list[str] = []
-        self._chance, self._vocabulary = chance, words
-        self._naming = chance.choice(["tags", "tags", "classes", "classes", "none", "mixed"])
-        self._paragraph_tag = chance.choice(["p"] * 9 + ["div"])
-        self._longest = chance.choice([6, 25, 60, 60, 120, 400])
-        self._sentence_words = chance.choice([3, 8, 8, 15, 1000])
+class _Furniture:
+    """What stands around an article, in one page's style."""
 
-    def page(self) -> str:
-        if self._sometimes(0.08):
-            return self._main(1, 60) if self._sometimes(0.3) else self._article_parts()
-        before = self._some((0.3, self._notice), (0.6, self._header), (0.6, self._menu), (0.4, self._advert))
-        after = self._some((0.2, self._advert), (0.2, self._form), (0.85, self._footer), (0.15, self._notice))
-        if self._naming != "none" and self._sometimes(0.06):
-            return before + after
-        middle = self._part(Cue.CONTENT, self._article_parts())
-        if self._sometimes(0.08):
-            return before + middle
-        middle = self._wrapped(middle + self._some((0.2, self._teasers), (0.4, self._comments)))
-        left, right = self._some((0.2, self._sidebar)), self._some((0.4, self._sidebar))
-        if self._sometimes(0.1):
-            return f"{before}<table><tr><td>{left}<td>{middle}<td>{right}</table>{after}"
-        page = self._wrapped(before + self._wrapped(left + middle + right) + after)
-        return f"<form>{page}</form>" if self._sometimes(0.03) else page
-
-    def _article_parts(self) -> str:
-        tag = self._chance.choice(["h1"] * 6 + ["h2"])
-        headline = f"<{tag}>{self._main(1, 14)}</{tag}>" if self._sometimes(0.85) else ""
-        if self._sometimes(0.1):
-            headline += f'<div class="byline">{self._words(2, 6)} {self._link()}</div>'
-        if self._naming == "tags" and self._sometimes(0.2):
-            headline = f"<header>{headline}</header>"
-        sections = (self._section() for _ in range(self._chance.choice([1, 1, 1, 1, 2, 3])))
-        body = "" if self.main_blocks and self._sometimes(0.03) else "".join(sections)
-        extras = (0.1, self._menu), (0.08, self._footer), (0.08, self._comments)
-        return headline + body + ("" if self._naming == "none" else self._some(*extras))
-
-    def _section(self) -> str:
-        blocks = "".join(self._block() for _ in range(self._chance.choice([1, 1, 2, 3, 5, 8, 20])))
-        named = "" if self._naming == "none" else ' class="entry-content"'
-        return self._chance.choice([blocks] * 4 + [f"<section>{blocks}</section>", f"<div{named}>{blocks}</div>"])
-
-    def _block(self) -> str:
-        kinds = [
-            lambda: f"<h2>{self._main(1, 8)}</h2>",
-            lambda: f"<ul>{self._several(lambda: f'<li>{self._main(1, 20)}</li>')}</ul>",
-            lambda: f"<blockquote><p>{self._main(4, 50)}</p></blockquote>",
-            lambda: f"<pre>{self._main(2, 40)}</pre>",
-            lambda: f"<figure><img><figcaption>{self._main(3, 14)}</figcaption></figure>",
-            lambda: f"<table>{self._several(lambda: f'<tr><td>{self._main(1, 4)}<td>{self._main(1, 9)}')}</table>",
-        ]
-        special = self._chance.choice(kinds)() if self._sometimes(0.18) else ""
-        paragraph = f"<{self._paragraph_tag}>{self._main(1, self._longest)}</{self._paragraph_tag}>"
-        intruders = (0.04, self._advert), (0.01, self._form), (0.02, self._teasers), (0.01, self._hidden)
-        return special + paragraph + self._some(*intruders, (0.01 * (self._naming != "none"), self._notice))
-
-    def _main(self, fewest: int, most: int) -> str:
-        """A block of the main text, sometimes with inline markup."""
-        self.main_blocks.append(self._words(fewest, most))
-        words = self.main_blocks[-1].split()
-        first = self._chance.randrange(len(words))
-        if len(words) > 4 and self._sometimes(0.2):
-            words[first : first + 3] = [f'<a href="/">{" ".join(words[first : first + 3])}</a>']
-        elif self._sometimes(0.15):
-            words[first] = self._chance.choice(["<b>{}</b>", "{}<br>"]).format(words[first])
-        elif len(words) > 9 and self._sometimes(0.03):
-            words.append(f'<span {self._chance.choice(["hidden", "class=ad"])}>{self._words(1, 9)}</span>')
-        return " ".join(words)
+    def __init__(self, chance: random.Random, vocabulary: list[str]):
+        self._chance, self._pick, self._vocabulary = chance, chance.choice, vocabulary
+        self._naming = self._pick(["tags", "tags", "classes", "classes", "none", "mixed"])
+        self._is_named = self._naming != "none"
+        self._sentence_words = self._pick([3, 8, 8, 15, 1000])
 
     def _header(self) -> str:
-        name = self._chance.choice(["<h1>{}</h1>", "<div>{}</div>", "{}"])
-        name = name.format(self._link() if self._sometimes(0.6) else self._words(1, 3))
-        return self._part(Cue.HEADER, name + self._some((0.4, self._line), (0.5, self._menu), (0.2, self._form)))
+        name = self._link() if self._sometimes(0.6) else self._words(1, 3)
+        title = self._pick(["<h1>{}</h1>", "<div>{}</div>", "{}"]).format(name)
+        more = self._some((0.4, self._line), (0.5, self._menu), (0.2, self._form))
+        return self._part(Cue.HEADER, title + more)
 
     def _menu(self) -> str:
         if self._sometimes(0.6):
-            return self._part(Cue.MENU, f"<ul>{self._several(lambda: f'<li>{self._link()}</li>')}</ul>")
-        gap = self._chance.choice([" ", " | "])
+            items = self._several(lambda: f"<li>{self._link()}</li>")
+            listed = f"<ul>{items}</ul>"
+            return listed if self._sometimes(0.2) else self._part(Cue.MENU, listed)
+        gap = self._pick([" ", " | "])
         return self._part(Cue.MENU, self._several(lambda: self._link() + gap))
 
     def _footer(self) -> str:
-        return self._part(Cue.FOOTER, self._some((0.4, self._menu), (0.2, self._line)) + self._line())
+        more = self._some((0.4, self._menu), (0.2, lambda: self._line(60)))
+        return self._part(Cue.FOOTER, more + self._line())
 
     def _notice(self) -> str:
-        answer = self._chance.choice(["", self._link(), f"<button>{self._words(1, 2)}</button>"])
+        answer = self._pick(["", self._link(), f"<button>{self._words(1, 2)}</button>"])
         return self._part(Cue.NOTICE, self._line(50) + answer)
 
     def _advert(self) -> str:
-        is_link = self._naming == "none" or self._sometimes(0.3)
-        return self._part(Cue.ADVERT, self._link(14) if is_link else self._line(40))
+        content = self._pick([self._link(14), self._line(40), self._line() + self._link()])
+        return self._part(Cue.ADVERT, content)
 
     def _form(self) -> str:
         fields = f"<label>{self._words(1, 3)}</label><input><button>{self._words(1, 2)}</button>"
-        return f"<form>{self._some((0.5, self._line))}{fields}</form>"
+        return f"<form>{self._some((0.2, self._heading), (0.5, self._line))}{fields}</form>"
 
-    def _hidden(self) -> str:
-        return self._chance.choice(["<div hidden><p>{}</p></div>", "<p hidden>{}</p>"]).format(self._words(2, 60))
+    def _marked_paragraph(self) -> str:
+        cue = self._pick([Cue.HIDDEN, Cue.HIDDEN, Cue.ADVERT, Cue.NOTICE, Cue.FOOTER, Cue.SIDE])
+        form = self._pick(['<div class="{}"><p>{}</p></div>', '<p class="{}">{}</p>'])
+        return form.format(self._pick(CUE_WORDS[cue].split()), self._words(2, 60))
 
     def _teasers(self) -> str:
-        summaries = self._chance.choice([0, 1])
-        items = self._several(lambda: f"<li>{self._link(10)}{self._some((summaries, self._line))}</li>")
+        summary = self._pick([0, 1]), self._line
+        items = self._several(lambda: f"<li>{self._link(10)}{self._some(summary)}</li>")
         return self._part(Cue.SIDE, f"{self._some((0.7, self._heading))}<ul>{items}</ul>")
 
     def _sidebar(self) -> str:
-        parts = (0.5, self._heading), (0.6, lambda: self._line(70)), (0.6, self._teasers), (0.3, self._advert)
-        return self._part(Cue.SIDE, self._some(*parts))
+        about = self._some((0.5, self._heading), (0.6, lambda: self._line(70)))
+        return self._part(Cue.SIDE, about + self._some((0.6, self._teasers), (0.3, self._advert)))
 
     def _comments(self) -> str:
-        tag = self._chance.choice(["div", "div", "li", "article" if self._naming == "tags" else "div"])
-        named = ' class="comment"' if self._naming != "none" and self._sometimes(0.6) else ""
-        author = self._chance.choice(["<b>{}</b>", '<div><a href="/">{}</a></div>', "<h4>{}</h4>", ""])
-        longest, replies = self._chance.choice([15, 60, 150]), self._chance.choice([0, 1])
+        tag = self._pick(["div", "div", "li", "article" if self._naming == "tags" else "div"])
+        named = ' class="comment"' if self._is_named and self._sometimes(0.6) else ""
+        author = self._pick(["<b>{}</b>", '<div><a href="/">{}</a></div>', "<h4>{}</h4>", ""])
+        longest, reply = self._pick([15, 60, 150]), (self._pick([0, 1]), self._link)
 
         def comment() -> str:
             text = f"{author.format(self._words(1, 3))}<p>{self._words(2, longest)}</p>"
-            return f"<{tag}{named}>{text}{self._some((replies, self._link))}</{tag}>"
+            return f"<{tag}{named}>{text}{self._some(reply)}</{tag}>"
 
         return self._part(Cue.COMMENT, self._some((0.7, self._heading)) + self._several(comment, 1))
 
     def _part(self, cue: Cue, content: str) -> str:
-        naming = self._chance.choice(["tags", "classes", "none"]) if self._naming == "mixed" else self._naming
+        naming = self._naming
+        if naming == "mixed":
+            naming = self._pick(["tags", "classes", "none"])
         if naming == "none":
             return f"<div>{content}</div>"
         if naming == "tags" and cue in _SEMANTIC_TAGS:
-            tag = self._chance.choice(_SEMANTIC_TAGS[cue])
+            tag = self._pick(_SEMANTIC_TAGS[cue])
             return f"<{tag}>{content}</{tag}>"
-        name = self._chance.choice(["{}"] * 5 + ["site-{}", "post-{}", "{}-content"])
-        return f'<div class="{name.format(self._chance.choice(CUE_WORDS[cue].split()))}">{content}</div>'
-
-    def _wrapped(self, content: str) -> str:
-        if self._sometimes(0.6):
-            return content
-        if self._naming == "tags" and self._sometimes(0.3):
-            return f"<main>{content}</main>"
-        return f"<div{'' if self._naming == 'none' else self._chance.choice(_WRAPPERS)}>{content}</div>"
+        name = self._pick(["{}"] * 5 + ["site-{}", "post-{}", "{}-content"])
+        return f'<div class="{name.format(self._pick(CUE_WORDS[cue].split()))}">{content}</div>'
 
     def _heading(self) -> str:
         return f"<h3>{self._words(1, 4)}</h3>"
 
     def _line(self, most: int = 20) -> str:
-        return self._chance.choice(["<p>{}</p>", " {} "]).format(self._words(3, most))
+        return self._pick(["<p>{}</p>", " {} "]).format(self._words(3, most))
 
     def _link(self, most: int = 3) -> str:
         return f'<a href="/">{self._words(1, most)}</a>'
 
     def _words(self, fewest: int, most: int) -> str:
         words = self._chance.choices(self._vocabulary, k=self._chance.randint(fewest, most))
-        for end in range(self._chance.randrange(self._sentence_words), len(words), self._sentence_words):
-            words[end] += "."
+        first_stop = self._chance.randrange(self._sentence_words)
+        for last in range(first_stop, len(words), self._sentence_words):
+            words[last] += "."
         return " ".join(words)
 
-    def _several(self, make, fewest: int = 2) -> str:
+    def _several(self, make: _Maker, fewest: int = 2) -> str:
         return "".join(make() for _ in range(self._chance.randint(fewest, 6)))
 
-    def _some(self, *options) -> str:
-        """The parts that come up, of several given as their chance and their maker."""
+    def _some(self, *options: tuple[float, _Maker]) -> str:
+        """The parts that come up, of several given with their chances."""
         return "".join(make() for share, make in options if self._sometimes(share))
 
     def _sometimes(self, share: float) -> bool:
         return self._chance.random() < share
+
+
+class _Layout(_Furniture):
+    """A whole page. Making it fills `main_blocks` with its main text, in page order."""
+
+    def __init__(self, chance: random.Random, vocabulary: list[str]):
+        super().__init__(chance, vocabulary)
+        self.main_blocks: list[str] = []
+        self._paragraph = self._pick(["<p>{}</p>"] * 9 + ["<div>{}</div>"])
+        self._longest = self._pick([6, 25, 60, 60, 120, 400])
+
+    def page(self) -> str:
+        if self._sometimes(0.08):
+            return self._main(1, 60) if self._sometimes(0.3) else self._article()
+        before = self._some(
+            (0.3, self._notice), (0.6, self._header), (0.6, self._menu), (0.4, self._advert)
+        )
+        after = self._some(
+            (0.2, self._advert), (0.2, self._form), (0.85, self._footer), (0.15, self._notice)
+        )
+        if self._is_named and self._sometimes(0.06):
+            return before + after
+        middle = self._article()
+        if self._sometimes(0.92):
+            middle = self._part(Cue.CONTENT, middle)
+        if self._sometimes(0.08):
+            return before + middle
+        middle = self._wrapped(middle + self._some((0.2, self._teasers), (0.4, self._comments)))
+        left, right = (self._some((0.15, self._menu), (p, self._sidebar)) for p in (0.2, 0.4))
+        if self._sometimes(0.1):
+            return f"{before}<table><tr><td>{left}<td>{middle}<td>{right}</table>{after}"
+        page = self._wrapped(before + self._wrapped(left + middle + right) + after)
+        return f"<form>{page}</form>" if self._sometimes(0.03) else page
+
+    def _article(self) -> str:
+        tag = self._pick(["h1"] * 6 + ["h2"])
+        headline = f"<{tag}>{self._main(1, 14)}</{tag}>" if self._sometimes(0.85) else ""
+        if self._sometimes(0.1):
+            headline += f'<div class="byline">{self._words(2, 6)} {self._link()}</div>'
+        if self._naming == "tags" and self._sometimes(0.2):
+            headline = f"<header>{headline}</header>"
+        if self.main_blocks and self._sometimes(0.03):
+            return headline
+        body = "".join(self._section() for _ in range(self._pick([1, 1, 1, 1, 2, 3])))
+        extras = (0.1, self._menu), (0.08, self._footer), (0.08, self._comments)
+        return headline + body + (self._some(*extras) if self._is_named else "")
+
+    def _section(self) -> str:
+        blocks = "".join(self._blocks() for _ in range(self._pick([1, 1, 2, 3, 5, 8, 20])))
+        named = ' class="entry-content"' if self._is_named else ""
+        forms = ["{}"] * 4 + ["<section>{}</section>", f"<div{named}>{{}}</div>"]
+        return self._pick(forms).format(blocks)
+
+    def _blocks(self) -> str:
+        """A paragraph, at times after another kind of block or before something foreign."""
+        blocks = self._some((0.18, self._other_block))
+        blocks += self._paragraph.format(self._main(1, self._longest))
+        # An unnamed advert can be told from the text only where paragraphs have their own tag.
+        adverts = 0.04 if self._is_named or self._paragraph.startswith("<p>") else 0
+        return blocks + self._some(
+            (adverts, self._advert),
+            (0.01, self._form),
+            (0.02, self._teasers),
+            (0.02, self._marked_paragraph),
+        )
+
+    def _other_block(self) -> str:
+        def item() -> str:
+            return f"<li>{self._main(1, 20)}</li>"
+
+        def row() -> str:
+            return f"<tr><td>{self._main(1, 4)}<td>{self._main(1, 9)}"
+
+        kinds = [
+            lambda: f"<h2>{self._main(1, 8)}</h2>",
+            lambda: f"<ul>{self._several(item)}</ul>",
+            lambda: f"<blockquote><p>{self._main(4, 50)}</p></blockquote>",
+            lambda: f"<pre>{self._main(2, 40)}</pre>",
+            lambda: f"<figure><img><figcaption>{self._main(3, 14)}</figcaption></figure>",
+            lambda: f"<table>{self._several(row)}</table>",
+        ]
+        return self._pick(kinds)()
+
+    def _main(self, fewest: int, most: int) -> str:
+        """A block of the main text, sometimes with inline markup."""
+        self.main_blocks.append(self._words(fewest, most))
+        words = self.main_blocks[-1].split()
+        first = self._chance.randrange(len(words))
+        if len(words) > 2 and self._sometimes(0.2):
+            linked = slice(first, first + self._pick([1, 2, 3, 8]))
+            words[linked] = [f'<a href="/">{" ".join(words[linked])}</a>']
+        elif self._sometimes(0.15):
+            words[first] = self._pick(["<b>{}</b>", "{}<br>"]).format(words[first])
+        elif len(words) > 9 and self._sometimes(0.03):
+            words.append(f"<span {self._pick(['hidden', 'class=ad'])}>{self._words(1, 9)}</span>")
+        return " ".join(words)
+
+    def _wrapped(self, content: str) -> str:
+        if self._sometimes(0.6):
+            return content
+        if self._naming == "tags" and self._sometimes(0.3):
+            return f"<main>{content}</main>"
+        name = self._pick(_WRAPPER_CLASSES) if self._is_named else ""
+        return f'<div class="{name}">{content}</div>'

@@ -52,6 +52,8 @@ PAGES = {
         ('<title>t</title><script>a="</p>"</script><style>b</style><!-- <p>c -->d', ["d"]),
         ("<p title='>'>a</span></div>b<script>never closed", ["ab"]),
         ("<div>a<div>b</div>c</div><ul><li>d<li>e</ul>f<!-- open", list("abcdef")),
+        ("<p>a <svg><path/></svg><svg/>b<select><option></select> c", ["a b c"]),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
     ],
 )
 def test_blocks_of_odd_markup(page, expected):
