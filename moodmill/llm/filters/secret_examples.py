@@ -59,7 +59,7 @@ _CODE_LINES = [
     "{}.{}('{}', \"{}\")",
     "{} += {} * 2  # {} {}",
     "# " + "-" * 30,
-    "=" * 20,
+    *(symbol * 20 for symbol in "=#*"),
     "## {} `{}`",
 ]
 
