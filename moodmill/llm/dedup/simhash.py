@@ -6,26 +6,26 @@ longest chain whose budget is below one bit must be equal, and is the join key.
 prune the joined candidates before all 64 bits are compared.
 """
 
+import json
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, batched, islice
+from itertools import accumulate, batched, count, islice
 from typing import NamedTuple
 
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from moodmill.llm.common.batches import Batches, Columns, map_batches, sliced
 from moodmill.llm.common.components import smallest_reachable
 from moodmill.llm.common.frames import Interim, corpus, settle
 from moodmill.operators.lookup import Lookup, salted_join
-from moodmill.sources.tables import small_table
 
 _BITS = 64
 _HASH_SEED = 42
 _SHINGLES_AT_ONCE = 2**15
 _MAX_DISTANCE = 7
+_RINGS = "map<string, array<struct<chain: int, key_mask: long, budget_masks: array<long>>>>"
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -118,7 +118,6 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, max_bucket: int) ->
 class Chain(NamedTuple):
     """One way around a ring: `key_mask` may differ in no bit, and `budget_masks[i]` in i + 1."""
 
-    agreed: int
     key_mask: int
     budget_masks: list[int]
 
@@ -127,21 +126,24 @@ def chains(agreed: int, max_distance: int) -> Iterator[Chain]:
     """The chain from each segment of the ring of all bits outside the mask `agreed`."""
     free = [-(1 << bit) if bit == _BITS - 1 else 1 << bit for bit in range(_BITS)]
     free = [bit for bit in free if not bit & agreed]
-    count = min(3 * max_distance + 1, len(free))
-    ring = [sum(free[i * len(free) // count : (i + 1) * len(free) // count]) for i in range(count)]
-    for first in range(count):
+    parts = min(3 * max_distance + 1, len(free))
+    ring = [sum(free[i * len(free) // parts : (i + 1) * len(free) // parts]) for i in range(parts)]
+    for first in range(parts):
         prefixes = list(accumulate(ring[first:] + ring[:first], initial=0))
-        longest = {length * max_distance // count: mask for length, mask in enumerate(prefixes)}
-        yield Chain(agreed, agreed | longest[0], [longest[bits] for bits in range(1, max_distance)])
+        longest = {length * max_distance // parts: mask for length, mask in enumerate(prefixes)}
+        yield Chain(agreed | longest[0], [longest[bits] for bits in range(1, max_distance)])
 
 
 def _bucket_entries(pending: DataFrame, agreed_masks: Sequence[int], distance: int) -> DataFrame:
     """Each fingerprint once per chain of its ring, in the `bucket` of that chain and its key."""
-    found = [chain for agreed in sorted(agreed_masks) for chain in chains(agreed, distance)]
-    schema = StructType.fromDDL("chain int, agreed long, key_mask long, budget_masks array<long>")
-    table = small_table(pending.sparkSession, schema, [range(len(found)), *zip(*found, strict=True)])
+    numbers = count()
+    rings = {
+        agreed: [{"chain": next(numbers), **chain._asdict()} for chain in chains(agreed, distance)]
+        for agreed in sorted(agreed_masks)
+    }
+    ring = F.from_json(F.lit(json.dumps(rings)), _RINGS)[F.col("agreed").cast("string")]
     key = F.col("bits").bitwiseAND(F.col("key_mask")).alias("key")
-    return pending.join(F.broadcast(table), "agreed").withColumn("bucket", F.struct("chain", key))
+    return pending.select("*", F.inline(ring)).withColumn("bucket", F.struct("chain", key))
 
 
 def _pairs_in_buckets(entries: DataFrame, max_distance: int) -> DataFrame:
