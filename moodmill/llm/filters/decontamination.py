@@ -29,6 +29,8 @@ UNITS = """
 
 _TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++){0,8}"
 _CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
+# Bounds the broadcast. With five million benchmark windows, about 1% of all others pass.
+_SIEVE_WORDS = 2**20
 
 
 @dataclass(frozen=True)
@@ -89,17 +91,17 @@ def find_leaks(
     Null and empty texts match nothing, on either side, and rows without an id are left out. All
     texts that share an id are searched, and repeated rows change nothing.
 
-    The corpus is read once. Only matching windows are shuffled, unless the benchmark is too large
-    to broadcast, and an alignment is never larger than its item.
+    The corpus is read once and not shuffled: a sieve of fixed size lets few windows besides the
+    matching ones through to the join. An alignment is never larger than its item.
     """
     index = settle(_item_windows(benchmark, matching))
     widths = index.agg(F.collect_set(F.size("slots"))).first()[0] or [matching.window]
     texts = keyed_texts(docs, id_col, text_col).where(F.col("doc_id").isNotNull())
     windows = _windows(_templated(texts).withColumn("width", F.explode(F.lit(sorted(widths)))))
-    windows = windows.select("hash", "doc_id", "version", "start", "values")
+    likely = settle(_sieve(windows, index).select("hash", "doc_id", "version", "start", "values"))
 
     verbatim = _lower(F.col("values")) == F.col("item_values")
-    hits = Lookup(index, "hash").join(windows).withColumn("verbatim", verbatim)
+    hits = Lookup(index, "hash").join(likely).withColumn("verbatim", verbatim)
     alignments = _alignments(hits.where(F.col("distinctive") | F.col("verbatim")))
     needed = F.least("item_tokens", F.lit(matching.min_tokens))
     leaks = alignments.where(
@@ -178,6 +180,15 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
+def _sieve(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """The windows that a Bloom filter of the index does not rule out, with one word per hash."""
+    word = F.pmod("hash", F.lit(_SIEVE_WORDS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(hash >> {shift}))" for shift in (40, 46, 52)))
+    words = index.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    found = windows.withColumn("word", word).join(F.broadcast(words), "word")
+    return found.where(F.col("bits").bitwiseAND(bits) == bits)
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """Per document, item and shift: how many tokens match, and whether the slots are consistent."""
     tokens = hits.select("*", F.posexplode("slots").alias("offset", "slot"))
