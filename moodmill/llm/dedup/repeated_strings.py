@@ -89,9 +89,8 @@ def _segments(texts: Texts, window: int) -> _Segments:
     windows = len(texts.data) - window + 1
     if windows <= 0:
         return _Segments(*np.zeros((4, 0), np.int64))
-    blocks = [
-        _anchor_changes(texts.data, first, window) for first in range(0, windows, _WINDOWS_PER_BLOCK)
-    ]
+    firsts = range(0, windows, _WINDOWS_PER_BLOCK)
+    blocks = [_anchor_changes(texts.data, first, window) for first in firsts]
     starts, places, anchors = map(np.concatenate, zip(*blocks, strict=True))
     moved = np.diff(places, prepend=-1) > 0
     starts, owners, anchors = starts[moved], texts.owners(places[moved]), anchors[moved]
@@ -151,7 +150,8 @@ def _candidate_segments(attached: DataFrame, window: int) -> DataFrame:
             segments = _segments(Texts.of(pa.array([s[2] for s in found], pa.binary())), window)
             for owner, start, size, anchor in zip(*map(memoryview, segments), strict=True):
                 doc_id, offset, stretch = found[owner]
-                content, place = stretch[start : start + size + window - 1], (doc_id, offset + start)
+                content = stretch[start : start + size + window - 1]
+                place = doc_id, offset + start
                 if place <= seen.get(content, place):
                     seen[content] = place
                     rows.append((anchor, *place, content))
@@ -168,28 +168,39 @@ def _earliest_by_suffix_arrays(segments: DataFrame, window: int) -> DataFrame:
 
     def work(batches: Batches) -> Iterator[Columns]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        for shard in _shards(rows):
-            ids, starts, contents = zip(*shard, strict=True)
-            owners, firsts, sizes = _first_windows(Texts.of(pa.array(contents)), window)
-            yield np.array(ids)[owners], runs.pack(np.array(starts)[owners] + firsts, sizes)
+        for rivals, lone in _shards(rows):
+            if rivals:
+                ids, starts, contents = zip(*rivals, strict=True)
+                owners, firsts, sizes = _first_windows(Texts.of(pa.array(contents)), window)
+                yield np.array(ids)[owners], runs.pack(np.array(starts)[owners] + firsts, sizes)
+            if lone:
+                ids, starts, sizes = np.array(lone).T
+                yield ids, runs.pack(starts, sizes - window + 1)
 
     ordered = segments.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "start")
     return map_batches(ordered, work, "doc_id long, run long")
 
 
-def _shards(rows: Iterable[tuple]) -> Iterator[list[tuple[int, int, bytes]]]:
-    """Fill shards with whole anchors. Of equal segments only the first takes part."""
-    shard, size = {}, 0
+def _shards(rows: Iterable[tuple]) -> Iterator[tuple[list[tuple], list[tuple]]]:
+    """Fill shards with whole anchors. Of equal segments only the first takes part.
+
+    If that leaves an anchor a single segment, no other suffix can share a window with it. Such
+    segments come in a second list, with their length in place of their bytes.
+    """
+    rivals, lone, size = [], [], 0
     for _, segments in itertools.groupby(rows, itemgetter(0)):
+        places = {}
         for _, doc_id, start, content in segments:
-            if content not in shard:
-                shard[content] = doc_id, start, content
-                size += len(content)
-        if size >= _SHARD_BYTES:
-            yield list(shard.values())
-            shard, size = {}, 0
-    if shard:
-        yield list(shard.values())
+            places.setdefault(content, (doc_id, start))
+        if len(places) == 1:
+            lone += [(*place, len(content)) for content, place in places.items()]
+        else:
+            rivals += [(*place, content) for content, place in places.items()]
+            size += sum(map(len, places))
+        if size + len(lone) >= _SHARD_BYTES:
+            yield rivals, lone
+            rivals, lone, size = [], [], 0
+    yield rivals, lone
 
 
 def _first_windows(segments: Texts, window: int) -> tuple[np.ndarray, ...]:
