@@ -8,6 +8,8 @@ import numpy as np
 from moodmill.llm.common.arrays import offsets_of, ranges
 
 _VACANT = 0
+# From this many suffixes per bucket on, array operations beat a loop over single suffixes.
+_WIDE_BUCKET = 256
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -67,7 +69,7 @@ def _name_substrings(symbols: np.ndarray, leftmost: np.ndarray, order: np.ndarra
         following = own + np.repeat(starts[alike + 1] - starts[alike], sizes[alike])
         unequal = symbols[own] != symbols[following]
         differs[alike] = np.logical_or.reduceat(unequal, offsets_of(sizes[alike])[:-1])
-    names = np.empty_like(order)
+    names = np.empty(len(order), np.int32)
     names[order] = offsets_of(differs)
     return names
 
@@ -77,28 +79,47 @@ class _Buckets:
 
     def __init__(self, symbols: np.ndarray, smaller: np.ndarray):
         self._symbols = symbols
-        self._bounds = offsets_of(np.bincount(symbols))
+        self._sizes = np.bincount(symbols)
         # The bucket of the suffix before each one, or 0 if that is for the other scan to place.
-        self._larger_before = np.roll(np.where(smaller, 0, symbols), 1).tolist()
-        self._smaller_before = np.roll(np.where(smaller, symbols, 0), 1).tolist()
+        # The scan for smaller suffixes runs backwards, and so numbers the buckets from the end.
+        self._larger_before = np.roll(symbols * ~smaller, 1)
+        self._smaller_before = np.roll((len(self._sizes) - symbols) * smaller, 1)
+        self._smaller_before[_VACANT] = 0
 
     def induce(self, seeds: np.ndarray) -> np.ndarray:
         """Put sorted leftmost suffixes at the ends of their buckets and derive all the others."""
-        firsts = self._symbols[seeds]
+        firsts, bounds = self._symbols[seeds], offsets_of(self._sizes)
         from_end = np.cumsum(np.bincount(firsts))[firsts] - np.arange(len(seeds))
         suffixes = np.full(len(self._symbols), _VACANT, np.int64)
-        suffixes[self._bounds[1:][firsts] - from_end] = seeds
-
-        # Each scan reads the slots that it has filled itself, further on.
-        slots = memoryview(suffixes)
-        heads, before = self._bounds[:-1].tolist(), self._larger_before
-        for start in slots:
-            if bucket := before[start]:
-                slots[heads[bucket]] = start - 1
-                heads[bucket] += 1
-        tails, before = self._bounds[1:].tolist(), self._smaller_before
-        for start in slots[::-1]:
-            if bucket := before[start]:
-                tails[bucket] = slot = tails[bucket] - 1
-                slots[slot] = start - 1
+        suffixes[bounds[1:][firsts] - from_end] = seeds
+        is_wide = len(suffixes) >= _WIDE_BUCKET * np.count_nonzero(self._sizes)
+        scan = _scan_by_bucket if is_wide else _scan_by_suffix
+        scan(suffixes, self._larger_before, bounds)
+        scan(suffixes[::-1], self._smaller_before, np.append(0, offsets_of(self._sizes[::-1])))
         return suffixes
+
+
+def _scan_by_suffix(suffixes: np.ndarray, before: np.ndarray, bounds: np.ndarray) -> None:
+    """For each suffix met, append the one before it to its bucket, where it is met later."""
+    slots, buckets, heads = memoryview(suffixes), memoryview(before), bounds.tolist()
+    for start in slots:
+        if bucket := buckets[start]:
+            slots[heads[bucket]] = start - 1
+            heads[bucket] += 1
+
+
+def _scan_by_bucket(suffixes: np.ndarray, before: np.ndarray, bounds: np.ndarray) -> None:
+    """The same scan, taking at once all the suffixes that a bucket has received so far."""
+    heads = bounds[:-1].copy()
+    for bucket in np.flatnonzero(np.diff(bounds)):
+        done = bounds[bucket]
+        while done < bounds[bucket + 1]:
+            # Once a bucket has stopped growing, the rest of it was filled before the scan.
+            stop = heads[bucket] if done < heads[bucket] else bounds[bucket + 1]
+            starts, done = suffixes[done:stop], stop
+            targets = before[starts]
+            counts = np.bincount(targets, minlength=len(heads))
+            order = np.argsort(targets, kind="stable")[counts[0] :]
+            counts[0] = 0
+            suffixes[ranges(heads, counts)] = starts[order] - 1
+            heads += counts

@@ -25,7 +25,7 @@ from moodmill.operators.lookup import Lookup
 
 _BYTE_HASHES = arrays.scramble(np.arange(256))
 _WINDOWS_PER_BLOCK = 2**15
-_SHARD_BYTES = 2**17
+_SHARD_BYTES = 2**18
 _REMEMBERED_SEGMENTS = 2**18
 
 # In a shard, 0 ends the whole, 1 ends a segment, and the bytes follow.

@@ -85,3 +85,11 @@ def test_the_query_equals_brute_force(spark, data_dir):
     }
     found = by_id(queries.suffix_array_dedup(spark, data_dir))
     assert {key: row[2:] for key, row in found.items()} == expected
+
+
+def test_long_inputs_with_wide_buckets_and_runs_are_sorted():
+    chance = random.Random(1)
+    runs = (bytes([chance.randint(1, 3)]) * chance.randint(1, 9) for _ in range(500))
+    text = b"".join(runs) * 3 + b"\0"
+    expected = sorted(range(len(text)), key=lambda start: text[start:])
+    assert suffix_array(np.array(list(text))).tolist() == expected
