@@ -4,6 +4,8 @@ Spark's own CSV parser repairs what it can and does not say so. These readers ha
 records of the right form, so that a damaged one is set aside and not read as a different post.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,9 @@ FIELD_COUNT = "field_count"
 
 _OPEN_QUOTED = r'"(?:[^"]++|"")*+'
 
-# `from_csv` takes this character for the end of the record.
-_NONCHARACTER = "\uffff"
+# `from_csv` takes this character for the end of the record, so a text that no file can know
+# stands in for it during parsing.
+_NONCHARACTER, _STAND_IN = "\uffff", f"<{uuid.uuid4()}>"
 
 # When a file is cut into records, only a quote that starts a field hides line breaks. A stray
 # quote elsewhere therefore spoils its own record and no other.
@@ -82,17 +85,11 @@ def _with_fields(rows: DataFrame, record: Column, names: list[str], unquoted: st
         .otherwise(BAD_QUOTE)
     )
     schema = ", ".join(f"{name} STRING" for name in names)
-    exact = F.when(record.contains(_NONCHARACTER), _fields_by_pattern(record, field, names))
-    fields = F.when(F.col("verdict") == OK, exact.otherwise(F.from_csv(record, schema, DIALECT)))
+    safe = F.replace(record, F.lit(_NONCHARACTER), F.lit(_STAND_IN))
+    fields = F.when(F.col("verdict") == OK, F.from_csv(safe, schema, DIALECT))
     parsed = rows.withColumn("verdict", once(verdict)).withColumn("fields", once(fields))
-    return parsed.select(*rows.columns, "verdict", "fields.*")
-
-
-def _fields_by_pattern(record: Column, field: str, names: list[str]) -> Column:
-    """What `from_csv` is meant to give for a sound record, by slower means."""
-
-    def value(place: int) -> Column:
-        written = F.regexp_extract(record, rf"\A(?:{field},){{{place}}}({field})", 1)
-        return F.nullif(F.regexp_replace(written, r'\A"|"(")?', "$1"), F.lit(""))
-
-    return F.struct(*(value(place).alias(name) for place, name in enumerate(names)))
+    restored = (
+        F.replace(f"fields.{name}", F.lit(_STAND_IN), F.lit(_NONCHARACTER)).alias(name)
+        for name in names
+    )
+    return parsed.select(*rows.columns, "verdict", *restored)
