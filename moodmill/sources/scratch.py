@@ -18,7 +18,8 @@ _choosing_folder = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    Only a session on a single machine may leave it unset, and then gets a temporary folder that
+    is removed when the application ends.
     """
     context = spark.sparkContext
     with _choosing_folder:
@@ -27,6 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all nodes share")
             folder = tempfile.mkdtemp(prefix="moodmill-")
+            system, location = storage.locate(spark, folder)
+            system.deleteOnExit(location)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder.rstrip("/")
