@@ -20,11 +20,13 @@ def whole_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFr
     too_large = F.raise_error(F.concat(file_path, F.lit(" is too large to be read whole")))
     fits = F.col("_metadata.file_size") <= MAX_WHOLE_FILE_BYTES
     modified = F.unix_micros("_metadata.file_modification_time")
-    return reader.text(path, wholetext=True).select(
+    # Spark applies a filter on metadata alone while it lists the files, before it reads any.
+    files = reader.text(path, wholetext=True).where(F.when(fits, True).otherwise(too_large))
+    return files.select(
         F.xxhash64(file_path, modified).alias("file_id"),
         file_path,
         F.timestamp_add("microsecond", modified, epoch()).alias("landed_at"),
-        F.when(fits, F.col("value")).otherwise(too_large).alias("content"),
+        F.col("value").alias("content"),
     )
 
 

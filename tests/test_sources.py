@@ -111,8 +111,9 @@ def test_a_noncharacter_is_no_line_end(spark):
 def test_a_file_too_large_for_one_row_is_refused(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(landed_files, "MAX_WHOLE_FILE_BYTES", 3)
     (tmp_path / "a.csv").write_text("1234")
-    with pytest.raises(Exception, match="too large"):
-        whole_files(spark.read, str(tmp_path)).collect()
+    files = whole_files(spark.read, str(tmp_path))
+    refusal, jobs = count_jobs(spark, lambda: pytest.raises(Exception, files.collect))
+    assert refusal.match("too large") and jobs == 0
 
 
 def test_counting_takes_no_job_and_leaves_the_session_fit_for_mllib(spark, tmp_path):
