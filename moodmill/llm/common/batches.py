@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,8 @@ from moodmill.sources.shipping import ship_package
 
 SLICE_BYTES = 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | Sequence]
 
@@ -49,7 +51,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields plain columns in the order of `schema`."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -62,7 +64,7 @@ def per_text(
     rows: DataFrame, work: Callable[..., Columns], schema: str, text: Column, *more: Column
 ) -> dict[str, Column]:
     """The columns of `schema`, which `work` computes from slices of a text and further columns."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -74,6 +76,16 @@ def per_text(
     return {name: result[name] for name in struct.names}
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and make Arrow batches a few slices long unless the session sets their size.
+
+    A batch is held several times over outside the heap, in the JVM and again in the worker.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+
+
 def _typed(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
     arrays = [
         values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
