@@ -1,5 +1,6 @@
 """The nodes of many pages as arrays: their features, and the best consistent choice among them."""
 
+import re
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
@@ -22,6 +23,14 @@ _TAG_GROUPS = [
     "article main",
     "nav aside footer",
 ]
+# What short texts around an article often say.
+STOCK_PHRASES = """
+    © copyright reserved cookies privacy advertisement sponsored subscribe newsletter comments reply
+    related
+""".split()
+
+_STOCK_PHRASE = re.compile("|".join(STOCK_PHRASES))
+_SHORT_TEXT = 300
 _GROUP_OF = {tag: number for number, tags in enumerate(_TAG_GROUPS) for tag in tags.split()}
 _FURNITURE = int(~(Cue.CONTENT | Cue.HEADER))
 
@@ -38,7 +47,8 @@ class Forest:
         self._groups = np.array([_GROUP_OF.get(tag, len(_TAG_GROUPS)) for tag in tags])
         self._cues, self._in_link = np.array(cues), np.array(in_link)
         self._chars = np.array([len(text.strip()) for text in texts])
-        self._stops = np.array([text and text.count(".") + text.count(",") or 0 for text in texts])
+        self._stops = np.array([text.count(".") + text.count(",") for text in texts])
+        self._is_stock = np.array(list(map(_is_stock_text, texts)))
 
         ends, above = (self._nodes + 1).tolist(), self._parents.tolist()
         for node in reversed(range(len(ends))):
@@ -87,6 +97,7 @@ class Forest:
             _share(chars, runs),
             _share(self._below(self._chars * self._in_link), chars),
             _share(self._below(self._stops), chars),
+            _share(self._below(self._is_stock), runs),
             _share(chars, chars[self._roots]),
         ):
             yield from (column, column[parents], column[parents[parents]])
@@ -163,3 +174,7 @@ class Forest:
 
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
+
+
+def _is_stock_text(text: str) -> bool:
+    return 0 < len(text) <= _SHORT_TEXT and _STOCK_PHRASE.search(text.lower()) is not None

@@ -9,6 +9,7 @@ import string
 from collections.abc import Callable, Iterator
 
 from moodmill.llm.pages.dom import CUE_WORDS, Cue
+from moodmill.llm.pages.forest import STOCK_PHRASES
 
 _Maker = Callable[[], str]
 
@@ -41,6 +42,8 @@ class _Furniture:
         self._naming = self._pick(["tags", "tags", "classes", "classes", "none", "mixed"])
         self._is_named = self._naming != "none"
         self._sentence_words = self._pick([3, 8, 8, 15, 1000])
+        # The phrases are English, so many pages have none.
+        self._stock_share = self._pick([0, 0, 0.6])
 
     def _header(self) -> str:
         name = self._link() if self._sometimes(0.6) else self._words(1, 3)
@@ -111,16 +114,18 @@ class _Furniture:
         return f'<div class="{name.format(self._pick(CUE_WORDS[cue].split()))}">{content}</div>'
 
     def _heading(self) -> str:
-        return f"<h3>{self._words(1, 4)}</h3>"
+        return f"<h3>{self._words(1, 4, self._stock_share)}</h3>"
 
     def _line(self, most: int = 20) -> str:
-        return self._pick(["<p>{}</p>", " {} "]).format(self._words(3, most))
+        return self._pick(["<p>{}</p>", " {} "]).format(self._words(3, most, self._stock_share))
 
     def _link(self, most: int = 3) -> str:
         return f'<a href="/">{self._words(1, most)}</a>'
 
-    def _words(self, fewest: int, most: int) -> str:
+    def _words(self, fewest: int, most: int, stock_share: float = 0.01) -> str:
         words = self._chance.choices(self._vocabulary, k=self._chance.randint(fewest, most))
+        if self._sometimes(stock_share):
+            words[0] = self._pick(STOCK_PHRASES)
         first_stop = self._chance.randrange(self._sentence_words)
         for last in range(first_stop, len(words), self._sentence_words):
             words[last] += "."
@@ -149,6 +154,8 @@ class _Layout(_Furniture):
     def page(self) -> str:
         if self._sometimes(0.08):
             return self._main(1, 60) if self._sometimes(0.3) else self._article()
+        if not self._is_named and self._sometimes(0.3):
+            return self._table_page()
         before = self._some(
             (0.3, self._notice), (0.6, self._header), (0.6, self._menu), (0.4, self._advert)
         )
@@ -163,12 +170,31 @@ class _Layout(_Furniture):
         if self._sometimes(0.08):
             return before + middle
         middle = self._wrapped(middle + self._some((0.2, self._teasers), (0.4, self._comments)))
-        left, right = (self._some((0.15, self._menu), (p, self._sidebar)) for p in (0.2, 0.4))
-        if self._sometimes(0.1):
+        left, right = self._column(0.2), self._column(0.4)
+        if self._sometimes(0.05):
             return f"{before}<table><tr><td>{left}<td>{middle}<td>{right}</table>{after}"
         page = self._wrapped(before + self._wrapped(left + middle + right) + after)
         return f"<form>{page}</form>" if self._sometimes(0.03) else page
 
+    def _table_page(self) -> str:
+        """A layout in which nothing but table cells sets the parts off."""
+
+        def cell() -> str:
+            links = self._several(lambda: self._link() + self._pick([" | ", "<br>"]))
+            return "<td>" + self._pick([links, self._line(30), self._line() + links])
+
+        def row() -> str:
+            return f"<tr>{cell()}"
+
+        middle = f"<tr>{self._some((0.7, cell))}<td>{self._article()}{self._some((0.5, cell))}"
+        return f"<table>{self._some((0.8, row))}{middle}{self._some((0.8, row))}</table>"
+
+    def _column(self, sidebars: float) -> str:
+        def unnamed_box() -> str:
+            return f"<div>{self._wrapped(self._line(50))}</div>"
+
+        return self._some((0.15, self._menu), (sidebars, self._sidebar), (0.08, unnamed_box))
+
     def _article(self) -> str:
         tag = self._pick(["h1"] * 6 + ["h2"])
         headline = f"<{tag}>{self._main(1, 14)}</{tag}>" if self._sometimes(0.85) else ""

@@ -38,8 +38,12 @@ PAGES = {
         <div class="comment-list"><div><b>Al</b><p>{C}</div></div></div><div id=footer>{C}</div>""",
     "no names": f"""<div class=x1>{LINKS}</div><div class=x2><h1>Title</h1><p>{A}<p>{B}</div>
         <div class=x3><h3>More</h3>{LINKS}</div><div class=x4>All rights reserved.</div>""",
+    "no names, with a notice and comments": f"""<div class=a>We use cookies on this site.</div>
+        <div class=b>{LINKS}</div><div class=c><div class=d><h1>Title</h1><p>{A}<p>{B}</div>
+        <div class=e><h3>2 comments</h3><div><b>Al</b><p>{C}</div><div><b>Bo</b><p>{C}</div></div>
+        </div><div class=f>© Us</div>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>Title</h1><p>{A}<p style="display: none">{C}<p>{B}
-        <td>{LINKS}</table>""",
+        <td>{LINKS}<tr><td colspan=3>Made by us, in our town.</table>""",
     "cut off": f"<nav>{LINKS}</nav><article><h1>Title</h1><p><b>{A}<br><p>{B}</p><a href='x",
 }
 
