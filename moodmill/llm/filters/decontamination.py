@@ -16,6 +16,13 @@ from moodmill.operators.lookup import Lookup
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
+# Numbers that are spelled out.
+NUMBER_WORDS = """
+    zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
+    sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
+    hundred thousand million billion
+""".split()
+
 # Words that are units of measure when they follow a number.
 UNITS = """
     mm cm m km millimeter millimeters centimeter centimeters meter meters metre metres kilometer
@@ -54,16 +61,17 @@ class Matching:
 
 def template(tokens: Column) -> Column:
     """Tokens in lower case, with a typed slot for each number, unit and capitalised word."""
+    spelled = [case(word) for word in NUMBER_WORDS for case in (str.lower, str.title, str.upper)]
 
     def is_number(token: Column) -> Column:
-        return token < ":"
+        # Of all tokens, only those that start with a digit sort before the colon.
+        return (token < ":") | token.isin(spelled)
 
     def canonical(token: Column, index: Column) -> Column:
         lower = F.lower(token)
-        after_number = (index > 0) & is_number(F.get(tokens, index - 1))
         return (
             F.when(is_number(token), NUMBER)
-            .when(after_number & lower.isin(UNITS), UNIT)
+            .when((index > 0) & is_number(F.get(tokens, index - 1)) & lower.isin(UNITS), UNIT)
             .when(~token.between("a", "{") & token.rlike(_CAPITALISED), NAME)
             .otherwise(lower)
         )

@@ -27,7 +27,7 @@ def benchmark(spark):
 
 
 def test_numbers_names_and_units_become_slots(spark):
-    tokens = F.lit(["Émile", "ran", "3.5", "KM", "in", "HOURS", "m", "12", "Miles", "A"])
+    tokens = F.lit(["Émile", "ran", "3.5", "KM", "in", "HOURS", "m", "Twelve", "Miles", "A"])
     assert spark.range(1).select(F.array_join(template(tokens), " ")).first()[0] == (
         "<name> ran <number> <unit> in hours m <number> <unit> a"
     )
@@ -42,6 +42,7 @@ def test_leaks_are_told_from_lookalikes(spark, benchmark, configure, broadcast_b
         ORIGINAL.upper(): (0, True),
         ORIGINAL.lower().replace(" ", " |\n"): (0, True),
         changed: (0, False),
+        changed.replace("7.5", "seven"): (0, False),
         changed.replace("then Zoë", "then Uma"): None,
         changed.replace("beyond 1,200", "beyond 3"): None,
         changed.replace("7.5 miles", "7.5 hours"): None,
