@@ -10,6 +10,7 @@ from moodmill.llm.common.batches import Columns, Texts, per_text
 from moodmill.llm.common.frames import Interim, keyed_texts, whole_text
 from moodmill.llm.filters.attention import AttentionNetwork
 from moodmill.llm.filters.passages import FEATURES, Bags, passage_bags
+from moodmill.sources.tables import small_table
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -54,7 +55,7 @@ def fit_quality(
             if size <= room:
                 fitting.append(doc_id)
                 room -= size
-        ids = docs.sparkSession.createDataFrame(zip(fitting), stored.select("doc_id").schema)
+        ids = small_table(docs.sparkSession, stored.select("doc_id").schema, [fitting])
         table = stored.join(F.broadcast(ids), "doc_id").toArrow().sort_by("doc_id")
 
     features = Texts.of(table["bag"].combine_chunks()).data.view(np.float16).reshape(-1, FEATURES)
