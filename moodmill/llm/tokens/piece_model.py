@@ -14,6 +14,8 @@ from moodmill.llm.common.batches import Texts
 
 _SPACE_MARK = "▁"
 _DEAD_END, _ROOT = 0, 1
+# The trie branches on half a byte at a time, which makes its table eight times smaller.
+_HALF_BYTES = 16
 
 
 @dataclass(frozen=True, eq=False)
@@ -66,8 +68,9 @@ class PieceModel:
         ends_word[words.offsets[1:] - 1] = True
         states, length = np.full(len(places), _ROOT), 0
         while len(places):
-            states, length = steps.take(states * 256 + words.data[places]), length + 1
-            pieces = piece_at[states]
+            for half in divmod(words.data[places], _HALF_BYTES):
+                states = steps.take(states * _HALF_BYTES + half)
+            pieces, length = piece_at[states], length + 1
             yield length, places[pieces >= 0], pieces[pieces >= 0]
             going = (states != _DEAD_END) & ~ends_word[places]
             states, places = states[going], places[going] + 1
@@ -88,16 +91,17 @@ class PieceModel:
 
     @cached_property
     def _trie(self) -> tuple[np.ndarray, np.ndarray]:
-        """The state after each state and byte, and the piece that ends in each state or -1."""
+        """The state after each state and half byte, and the piece that ends in each state or -1."""
         edges: dict[int, int] = {}
         finals = {}
         for piece in np.flatnonzero(self.ordinary).tolist():
             state = _ROOT
             for byte in self.spellings[piece]:
-                state = edges.setdefault(state * 256 + byte, _ROOT + len(edges) + 1)
+                for half in divmod(byte, _HALF_BYTES):
+                    state = edges.setdefault(state * _HALF_BYTES + half, _ROOT + len(edges) + 1)
             finals[state] = piece
         states = _ROOT + len(edges) + 1
-        steps, piece_at = np.zeros(states * 256, np.int32), np.full(states, -1, np.int32)
+        steps, piece_at = np.zeros(states * _HALF_BYTES, np.int32), np.full(states, -1, np.int32)
         steps[list(edges)] = list(edges.values())
         piece_at[list(finals)] = list(finals.values())
         return steps, piece_at
