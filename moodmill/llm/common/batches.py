@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from moodmill.llm.common.arrays import bounded_groups
 from moodmill.sources.shipping import ship_package
 
-SLICE_BYTES = 2**20
+SLICE_BYTES = 2**19
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -83,7 +83,7 @@ def _prepare(spark: SparkSession) -> None:
     """
     ship_package(spark)
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+        spark.conf.set(_BATCH_BYTES_SETTING, 8 * SLICE_BYTES)
 
 
 def _typed(columns: Columns, fields: pa.Schema) -> pa.RecordBatch:
