@@ -117,7 +117,7 @@ def test_a_file_too_large_for_one_row_is_refused(spark, tmp_path, monkeypatch):
 
 
 def test_counting_takes_no_job_and_leaves_the_session_fit_for_mllib(spark, tmp_path):
-    rows = spark.range(5, numPartitions=2)
+    rows = spark.newSession().range(5, numPartitions=2)
     assert count_jobs(spark, lambda: write_counted_csv(rows, str(tmp_path))) == (5, 1)
     examples = rows.select(rows.id % 2, array_to_vector(F.array("id"))).toDF("label", "features")
     assert len(LogisticRegression(maxIter=1).fit(examples).transform(examples).collect()) == 5
