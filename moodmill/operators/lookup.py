@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moodmill import limits
 
 _FREQUENT_SHARE = 0.002
+_STREAM_SALTS = 16
 
 
 def table_bytes() -> Column:
@@ -34,15 +35,24 @@ def salted_join(
     """A shuffled join in which the rows of each frequent key are shared by many tasks.
 
     Only the table's entries for those keys are copied. `rows` is computed once more to find them,
-    unless its `frequent_keys` are given. They affect the balance and never the result.
+    unless its `frequent_keys` are given. They affect the balance and never the result. A stream
+    cannot be read ahead, so all its keys are shared, by fewer tasks.
     """
+    if rows.isStreaming:
+        return _join_with_salt(rows, table, key, how, F.lit(True), _STREAM_SALTS)
     frequent = frequent_keys(rows, key) if frequent is None else frequent
     if not frequent:
         return rows.join(table, key, how)
-    salts = limits.JOIN_SALTS.of(rows.sparkSession)
     key_type = rows.schema[key].dataType.simpleString()
     listed = ", ".join(f"{value}L" for value in frequent)
     is_frequent = F.expr(f"xxhash64(cast(`{key}` as {key_type})) in ({listed})")
+    salts = limits.JOIN_SALTS.of(rows.sparkSession)
+    return _join_with_salt(rows, table, key, how, is_frequent, salts)
+
+
+def _join_with_salt(
+    rows: DataFrame, table: DataFrame, key: str, how: str, is_frequent: Column, salts: int
+) -> DataFrame:
     # Unlike a row hash alone this salt separates copies, and unlike chance it survives retries.
     numbers = [name for name, kind in rows.dtypes if kind in ("int", "bigint")]
     salt = F.pmod(F.hash(key, *numbers).cast("long") + F.spark_partition_id(), F.lit(salts))

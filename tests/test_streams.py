@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from moodmill import schemas
+from moodmill import limits, schemas
 from moodmill.models.online import OnlineModel
 from moodmill.plans import streams, streams_sql
 from moodmill.plans.inputs import watchlist
@@ -56,6 +56,12 @@ def test_capture_stores_each_hit_once(spark, odd_dir, tmp_path, shuffled, fail_o
     assert_same_table(job.read(), run_sql(streams_sql.STREAM_CAPTURE, odd_dir))
 
 
+def test_capture_with_a_watchlist_too_large_to_broadcast(spark, odd_dir, configure):
+    configure(limits.BROADCAST_BYTES.key, 0)
+    hits = streams.stream_capture(spark, odd_dir)
+    assert_same_table(hits, run_sql(streams_sql.STREAM_CAPTURE, odd_dir))
+
+
 def test_keyword_windows_survive_a_stop_between_their_two_tables(
     spark, odd_dir, tmp_path, shuffled, fail_once
 ):
