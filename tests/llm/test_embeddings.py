@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from moodmill import limits
 from moodmill.llm import queries
 from moodmill.llm.dedup.embeddings import JoinLayout, near_duplicate_vectors
 from moodmill.llm.tables import read_table
@@ -57,6 +58,12 @@ def test_links_and_groups_are_exact_with_and_without_grids_and_tiles(spark, rows
     assert len({row.n_links for row in found.values()}) > 20
 
 
+def test_links_are_the_same_when_nothing_may_be_broadcast(spark, rows, configure):
+    configure(limits.BROADCAST_BYTES.key, 0)
+    found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), layout=JoinLayout(4, 50))
+    assert by_id(found) == all_pairs(rows, 0.98)
+
+
 def test_without_labels_all_vectors_are_compared(spark, rows):
     found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), 0.9, label_col=None)
     assert by_id(found) == all_pairs([(key, vector, 0) for key, vector, _ in rows], 0.9)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from moodmill import limits
 from moodmill.llm.tables import PIECE_MODEL, SCHEMAS, read_table, tokenizer_file
 from moodmill.llm.tokens.piece_model import PieceModel
 from moodmill.llm.tokens.pieces import decode_pieces
@@ -36,7 +37,9 @@ def test_the_quality_stage_drops_junk_and_keeps_prose(spark, data_dir):
     assert sum((row[:2] in kept) == row.quality for row in given) >= 0.97 * len(given)
 
 
-def test_one_document_of_each_group_stays(spark, data_dir):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_one_document_of_each_group_stays(spark, data_dir, configure, broadcast_bytes):
+    configure(limits.BROADCAST_BYTES.key, broadcast_bytes)
     long, other = prose(9000, 1), prose(50, 2)
     rows = [(5, long), (2, long + " more"), (7, long), (3, other), (3, other), (None, "lost")]
     rows += [(8, None), (9, "")]

@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
+from moodmill import limits
 from moodmill.llm import queries
 from moodmill.llm.common.components import smallest_reachable
 from moodmill.llm.dedup.simhash import chains, close_pairs, near_duplicate_texts
@@ -46,7 +47,8 @@ def test_some_chain_stays_within_its_budgets_for_every_close_pair(distance):
 
 
 @pytest.mark.parametrize(("distance", "max_bucket"), [(2, 512), (2, 24), (3, 512)])
-def test_every_close_pair_is_found_however_crowded_the_buckets(spark, distance, max_bucket):
+def test_every_close_pair_is_found_in_crowded_buckets_too(spark, configure, distance, max_bucket):
+    configure(limits.BROADCAST_BYTES.key, 1000)
     chance = random.Random(1)
     centres = [0, 2**64 - 1, chance.getrandbits(64)]
     near = {
