@@ -6,7 +6,7 @@ from collections import Counter
 from collections.abc import Iterable
 from enum import IntFlag, auto
 from functools import lru_cache
-from itertools import batched, count
+from itertools import batched, count, filterfalse
 from typing import NamedTuple
 
 
@@ -33,9 +33,11 @@ CUE_WORDS = {
     Cue.MENU: "nav navbar navigation menu breadcrumb breadcrumbs pagination pager tags toolbar",
     Cue.SIDE: "aside sidebar side rail widget complementary related recommended share social",
     Cue.NOTICE: "dialog notice cookie cookies consent gdpr alert popup modal overlay paywall",
-    Cue.ADVERT: "ad ads advert adverts advertisement advertising banner promo sponsor sponsored",
+    Cue.ADVERT: """ad ads adsbygoogle adsense advert adverts advertisement advertising banner promo
+        sponsor sponsored""",
     Cue.FORM: "form button select label newsletter subscribe signup login search",
-    Cue.COMMENT: "comment comments reply replies respond responses discussion feedback thread",
+    Cue.COMMENT: """comment commentlist comments reply replies respond responses discussion feedback
+        thread""",
     Cue.HIDDEN: "hidden template svg canvas audio video object",
 }
 
@@ -50,6 +52,7 @@ _INLINE = frozenset(
 _WITHOUT_CONTENT = frozenset(
     "area base body col embed head html img input link meta param source track wbr".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # The open elements that a tag ends, besides a paragraph.
 _ENDS = {
     "li": ("li",),
@@ -75,6 +78,10 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?"
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses very long numbers, and eight digits are already beyond all code points.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Class names that say what an element has, and those that say how an article is filed.
+_PROPERTY = re.compile(r"(?:has|no|with|without)[-_]")
+_FILING = re.compile(r"(?:author|category|format|tag|topic)-|.*-(?:closed|open)$")
 _CUE_OF = {word: cue.value for cue, words in CUE_WORDS.items() for word in words.split()}
 
 
@@ -127,11 +134,14 @@ class _Builder:
         self._link_depth = 0
         # Per open element, how many inline tags of its own name are open in it without a node.
         self._nested = Counter()
+        self._open_attributes = [""]
 
     def add_text(self, text: str) -> None:
         if "&" in text:
             text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", text))
         if self._block in self._filled_blocks or text.strip():
+            if self._block not in self._filled_blocks and self._innermost() in _HEADINGS:
+                self._drop_anchor_cues(text)
             self._filled_blocks.add(self._block)
             in_link = self._link_depth > 0
             self.nodes.append(Node(self._open[-1], TEXT, 0, text, in_link, self._block))
@@ -144,7 +154,7 @@ class _Builder:
         elif tag in _INLINE:
             if tag == "a":
                 self._link_depth = len(self._open) if "href" in attributes.lower() else 0
-            if _cues(tag, attributes) > Cue.CONTENT:
+            if self._cues_here(tag, attributes) > Cue.CONTENT:
                 self._push(tag, attributes)
             elif tag == self._innermost():
                 self._nested[self._open[-1]] += 1
@@ -175,13 +185,36 @@ class _Builder:
     def _innermost(self) -> str:
         return self.nodes[self._open[-1]].tag
 
+    def _cues_here(self, tag: str, attributes: str) -> int:
+        """Names in a listing only colour its code, and ids in a heading repeat its words."""
+        if tag in _INLINE and self._open_tags["pre"]:
+            return _cues(tag, attributes, ("class", "id"))
+        if tag in _HEADINGS or (tag in _INLINE and self._innermost() in _HEADINGS):
+            return _cues(tag, attributes, ("id",))
+        return _cues(tag, attributes)
+
+    def _drop_anchor_cues(self, heading: str) -> None:
+        """A section whose id spells out its heading is named for its topic, not for its part.
+
+        One word alone, or any word for reader comments, is still taken at its face value.
+        """
+        section, attributes = self.nodes[self._open[-2]], self._open_attributes[-2]
+        if section.cues > Cue.CONTENT and not section.cues & Cue.COMMENT:
+            anchor = _words(dict(_ATTRIBUTE.findall(attributes)).get("id", ""))
+            if len(anchor) > 1 and anchor == _words(heading):
+                cues = _cues(section.tag, attributes, ("id",))
+                self.nodes[self._open[-2]] = section._replace(cues=cues)
+
     def _push(self, tag: str, attributes: str) -> None:
-        self.nodes.append(Node(self._open[-1], tag, _cues(tag, attributes), "", False, self._block))
+        cues = self._cues_here(tag, attributes)
+        self.nodes.append(Node(self._open[-1], tag, cues, "", False, self._block))
         self._open.append(len(self.nodes) - 1)
+        self._open_attributes.append(attributes)
         self._open_tags[tag] += 1
 
     def _pop(self) -> Node:
         node = self.nodes[self._open.pop()]
+        self._open_attributes.pop()
         self._open_tags[node.tag] -= 1
         if len(self._open) < self._link_depth:
             self._link_depth = 0
@@ -189,16 +222,26 @@ class _Builder:
 
 
 @lru_cache(maxsize=1024)
-def _cues(tag: str, attributes: str) -> int:
-    words = tag.split("-")
-    for name, value in _ATTRIBUTE.findall(attributes):
-        name = name.lower()
-        if name in ("class", "id", "role", "itemprop"):
-            words += re.findall(r"[A-Z]?[a-z]+|[A-Z]+", value)
+def _cues(tag: str, attributes: str, ignored: tuple[str, ...] = ()) -> int:
+    """The cues of a tag and of those of its attributes that are not `ignored`."""
+    names = [tag]
+    for attribute, value in _ATTRIBUTE.findall(attributes):
+        attribute = attribute.lower()
+        if attribute in ("class", "id", "role", "itemprop") and attribute not in ignored:
+            names += filterfalse(_PROPERTY.match, value.strip("\"'").split())
         elif (
-            name == "hidden"
-            or (name == "aria-hidden" and "true" in value)
-            or (name == "style" and _INVISIBLE_STYLE.search(value))
+            attribute == "hidden"
+            or (attribute == "aria-hidden" and "true" in value)
+            or (attribute == "style" and _INVISIBLE_STYLE.search(value))
         ):
-            words.append("hidden")
-    return sum({_CUE_OF.get(word.lower(), 0) for word in words})
+            names.append("hidden")
+    unfiled = _cues_of_names(filterfalse(_FILING.match, names))
+    return unfiled if unfiled == Cue.CONTENT else _cues_of_names(names)
+
+
+def _cues_of_names(names: Iterable[str]) -> int:
+    return sum({_CUE_OF.get(word, 0) for word in _words(" ".join(names))})
+
+
+def _words(names: str) -> list[str]:
+    return [word.lower() for word in _NAME_WORD.findall(names)]

@@ -108,9 +108,13 @@ class Forest:
         yield from (self._above(self._cues & cue.value > 0) for cue in Cue)
         is_furniture, is_content = self._cues & _FURNITURE > 0, self._cues == Cue.CONTENT.value
         yield from (is_furniture, is_content, self._above(is_furniture), self._below(is_content))
-        yield self._beside_article(is_furniture)
-        yield self._beside_article(self._cues & Cue.HEADER.value > 0)
-        yield self._below(is_content)[self._roots]
+        contents = self._below(is_content)
+        is_apart = (contents[self._roots] > 0) & (contents == 0) & (self._above(is_content) == 0)
+        is_header = self._cues & Cue.HEADER.value > 0
+        yield from (self._beside_article(is_furniture), self._beside_article(is_header))
+        yield self._above(is_furniture & (contents == 0)) * (contents[self._roots] > 0)
+        yield from (contents[self._roots], is_apart, self._above(is_header & is_apart))
+        yield self._below(is_furniture)[self._roots]
         for tag in ("p", "li", "article"):
             yield self._above(self._groups == _GROUP_OF[tag])
 

@@ -20,7 +20,7 @@ _SEMANTIC_TAGS = {
     Cue.MENU: ["nav"],
     Cue.SIDE: ["aside"],
 }
-_WRAPPER_CLASSES = ["", "container", "page", "content", "row has-sidebar"]
+_WRAPPER_CLASSES = ["", "container", "page", "content", "row sidebar-right"]
 _VOCABULARY = 10_000
 
 
@@ -86,7 +86,10 @@ class _Furniture:
         return self._part(Cue.SIDE, f"{self._some((0.7, self._heading))}<ul>{items}</ul>")
 
     def _sidebar(self) -> str:
-        about = self._some((0.5, self._heading), (0.6, lambda: self._line(70)))
+        def essay() -> str:
+            return self._several(lambda: f"<p>{self._words(10, 70)}</p>")
+
+        about = self._some((0.5, self._heading), (0.6, lambda: self._line(70)), (0.25, essay))
         return self._part(Cue.SIDE, about + self._some((0.6, self._teasers), (0.3, self._advert)))
 
     def _comments(self) -> str:
@@ -114,7 +117,8 @@ class _Furniture:
         return f'<div class="{name.format(self._pick(CUE_WORDS[cue].split()))}">{content}</div>'
 
     def _heading(self) -> str:
-        return f"<h3>{self._words(1, 4, self._stock_share)}</h3>"
+        tag = self._pick(["h1", "h2", "h3", "h3"]) if self._naming == "tags" else "h3"
+        return f"<{tag}>{self._words(1, 4, self._stock_share)}</{tag}>"
 
     def _line(self, most: int = 20) -> str:
         return self._pick(["<p>{}</p>", " {} "]).format(self._words(3, most, self._stock_share))
@@ -148,7 +152,7 @@ class _Layout(_Furniture):
     def __init__(self, chance: random.Random, vocabulary: list[str]):
         super().__init__(chance, vocabulary)
         self.main_blocks: list[str] = []
-        self._paragraph = self._pick(["<p>{}</p>"] * 9 + ["<div>{}</div>"])
+        self._paragraph = self._pick(["<p>{}</p>"] * 5 + ["<div>{}</div>"])
         self._longest = self._pick([6, 25, 60, 60, 120, 400])
 
     def page(self) -> str:
@@ -165,8 +169,10 @@ class _Layout(_Furniture):
         if self._is_named and self._sometimes(0.06):
             return before + after
         middle = self._article()
-        if self._sometimes(0.92):
+        if self._sometimes(0.8):
             middle = self._part(Cue.CONTENT, middle)
+        elif self._sometimes(0.6):
+            middle = f"<div>{middle}</div>"
         if self._sometimes(0.08):
             return before + middle
         middle = self._wrapped(middle + self._some((0.2, self._teasers), (0.4, self._comments)))
@@ -196,7 +202,7 @@ class _Layout(_Furniture):
         return self._some((0.15, self._menu), (sidebars, self._sidebar), (0.08, unnamed_box))
 
     def _article(self) -> str:
-        tag = self._pick(["h1"] * 6 + ["h2"])
+        tag = self._pick(["h1"] * 3 + ["h2"])
         headline = f"<{tag}>{self._main(1, 14)}</{tag}>" if self._sometimes(0.85) else ""
         if self._sometimes(0.1):
             headline += f'<div class="byline">{self._words(2, 6)} {self._link()}</div>'
@@ -209,7 +215,8 @@ class _Layout(_Furniture):
         return headline + body + (self._some(*extras) if self._is_named else "")
 
     def _section(self) -> str:
-        blocks = "".join(self._blocks() for _ in range(self._pick([1, 1, 2, 3, 5, 8, 20])))
+        blocks = self._some((0.25, lambda: f"<h2>{self._main(1, 5, 0.2 * self._is_named)}</h2>"))
+        blocks += "".join(self._blocks() for _ in range(self._pick([1, 1, 2, 3, 5, 8, 20])))
         named = ' class="entry-content"' if self._is_named else ""
         forms = ["{}"] * 4 + ["<section>{}</section>", f"<div{named}>{{}}</div>"]
         return self._pick(forms).format(blocks)
@@ -244,9 +251,9 @@ class _Layout(_Furniture):
         ]
         return self._pick(kinds)()
 
-    def _main(self, fewest: int, most: int) -> str:
+    def _main(self, fewest: int, most: int, stock_share: float = 0.01) -> str:
         """A block of the main text, sometimes with inline markup."""
-        self.main_blocks.append(self._words(fewest, most))
+        self.main_blocks.append(self._words(fewest, most, stock_share))
         words = self.main_blocks[-1].split()
         first = self._chance.randrange(len(words))
         if len(words) > 2 and self._sometimes(0.2):

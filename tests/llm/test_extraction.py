@@ -44,6 +44,15 @@ PAGES = {
         </div><div class=f>© Us</div>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>Title</h1><p>{A}<p style="display: none">{C}<p>{B}
         <td>{LINKS}<tr><td colspan=3>Made by us, in our town.</table>""",
+    "filed under misleading words": f"""<div class="page has-sidebar"><nav>{LINKS}</nav>
+        <article class="post category-social tag-search comments-open"><h2>Title</h2><p>{A}
+        <div class=adsense><p>Buy the best bed in town.</div><p>{B}</article>
+        <div class=category-menu><p>{C}</div></div>""",
+    "top-level headings around the article": f"""<header><h1>Site</h1><p>All the news</header>
+        <article><h2>Title</h2><p>{A}<p>{B}</article><aside><h1>About</h1>{f"<p>{C}" * 8}</aside>
+        <section class=comments><h1>Comments</h1><p>{C}<p>{C}</section>""",
+    "named furniture only": f"""<nav>{LINKS}</nav><div><h1>Title</h1><div>{A}</div><div>{B}</div>
+        </div><footer>© Us</footer>""",
     "cut off": f"<nav>{LINKS}</nav><article><h1>Title</h1><p><b>{A}<br><p>{B}</p><a href='x",
 }
 
@@ -84,6 +93,23 @@ def test_the_article_is_found_in_handwritten_layouts(layout):
     assert main_texts(general_extractor(), [PAGES[layout]]) == [f"Title\n\n{A}\n\n{B}"]
 
 
+@pytest.mark.parametrize(
+    ("markup", "expected"),
+    [
+        ('<pre>x = 1 <span class="token comment"># one</span></pre>', ["x = 1 # one"]),
+        ('<h2 id="social-impact">Social impact</h2>', ["Social impact"]),
+        ('<h2><span id="Legal_status">Legal status</span></h2>', ["Legal status"]),
+        (f'<section id="related-work"><h2>Related work</h2><p>{C}</section>', ["Related work", C]),
+        (f'<section id="related-box"><h2>More from us</h2><p>{C}</section>', []),
+        (f'<section id="reader-comments"><h2>Reader comments</h2><p>{C}</section>', []),
+    ],
+    ids=["code", "heading", "span in heading", "section", "box", "comments"],
+)
+def test_names_taken_from_the_text_itself_do_not_make_it_furniture(markup, expected):
+    page = f"<nav>{LINKS}</nav><article><h1>Title</h1><p>{A}</p>{markup}<p>{B}</article>"
+    assert main_texts(general_extractor(), [page]) == ["\n\n".join(["Title", A, *expected, B])]
+
+
 def test_unseen_layouts_give_nearly_the_right_words():
     pages, wanted = zip(*generated_pages(400, seed=99), strict=True)
     found = main_texts(general_extractor(), pages)
