@@ -3,13 +3,14 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from moodmill.llm.common.arrays import offsets_of
+from moodmill.llm.common.arrays import is_continuation, offsets_of
 from moodmill.llm.common.batches import Texts
 
 _SPACE_MARK = "▁"
@@ -75,6 +76,10 @@ class PieceModel:
             going = (states != _DEAD_END) & ~ends_word[places]
             states, places = states[going], places[going] + 1
 
+    def uncrossed(self, utf8: np.ndarray) -> np.ndarray:
+        """For each gap between two bytes: whether no piece and no character can reach over it."""
+        return ~self._neighbours[utf8[:-1], utf8[1:]] & ~is_continuation(utf8[1:])
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids spells. Null, control and unknown ids spell nothing."""
         flat = ids.flatten().fill_null(-1).to_numpy()
@@ -89,6 +94,15 @@ class PieceModel:
     def _table(self) -> pa.Array:
         return pa.array([*self.spellings, b""], pa.large_binary())
 
+    @cached_property
+    def _neighbours(self) -> np.ndarray:
+        """Which byte follows which in some piece."""
+        pairs = {pair for spelling in self.spellings for pair in pairwise(spelling)}
+        table = np.zeros((256, 256), bool)
+        for pair in pairs:
+            table[pair] = True
+        return table
+
     @cached_property
     def _trie(self) -> tuple[np.ndarray, np.ndarray]:
         """The state after each state and half byte, and the piece that ends in each state or -1."""

@@ -36,7 +36,8 @@ def encode_pieces(
     The draw depends only on the seed, the row's id and its text, so a retried task or another
     layout repeats it; change the seed for another epoch. Repeated rows all stay and are cut alike,
     and null is an id like any other. A null or empty text has no pieces. Long texts are encoded
-    whole, with a fixed cut after every 1,024 bytes without a space. No rows give no rows.
+    whole; only 1,024 bytes in which every gap might lie inside a piece, such as one repeated
+    letter, are followed by a fixed cut. No rows give no rows.
 
     Nothing is shuffled, and the vocabulary bounds the broadcast.
     """
@@ -83,10 +84,7 @@ def sample_ids(model: PieceModel, texts: Texts, keys: np.ndarray, alpha: float)
     lattices. Each distinct word is filtered forward once, and each use of it is sampled anew.
     """
     texts = _prefixed(texts, model.prefix)
-    is_space = texts.data == ord(" ")
-    is_cut = np.concatenate(([True], is_space[1:] & ~is_space[:-1], [False]))
-    is_cut[texts.offsets] = True
-    cuts = arrays.capped_cuts(np.flatnonzero(is_cut), texts.data, _LONGEST_WORD)
+    cuts = _word_cuts(model, texts)
     owners = texts.owners(cuts[:-1])
     seeds = arrays.scramble(keys)[owners] + (cuts[:-1] - texts.offsets[owners]).astype(np.uint64)
 
@@ -102,6 +100,18 @@ def sample_ids(model: PieceModel, texts: Texts, keys: np.ndarray, alpha: float)
     return pa.ListArray.from_arrays(bounds, chosen[ends])
 
 
+def _word_cuts(model: PieceModel, texts: Texts) -> np.ndarray:
+    """Where words start. A long one is divided where every segmentation has a cut anyway."""
+    is_space = texts.data == ord(" ")
+    is_cut = np.concatenate(([True], is_space[1:] & ~is_space[:-1], [False]))
+    is_cut[texts.offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    long = np.flatnonzero(np.diff(cuts) > _LONGEST_WORD)
+    for start, stop in zip(cuts[long], cuts[long + 1], strict=True):
+        is_cut[start + 1 : stop] = model.uncrossed(texts.data[start:stop])
+    return arrays.capped_cuts(np.flatnonzero(is_cut), texts.data, _LONGEST_WORD)
+
+
 def _prefixed(texts: Texts, prefix: str) -> Texts:
     if not prefix:
         return texts

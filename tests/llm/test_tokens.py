@@ -87,6 +87,16 @@ def test_segmentations_come_up_as_often_as_their_weights_say(pieces, alpha):
         assert abs(seen[path] - expected) <= 5 * math.sqrt(expected) + 1
 
 
+@pytest.mark.parametrize("before", ["7" * 1021, "漢" * 340 + "7"], ids=["digits", "ideographs"])
+def test_text_without_spaces_is_not_forced_apart_inside_a_piece(pieces, before):
+    def share_kept_whole(start: str) -> float:
+        texts = Texts.of(pa.array([f"{start}then"] * 1000))
+        sampled = sample_ids(pieces, texts, np.arange(1000), 0.5).to_pylist()
+        return np.mean([pieces.spellings[ids[-1]] == b"then" for ids in sampled])
+
+    assert 0.1 < share_kept_whole(before) == pytest.approx(share_kept_whole("7"), abs=0.08)
+
+
 @settings(max_examples=150, deadline=None, database=None)
 @given(texts=st.lists(st.text(), min_size=1, max_size=4))
 def test_any_text_is_decoded_exactly(pieces, texts):
