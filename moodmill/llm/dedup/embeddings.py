@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from moodmill.llm.common.batches import Batches, Columns, map_batches
 from moodmill.llm.common.components import merge_roots, smallest_reachable
 from moodmill.llm.common.frames import Interim, one_per_id, settle
+from moodmill.llm.dedup.dense_balls import DenseBalls
 from moodmill.llm.dedup.subspaces import Subspaces, unit_vectors
 from moodmill.operators.lookup import Lookup, salted_join
 
 # About how many times fewer rows a cell holds for each axis that the grid spans.
 _THINNING_PER_AXIS = 2.0
 _VECTORS_AT_ONCE = 1024
+# A part's number holds its pile above these bits.
+_PART_BITS = 32
 
 
 @dataclass(frozen=True)
@@ -26,11 +29,13 @@ class JoinLayout:
 
     Blocks have up to `block_dims` coordinates. The grid of a label gets enough axes to bring its
     cells down to about `cell_rows` vectors. A cell that still holds more is cut into parts of that
-    size, and a task takes two parts at a time.
+    size, and a task takes two parts at a time. Groups of near copies that would fill a cell by
+    themselves are located in a sample of at most `sample_rows` vectors.
     """
 
     block_dims: int = 8
     cell_rows: int = 8192
+    sample_rows: int = 2048
 
 
 def near_duplicate_vectors(
@@ -51,7 +56,8 @@ def near_duplicate_vectors(
     or non-finite component. Equal vectors always link. Rows without an id are left out, and of
     rows that share one the greatest counts, once. No rows give no rows.
 
-    Equal vectors are searched as one. Tasks report link counts and a spanning forest, never pairs.
+    Equal vectors are searched as one, and the links inside `DenseBalls` of near copies are counted
+    without comparing them. Tasks report link counts and a spanning forest, never pairs.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("min_cosine must lie between -1 and 1")
@@ -72,9 +78,11 @@ def near_duplicate_vectors(
             F.first("vector").alias("vector"),
         )
     )
+    balls = DenseBalls.locate(distinct, min_cosine, layout.cell_rows, layout.sample_rows)
     with Interim() as interim:
-        placed = interim.settle(_with_cells(distinct, min_cosine, layout))
-        found = settle(_search(_tiles(placed, layout.cell_rows, interim), min_cosine, layout))
+        placed = interim.settle(_with_cells(distinct, balls, min_cosine, layout))
+        searched = _search(_tiles(placed, layout.cell_rows, interim), min_cosine, layout)
+        found = settle(searched.union(_links_in_balls(placed)) if balls.centres else searched)
 
     neighbours = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = smallest_reachable(found.select("node", "root").toDF("a", "b"))
@@ -119,8 +127,10 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
-def _with_cells(distinct: DataFrame, min_cosine: float, layout: JoinLayout) -> DataFrame:
-    """Give each vector the `blocks` and `cells` in which it may meet a partner."""
+def _with_cells(
+    distinct: DataFrame, balls: DenseBalls, min_cosine: float, layout: JoinLayout
+) -> DataFrame:
+    """Give each vector its `ball`, and the `blocks` and `cells` in which it may meet a partner."""
     axes = F.ceil(F.log(_THINNING_PER_AXIS, F.count("*") / layout.cell_rows)).cast("int")
     grids = distinct.groupBy("label").agg(axes.alias("axes")).where(F.col("axes") > 0)
     rows = Lookup(grids, "label").join(distinct, "left")
@@ -128,14 +138,15 @@ def _with_cells(distinct: DataFrame, min_cosine: float, layout: JoinLayout) -> D
 
     def place(alike: pa.RecordBatch, dims: int, axes: int) -> Columns:
         space = Subspaces(dims, layout.block_dims, min_cosine)
-        points = space.rotate(unit_vectors(_matrix(alike["vector"])))
+        units = unit_vectors(_matrix(alike["vector"]))
+        points = space.rotate(units)
         found = [space.cells(points, block, axes) for block in range(len(space.blocks))]
         blocks = np.repeat(np.arange(len(found)), [len(owners) for owners, _ in found])
         owners, cells = map(np.concatenate, zip(*found, strict=True))
         order = np.argsort(owners, kind="stable")
         offsets = np.searchsorted(owners[order], np.arange(len(alike) + 1)).astype(np.int32)
         lists = (pa.ListArray.from_arrays(offsets, values[order]) for values in (blocks, cells))
-        return *alike.columns, *lists
+        return *alike.columns, balls.holding(units, alike["label"].to_pylist()), *lists
 
     def work(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -145,24 +156,47 @@ def _with_cells(distinct: DataFrame, min_cosine: float, layout: JoinLayout) -> D
                 for first in range(0, len(alike), _VECTORS_AT_ONCE):
                     yield place(alike.slice(first, _VECTORS_AT_ONCE), *shape.tolist())
 
-    return map_batches(rows, work, f"{rows.schema.toDDL()}, blocks array<int>, cells array<long>")
+    added = "ball long, blocks array<int>, cells array<long>"
+    return map_batches(rows, work, f"{rows.schema.toDDL()}, {added}")
+
+
+def _links_in_balls(placed: DataFrame) -> DataFrame:
+    """What `_search` would report for the pairs inside a ball. The sample bounds the broadcast."""
+    inside = placed.where(F.col("ball") > 0)
+    totals = inside.groupBy("ball").agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
+    links = (F.col("size") - F.col("copies")).alias("links")
+    return inside.join(F.broadcast(totals), "ball").select("node", links, "root")
 
 
 def _tiles(placed: DataFrame, cell_rows: int, interim: Interim) -> DataFrame:
-    """Each vector once per `place` and pair of parts, `low` and `high`, that it belongs to."""
+    """Each vector once per `place` and pair of parts, `low` and `high`, that it belongs to.
+
+    In a crowded place each ball is a `pile` with parts of its own, which never meet each other.
+    All other vectors are in pile 0.
+    """
     place = F.struct("label", F.size("vector").alias("dims"), "block", "axes", "cell")
     entries = placed.select("*", F.inline(F.arrays_zip("blocks", "cells")).alias("block", "cell"))
-    entries = entries.select(place.alias("place"), "node", "copies", "vector")
-    sizes = entries.groupBy("place").agg(F.ceil(F.count("*") / cell_rows).alias("parts"))
-    crowded = Lookup(interim.settle(sizes.where(F.col("parts") > 1)), "place")
-    parts = F.coalesce("parts", F.lit(1))
-    dealt = crowded.join(entries, "left").select(
-        "*",
-        F.pmod(F.xxhash64("node"), parts).alias("part"),
-        F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"),
+    entries = entries.select(place.alias("place"), "node", "copies", "ball", "vector")
+    parts_of_ball = F.struct("ball", F.ceil(F.col("count") / cell_rows))
+    piles = entries.groupBy("place", "ball").count()
+    sizes = piles.groupBy("place").agg(
+        F.sum("count").alias("rows"),
+        F.map_from_entries(F.collect_list(parts_of_ball)).alias("parts"),
+    )
+    crowded = Lookup(interim.settle(sizes.where(F.col("rows") > cell_rows)), "place")
+    parts = F.coalesce("parts", F.expr("map(0L, 1L)"))
+    pile = F.when(F.col("parts").isNull(), 0).otherwise(F.col("ball"))
+    first_other = F.shiftleft("other_pile", _PART_BITS)
+    others = F.sequence(first_other, first_other + F.col("other_parts") - 1)
+    dealt = (
+        crowded.join(entries, "left")
+        .withColumn("part", F.shiftleft(pile, _PART_BITS) + F.pmod(F.xxhash64("node"), parts[pile]))
+        .select("*", F.explode(parts).alias("other_pile", "other_parts"))
+        .where((pile == 0) | (pile != F.col("other_pile")))
+        .withColumn("other", F.explode(others))
     )
     low, high = F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")
-    return dealt.select("place.*", low, high, "part", "node", "copies", "vector")
+    return dealt.select("place.*", low, high, "part", "node", "copies", "ball", "vector")
 
 
 def _search(tiles: DataFrame, min_cosine: float, layout: JoinLayout) -> DataFrame:
@@ -170,14 +204,14 @@ def _search(tiles: DataFrame, min_cosine: float, layout: JoinLayout) -> DataFram
 
     def search(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         _, dims, block, axes, cell, low, high = (value.as_py() for value in key)
-        nodes, copies, parts = (tile[name].to_numpy() for name in ("node", "copies", "part"))
+        nodes, copies, parts, balls = map(np.array, tile.select(["node", "copies", "part", "ball"]))
         units = unit_vectors(_matrix(tile["vector"].combine_chunks()))
         sides = np.flatnonzero(parts == low), np.flatnonzero(parts == high)
         links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
         space = Subspaces(dims, layout.block_dims, min_cosine)
         for a, b in space.links(units, sides, (block, axes, cell)):
-            if low == high:
-                a, b = a[a < b], b[a < b]
+            is_new = ((low != high) | (a < b)) & ((balls[a] != balls[b]) | (balls[a] == 0))
+            a, b = a[is_new], b[is_new]
             np.add.at(links, a, copies[b])
             np.add.at(links, b, copies[a])
             merge_roots(roots, a, b)

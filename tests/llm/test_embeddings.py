@@ -9,6 +9,7 @@ import pytest
 
 from moodmill import limits
 from moodmill.llm import queries
+from moodmill.llm.dedup import embeddings
 from moodmill.llm.dedup.embeddings import JoinLayout, near_duplicate_vectors
 from moodmill.llm.tables import read_table
 from tests.llm.support import by_id, components
@@ -64,6 +65,23 @@ def test_links_are_the_same_when_nothing_may_be_broadcast(spark, rows, configure
     assert by_id(found) == all_pairs(rows, 0.98)
 
 
+def test_a_large_group_of_near_copies_is_not_compared_with_itself(spark, rows, monkeypatch):
+    near = np.array(rows[0][1]) + np.random.default_rng(2).normal(0, 0.003, (900, 12))
+    crowd = [(1000 + n, vector, 0) for n, vector in enumerate([*near.tolist(), near[0].tolist()])]
+    search, inner_tiles = embeddings._search, []
+
+    def counting(tiles, *settings):
+        assert tiles.where("node >= 1000 and ball = 0").isEmpty()
+        inner_tiles.append(tiles.where("node >= 1000 and low = high").count())
+        return search(tiles, *settings)
+
+    monkeypatch.setattr(embeddings, "_search", counting)
+    vectors = spark.createDataFrame(rows + crowd, SCHEMA)
+    found = near_duplicate_vectors(vectors, layout=JoinLayout(cell_rows=200, sample_rows=100))
+    assert by_id(found) == all_pairs(rows + crowd, 0.98)
+    assert inner_tiles[0] < len(crowd) / 2
+
+
 def test_without_labels_all_vectors_are_compared(spark, rows):
     found = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA), 0.9, label_col=None)
     assert by_id(found) == all_pairs([(key, vector, 0) for key, vector, _ in rows], 0.9)
