@@ -7,7 +7,7 @@ Everything here is made of DataFrame functions and runs in the JVM.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodmill.functions.evaluation_order import once
@@ -100,25 +100,26 @@ def find_leaks(
     texts that share an id are searched, and repeated rows change nothing.
 
     The corpus is read once and not shuffled: a sieve of fixed size lets few windows besides the
-    matching ones through to the join. An alignment is never larger than its item.
+    matching ones through to the join. A stock phrase that is too short to be a leak never pairs
+    its documents with all the items that use it. An alignment is never larger than its item.
     """
-    index = settle(_item_windows(benchmark, matching))
+    index = settle(_with_triggers(_item_windows(benchmark, matching), matching))
     widths = index.agg(F.collect_set(F.size("slots"))).first()[0] or [matching.window]
     texts = keyed_texts(docs, id_col, text_col).where(F.col("doc_id").isNotNull())
     windows = _windows(_templated(texts).withColumn("width", F.explode(F.lit(sorted(widths)))))
     likely = settle(_sieve(windows, index).select("hash", "doc_id", "version", "start", "values"))
 
     verbatim = _lower(F.col("values")) == F.col("item_values")
-    hits = Lookup(index, "hash").join(likely).withColumn("verbatim", verbatim)
+    hits = _hits(likely, index).withColumn("verbatim", verbatim)
     alignments = _alignments(hits.where(F.col("distinctive") | F.col("verbatim")))
-    needed = F.least("item_tokens", F.lit(matching.min_tokens))
+    needed = _needed_tokens(matching)
     leaks = alignments.where(
         (F.col("verbatim_tokens") >= needed)
         | ((F.col("matched_tokens") >= needed) & F.col("consistent"))
     )
     is_verbatim = (F.col("verbatim_tokens") == F.col("matched_tokens")).alias("verbatim")
     best = F.max(F.struct("matched_tokens", is_verbatim, "item_tokens", "first_token"))
-    by_item = leaks.groupBy("doc_id", "item_id").agg(best.alias("best"))
+    by_item = leaks.groupBy("doc_id", "item.item_id").agg(best.alias("best"))
     return by_item.select("doc_id", "item_id", "best.*")
 
 
@@ -145,6 +146,10 @@ def flag_contaminated(
     )
 
 
+def _needed_tokens(matching: Matching) -> Column:
+    return F.least("item_tokens", F.lit(matching.min_tokens))
+
+
 def _lower(tokens: Column) -> Column:
     return F.split(F.lower(F.array_join(tokens, " ")), " ")
 
@@ -178,8 +183,7 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     fixed_words = F.size(F.filter("slots", lambda slot: ~slot.isin(NUMBER, NAME, UNIT)))
     return windows.select(
         "hash",
-        "item_id",
-        F.col("version").alias("item_version"),
+        F.struct("item_id", "version").alias("item"),
         F.size("tokens").alias("item_tokens"),
         F.col("start").alias("item_start"),
         _lower(F.col("values")).alias("item_values"),
@@ -188,6 +192,35 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
+def _with_triggers(index: DataFrame, matching: Matching) -> DataFrame:
+    """Mark all windows of an item as `trigger`, but for the most widely shared ones.
+
+    Those are left out for as long as they cover too few tokens, so every leak holds a trigger.
+    """
+    start = F.col("item_start")
+    most_shared_first = Window.partitionBy("item").orderBy(F.desc("count"), start)
+    # So many windows always cover enough, and looking no further back keeps long items linear.
+    so_far = most_shared_first.rowsBetween(-matching.min_tokens, Window.currentRow)
+    positions = F.collect_list(F.sequence(start, start + F.size("slots") - 1)).over(so_far)
+    covered = F.size(F.array_distinct(F.flatten(positions)))
+    counted = index.join(index.groupBy("hash").count(), "hash")
+    return counted.select(*index.columns, (covered >= _needed_tokens(matching)).alias("trigger"))
+
+
+def _hits(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """The pairs of equal windows, with their `shift`, in all alignments that hold a trigger.
+
+    Only triggers are joined by hash alone. The others are sought where a trigger says they lie.
+    """
+    trigger, shift = F.col("trigger"), F.col("start") - F.col("item_start")
+    triggered = Lookup(index.where(trigger), "hash").join(windows).withColumn("shift", shift)
+    begun = triggered.select("doc_id", "version", "item", "shift").distinct()
+    sought = Lookup(index.where(~trigger), "item").join(begun)
+    placed = sought.withColumn("start", F.col("item_start") + F.col("shift"))
+    found = placed.join(windows.distinct(), ["doc_id", "version", "start", "hash"])
+    return triggered.unionByName(found)
+
+
 def _sieve(windows: DataFrame, index: DataFrame) -> DataFrame:
     """The windows that a Bloom filter of the index does not rule out, with one word per hash."""
     word = F.pmod("hash", F.lit(_SIEVE_WORDS))
@@ -206,9 +239,7 @@ def _alignments(hits: DataFrame) -> DataFrame:
         F.struct(slot, F.col("item_values")[offset].alias("value")).alias("old"),
         F.lower(F.col("values")[offset]).alias("new"),
     )
-    shift = (F.col("start") - F.col("item_start")).alias("shift")
-    keys = "doc_id", "version", "item_id", "item_version", "item_tokens", shift
-    aligned = tokens.groupBy(*keys).agg(
+    aligned = tokens.groupBy("doc_id", "version", "item", "item_tokens", "shift").agg(
         F.size(F.collect_set(position)).alias("matched_tokens"),
         F.size(F.collect_set(F.when(F.col("verbatim"), position))).alias("verbatim_tokens"),
         F.min("start").alias("first_token"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from moodmill import limits
 from moodmill.llm import queries
+from moodmill.llm.filters import decontamination
 from moodmill.llm.filters.decontamination import find_leaks, flag_contaminated, template
 from moodmill.llm.tables import read_table
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
@@ -63,6 +64,21 @@ def test_leaks_are_told_from_lookalikes(spark, benchmark, configure, broadcast_b
     assert (found[3].first_token, found[3].matched_tokens, found[3].item_tokens) == (4, 19, 19)
 
 
+def test_a_stock_phrase_counts_towards_a_leak_but_pairs_nothing_by_itself(spark, monkeypatch):
+    stock = "which of the following statements best describes the main idea of"
+    items = documents(spark, [f"{stock} {prose(9, n)}" for n in range(300)]).toDF("item_id", "text")
+    texts = [f"{stock} {prose(2, 7)}", *(f"{stock} qq {prose(9, n)}" for n in range(1000, 1300))]
+    pairs, align = [], decontamination._alignments
+
+    def counting(hits):
+        pairs.append(hits.where("doc_id > 0").count())
+        return align(hits)
+
+    monkeypatch.setattr(decontamination, "_alignments", counting)
+    assert find_leaks(documents(spark, texts), items).collect() == [(0, 7, 13, True, 20, 0)]
+    assert pairs == [0]
+
+
 def test_every_document_is_flagged_once_even_a_very_long_one(spark, benchmark):
     texts = [f"{prose(150_000, 3)} {ORIGINAL} {SHORT} {ORIGINAL}", None, "clean"]
     docs = documents(spark, texts * 2, [0, 1, 2] * 2)
