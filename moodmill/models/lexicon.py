@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodmill.operators.lookup import Lookup
-from moodmill.operators.rows import ROW_KEY, with_row_key
+from moodmill.operators.term_weights import with_term_weights
 from moodmill.operators.terms import EVERY_DOCUMENT, cleaned_words, term_frequencies, total
 
 _POINTS_PER_LOG_ODDS = 100
@@ -31,13 +30,7 @@ def word_odds(train: DataFrame) -> DataFrame:
 
 
 def score_by_points(posts: DataFrame, lexicon: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Per post, the `keep` columns and its `score`: the sum of the points of its distinct words.
-
-    A post's words are added up in the task that split them, so one narrow row per post is shuffled.
-    """
-    points = Lookup(lexicon.select("word", "points"), "word")
-    words = with_row_key(posts.select("cleaned_tweets", *keep)).select(
-        ROW_KEY, *keep, F.explode_outer(F.array_distinct(cleaned_words())).alias("word")
-    )
-    scored = points.join(words, "left").groupBy(ROW_KEY, *keep)
-    return scored.agg(F.zeroifnull(F.sum("points")).alias("score")).drop(ROW_KEY)
+    """Per post, the `keep` columns and its `score`: the sum of its distinct words' points."""
+    words = posts.select(*keep, F.array_distinct(cleaned_words()).alias("terms"))
+    scored = with_term_weights(words, lexicon.select("word", "points").toDF("term", "weight"))
+    return scored.select(*keep, F.col("total_weight").cast("long").alias("score"))

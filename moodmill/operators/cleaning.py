@@ -14,7 +14,7 @@ from moodmill.functions.evaluation_order import once
 from moodmill.functions.labels import recode_sentiment
 from moodmill.functions.markup import html_to_text, lenient_html_to_text
 from moodmill.operators.rows import drop_incomplete, with_every
-from moodmill.operators.terms import term_counts
+from moodmill.operators.term_weights import term_counts
 
 # The text after the markup is gone, and after each of the `CLEANING_STEPS`.
 TRACE_COLUMNS = (

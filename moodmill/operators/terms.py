@@ -1,7 +1,5 @@
 """The exact vocabulary: terms as rows of a table, with no hashing and no cap on their number."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,38 +9,18 @@ from moodmill.functions.text import words
 from moodmill.functions.values import parse_day
 from moodmill.operators.lookup import Lookup
 from moodmill.operators.ranking import with_index
-from moodmill.operators.rows import ROW_KEY, with_row_key
+from moodmill.operators.term_weights import term_counts, with_term_weights
 from moodmill.sources.scratch import freeze
 
 # A term that no text holds. Given to every document, it counts them in the pass that counts terms.
 EVERY_DOCUMENT = "*"
 
-_RUN_OF_EQUAL_TERMS = r"([^ ]++)(?: \1(?![^ ]))*+"
-
 
 def cleaned_words() -> Column:
     """The words of the `cleaned_tweets` column."""
     return words(F.col("cleaned_tweets"))
 
 
-def term_counts(rows: DataFrame, terms: Column, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and distinct term: the `keep` columns, `term` and `term_count`.
-
-    Terms must be free of spaces. Where one repeats, they are sorted inside the row and counted by
-    the length of each run, so nothing is shuffled.
-    """
-    in_order = F.array_join(F.sort_array("_terms"), " ")
-    has_repeats = F.size(F.array_distinct("_terms")) < F.size("_terms")
-    runs = F.when(has_repeats, F.regexp_extract_all(in_order, F.lit(_RUN_OF_EQUAL_TERMS), 0))
-    count = (F.octet_length("run") + 1) / (F.octet_length("term") + 1)
-    return (
-        rows.select(*keep, terms.alias("_terms"))
-        .select(*keep, F.explode(runs.otherwise(F.col("_terms"))).alias("run"))
-        .withColumn("term", F.substring_index("run", " ", 1))
-        .select(*keep, "term", count.cast("int").alias("term_count"))
-    )
-
-
 def term_frequencies(labelled: DataFrame, terms: Column) -> DataFrame:
     """Per `term` of at least `MIN_DOC_FREQ` documents: `doc_freq` and `positive_doc_freq`.
 
@@ -96,14 +74,11 @@ def vocabulary_features(posts: DataFrame, indexed: DataFrame) -> DataFrame:
 
 def unseen_words_per_day(posts: DataFrame, known_words: DataFrame) -> DataFrame:
     """Per day, how many word uses are not in `known_words` and how many posts have none of them."""
-    known = Lookup(known_words.select("word", F.lit(True).alias("known")), "word")
-    dated = posts.select("cleaned_tweets", parse_day(F.col("created_at")).alias("post_day"))
-    uses = with_row_key(dated).select(ROW_KEY, "post_day", F.explode(cleaned_words()).alias("word"))
-    per_post = (
-        known.join(uses, "left")
-        .groupBy(ROW_KEY, "post_day")
-        .agg(F.count("*").alias("words"), F.count("known").alias("known"))
-    )
+    day = parse_day(F.col("created_at")).alias("post_day")
+    dated = posts.select(day, cleaned_words().alias("terms")).withColumn("words", F.size("terms"))
+    ones = known_words.select(F.col("word").alias("term"), F.lit(1).alias("weight"))
+    counted = with_term_weights(dated.where(F.col("words") > 0), ones)
+    per_post = counted.withColumn("known", F.col("total_weight").cast("long"))
     per_day = per_post.groupBy("post_day").agg(
         F.count("*").alias("posts"),
         F.sum("words").alias("word_count"),

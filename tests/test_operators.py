@@ -12,6 +12,7 @@ from moodmill import limits
 from moodmill.operators import ranking, sampling, terms
 from moodmill.operators.lookup import Lookup
 from moodmill.operators.rows import ROW_KEY, drop_incomplete, with_row_key
+from moodmill.operators.term_weights import term_counts
 from moodmill.plans import labelled
 from moodmill.plans.inputs import train_split
 from moodmill.sources.tables import read_table
@@ -82,7 +83,7 @@ def test_only_null_and_the_empty_string_are_missing(spark):
 def test_term_counts_keep_prefixes_apart(spark):
     texts = ["ab abc ab a abc ab", "no repeats", "", "go " * 50_000 + "gone"]
     rows = frame(spark, "place int, cleaned_tweets string", enumerate(texts))
-    counts = terms.term_counts(rows, terms.cleaned_words(), keep=["place"])
+    counts = term_counts(rows, terms.cleaned_words(), keep=["place"])
     expected = [(n, *use) for n, text in enumerate(texts) for use in Counter(text.split()).items()]
     assert_rows(counts, "place int, term string, term_count int", expected)
 
