@@ -45,9 +45,16 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def freeze(rows: DataFrame) -> DataFrame:
-    """Compute rows now into a reliable checkpoint, which keeps their partitions as they are."""
+    """Compute rows now into a reliable checkpoint, which keeps their partitions as they are.
+
+    The folder made for this checkpoint is removed when the application ends.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    frozen = rows.checkpoint()
+    made = frozen._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    system, location = storage.locate(rows.sparkSession, made)
+    system.deleteOnExit(location)
+    return frozen
 
 
 def store(rows: DataFrame) -> DataFrame:

@@ -222,6 +222,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert str(shared) in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_checkpoint_and_nothing_around_it_is_due_for_removal_at_the_end(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rdd-*"))
+    scratch.freeze(spark.range(0))
+    [made] = set(shared.glob("*/rdd-*")) - before
+    places = (storage.locate(spark, f"file:{folder}") for folder in (made, made.parent, shared))
+    assert [system.cancelDeleteOnExit(place) for system, place in places] == [True, False, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
