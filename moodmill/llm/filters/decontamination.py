@@ -5,6 +5,7 @@ Texts become *templates*, in which such tokens are typed slots: "Ann walks 3 km"
 Everything here is made of DataFrame functions and runs in the JVM.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -61,22 +62,7 @@ class Matching:
 
 def template(tokens: Column) -> Column:
     """Tokens in lower case, with a typed slot for each number, unit and capitalised word."""
-    spelled = [case(word) for word in NUMBER_WORDS for case in (str.lower, str.title, str.upper)]
-
-    def is_number(token: Column) -> Column:
-        # Of all tokens, only those that start with a digit sort before the colon.
-        return (token < ":") | token.isin(spelled)
-
-    def canonical(token: Column, index: Column) -> Column:
-        lower = F.lower(token)
-        return (
-            F.when(is_number(token), NUMBER)
-            .when((index > 0) & is_number(F.get(tokens, index - 1)) & lower.isin(UNITS), UNIT)
-            .when(~token.between("a", "{") & token.rlike(_CAPITALISED), NAME)
-            .otherwise(lower)
-        )
-
-    return F.transform(tokens, canonical)
+    return _canonical(tokens, lambda word, is_name: F.lit(NAME) if is_name else word)
 
 
 def find_leaks(
@@ -91,7 +77,7 @@ def find_leaks(
     Windows that lie at the same shift between document and item form an alignment. It is a leak if
     enough of it is verbatim, or if enough of it fits the template and its slots are consistent:
     what is equal in the item is equal in the document, and different names stay different.
-    Punctuation and spacing never matter, and items are also sought in lower and in upper case.
+    Punctuation and spacing never matter, and a verbatim leak is found however it is capitalised.
 
     Returns `doc_id`, `item_id` and, for the best alignment, `matched_tokens`, `verbatim` (no slot
     has another value), `item_tokens` and `first_token` (where in the document it starts).
@@ -104,10 +90,8 @@ def find_leaks(
     its documents with all the items that use it. An alignment is never larger than its item.
     """
     index = settle(_with_triggers(_item_windows(benchmark, matching), matching))
-    widths = index.agg(F.collect_set(F.size("slots"))).first()[0] or [matching.window]
     texts = keyed_texts(docs, id_col, text_col).where(F.col("doc_id").isNotNull())
-    windows = _windows(_templated(texts).withColumn("width", F.explode(F.lit(sorted(widths)))))
-    likely = settle(_sieve(windows, index).select("hash", "doc_id", "version", "start", "values"))
+    likely = settle(_corpus_windows(texts, index, matching))
 
     verbatim = _lower(F.col("values")) == F.col("item_values")
     hits = _hits(likely, index).withColumn("verbatim", verbatim)
@@ -154,39 +138,86 @@ def _lower(tokens: Column) -> Column:
     return F.split(F.lower(F.array_join(tokens, " ")), " ")
 
 
-def _templated(texts: DataFrame) -> DataFrame:
-    """Replace `text` by `tokens`, `template`, and a `version` that tells texts of one id apart."""
+def _canonical(tokens: Column, spell: Callable[[Column, bool], Column]) -> Column:
+    """Per token, `spell` of its number or unit slot or else its lower case, and if it is a name."""
+    spelled = [case(word) for word in NUMBER_WORDS for case in (str.lower, str.title, str.upper)]
+
+    def is_number(token: Column) -> Column:
+        # Of all tokens, only those that start with a digit sort before the colon.
+        return (token < ":") | token.isin(spelled)
+
+    def canonical(token: Column, index: Column) -> Column:
+        lower = F.lower(token)
+        is_unit = (index > 0) & is_number(F.get(tokens, index - 1)) & lower.isin(UNITS)
+        return (
+            F.when(is_number(token), spell(F.lit(NUMBER), False))
+            .when(is_unit, spell(F.lit(UNIT), False))
+            .when(~token.between("a", "{") & token.rlike(_CAPITALISED), spell(lower, True))
+            .otherwise(spell(lower, False))
+        )
+
+    return F.transform(tokens, canonical)
+
+
+def _tokenised(texts: DataFrame) -> DataFrame:
+    """Replace `text` by `tokens`, their `codes`, and a `version` that tells texts of one id apart.
+
+    A code is the hash of a token's canonical form, and is odd for a name.
+    """
     tokens = once(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("tokens")
     rows = texts.select("*", F.xxhash64("text").alias("version")).select("*", tokens).drop("text")
-    return rows.withColumn("template", template(F.col("tokens")))
+
+    def code(word: Column, is_name: bool) -> Column:
+        return F.shiftleft(F.xxhash64(word), 1).bitwiseOR(int(is_name))
+
+    return rows.withColumn("codes", _canonical(F.col("tokens"), code))
 
 
-def _windows(rows: DataFrame) -> DataFrame:
-    """Each window of `width` tokens: its `start`, `hash`, template `slots` and token `values`."""
-    last = F.size("template") - F.col("width")
+def _windows(rows: DataFrame, matching: Matching) -> DataFrame:
+    """Each window of `width` tokens: its `start`, and its `hash` with names as slots.
+
+    In its `folded_hash` names are ordinary words, as if the text were all in lower case.
+    """
+    last = F.size("codes") - F.col("width")
     starts = F.explode(F.when(last >= 0, F.sequence(F.lit(0), last)))
+    codes = {
+        f"code_{n}": F.when(F.col("width") > n, F.get("codes", F.col("start") + n))
+        for n in range(matching.window)
+    }
+    slotted = (code.bitwiseOR(-code.bitwiseAND(1)) for code in map(F.col, codes))
+    folded = (code.bitwiseAND(-2) for code in map(F.col, codes))
+    hashes = {"hash": F.xxhash64(*slotted), "folded_hash": F.xxhash64(*folded)}
+    return rows.withColumn("start", starts).withColumns(codes).withColumns(hashes)
 
-    def part(column: str) -> Column:
-        return F.slice(column, F.col("start") + 1, F.col("width"))
 
-    return rows.withColumn("start", starts).withColumns(
-        {"hash": F.xxhash64(part("template")), "slots": part("template"), "values": part("tokens")}
-    )
+def _in_window(column: str) -> Column:
+    return F.slice(column, F.col("start") + 1, F.col("width"))
+
+
+def _corpus_windows(texts: DataFrame, index: DataFrame, matching: Matching) -> DataFrame:
+    """The windows that pass the sieve under either `hash`, with their token `values`."""
+    widths = index.agg(F.collect_set(F.size("slots"))).first()[0] or [matching.window]
+    rows = _tokenised(texts).withColumn("width", F.explode(F.lit(sorted(widths))))
+    either = F.explode(F.array("hash", F.nullif("folded_hash", "hash")))
+    likely = _sieve(_windows(rows, matching).withColumn("hash", either), index)
+    return likely.select("hash", "doc_id", "version", "start", _in_window("tokens").alias("values"))
 
 
 def _item_windows(benchmark: DataFrame, matching: Matching) -> DataFrame:
     text = whole_text("text")
     casings = F.explode(F.array_distinct(F.array(text, F.lower(text), F.upper(text))))
     items = benchmark.where(F.col("item_id").isNotNull()).select("item_id", casings.alias("text"))
-    items = _templated(items.distinct()).where(F.size("tokens") >= matching.min_item_tokens)
-    windows = _windows(items.withColumn("width", F.least(F.size("tokens"), F.lit(matching.window))))
+    items = _tokenised(items.distinct()).where(F.size("tokens") >= matching.min_item_tokens)
+    width = F.least(F.size("tokens"), F.lit(matching.window))
+    items = items.withColumns({"width": width, "template": template(F.col("tokens"))})
+    windows = _windows(items, matching).withColumn("slots", _in_window("template"))
     fixed_words = F.size(F.filter("slots", lambda slot: ~slot.isin(NUMBER, NAME, UNIT)))
     return windows.select(
         "hash",
         F.struct("item_id", "version").alias("item"),
         F.size("tokens").alias("item_tokens"),
         F.col("start").alias("item_start"),
-        _lower(F.col("values")).alias("item_values"),
+        _lower(_in_window("tokens")).alias("item_values"),
         "slots",
         (fixed_words >= matching.min_fixed_words).alias("distinctive"),
     )

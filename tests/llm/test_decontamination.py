@@ -49,7 +49,10 @@ def test_leaks_are_told_from_lookalikes(spark, benchmark, configure, broadcast_b
         changed.replace("7.5 miles", "7.5 hours"): None,
         changed.replace("Kim", "Zoë"): None,
         SHORT: (1, True),
+        SHORT.capitalize().replace("lemon", "Lemon"): (1, True),
+        ORIGINAL.title(): (0, True),
         SHORT.replace("ripe", "green"): None,
+        SHORT.replace("ripe", "Green"): None,
         SUMS: (2, True),
         "Add 9, 8, 7, 6, 5, 4, 3, 2, 1, 10, 11, 12 and 13.": None,
         " ".join(LONG.split()[20:33]): (3, True),
