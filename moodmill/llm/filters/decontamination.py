@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from moodmill.functions.evaluation_order import once
 from moodmill.llm.common.frames import keyed_texts, settle, whole_text
-from moodmill.operators.lookup import Lookup
+from moodmill.operators.lookup import Lookup, table_bytes
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
@@ -244,12 +244,14 @@ def _hits(windows: DataFrame, index: DataFrame) -> DataFrame:
     Only triggers are joined by hash alone. The others are sought where a trigger says they lie.
     """
     trigger, shift = F.col("trigger"), F.col("start") - F.col("item_start")
-    triggered = Lookup(index.where(trigger), "hash").join(windows).withColumn("shift", shift)
+    size = index.select(table_bytes()).first()[0]
+    triggered = Lookup(index.where(trigger), "hash", size).join(windows).withColumn("shift", shift)
     begun = triggered.select("doc_id", "version", "item", "shift").distinct()
-    sought = Lookup(index.where(~trigger), "item").join(begun)
+    others, place = index.where(~trigger), ["doc_id", "version", "start", "hash"]
+    sought = Lookup(others, "item", size).join(begun)
     placed = sought.withColumn("start", F.col("item_start") + F.col("shift"))
-    found = placed.join(windows.distinct(), ["doc_id", "version", "start", "hash"])
-    return triggered.unionByName(found)
+    offered = Lookup(others.select("hash"), "hash", size).join(windows, "left_semi")
+    return triggered.unionByName(placed.join(offered.dropDuplicates(place), place))
 
 
 def _sieve(windows: DataFrame, index: DataFrame) -> DataFrame:
