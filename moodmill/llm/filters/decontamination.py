@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodmill.functions.evaluation_order import once
 from moodmill.llm.common.frames import keyed_texts, settle, whole_text
 from moodmill.operators.lookup import Lookup, table_bytes
 
@@ -35,8 +34,22 @@ UNITS = """
     watt watts volt volts joule joules kb mb gb tb
 """.split()
 
-_TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++){0,8}"
-_CAPITALISED = r"^\p{Lu}\p{M}*\p{Ll}"
+_LETTER = r"[\p{L}\p{M}]"
+_DIGITS = r"[0-9]++(?:[.,][0-9]++){0,8}"
+_CAPITALISED = r"\p{Lu}\p{M}*\p{Ll}"
+_TOKEN = f"{_LETTER}++|{_DIGITS}"
+
+# The same with each name or number of several words as one token. Hyphens count as spaces.
+_SPELLED = f"(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
+_MORE_NUMBER = f"(?: |(?<=hundred|thousand) and ){_SPELLED}|[/:]{_DIGITS}"
+_NAME_WORD = f"{_CAPITALISED}{_LETTER}*+"
+_PHRASE_TOKEN = (
+    f"(?:{_DIGITS}|{_SPELLED})(?:{_MORE_NUMBER}){{0,8}}"
+    f"|{_NAME_WORD}(?: {_NAME_WORD}){{0,4}}|{_TOKEN}"
+)
+# Found in every text that the two divide differently, and much quicker to rule out.
+_PHRASE_HINT = f"[ /:-](?:(?<={_LETTER}.){_CAPITALISED}|(?<=[/:])[0-9]|{_SPELLED})"
+
 # Bounds the broadcast. With five million benchmark windows, about 1% of all others pass.
 _SIEVE_WORDS = 2**20
 
@@ -77,7 +90,9 @@ def find_leaks(
     Windows that lie at the same shift between document and item form an alignment. It is a leak if
     enough of it is verbatim, or if enough of it fits the template and its slots are consistent:
     what is equal in the item is equal in the document, and different names stay different.
-    Punctuation and spacing never matter, and a verbatim leak is found however it is capitalised.
+    A verbatim leak is found however it is capitalised, punctuated and spaced. A text that has
+    values of several words, such as "Mary Ann" or "twenty-five", is read a second time with each
+    of them as one token.
 
     Returns `doc_id`, `item_id` and, for the best alignment, `matched_tokens`, `verbatim` (no slot
     has another value), `item_tokens` and `first_token` (where in the document it starts).
@@ -135,7 +150,7 @@ def _needed_tokens(matching: Matching) -> Column:
 
 
 def _lower(tokens: Column) -> Column:
-    return F.split(F.lower(F.array_join(tokens, " ")), " ")
+    return F.split(F.lower(F.array_join(tokens, ";")), ";")
 
 
 def _canonical(tokens: Column, spell: Callable[[Column, bool], Column]) -> Column:
@@ -144,7 +159,7 @@ def _canonical(tokens: Column, spell: Callable[[Column, bool], Column]) -> Colum
 
     def is_number(token: Column) -> Column:
         # Of all tokens, only those that start with a digit sort before the colon.
-        return (token < ":") | token.isin(spelled)
+        return (token < ":") | F.substring_index(token, " ", 1).isin(spelled)
 
     def canonical(token: Column, index: Column) -> Column:
         lower = F.lower(token)
@@ -152,7 +167,7 @@ def _canonical(tokens: Column, spell: Callable[[Column, bool], Column]) -> Colum
         return (
             F.when(is_number(token), spell(F.lit(NUMBER), False))
             .when(is_unit, spell(F.lit(UNIT), False))
-            .when(~token.between("a", "{") & token.rlike(_CAPITALISED), spell(lower, True))
+            .when(~token.between("a", "{") & token.rlike(f"^{_CAPITALISED}"), spell(lower, True))
             .otherwise(spell(lower, False))
         )
 
@@ -160,12 +175,18 @@ def _canonical(tokens: Column, spell: Callable[[Column, bool], Column]) -> Colum
 
 
 def _tokenised(texts: DataFrame) -> DataFrame:
-    """Replace `text` by `tokens`, their `codes`, and a `version` that tells texts of one id apart.
+    """Replace `text` by the `tokens` of each of its readings, their `codes`, and a `version`.
 
-    A code is the hash of a token's canonical form, and is odd for a name.
+    A code is the hash of a token's canonical form, and is odd for a name. The version tells the
+    texts and readings of one id apart.
     """
-    tokens = once(F.regexp_extract_all("text", F.lit(_TOKEN), 0)).alias("tokens")
-    rows = texts.select("*", F.xxhash64("text").alias("version")).select("*", tokens).drop("text")
+    words = F.regexp_extract_all("text", F.lit(_TOKEN), 0)
+    unhyphenated = F.replace("text", F.lit("-"), F.lit(" "))
+    phrases = F.regexp_extract_all(unhyphenated, F.lit(_PHRASE_TOKEN), 0)
+    both = F.when(F.col("text").rlike(_PHRASE_HINT), F.array_distinct(F.array(words, phrases)))
+    readings = F.posexplode(both.otherwise(F.array(words))).alias("reading", "tokens")
+    rows = texts.withColumn("version", F.xxhash64("text")).select("*", readings)
+    rows = rows.withColumn("version", F.xxhash64("version", "reading")).drop("text", "reading")
 
     def code(word: Column, is_name: bool) -> Column:
         return F.shiftleft(F.xxhash64(word), 1).bitwiseOR(int(is_name))

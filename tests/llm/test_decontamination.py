@@ -67,6 +67,25 @@ def test_leaks_are_told_from_lookalikes(spark, benchmark, configure, broadcast_b
     assert (found[3].first_token, found[3].matched_tokens, found[3].item_tokens) == (4, 19, 19)
 
 
+def test_a_value_of_several_words_fills_one_slot(spark):
+    wordy = RIDE.format(a="Mary Ann Lee", b="Jean-Luc", x="twenty-five", y="3/4", unit="miles")
+    cases = {
+        ORIGINAL: [(0, True), (1, False)],
+        wordy: [(0, False), (1, True)],
+        wordy.lower(): [(1, True)],
+        wordy.replace("twenty-five", "two hundred and six"): [(0, False), (1, False)],
+        wordy.replace("twenty-five", "1.5 million"): [(0, False), (1, False)],
+        f"Question {ORIGINAL}": [(0, True), (1, False)],
+        wordy.replace("then Mary Ann Lee", "then Uma Sue Ray"): [(1, False)],
+        ORIGINAL.replace("Alice", "Uma Ray").replace("then Uma Ray", "then Uma Kay"): [],
+        ORIGINAL.replace("Alice", "Uma Ray").replace("Bob", "Uma Ray"): [],
+    }
+    items = documents(spark, [ORIGINAL, wordy]).toDF("item_id", "text")
+    found = find_leaks(documents(spark, cases), items).select("doc_id", "item_id", "verbatim")
+    expected = [(n, *leak) for n, leaks in enumerate(cases.values()) for leak in leaks]
+    assert sorted(found.collect()) == expected
+
+
 def test_a_stock_phrase_counts_towards_a_leak_but_pairs_nothing_by_itself(spark, monkeypatch):
     stock = "which of the following statements best describes the main idea of"
     items = documents(spark, [f"{stock} {prose(9, n)}" for n in range(300)]).toDF("item_id", "text")
