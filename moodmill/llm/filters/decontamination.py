@@ -104,22 +104,35 @@ def find_leaks(
     matching ones through to the join. A stock phrase that is too short to be a leak never pairs
     its documents with all the items that use it. An alignment is never larger than its item.
     """
-    index = settle(_with_triggers(_item_windows(benchmark, matching), matching))
-    texts = keyed_texts(docs, id_col, text_col).where(F.col("doc_id").isNotNull())
-    likely = settle(_corpus_windows(texts, index, matching))
+    index, windows = _index_and_windows(keyed_texts(docs, id_col, text_col), benchmark, matching)
+    return _leaks(windows, index, matching)
 
-    verbatim = _lower(F.col("values")) == F.col("item_values")
-    hits = _hits(likely, index).withColumn("verbatim", verbatim)
-    alignments = _alignments(hits.where(F.col("distinctive") | F.col("verbatim")))
-    needed = _needed_tokens(matching)
-    leaks = alignments.where(
-        (F.col("verbatim_tokens") >= needed)
-        | ((F.col("matched_tokens") >= needed) & F.col("consistent"))
+
+def contaminated_documents(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    matching: Matching = Matching(),
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """`find_leaks` summed up for each `doc_id` that has any; odd rows count as they do there.
+
+    Gives `n_items`, `n_reparameterised` (items with changed slots) and `item_ids`.
+
+    Documents that share the same windows with the benchmark are judged as one. A passage in a
+    third of the corpus and in thousands of items is so aligned once per item, not once per pair.
+    """
+    index, windows = _index_and_windows(keyed_texts(docs, id_col, text_col), benchmark, matching)
+    suspects = settle(_evidence(windows, index))
+    delegates = suspects.groupBy("evidence").agg(F.min("doc_id").alias("doc_id"))
+    leaks = _leaks(windows.join(delegates, "doc_id", "left_semi"), index, matching)
+    totals = leaks.groupBy("doc_id").agg(
+        F.count("*").alias("n_items"),
+        F.count_if(~F.col("verbatim")).alias("n_reparameterised"),
+        F.sort_array(F.collect_list("item_id")).alias("item_ids"),
     )
-    is_verbatim = (F.col("verbatim_tokens") == F.col("matched_tokens")).alias("verbatim")
-    best = F.max(F.struct("matched_tokens", is_verbatim, "item_tokens", "first_token"))
-    by_item = leaks.groupBy("doc_id", "item.item_id").agg(best.alias("best"))
-    return by_item.select("doc_id", "item_id", "best.*")
+    verdicts = settle(totals.join(delegates, "doc_id").drop("doc_id"))
+    return Lookup(verdicts, "evidence").join(suspects).drop("evidence")
 
 
 def flag_contaminated(
@@ -129,22 +142,62 @@ def flag_contaminated(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """`find_leaks` summed up for every `doc_id`, clean ones included.
+    """Every `doc_id` once: whether it is `contaminated`, and the rest of `contaminated_documents`.
 
-    Gives `contaminated`, `n_items`, `n_reparameterised` (items with changed slots) and `item_ids`.
     With an empty benchmark every document is clean, and no documents give no rows.
     """
     ids = docs.select(F.col(id_col).alias("doc_id")).where(F.col("doc_id").isNotNull())
-    leaks = find_leaks(docs, benchmark, matching, id_col, text_col)
-    by_document = leaks.unionByName(ids, allowMissingColumns=True).groupBy("doc_id")
-    return by_document.agg(
-        (F.count("item_id") > 0).alias("contaminated"),
-        F.count("item_id").alias("n_items"),
-        F.count_if(~F.col("verbatim")).alias("n_reparameterised"),
-        F.sort_array(F.collect_list("item_id")).alias("item_ids"),
+    found = contaminated_documents(docs, benchmark, matching, id_col, text_col)
+    return (
+        ids.distinct()
+        .join(found, "doc_id", "left")
+        .select(
+            "doc_id",
+            F.col("n_items").isNotNull().alias("contaminated"),
+            *(F.zeroifnull(count).alias(count) for count in ("n_items", "n_reparameterised")),
+            F.coalesce("item_ids", F.array()).alias("item_ids"),
+        )
     )
 
 
+def _index_and_windows(
+    texts: DataFrame, benchmark: DataFrame, matching: Matching
+) -> tuple[DataFrame, DataFrame]:
+    """The stored windows of the benchmark, and those of the corpus that may equal one of them."""
+    index = settle(_with_triggers(_item_windows(benchmark, matching), matching))
+    return index, settle(_corpus_windows(texts.where(F.col("doc_id").isNotNull()), index, matching))
+
+
+def _evidence(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """Per `doc_id`, a digest of all that decides its leaks: its hits, their values and spacing."""
+    known = Lookup(index.select("hash").distinct(), "hash").join(windows, "left_semi").distinct()
+    offset = F.col("start") - F.min("start").over(Window.partitionBy("doc_id", "version"))
+    by_reading = known.withColumn("offset", offset).groupBy("doc_id", "version")
+    readings = by_reading.agg(_digest("offset", "hash", "values").alias("reading"))
+    return readings.groupBy("doc_id").agg(_digest("reading").alias("evidence"))
+
+
+def _digest(*columns: str) -> Column:
+    """An aggregate that hashes rows to 128 bits, whatever their order."""
+    hashes = {half: F.xxhash64(F.lit(half), *columns) for half in ("high", "low")}
+    return F.struct(*(F.sum(each.cast("decimal(20)")).alias(half) for half, each in hashes.items()))
+
+
+def _leaks(windows: DataFrame, index: DataFrame, matching: Matching) -> DataFrame:
+    verbatim = _lower(F.col("values")) == F.col("item_values")
+    hits = _hits(windows, index).withColumn("verbatim", verbatim)
+    alignments = _alignments(hits.where(F.col("distinctive") | F.col("verbatim")))
+    needed = _needed_tokens(matching)
+    leaks = alignments.where(
+        (F.col("verbatim_tokens") >= needed)
+        | ((F.col("matched_tokens") >= needed) & F.col("consistent"))
+    )
+    is_verbatim = (F.col("verbatim_tokens") == F.col("matched_tokens")).alias("verbatim")
+    best = F.max(F.struct("matched_tokens", is_verbatim, "item_tokens", "first_token"))
+    by_item = leaks.groupBy("doc_id", "item.item_id").agg(best.alias("best"))
+    return by_item.select("doc_id", "item_id", "best.*")
+
+
 def _needed_tokens(matching: Matching) -> Column:
     return F.least("item_tokens", F.lit(matching.min_tokens))
 

@@ -8,6 +8,7 @@ from moodmill.llm import queries
 from moodmill.llm.filters import decontamination
 from moodmill.llm.filters.decontamination import find_leaks, flag_contaminated, template
 from moodmill.llm.tables import read_table
+from tests.helpers import grouped
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose
 
 # The questions are made up for these tests.
@@ -101,6 +102,30 @@ def test_a_stock_phrase_counts_towards_a_leak_but_pairs_nothing_by_itself(spark,
     assert pairs == [0]
 
 
+def test_documents_with_the_same_evidence_are_aligned_once(spark, monkeypatch):
+    preamble = prose(16, 5)
+    items = [f"{preamble} {prose(9, n)}" for n in range(100, 140)] + [ORIGINAL]
+    changed = RIDE.format(a="Zoë", b="Kim", x=3, y=7, unit="miles")
+    apart = " qq ".join([" ".join(preamble.split()[:8]), " ".join(preamble.split()[8:])])
+    others = [items[3], ORIGINAL, changed, changed.replace("then Zoë", "then Uma"), apart]
+    texts = [*(f"{prose(n, 1000 + n)} qq {preamble} qq" for n in range(300)), *others, *others]
+    docs, benchmark = documents(spark, texts), documents(spark, items).toDF("item_id", "text")
+    leaks = grouped(find_leaks(docs, benchmark).collect(), lambda leak: leak.doc_id)
+    aligned, align = [], decontamination._alignments
+
+    def counting(hits):
+        aligned.append(hits.select("doc_id").distinct().count())
+        return align(hits)
+
+    monkeypatch.setattr(decontamination, "_alignments", counting)
+    found = by_id(flag_contaminated(docs, benchmark))
+    assert aligned == [1 + len(others)] and len(found) == len(texts)
+    assert [found[299 + n].n_items for n in range(6)] == [40, 40, 1, 1, 0, 0]
+    for key, row in found.items():
+        assert row.item_ids == sorted(leak.item_id for leak in leaks[key])
+        assert row.n_reparameterised == sum(not leak.verbatim for leak in leaks[key])
+
+
 def test_every_document_is_flagged_once_even_a_very_long_one(spark, benchmark):
     texts = [f"{prose(150_000, 3)} {ORIGINAL} {SHORT} {ORIGINAL}", None, "clean"]
     docs = documents(spark, texts * 2, [0, 1, 2] * 2)
