@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moodmill.llm.common.frames import Interim, one_per_id, settle
 from moodmill.llm.dedup.simhash import near_duplicate_texts
-from moodmill.llm.filters.decontamination import find_leaks
+from moodmill.llm.filters.decontamination import contaminated_documents
 from moodmill.llm.filters.quality import fit_quality, is_held_out, score_quality
 from moodmill.llm.filters.secret_scan import fit_tagger_to_corpus, scan_secrets
 from moodmill.llm.tables import PIECE_MODEL, read_table, tokenizer_file
@@ -44,8 +44,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts stay. Rows that share an id stay or go together, and rows without one go.
     """
-    leaks = find_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return _without(docs.where(F.col("doc_id").isNotNull()), leaks)
+    leaking = contaminated_documents(docs, read_table(spark, sf_dir, "benchmark"))
+    return _without(docs.where(F.col("doc_id").isNotNull()), leaking)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
