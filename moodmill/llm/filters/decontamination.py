@@ -39,16 +39,18 @@ _DIGITS = r"[0-9]++(?:[.,][0-9]++){0,8}"
 _CAPITALISED = r"\p{Lu}\p{M}*\p{Ll}"
 _TOKEN = f"{_LETTER}++|{_DIGITS}"
 
-# The same with each name or number of several words as one token. Hyphens count as spaces.
-_SPELLED = f"(?i:{'|'.join(NUMBER_WORDS)})(?!{_LETTER})"
+# Most words fail on their first three letters, before any number word is tried.
+_OPENING = "".join(f"[{''.join(sorted({word[n] for word in NUMBER_WORDS}))}]" for n in range(3))
+_SPELLED = f"(?i:(?={_OPENING})(?:{'|'.join(NUMBER_WORDS)}))(?!{_LETTER})"
 _MORE_NUMBER = f"(?: |(?<=hundred|thousand) and ){_SPELLED}|[/:]{_DIGITS}"
 _NAME_WORD = f"{_CAPITALISED}{_LETTER}*+"
+# Like `_TOKEN`, but a name or number of several words is one token.
 _PHRASE_TOKEN = (
     f"(?:{_DIGITS}|{_SPELLED})(?:{_MORE_NUMBER}){{0,8}}"
     f"|{_NAME_WORD}(?: {_NAME_WORD}){{0,4}}|{_TOKEN}"
 )
 # Found in every text that the two divide differently, and much quicker to rule out.
-_PHRASE_HINT = f"[ /:-](?:(?<={_LETTER}.){_CAPITALISED}|(?<=[/:])[0-9]|{_SPELLED})"
+_PHRASE_HINT = f"[ /:-](?:(?={_CAPITALISED})(?<={_LETTER}.)|[0-9](?<=[/:].)|{_SPELLED})"
 
 # Bounds the broadcast. With five million benchmark windows, about 1% of all others pass.
 _SIEVE_WORDS = 2**20
@@ -170,7 +172,8 @@ def _index_and_windows(
 
 def _evidence(windows: DataFrame, index: DataFrame) -> DataFrame:
     """Per `doc_id`, a digest of all that decides its leaks: its hits, their values and spacing."""
-    known = Lookup(index.select("hash").distinct(), "hash").join(windows, "left_semi").distinct()
+    known = Lookup(index.select("hash").distinct(), "hash").join(windows, "left_semi")
+    known = known.withColumn("values", F.xxhash64("values")).distinct()
     offset = F.col("start") - F.min("start").over(Window.partitionBy("doc_id", "version"))
     by_reading = known.withColumn("offset", offset).groupBy("doc_id", "version")
     readings = by_reading.agg(_digest("offset", "hash", "values").alias("reading"))

@@ -102,7 +102,9 @@ def test_a_stock_phrase_counts_towards_a_leak_but_pairs_nothing_by_itself(spark,
     assert pairs == [0]
 
 
-def test_documents_with_the_same_evidence_are_aligned_once(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_the_same_evidence_is_aligned_once(spark, monkeypatch, configure, broadcast_bytes):
+    configure(limits.BROADCAST_BYTES.key, broadcast_bytes)
     preamble = prose(16, 5)
     items = [f"{preamble} {prose(9, n)}" for n in range(100, 140)] + [ORIGINAL]
     changed = RIDE.format(a="Zoë", b="Kim", x=3, y=7, unit="miles")
