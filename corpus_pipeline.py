@@ -2,8 +2,14 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 tables. All but the last return documents with the columns that they were given.
+
+As a job: `spark-submit corpus_pipeline.py --data TABLES --out FOLDER`.
 """
 
+import argparse
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +22,7 @@ from moodmill.llm.tables import PIECE_MODEL, read_table, tokenizer_file
 from moodmill.llm.tokens.piece_model import PieceModel
 from moodmill.llm.tokens.pieces import encode_pieces
 from moodmill.operators.lookup import Lookup
+from moodmill.sources.versions import Versions
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -83,6 +90,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return settle(last(spark, docs, sf_dir))
 
 
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, str]:
+    """Like `run`, but keep every stage's result under `folder`. Returns the path of each, by stage.
+
+    After a stop, the same call goes on with the first unfinished stage. Each attempt writes a table
+    of its own, so nothing is ever replaced or removed. A folder serves one `sf_dir` only.
+    """
+    finished, tables = Versions(spark, folder), {}
+    if finished.latest() and (earlier := finished.note(1)["input"]) != sf_dir:
+        raise ValueError(f"{folder} holds a run over {earlier}")
+    docs = read_table(spark, sf_dir, "documents", spread=True)
+    for number, (name, stage) in enumerate(STAGES, 1):
+        if finished.latest() < number:
+            attempt = f"{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{finished.path(number)}/{attempt}")
+            finished.commit(number, {"input": sf_dir, "table": attempt})
+        tables[name] = f"{finished.path(number)}/{finished.note(number)['table']}"
+        docs = spark.read.parquet(tables[name])
+    return tables
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the corpus pipeline, and print how many rows each stage left and where."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of the tables")
+    parser.add_argument("--out", required=True, help="folder for the results of all stages")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("moodmill corpus pipeline").getOrCreate()
+    for name, table in run_into(spark, args.data, args.out).items():
+        print(name, spark.read.parquet(table).count(), table, sep="\t")
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The text beside the whole row, whose columns an operator's results then cannot replace."""
     return docs.select("text", F.struct("*").alias("document"))
@@ -92,3 +130,7 @@ def _without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     ids = Lookup(settle(unwanted.select("doc_id")), "doc_id")
     rows = docs.select("doc_id", F.struct("*").alias("document"))
     return ids.join(rows, "left_anti").select("document.*")
+
+
+if __name__ == "__main__":
+    main()
