@@ -1,5 +1,7 @@
 """The corpus pipeline: each stage's decisions take effect, and the stages chain."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from moodmill import limits
 from moodmill.llm.tables import PIECE_MODEL, SCHEMAS, read_table, tokenizer_file
 from moodmill.llm.tokens.piece_model import PieceModel
 from moodmill.llm.tokens.pieces import decode_pieces
+from moodmill.sources.versions import Versions
+from tests.helpers import column
 from tests.llm.support import prose, with_clashing_columns
 
 # A made-up credential.
@@ -65,6 +69,32 @@ def test_no_documents_give_no_rows(spark, data_dir, name, stage):
     assert stage(spark, table(spark, []), data_dir).collect() == []
 
 
+def test_a_stopped_run_goes_on_with_the_unfinished_stage(
+    spark, data_dir, tmp_path, monkeypatch, fail_once, capsys
+):
+    begun = []
+
+    def multiples(factor, spark, docs, sf_dir):
+        begun.append(factor)
+        return docs.where(docs.doc_id % factor == 0)
+
+    stages = [(f"by_{factor}", partial(multiples, factor)) for factor in (2, 3, 5)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    fail_once(Versions, "commit", call=2)
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_into(spark, data_dir, str(tmp_path))
+    corpus_pipeline.main(["--data", data_dir, "--out", str(tmp_path)])
+    assert begun == [2, 3, 3, 5]
+
+    ids = column(read_table(spark, data_dir, "documents"), "doc_id")
+    expected = [key for key in ids if key % 30 == 0]
+    name, rows, path = capsys.readouterr().out.splitlines()[-1].split("\t")
+    assert (name, int(rows)) == ("by_5", len(expected))
+    assert column(spark.read.parquet(path), "doc_id") == expected
+    with pytest.raises(ValueError, match="holds a run over"):
+        corpus_pipeline.run_into(spark, f"{data_dir}-other", str(tmp_path))
+
+
 def test_the_whole_run_leaves_distinct_clean_texts(spark, data_dir):
     encoded = corpus_pipeline.run(spark, data_dir)
     assert encoded.where(~F.col("round_trip")).isEmpty()
