@@ -53,8 +53,14 @@ def is_sampled(
 def sample_rows(
     rows: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = SAMPLE_SEED
 ) -> DataFrame:
-    """Keep each row by chance, copies separately. The outcome depends on the file layout too."""
-    return rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Keep each row of a Parquet scan by chance, copies separately, without a shuffle.
+
+    A row is drawn by its file and its place there, so equal files give an equal sample on any
+    cluster. Rows that do not come straight from Parquet need `sample_by_chance`.
+    """
+    place = F.concat_ws(":", "_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+    sampled = is_sampled(fraction, seed, by=ROW_NAME)
+    return rows.withColumn(ROW_NAME, place).where(sampled).drop(ROW_NAME)
 
 
 def is_usable(sentiments: Sequence[int] = TWO_SENTIMENTS) -> Column:

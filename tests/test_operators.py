@@ -4,6 +4,8 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml.feature import IDF, CountVectorizer, StringIndexer
 from pyspark.sql import functions as F
@@ -113,6 +115,16 @@ def test_sample_training_rows(spark, odd_dir):
     assert 0 < sample[most_copied] < copies
 
 
+def test_a_row_sample_is_the_same_however_its_file_is_split(spark, configure, tmp_path):
+    path = str(tmp_path / "rows.parquet")
+    pq.write_table(pa.table({"number": range(2000)}), path, row_group_size=100)
+    whole = column(sampling.sample_rows(spark.read.parquet(path)), "number")
+    configure("spark.sql.files.maxPartitionBytes", 2000)
+    sample = sampling.sample_rows(spark.read.parquet(path))
+    assert sample.rdd.getNumPartitions() > 3 and column(sample, "number") == whole
+    assert column(sampling.sample_rows(spark.read.parquet(path), seed=1), "number") != whole
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "data_dir"])
 def test_split_rows_by_chance(spark, request, tables):
     folder = request.getfixturevalue(tables)
