@@ -37,11 +37,20 @@ _EPOCHS = 6
 
 
 class Span(NamedTuple):
-    """A secret's kind and place, in code points with the end exclusive."""
+    """A match's kind and place, in code points with the end exclusive.
+
+    An assignment starts at its keyword; the secret itself runs from `value_start` to the end.
+    """
 
     kind: str
     start: int
     end: int
+    value_start: int
+
+    @property
+    def value(self) -> tuple[int, int]:
+        """The start and end of the secret itself."""
+        return self.value_start, self.end
 
 
 def fit_tagger(examples: Sequence[Example]) -> ChainField:
@@ -53,7 +62,7 @@ def fit_tagger(examples: Sequence[Example]) -> ChainField:
     bounds = np.searchsorted(tokens.owners[real], np.arange(len(texts) + 1))
     tags = np.full(len(tokens.owners), OUTSIDE)
     for text, spans, low, high in zip(texts, labelled, bounds, bounds[1:], strict=False):
-        for span in _merged([*spans, *(found[1:] for found in _pattern_spans(text))]):
+        for span in _merged([*spans, *(found.value for found in _pattern_spans(text))]):
             first, stop = low + np.searchsorted(starts[low:high], span)
             inside = real[first:stop]
             tags[inside], tags[inside[:1]] = INSIDE, BEGIN
@@ -85,11 +94,12 @@ def fit_tagger_to_corpus(
 def scan_secrets(
     docs: DataFrame, tagger: ChainField, text_col: str = "text", file_name_col: str | None = None
 ) -> DataFrame:
-    """Add to every row its `secrets`, as `Span`s, and the text with those `masked`.
+    """Add to every row its `secrets`, as `Span`s, and the text with their values `masked`.
 
     Each of `PATTERNS` is matched from the left without overlap, and matches that are too short are
     then dropped. The tagger adds spans of six or more characters, of the kind "tagged", unless
-    those cover them already; it never removes one. Spans are ordered by start and then by kind.
+    the matched values cover them already; it never removes one. Spans are ordered by start and then
+    by kind.
 
     A null text has no secrets and stays null. Texts of any length are tagged as one chain. Repeated
     rows all stay, no rows give no rows, and columns that bear the new names are replaced. Nothing
@@ -102,7 +112,8 @@ def scan_secrets(
         pairs = zip(texts, spans, strict=True)
         return spans, [_masked(text.as_py(), found) if found else None for text, found in pairs]
 
-    schema = "secrets array<struct<kind: string, start: long, end: long>>, masked string"
+    span = "struct<kind: string, start: long, end: long, value_start: long>"
+    schema = f"secrets array<{span}>, masked string"
     file_name = (F.col(file_name_col) if file_name_col else F.lit(None)).cast("string")
     found = per_text(docs, work, schema, whole_text(text_col), file_name)
     return docs.withColumns({**found, "masked": F.coalesce(found["masked"], text_col)})
@@ -117,7 +128,7 @@ def find_secrets(
     suspects = pc.match_substring_regex(texts, any_pattern)
     pairs = zip(texts, suspects.to_pylist(), strict=True)
     spans = [_pattern_spans(text.as_py()) if suspect else [] for text, suspect in pairs]
-    covered = [_merged(span[1:] for span in found) for found in spans]
+    covered = [_merged(span.value for span in found) for found in spans]
 
     tokens = _tokens(texts, file_names)
     tags = tagger.decode(tokens.features(), tokens.is_border)
@@ -129,13 +140,13 @@ def find_secrets(
         earlier = bisect_right(covered[row], start, key=lambda span: span[0])
         is_new = not earlier or covered[row][earlier - 1][1] < end
         if is_new and end - start >= _SHORTEST_TAGGED:
-            spans[row].append(Span(TAGGED, start, end))
+            spans[row].append(Span(TAGGED, start, end, start))
     return [sorted(found, key=lambda span: span.start) for found in spans]
 
 
 def _pattern_spans(text: str) -> list[Span]:
     return [
-        Span(kind, *match.span(1))
+        Span(kind, *match.span(), match.start(1))
         for kind, (pattern, least) in PATTERNS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[1]) >= least
@@ -159,5 +170,5 @@ def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _masked(text: str, spans: Sequence[Span]) -> str:
-    starts, ends = zip(*_merged(span[1:] for span in spans), strict=True)
+    starts, ends = zip(*_merged(span.value for span in spans), strict=True)
     return MASK.join(text[a:b] for a, b in zip((0, *ends), (*starts, len(text)), strict=True))
