@@ -5,6 +5,7 @@ from pathlib import Path
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodmill import limits
 from moodmill.models import document_blocks, selection
@@ -27,10 +28,43 @@ def odds_factors(regression: brute_force.Regression):
     return pytest.approx(factors, rel=0.002)
 
 
+def long_tailed_posts(spark, rows: int, words: int, vocabulary: int):
+    """Made-up labelled posts, with a few frequent words and many rare ones."""
+
+    def draw(seed: int):
+        return F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(10**6)) / 10**6
+
+    ranks = [F.floor(F.pow(F.lit(vocabulary), draw(place))) for place in range(words)]
+    text = F.translate(F.concat_ws(" ", *ranks), "0123456789", "abcdefghij")
+    positive = draw(-1) < 1 / (1 + F.exp(-sum(rank % 3 - 1 for rank in ranks)))
+    return spark.range(0, rows, 1, 4).select(
+        text.alias("cleaned_tweets"), positive.cast("int").alias("cleaned_sentiment")
+    )
+
+
 def test_fit_penalized_model(spark, odd_dir, minimiser):
     assert dict(tuples(training.fit_penalized_model(spark, odd_dir))) == odds_factors(minimiser)
 
 
+def test_a_fit_goes_on_after_the_loss_has_all_but_stopped_falling(spark):
+    train = long_tailed_posts(spark, 2000, words=4, vocabulary=300)
+    model = fit_penalized(train, penalty=1e-6)
+    weights = {row["term"]: row for row in records(model.weights)}
+    gradient = {term: 1e-6 * row["coefficient"] for term, row in weights.items()} | {"*": 0.0}
+    for row in records(model.score(train)):
+        error = row["probability"] - row["cleaned_sentiment"]
+        for term in ["*", *row["cleaned_tweets"].split()]:
+            if term in weights:
+                gradient[term] += error * weights[term]["idf"] / 2000
+    assert math.hypot(*gradient.values()) <= 2e-9
+
+
+def test_rare_words_among_many_rows_need_few_passes(spark, monkeypatch):
+    monkeypatch.setattr("moodmill.models.penalized._MAX_ITERATIONS", 20)
+    fit = fit_penalties(long_tailed_posts(spark, 200_000, words=2, vocabulary=20_000), [0.01, 0.1])
+    assert (fit.rows, list(fit.models)) == (200_000, [0.01, 0.1])
+
+
 def test_a_vocabulary_beyond_the_limit_is_fitted_as_a_table(spark, odd_dir, configure):
     configure(limits.VECTOR_TERMS.key, 3)
     train, shared = brute_force.train_rows(odd_dir), Path(spark.conf.get("spark.checkpoint.dir"))
