@@ -1,15 +1,12 @@
 """The rules by which operators take their input, and how they keep intermediate tables."""
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodmill.sources import scratch
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def whole_text(column: str) -> Column:
     """A text column as valid UTF-8, in which null is the empty text."""
@@ -42,7 +39,7 @@ def one_per_id(rows: DataFrame, id_col: str, *order: str) -> DataFrame:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Compute rows into a table in the shared folder, and free the shuffle files that made it."""
-    with _freeing_shuffles(rows.sparkSession):
+    with scratch.freeing_shuffles(rows.sparkSession):
         return scratch.store(rows)
 
 
@@ -51,15 +48,5 @@ class Interim(ExitStack):
 
     def settle(self, rows: DataFrame) -> DataFrame:
         """Like `settle`, but the table is removed when the block ends."""
-        with _freeing_shuffles(rows.sparkSession):
+        with scratch.freeing_shuffles(rows.sparkSession):
             return self.enter_context(scratch.stored_briefly(rows))
-
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodmill import limits
-from moodmill.models import document_blocks, selection
+from moodmill.models import document_blocks, selection, table_solver
 from moodmill.models.penalized import FEATURE_SETS, fit_penalized, fit_penalties
 from moodmill.models.quasi_newton import NotConverged
 from moodmill.plans import evaluation, scoring, training
@@ -75,6 +75,24 @@ def test_a_vocabulary_beyond_the_limit_is_fitted_as_a_table(spark, odd_dir, conf
     assert len(set(shared.glob("moodmill-table-*")) - before) == 1, "only the result is left"
 
 
+def test_a_gradient_beyond_the_limit_stays_on_the_executors(spark, configure, monkeypatch):
+    configure(limits.GRADIENT_BYTES.key, 16)
+    monkeypatch.setattr(document_blocks, "_DOCUMENTS_PER_BLOCK", 8)
+    monkeypatch.setattr(document_blocks, "tasks_per_pass", lambda *_: 2)
+    plans, stored_briefly = [], table_solver.stored_briefly
+
+    def watched(table):
+        plans.append(physical_plan(table))
+        return stored_briefly(table)
+
+    monkeypatch.setattr(table_solver, "stored_briefly", watched)
+    posts = [("1", "good good day", 1), ("2", "bad day", 0), ("3", "not bad", 1), ("4", "not", 0)]
+    train = frame(spark, LABELLED, posts * 5)
+    expected = odds_factors(brute_force.Regression(records(train), penalty=0.1))
+    assert dict(tuples(fit_penalized(train, penalty=0.1).odds_factors())) == expected
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 def test_blocks_add_up_the_gradient_without_being_shuffled(spark, monkeypatch):
     monkeypatch.setattr(document_blocks, "_DOCUMENTS_PER_BLOCK", 2)
     monkeypatch.setattr(document_blocks, "tasks_per_pass", lambda *_: 3)
